@@ -12,5 +12,7 @@ def run_together(
     work: Callable[[Item], Result], items: Iterable[Item], threads: int = 4
 ) -> list[Result]:
     """``work`` for every item, in the items' order. The first error is raised."""
+    if threads == 1:
+        return [work(item) for item in items]
     with ThreadPoolExecutor(threads) as pool:
         return list(pool.map(work, items))

@@ -1,5 +1,6 @@
 """A folder of tables in layers, mirrored in Spark's catalog so that SQL clients can query it."""
 
+import re
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,11 @@ from searchtrail.storage.table import Table
 CATALOG_LOCK = threading.RLock()
 
 
+def _identifier(name: str) -> str:
+    """A table name that is safe as a folder and in the catalog: ``a-b`` becomes ``a_x2d_b``."""
+    return re.sub(r"\W", lambda odd: f"_x{ord(odd[0]):x}_", name, flags=re.ASCII) or "_x_"
+
+
 class Warehouse:
     """Tables at ``root/<layer>/<name>``, known to the catalog as ``<prefix><layer>.<name>``.
 
@@ -32,7 +38,7 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"), prefix="adhoc_")
 
     def table(self, layer: str, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/{layer}/{name}")
+        return Table(self.spark, f"{self.root}/{layer}/{_identifier(name)}")
 
     def replace(self, layer: str, name: str, rows: DataFrame, description: str = "") -> DataFrame:
         """Replace a table, point the catalog at it and return its stored rows."""
@@ -69,7 +75,7 @@ class Warehouse:
         if not self.spark.catalog.databaseExists(namespace):
             location = sql_text(f"{self.root}/{layer}")
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {location}")
-        return f"{namespace}.{quoted(name)}"
+        return f"{namespace}.{quoted(_identifier(name))}"
 
 
 Target = str | Warehouse | None
