@@ -14,6 +14,7 @@ from searchtrail.functions.columns import ColumnOrName, as_column
 
 MILLISECOND = timedelta(milliseconds=1)
 HOUR = timedelta(hours=1)
+DAY = timedelta(days=1)
 
 # A midnight before all data, so that counting whole steps from it always cuts downwards.
 _ORIGIN = datetime(1, 1, 1)
@@ -34,9 +35,14 @@ def slot_number(time: ColumnOrName, length: timedelta) -> Column:
     return F.call_function("div", as_column(time) - wall_clock(_ORIGIN), interval(length))
 
 
-def slot_start(time: ColumnOrName, length: timedelta) -> Column:
-    """``time`` cut down to a multiple of ``length``, such as the start of its hour."""
-    return wall_clock(_ORIGIN) + interval(length) * slot_number(time, length)
+def slot_start(number: ColumnOrName, length: timedelta) -> Column:
+    """The time at which the slot with the given ``slot_number`` begins."""
+    return wall_clock(_ORIGIN) + interval(length) * as_column(number)
+
+
+def hour_start(time: ColumnOrName) -> Column:
+    """The beginning of the clock hour of ``time``."""
+    return slot_start(slot_number(time, HOUR), HOUR)
 
 
 def millis_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:

@@ -1,5 +1,7 @@
 """Small conveniences for naming and choosing columns."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,12 @@ def sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def is_among(expression: str, numbers: Collection[int]) -> Column:
+    """Whether a SQL expression is one of ``numbers``. Unlike ``isin``, one JVM call for any count."""
+    listed = ", ".join(f"{number}L" for number in sorted(numbers))
+    return F.expr(f"{expression} IN ({listed})" if listed else "false")
+
+
 def most_frequent(value: ColumnOrName, count: ColumnOrName) -> Column:
     """Aggregate: the non-null ``value`` with the greatest ``count``, ties to the least value."""
     value, count = as_column(value), as_column(count)

@@ -1,9 +1,11 @@
 """Intermediate models: searches spread over keywords and groups, and one profile per user."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchtrail.operators.rows import having
+from searchtrail.operators.rows import having, present
 from searchtrail.operators.skew import balanced_join, heavy_keys
 
 # What a search session keeps of the search itself.
@@ -25,12 +27,18 @@ SESSION_COLUMNS = (
 )
 
 
-def search_sessions(searches: DataFrame, keywords: DataFrame, groups: DataFrame) -> DataFrame:
-    """One row per search, keyword and user group; a search without either keeps a null."""
-    sessions = searches.select(F.col("id").alias("search_id"), *SESSION_COLUMNS)
+def search_sessions(
+    searches: DataFrame, keywords: DataFrame, groups: DataFrame, carry: Collection[str] = ()
+) -> DataFrame:
+    """One row per search, keyword and user group; a search without either keeps a null.
+
+    Input columns named in ``carry`` are passed through as well.
+    """
+    own = (F.col("id").alias("search_id"), *SESSION_COLUMNS, *present(searches, carry))
+    sessions = searches.select(*own)
     heavy = heavy_keys(sessions, "search_id")
     for details, column in ((keywords, "keyword"), (groups, "group_name")):
-        details = having(details, "search_id").select("search_id", column)
+        details = having(details, "search_id").select("search_id", column, *present(details, carry))
         heavy_details = heavy_keys(details, "search_id")
         sessions = balanced_join(
             sessions, details, "search_id", "left", left_heavy=heavy, right_heavy=heavy_details

@@ -1,8 +1,11 @@
 """Marts: the activity fact table and the summaries per user, day and keyword."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from searchtrail.operators.rows import present
 from searchtrail.operators.skew import balanced_join, heavy_keys, lookup
 
 CLICK_COLUMNS = ("click_id", "document_title", "click_rank", "click_cause", "visitor_id")
@@ -20,18 +23,22 @@ _CONTEXT_COLUMNS = (
 )
 
 
-def search_activity(sessions: DataFrame, clicks: DataFrame, profiles: DataFrame) -> DataFrame:
+def search_activity(
+    sessions: DataFrame, clicks: DataFrame, profiles: DataFrame, carry: Collection[str] = ()
+) -> DataFrame:
     """One row per search, keyword, user group and click, with the user's name.
 
     ``visitor_id`` is the click's, so it is null for a search that got none. Names are looked up
-    first, while the clicks haven't multiplied the rows yet.
+    first, while the clicks haven't multiplied the rows yet. Columns of the sessions and clicks
+    that are named in ``carry`` are passed through as well.
     """
-    sessions = sessions.select("search_id", "datetime", "user_id", *_CONTEXT_COLUMNS)
+    search = ("search_id", "datetime", "user_id")
+    sessions = sessions.select(*search, *_CONTEXT_COLUMNS, *present(sessions, carry))
     named = lookup(sessions, profiles.select("user_id", "username"), "user_id")
-    clicks = clicks.select("search_id", *CLICK_COLUMNS)
+    clicks = clicks.select("search_id", *CLICK_COLUMNS, *present(clicks, carry))
     heavy = heavy_keys(sessions, "search_id")
     return balanced_join(named, clicks, "search_id", "left", left_heavy=heavy).select(
-        "search_id", "datetime", "user_id", "username", *_CONTEXT_COLUMNS, *CLICK_COLUMNS
+        *search, "username", *_CONTEXT_COLUMNS, *CLICK_COLUMNS, *carry
     )
 
 

@@ -8,11 +8,13 @@ Without heavy keys they are plain joins.
 Two session settings tune the detection; results never depend on them.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from searchtrail.functions.columns import is_among
 from searchtrail.operators.rows import having
 
 MIN_ROWS_SETTING = "spark.searchtrail.skew.minKeyRows"
@@ -73,8 +75,7 @@ def heavy_keys(rows: DataFrame, *key: str) -> HeavyKeys:
 
 def is_heavy(key: Sequence[str], heavy: Collection[int]) -> Column:
     """Whether a row's key is one of ``heavy``. Never null."""
-    hashes = ", ".join(f"{value}L" for value in sorted(heavy))
-    return F.expr(f"xxhash64({', '.join(key)}) IN ({hashes})")
+    return is_among(f"xxhash64({', '.join(key)})", heavy)
 
 
 def deal(rows: DataFrame, name: str, chosen: Column) -> DataFrame:
@@ -158,3 +159,27 @@ def lookup(
 ) -> DataFrame:
     """``balanced_join`` for ``details`` that have only one or a few rows per key."""
     return balanced_join(rows, details, on, how, left_heavy=heavy, right_heavy=NO_HEAVY_KEYS)
+
+
+@contextmanager
+def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function that inner-joins ``rows`` to details, for use in every step of a loop.
+
+    ``rows`` are dealt, partitioned and cached once, so each step shuffles only its details. They
+    should be stored rows, which makes a cached partition cheap to recompute if it is lost.
+    """
+    heavy = heavy_keys(rows, key)
+    on = [key, "_slice"] if heavy else [key]
+    if heavy:
+        rows = deal(rows, "_slice", is_heavy([key], heavy))
+    placed = rows.repartition(*on).sortWithinPartitions(*on).persist()
+
+    def join(details: DataFrame) -> DataFrame:
+        if heavy:
+            details = _copy_to_slices(details, "_slice", is_heavy([key], heavy))
+        return placed.join(details, on).drop("_slice")
+
+    try:
+        yield join
+    finally:
+        placed.unpersist()

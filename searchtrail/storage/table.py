@@ -72,19 +72,19 @@ class Table:
     def read(self) -> DataFrame:
         """The current rows. Later writes don't change the returned DataFrame."""
         version = self._current()
-        if not version.key or len(version.folders) == 1:
-            return self._scan(version, version.folders)
-        layers = [
-            self._scan(version, [folder]).withColumn("_age", F.lit(-position))
-            for position, folder in enumerate(version.folders)
-        ]
-        older = reduce(DataFrame.unionByName, layers[:-1]).alias("older")
-        newer = reduce(DataFrame.unionByName, layers[1:]).select(*version.key, "_age").distinct()
-        superseded = [F.col("newer._age") < F.col("older._age")] + [
-            F.col(f"newer.{name}").eqNullSafe(F.col(f"older.{name}")) for name in version.key
-        ]
-        kept = older.join(newer.alias("newer"), superseded, "left_anti")
-        return kept.unionByName(layers[-1]).drop("_age")
+        return self._merge(version, version.folders)
+
+    def last_written(self) -> DataFrame:
+        """The rows of the latest write, from which dependent tables learn what changed."""
+        version = self._current()
+        return self._scan(version, version.folders[-1:])
+
+    def written_earlier(self) -> DataFrame:
+        """The rows that the latest append or upsert was added to."""
+        version = self._current()
+        if len(version.folders) == 1:
+            return self.read().limit(0)
+        return self._merge(version, version.folders[:-1])
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         """Make ``rows`` the table's whole content, schema included."""
@@ -98,12 +98,13 @@ class Table:
     def upsert(self, rows: DataFrame, key: Sequence[str], batch: int | None = None) -> None:
         """Replace all stored rows of each key in ``rows``. Null is a key like any other.
 
-        Only ``rows`` are written. Every ``MAX_UPSERT_FOLDERS`` upserts the table is rewritten into
-        one folder, which keeps reads cheap.
+        Only ``rows`` are written. Every ``MAX_UPSERT_FOLDERS`` upserts the table is first rewritten
+        into one folder, which keeps reads cheap.
         """
-        self._add(rows, list(key), batch)
-        if len(self._current().folders) > MAX_UPSERT_FOLDERS:
+        version = self.version()
+        if version and len(version.folders) >= MAX_UPSERT_FOLDERS and not self.includes(batch):
             self.compact()
+        self._add(rows, list(key), batch)
 
     def compact(self) -> None:
         """Rewrite the current rows into one folder."""
@@ -149,6 +150,21 @@ class Table:
             raise FileNotFoundError(f"No finished table at {self.path}")
         return version
 
+    def _merge(self, version: Version, folders: list[str]) -> DataFrame:
+        if not version.key or len(folders) == 1:
+            return self._scan(version, folders)
+        writes = [
+            self._scan(version, [folder]).withColumn("_write", F.lit(position))
+            for position, folder in enumerate(folders)
+        ]
+        older = reduce(DataFrame.unionByName, writes[:-1]).alias("older")
+        newer = reduce(DataFrame.unionByName, writes[1:]).select(*version.key, "_write").distinct()
+        superseded = [F.col("newer._write") > F.col("older._write")] + [
+            F.col(f"newer.{name}").eqNullSafe(F.col(f"older.{name}")) for name in version.key
+        ]
+        kept = older.join(newer.alias("newer"), superseded, "left_anti")
+        return kept.unionByName(writes[-1]).drop("_write")
+
     def _scan(self, version: Version, folders: list[str]) -> DataFrame:
         paths = [literal_path(f"{self.path}/{folder}") for folder in folders]
         return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
