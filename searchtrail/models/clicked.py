@@ -1,9 +1,10 @@
-"""Telling searches that got a click from those that didn't."""
+"""Which searches got a click, and on what."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchtrail.operators.skew import HeavyKeys, lookup
+from searchtrail.operators.rows import having
+from searchtrail.operators.skew import HeavyKeys, lookup, set_join
 
 
 def mark_clicked(rows: DataFrame, clicks: DataFrame, heavy: HeavyKeys | None = None) -> DataFrame:
@@ -14,3 +15,9 @@ def mark_clicked(rows: DataFrame, clicks: DataFrame, heavy: HeavyKeys | None = N
     clicked_ids = clicks.select("search_id").distinct().withColumn("clicked", F.lit(True))
     marked = lookup(rows, clicked_ids, "search_id", heavy=heavy)
     return marked.withColumn("clicked", F.isnotnull("clicked"))
+
+
+def clicked_documents(searches: DataFrame, clicks: DataFrame) -> DataFrame:
+    """The distinct picks: a ``search_id`` and its ``query`` with a ``document_url`` clicked from it."""
+    documents = having(clicks, "document_url").select("search_id", "document_url")
+    return set_join(searches.select("search_id", "query"), documents, "search_id").distinct()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchtrail.operators.rows import present
-from searchtrail.operators.skew import balanced_join, heavy_keys, lookup
+from searchtrail.operators.skew import balanced_join, heavy_keys, lookup, set_join
 
 CLICK_COLUMNS = ("click_id", "document_title", "click_rank", "click_cause", "visitor_id")
 _CONTEXT_COLUMNS = (
@@ -47,7 +47,7 @@ def narrow_activity(searches: DataFrame, clicks: DataFrame) -> DataFrame:
 
     These only repeat rows, and every summary counts distinct values, so the results are the same.
     """
-    return balanced_join(
+    return set_join(
         searches.select(F.col("id").alias("search_id"), "datetime", "user_id"),
         clicks.select("search_id", "click_id", "visitor_id"),
         "search_id",

@@ -119,6 +119,8 @@ def balanced_join(
         raise ValueError(f"Unsupported join type: {how}")
     key = [on] if isinstance(on, str) else list(on)
     right = having(right, *key)
+    if how in ("inner", "left_semi"):
+        left = having(left, *key)
     if how in ("left_semi", "left_anti"):
         right, right_heavy = right.select(*key).distinct(), NO_HEAVY_KEYS
     left_heavy = heavy_keys(left, *key) if left_heavy is None else left_heavy
@@ -149,6 +151,18 @@ def balanced_join(
     return joined.drop(*salts, "_copied", "_found")
 
 
+def set_join(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """``balanced_join`` for callers to whom repeated rows don't matter.
+
+    If a key is heavy, both sides lose their repeats first, since these would multiply each other.
+    """
+    left = having(left, on) if how == "inner" else left
+    left_heavy, right_heavy = heavy_keys(left, on), heavy_keys(having(right, on), on)
+    if left_heavy or right_heavy:
+        left, right = left.distinct(), right.distinct()
+    return balanced_join(left, right, on, how, left_heavy=left_heavy, right_heavy=right_heavy)
+
+
 def lookup(
     rows: DataFrame,
     details: DataFrame,
