@@ -19,3 +19,7 @@ def expand(statement: str) -> str:
 def sql_definition(name: str) -> str:
     """The complete statement for a job or a shared building block."""
     return expand(_FILES[name].read_text(encoding="utf-8"))
+
+
+def defined_names() -> set[str]:
+    return set(_FILES)

@@ -8,6 +8,8 @@ from searchtrail.operators.rows import no_rows
 from searchtrail.operators.skew import heavy_keys, lookup
 from searchtrail.schemas import EVENT_IDS, RAW_SCHEMAS
 from searchtrail.sources.declared import read_export
+from searchtrail.sources.raw import RawTables
+from searchtrail.storage.table import Table
 from searchtrail.storage.warehouse import Target, open_warehouse
 
 
@@ -22,12 +24,12 @@ def merge_export(
     """
     warehouse, key = open_warehouse(spark, target), EVENT_IDS[table]
     stored = warehouse.table("raw", table)
-    before = stored.read() if stored.exists() else no_rows(spark, RAW_SCHEMAS[table])
-
     export = read_export(spark, path, table, strict_integers=False)
+    before = _with_declared_schema(stored, table)
     warehouse.replace("quarantine", table, export.rejected)
     latest = first_per_group(export.accepted, key, [F.desc("record_no")])
     stored.upsert(latest.drop("record_no", "place"), [key])
+    warehouse.register("raw", table, stored, RAW_SCHEMAS[table])
 
     actions = (
         before.select(key, F.lit(False).alias("sent"))
@@ -39,3 +41,13 @@ def merge_export(
     )
     merged = lookup(stored.read(), actions, key, heavy=heavy_keys(before, key))
     return merged.fillna({"action": "kept"})
+
+
+def _with_declared_schema(stored: Table, table: str) -> DataFrame:
+    """The stored rows. A table that was loaded with inferred types is converted, once."""
+    if not stored.exists():
+        return no_rows(stored.spark, RAW_SCHEMAS[table])
+    raw = RawTables.of(**{table: stored.read()})
+    if raw[table].dtypes != raw.as_stored(table).dtypes:
+        stored.replace(raw[table])
+    return stored.read()

@@ -1,37 +1,87 @@
-"""A yes-or-no model over named inputs: logistic regression, with text inputs as categories."""
+"""Logistic regression over named inputs, fitted with MLlib and kept as a table of weights.
+
+The weights can be read by people, stored like any other table, and applied as a plain column
+expression in a batch or a stream.
+"""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchtrail.operators.rows import small_table, stack
 from searchtrail.storage.scratch import materialize
 
+# The most frequent values of the text inputs get a weight of their own; rarer ones are neutral.
+MAX_CATEGORIES = 200
+
+
+class Feature(NamedTuple):
+    """A numeric input, one value of a text input, or the constant 1 if there is no ``input``."""
+
+    input: str | None = None
+    category: str | None = None
+
+    def value(self) -> Column:
+        if self.input is None:
+            return F.lit(1.0)
+        if self.category is None:
+            return F.coalesce(F.col(self.input).cast("double"), F.lit(0.0))
+        return F.col(self.input).eqNullSafe(self.category).cast("double")
+
+
+@dataclass(frozen=True)
+class Classifier:
+    """A yes-or-no model. Null and unseen input values simply carry no evidence."""
+
+    weights: dict[Feature, float]
+
+    @classmethod
+    def fit(cls, examples: DataFrame, inputs: Sequence[str], label: str) -> "Classifier":
+        """Learn the boolean column ``label``.
+
+        Equal examples are merged into one weighted row first, so with coarse inputs the iterations
+        run over a table that hardly grows with the data.
+        """
+        merged = examples.groupBy(*inputs, F.col(label).cast("double").alias("label")).count()
+        # A blank example of each class keeps the model defined with no data or only one class.
+        blanks = small_table(examples.sparkSession, [(0, 1), (1, 1)], "label double, count bigint")
+        merged = materialize(stack([merged, blanks]))
+        features = _features(merged, inputs)
+        vector = array_to_vector(F.array(*[feature.value() for feature in features], F.lit(0.0)))
+        regression = LogisticRegression(weightCol="count", regParam=0.002, maxIter=30, tol=1e-4)
+        fitted = regression.fit(merged.withColumn("features", vector))
+        return cls({Feature(): fitted.intercept, **dict(zip(features, map(float, fitted.coefficients)))})
+
+    @classmethod
+    def from_table(cls, rows: DataFrame) -> "Classifier":
+        return cls({Feature(row.input, row.category): row.weight for row in rows.collect()})
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        rows = [(*feature, weight) for feature, weight in self.weights.items()]
+        return small_table(spark, rows, "input string, category string, weight double")
+
+    def probability(self) -> Column:
+        """The estimate that the label is true, for rows that have the model's inputs."""
+        terms = F.array(*[feature.value() * weight for feature, weight in self.weights.items()])
+        log_odds = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+        return (1 / (1 + F.exp(-log_odds))).alias("probability")
 
-def fit_classifier(examples: DataFrame, inputs: Sequence[str], label: str) -> PipelineModel:
-    """Learn the boolean ``label``. Null and unseen input values simply carry no evidence.
 
-    Equal examples are merged into one weighted row first, so with coarse inputs the iterations run
-    over a table that hardly grows with the data.
-    """
-    merged = examples.groupBy(*inputs, F.col(label).cast("double").alias("label")).agg(
-        F.count("*").alias("weight")
+def _features(examples: DataFrame, inputs: Sequence[str]) -> list[Feature]:
+    texts = [name for name, kind in examples.dtypes if name in inputs and kind == "string"]
+    numbers = [Feature(name) for name in inputs if name not in texts]
+    if not texts:
+        return numbers
+    frequent = (
+        examples.unpivot("count", texts, "input", "category")
+        .where("category IS NOT NULL")
+        .groupBy("input", "category")
+        .agg(F.sum("count").alias("uses"))
+        .orderBy(F.desc("uses"), "input", "category")
     )
-    # One blank example of each class keeps the model defined without data or with one class only.
-    prior = small_table(examples.sparkSession, [(0, 1), (1, 1)], "label double, weight bigint")
-    stages = [
-        FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=1 << 13),
-        LogisticRegression(weightCol="weight", regParam=0.002, maxIter=30, tol=1e-4),
-    ]
-    return Pipeline(stages=stages).fit(materialize(stack([merged, prior])))
-
-
-def with_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add ``probability``, the model's estimate that the label is true."""
-    chance = vector_to_array(F.col("probability"))[1]
-    return model.transform(rows).select(*rows.columns, chance.alias("probability"))
+    return numbers + [Feature(row.input, row.category) for row in frequent.take(MAX_CATEGORIES)]

@@ -1,22 +1,19 @@
 """Predicting whether a search gets a click and whether a user comes back."""
 
-import uuid
 from datetime import timedelta
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchtrail.analytics.audience import user_searches
 from searchtrail.functions.clock import DAY, interval
-from searchtrail.learning.classifier import fit_classifier, with_probability
+from searchtrail.learning.classifier import Classifier
 from searchtrail.learning.holdout import HOLDOUT, cutoff_time
 from searchtrail.models.clicked import mark_clicked
-from searchtrail.operators.rows import single_value, small_table
 from searchtrail.operators.skew import NO_HEAVY_KEYS
 from searchtrail.sources.raw import Source, open_raw
 from searchtrail.storage.scratch import materialize
-from searchtrail.storage.warehouse import Target, Warehouse, open_warehouse
+from searchtrail.storage.warehouse import Target, open_warehouse
 
 
 def _magnitude(value: Column) -> Column:
@@ -36,26 +33,13 @@ def click_inputs() -> dict[str, Column]:
     }
 
 
-def save_click_model(model: PipelineModel, warehouse: Warehouse) -> None:
-    """Store a model beside the earlier ones, then atomically make it the current one."""
-    pointer = warehouse.table("learned", "search_click")
-    folder = f"model-{uuid.uuid4().hex}"
-    model.save(f"{pointer.path}/{folder}")
-    pointer.replace(small_table(warehouse.spark, [(folder,)], "folder string"))
-
-
-def load_click_model(warehouse: Warehouse) -> PipelineModel:
-    """The current click model, for scoring searches that have the columns of ``click_inputs``."""
-    pointer = warehouse.table("learned", "search_click")
-    return PipelineModel.load(f"{pointer.path}/{single_value(pointer.read(), F.max('folder'))}")
-
-
 def predict_search_click(
     spark: SparkSession, source: Source, target: Target = None, holdout: timedelta = HOLDOUT
 ) -> DataFrame:
     """Learn and store how likely a search is to get a click, and score the latest searches.
 
     Searches of the last ``holdout`` are only scored; ``clicked`` tells what really happened to them.
+    The model replaces the table ``learned/search_click``.
     """
     raw, warehouse = open_raw(spark, source), open_warehouse(spark, target)
     inputs = click_inputs()
@@ -68,9 +52,9 @@ def predict_search_click(
     )
     searches = materialize(mark_clicked(earliest_rows, raw.clicks, NO_HEAVY_KEYS))
     is_past = F.col("datetime") <= cutoff_time(raw.valid("searches"), holdout)
-    save_click_model(fit_classifier(searches.where(is_past), list(inputs), "clicked"), warehouse)
-    scored = with_probability(load_click_model(warehouse), searches.where(~is_past))
-    return scored.select("search_id", "clicked", "probability")
+    learned = Classifier.fit(searches.where(is_past), list(inputs), "clicked")
+    model = Classifier.from_table(warehouse.replace("learned", "search_click", learned.to_table(spark)))
+    return searches.where(~is_past).select("search_id", "clicked", model.probability())
 
 
 def predict_user_return(
@@ -89,14 +73,14 @@ def predict_user_return(
 
     habits = ["active_days", "recent_days", "days_since_last", "days_since_first"]
     examples = _habits(active_days, [horizon.days, horizon.days * 3 // 2], horizon.days)
-    model = fit_classifier(examples, habits, "returned")
+    model = Classifier.fit(examples, habits, "returned")
     totals = searches.where(is_past).groupBy("user_id").agg(
         F.count_distinct("id").alias("past_searches")
     )
     return (
-        with_probability(model, _habits(active_days, [0], horizon.days))
+        _habits(active_days, [0], horizon.days)
         .join(totals, "user_id")
-        .select("user_id", "past_searches", "returned", "probability")
+        .select("user_id", "past_searches", "returned", model.probability())
     )
 
 

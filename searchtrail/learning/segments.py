@@ -9,7 +9,7 @@ from searchtrail.analytics.audience import user_searches
 from searchtrail.models.clicked import mark_clicked
 from searchtrail.parallel import run_together
 from searchtrail.sources.raw import RawTables, Source, open_raw
-from searchtrail.storage.scratch import materialize, materialize_measured
+from searchtrail.storage.scratch import materialize
 
 # k-means can settle on a poor solution, so the best of several starts is kept.
 _SEEDS = (1, 2, 3)
@@ -44,12 +44,12 @@ def segment_users(spark: SparkSession, source: Source, segments: int = 5) -> Dat
     measures with many others, so the model is fitted on distinct points with weights.
     """
     axes = [F.log("searches"), F.log("active_days"), F.col("click_share"), F.col("zero_share")]
-    users, spread = materialize_measured(
-        _user_behaviour(open_raw(spark, source)),
-        means=F.array(*map(F.avg, axes)),
-        deviations=F.array(*[F.when(F.min(a) < F.max(a), F.stddev_pop(a)) for a in axes]),
-    )
-    scales = zip(axes, spread["means"], spread["deviations"], strict=True)
+    users = materialize(_user_behaviour(open_raw(spark, source)))
+    means, deviations = users.agg(
+        F.array(*map(F.avg, axes)),
+        F.array(*[F.when(F.min(axis) < F.max(axis), F.stddev_pop(axis)) for axis in axes]),
+    ).first()
+    scales = zip(axes, means, deviations, strict=True)
     standardised = [(axis - mean) / deviation for axis, mean, deviation in scales if deviation]
     if not standardised:
         return users.withColumn("segment", F.lit(0).cast("bigint"))

@@ -9,10 +9,11 @@ from searchtrail.functions.clock import interval
 from searchtrail.functions.text import is_filled
 from searchtrail.models.terms import search_words
 from searchtrail.operators.ranking import first_per_group
+from searchtrail.operators.rows import single_value
 from searchtrail.operators.sequence import in_sequence
 from searchtrail.operators.skew import balanced_join, heavy_keys, lookup, repeated_lookup
 from searchtrail.sources.raw import Source, open_raw
-from searchtrail.storage.scratch import materialize, materialize_measured
+from searchtrail.storage.scratch import materialize
 
 # If all words moved at once, two linked words would swap topics forever.
 _MOVING_PERCENT = 70
@@ -43,7 +44,7 @@ def keyword_topics(
             .withColumn("topic", F.pmod(F.xxhash64("word"), F.lit(topics)))
         )
         for step in range(steps):
-            assigned, measured = materialize_measured(assigned, topic_ends=topic_ends)
+            assigned = materialize(assigned)
             in_search = (
                 by_word(assigned.select("word", "topic"))
                 .groupBy("search_id")
@@ -53,7 +54,7 @@ def keyword_topics(
                 F.array(*[F.sum(F.col("mix")[n]) for n in numbers]).alias("company")
             )
             moves = F.pmod(F.xxhash64("word", F.lit(step)), F.lit(100)) < _MOVING_PERCENT
-            best = _best_topic([ends or 0.0 for ends in measured["topic_ends"]])
+            best = _best_topic([ends or 0.0 for ends in single_value(assigned, topic_ends)])
             assigned = (
                 assigned.join(company, "word")
                 .withColumn("topic", F.when(moves & (F.col("ends") > 0), best).otherwise(F.col("topic")))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from searchtrail.operators.rows import small_table, stack
 from searchtrail.operators.skew import balanced_join, heavy_keys, lookup, repeated_lookup
-from searchtrail.storage.scratch import materialize, materialize_counted
+from searchtrail.storage.scratch import materialize
 
 _STEPS_PER_PLAN = 5
 
@@ -84,8 +84,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     first step uses the nodes' own order, which collapses stars whose centres sort first.
     """
     choices = []
-    edges, remaining = materialize_counted(_simple_edges(edges))
-    while remaining:
+    edges = materialize(_simple_edges(edges))
+    while not edges.isEmpty():
         choice = materialize(_first_neighbours(edges, seed=len(choices)))
         choices.append(choice)
         contracted = edges
@@ -93,7 +93,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             renamed = choice.withColumnRenamed("node", end)
             contracted = lookup(contracted, renamed, end, "inner", heavy=heavy_keys(edges, end))
             contracted = contracted.drop(end).withColumnRenamed("component", end)
-        edges, remaining = materialize_counted(_simple_edges(contracted))
+        edges = materialize(_simple_edges(contracted))
 
     if not choices:
         return edges.toDF("node", "component")
@@ -133,13 +133,13 @@ def nearest_targets(edges: DataFrame, targets: DataFrame) -> DataFrame:
     reached = frontier.limit(0)
     with repeated_lookup(from_elsewhere, "dst") as edges_into:
         for hops in count(1):
-            frontier, size = materialize_counted(
+            frontier = materialize(
                 edges_into(frontier.selectExpr("node AS dst", "target"))
                 .groupBy(F.col("src").alias("node"))
                 .agg(F.lit(hops).cast("bigint").alias("hops"), F.min("target").alias("target"))
                 .join(reached, "node", "left_anti")
             )
-            if not size:
+            if frontier.isEmpty():
                 return reached
             reached = reached.unionByName(frontier)
             if hops % _STEPS_PER_PLAN == 0:

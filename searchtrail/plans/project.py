@@ -46,8 +46,8 @@ class Project:
         """Enter a model that an earlier process built into this session's catalog."""
         model, rows = self.models[name], self.read(name)
         if model.materialization == "table":
-            location = self.warehouse.table(model.layer, name).locations()[0]
-            self.warehouse.register(model.layer, name, location, rows.schema, model.description)
+            table = self.warehouse.table(model.layer, name)
+            self.warehouse.register(model.layer, name, table, rows.schema, model.description)
 
     def _create_view(self, model: Model) -> DataFrame:
         table = model.build.table
@@ -55,10 +55,11 @@ class Project:
         columns = ", ".join(declared_columns(stored.schema, table))
         location = self.raw.location(table)
         if location is None:
-            # A catalog view can only refer to rows that lie in one folder.
+            # A catalog view can only refer to stored rows.
             location = f"{scratch_folder(self.spark, 'raw')}/{table}"
             stored.write.parquet(location)
         with CATALOG_LOCK:
             source = self.warehouse.register("raw", table, location, stored.schema)
             query = model.build.sql(f"(SELECT {columns} FROM {source})")
-            return self.warehouse.create_view(model.layer, model.name, query, model.description)
+            view = self.warehouse.create_view(model.layer, model.name, query, model.description)
+            return self.spark.table(view)

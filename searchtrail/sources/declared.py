@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, TimestampNTZType
 
-from searchtrail.operators.rows import stack
+from searchtrail.operators.rows import single_value, stack
 from searchtrail.parallel import run_together
 from searchtrail.schemas import EVENT_IDS, RAW_SCHEMAS
 from searchtrail.sources.datetimes import EXPORT_LAYOUT
@@ -14,7 +14,7 @@ from searchtrail.sources.inference import INTEGER
 from searchtrail.sources.listing import find_csv_file
 from searchtrail.sources.raw import snake_case
 from searchtrail.sources.records import read_records, with_cells
-from searchtrail.storage.scratch import materialize_measured
+from searchtrail.storage.scratch import materialize
 from searchtrail.storage.warehouse import Target, open_warehouse
 
 
@@ -57,7 +57,7 @@ def judge_records(records: DataFrame, table: str, strict_integers: bool) -> Judg
     verdict = F.coalesce(*[F.when(fault, name) for name, fault in faults], F.lit("ok"))
 
     # Stored once, since the accepted and the rejected records are written by separate jobs.
-    judged, measured = materialize_measured(
+    judged = materialize(
         with_cells(records)
         .withColumns(converted)
         .withColumn("verdict", F.when(~F.col("is_header"), verdict))
@@ -68,10 +68,9 @@ def judge_records(records: DataFrame, table: str, strict_integers: bool) -> Judg
             *[name if name in converted else cell.alias(name) for name, cell in cells.items()],
             F.when(F.col("verdict") != "ok", F.col("text")).alias("record_text"),
             F.when(F.col("is_header"), F.col("cells")).alias("header"),
-        ),
-        headers=F.collect_set("header"),
+        )
     )
-    for header in measured["headers"]:
+    for header in single_value(judged, F.collect_set("header")):
         if [snake_case(name) for name in header] != schema.names:
             raise HeaderError(f"An export of {table} has the columns {header}, not {schema.names}")
     first_field = F.col(schema.names[0]).alias("first_field")

@@ -55,13 +55,13 @@ class RawTables:
     """Searches, clicks, keywords, groups and custom events, with their declared names and types.
 
     Each table is opened on first use. ``as_stored`` gives it before any renaming or casting, and
-    ``location`` the one Parquet path that holds it, if there is one.
+    ``location`` the table or Parquet path that holds it, if it is stored at all.
     """
 
     def __init__(
         self,
         read: Callable[[str], DataFrame],
-        location: Callable[[str], str | None] = lambda name: None,
+        location: Callable[[str], Table | str | None] = lambda name: None,
     ):
         self.as_stored = cache(read)
         self.location = location
@@ -121,18 +121,17 @@ def open_raw(spark: SparkSession, source: Source) -> RawTables:
     folder = Files(spark, str(source))
 
     @cache
-    def location(name: str) -> str | None:
+    def location(name: str) -> Table | str:
         dataset = f"{DATASET_NAMES[name]}.parquet"
         if folder.exists(dataset):
             return f"{folder.root}/{dataset}"
-        if not folder.exists(f"raw/{name}"):
+        table = Table(spark, f"{folder.root}/raw/{name}")
+        if not table.exists():
             raise FileNotFoundError(f"{folder.root} holds neither {dataset} nor raw/{name}")
-        locations = Table(spark, f"{folder.root}/raw/{name}").locations()
-        return locations[0] if len(locations) == 1 else None
+        return table
 
     def read(name: str) -> DataFrame:
-        if location(name):
-            return spark.read.parquet(literal_path(location(name)))
-        return Table(spark, f"{folder.root}/raw/{name}").read()
+        found = location(name)
+        return found.read() if isinstance(found, Table) else spark.read.parquet(literal_path(found))
 
     return RawTables(read, location)

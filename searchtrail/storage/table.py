@@ -9,12 +9,11 @@ import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from searchtrail.functions.columns import quoted
 from searchtrail.storage.files import Files, literal_path
 
 MAX_UPSERT_FOLDERS = 16
@@ -74,6 +73,11 @@ class Table:
         version = self._current()
         return self._merge(version, version.folders)
 
+    def sql(self) -> str:
+        """A query for the current rows, to define a view with."""
+        folders = [f"parquet.{quoted(literal_path(folder))}" for folder in self.locations()]
+        return _merge_sql(folders, self._current().key)
+
     def last_written(self) -> DataFrame:
         """The rows of the latest write, from which dependent tables learn what changed."""
         version = self._current()
@@ -153,17 +157,8 @@ class Table:
     def _merge(self, version: Version, folders: list[str]) -> DataFrame:
         if not version.key or len(folders) == 1:
             return self._scan(version, folders)
-        writes = [
-            self._scan(version, [folder]).withColumn("_write", F.lit(position))
-            for position, folder in enumerate(folders)
-        ]
-        older = reduce(DataFrame.unionByName, writes[:-1]).alias("older")
-        newer = reduce(DataFrame.unionByName, writes[1:]).select(*version.key, "_write").distinct()
-        superseded = [F.col("newer._write") > F.col("older._write")] + [
-            F.col(f"newer.{name}").eqNullSafe(F.col(f"older.{name}")) for name in version.key
-        ]
-        kept = older.join(newer.alias("newer"), superseded, "left_anti")
-        return kept.unionByName(writes[-1]).drop("_write")
+        writes = {f"write{n}": self._scan(version, [folder]) for n, folder in enumerate(folders)}
+        return self.spark.sql(_merge_sql([f"{{{name}}}" for name in writes], version.key), **writes)
 
     def _scan(self, version: Version, folders: list[str]) -> DataFrame:
         paths = [literal_path(f"{self.path}/{folder}") for folder in folders]
@@ -172,3 +167,19 @@ class Table:
     @staticmethod
     def _version_file(number: int) -> str:
         return f"_versions/{number:010d}.json"
+
+
+def _merge_sql(writes: list[str], key: list[str]) -> str:
+    """The rows of all writes, oldest first, except those whose key a later write has too."""
+    tagged = [f"SELECT *, {position} AS _write FROM {name}" for position, name in enumerate(writes)]
+    if key and len(writes) > 1:
+        columns = [quoted(name) for name in key]
+        same_key = " AND ".join(f"newer.{name} <=> older.{name}" for name in columns)
+        surviving = f"""
+            SELECT * FROM ({" UNION ALL ".join(tagged[:-1])}) older
+            ANTI JOIN (
+                SELECT DISTINCT {", ".join(columns)}, _write FROM ({" UNION ALL ".join(tagged[1:])})
+            ) newer ON {same_key} AND newer._write > older._write
+        """
+        tagged = [surviving, tagged[-1]]
+    return f"SELECT * EXCEPT (_write) FROM ({' UNION ALL '.join(tagged)})"

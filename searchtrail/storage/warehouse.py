@@ -44,38 +44,49 @@ class Warehouse:
         """Replace a table, point the catalog at it and return its stored rows."""
         table = self.table(layer, name)
         table.replace(rows)
-        self.register(layer, name, table.locations()[0], rows.schema, description)
+        self.register(layer, name, table, rows.schema, description)
         return table.read()
 
     def register(
-        self, layer: str, name: str, location: str, schema: StructType, description: str = ""
+        self, layer: str, name: str, rows: Table | str, schema: StructType, description: str = ""
     ) -> str:
-        """Enter existing Parquet files as an external table and return its full name."""
-        catalog = self.spark.catalog
+        """Enter a table's current version, or a Parquet path, into the catalog. Returns its name."""
+        locations = rows.locations() if isinstance(rows, Table) else [rows]
         with CATALOG_LOCK:
-            full_name = self._full_name(layer, name)
-            if catalog.tableExists(full_name):
-                if catalog.getTable(full_name).tableType != "EXTERNAL":
-                    raise ValueError(f"{full_name} exists and isn't an external table.")
-                self.spark.sql(f"DROP TABLE {full_name}")
-            catalog.createTable(full_name, location, "parquet", schema, description)
-        return full_name
-
-    def create_view(self, layer: str, name: str, query: str, description: str = "") -> DataFrame:
-        """Create or replace a view and return its rows."""
+            if len(locations) > 1:
+                return self.create_view(layer, name, rows.sql(), description)
+            full_name = self._vacant_name(layer, name)
+            self.spark.catalog.createTable(full_name, locations[0], "parquet", schema, description)
+            return full_name
+
+    def register_all(self) -> None:
+        """Enter the current version of every stored table into the catalog."""
+        for layer in self.files.names():
+            for name in self.files.names(layer) if layer.isidentifier() else []:
+                table = self.table(layer, name)
+                if table.exists():
+                    self.register(layer, name, table, table.read().schema)
+
+    def create_view(self, layer: str, name: str, query: str, description: str = "") -> str:
+        """Create or replace a view and return its name."""
         with CATALOG_LOCK:
-            full_name = self._full_name(layer, name)
-            self.spark.sql(
-                f"CREATE OR REPLACE VIEW {full_name} COMMENT {sql_text(description)} AS {query}"
-            )
-            return self.spark.table(full_name)
-
-    def _full_name(self, layer: str, name: str) -> str:
-        namespace = quoted(self.prefix + layer)
-        if not self.spark.catalog.databaseExists(namespace):
+            full_name = self._vacant_name(layer, name)
+            self.spark.sql(f"CREATE VIEW {full_name} COMMENT {sql_text(description)} AS {query}")
+            return full_name
+
+    def _vacant_name(self, layer: str, name: str) -> str:
+        """Create the namespace and drop any earlier entry. Entries that own their data are refused."""
+        catalog, namespace = self.spark.catalog, quoted(self.prefix + layer)
+        full_name = f"{namespace}.{quoted(_identifier(name))}"
+        if not catalog.databaseExists(namespace):
             location = sql_text(f"{self.root}/{layer}")
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {location}")
-        return f"{namespace}.{quoted(_identifier(name))}"
+        elif catalog.tableExists(full_name):
+            kind = {"EXTERNAL": "TABLE", "VIEW": "VIEW"}.get(catalog.getTable(full_name).tableType)
+            if kind is None:
+                raise ValueError(f"{full_name} is a managed table; choose another catalog prefix.")
+            self.spark.sql(f"DROP {kind} {full_name}")
+        return full_name
 
 
 Target = str | Warehouse | None

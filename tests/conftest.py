@@ -5,9 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from searchtrail.operators.skew import MIN_BYTES_SETTING, MIN_ROWS_SETTING
 from searchtrail.session import build_session
-from tests.helpers import session_settings
+from searchtrail.storage.warehouse import Warehouse
+from tests.helpers import AS_IF_HUGE, session_settings, write_dataset
+from tests.odd_data import odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -50,11 +51,20 @@ def large_data(datasets) -> str:
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Make small inputs take the paths meant for huge ones: no broadcasts, heavy keys split."""
-    settings = {
-        MIN_BYTES_SETTING: "0",
-        MIN_ROWS_SETTING: "2",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_HUGE):
         yield
+
+
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "warehouse"), prefix="test_")

@@ -11,12 +11,21 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from searchtrail.operators.skew import MIN_BYTES_SETTING, MIN_ROWS_SETTING
 from searchtrail.schemas import DATASET_NAMES, RAW_SCHEMAS
 from searchtrail.sources.raw import RawTables
 
 MONDAY = datetime(2024, 3, 4)
 
+# Makes small inputs take the paths meant for huge ones: no broadcasts, and heavy keys are split.
+AS_IF_HUGE = {
+    MIN_BYTES_SETTING: "0",
+    MIN_ROWS_SETTING: "2",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def at(**offset: float) -> datetime:
     """A time relative to a fixed Monday midnight."""
@@ -38,6 +47,12 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]):
                 spark.conf.set(name, value)
 
 
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    columns = StructType.fromDDL(schema)
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
+
+
 def arrow_rows(table: str, rows: Iterable[dict]) -> pa.Table:
     """Rows of a raw table; columns that a row doesn't name are null."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(RAW_SCHEMAS[table]))
