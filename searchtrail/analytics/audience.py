@@ -10,9 +10,9 @@ from searchtrail.functions.columns import most_frequent
 from searchtrail.functions.text import filled_or_null, is_filled
 from searchtrail.models.clicked import mark_clicked
 from searchtrail.operators.graph import connected_components
+from searchtrail.operators.joins import lookup, set_join
 from searchtrail.operators.rows import having, stack
 from searchtrail.operators.series import fill_gaps
-from searchtrail.operators.skew import lookup, set_join
 from searchtrail.schemas import EVENT_IDS
 from searchtrail.sources.raw import RawTables, Source, open_raw
 from searchtrail.storage.scratch import materialize
@@ -102,14 +102,8 @@ def group_engagement(spark: SparkSession, source: Source) -> DataFrame:
         F.col("id").alias("search_id"), filled_or_null("user_id").alias("user_id")
     )
     listed = having(raw.groups, "group_name").select("search_id", "group_name")
-    members = materialize(
-        mark_clicked(
-            set_join(listed, searches, "search_id"),
-            raw.clicks,
-            raw.heavy("groups", "search_id") | raw.heavy("searches", "id"),
-        )
-    )
-    per_search = members.select("search_id", "group_name", "clicked").distinct()
+    members = materialize(set_join(listed, searches, "search_id"))
+    per_search = mark_clicked(members.drop("user_id"), raw.clicks).distinct()
     totals = per_search.groupBy("group_name").agg(
         F.count("*").alias("searches"), F.count_if("clicked").alias("clicked_searches")
     )

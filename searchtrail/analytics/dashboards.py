@@ -1,6 +1,7 @@
-"""Chart data for dashboards that are generated from the tables' columns alone."""
+"""Chart data for dashboards that are generated from the names and types of the tables' columns."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,108 +14,138 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from searchtrail.functions.columns import quoted, sql_text
+from searchtrail.functions.columns import quoted
+from searchtrail.operators.ranking import first_per_group
 from searchtrail.operators.rows import small_table, stack
 from searchtrail.plans.project import Project
-from searchtrail.plans.refresh import RefreshOptions, refresh
+from searchtrail.plans.refresh import stored_models
 from searchtrail.schemas import DATASET_NAMES
 from searchtrail.sources.raw import Source
 from searchtrail.storage.warehouse import Target
 
-# A text column with more distinct values than this is an id or free text, and gets no bar chart.
-MAX_CATEGORIES = 300
+# Text columns whose values mean nothing to a reader: ids, hashes and JSON.
+_OPAQUE_NAME = re.compile(r"(^|_)(id|hash|custom_datas?)$")
 
+# What is counted of each kind of column. Times become hours since 1970.
+_COUNTED = {
+    "category": "string({0})",
+    "table": "1D",
+    "opaque": "IF({0} IS NULL, NULL, 1D)",
+    "number": "double({0})",
+    "date": "unix_date({0}) * 24D",
+    "time": "unix_date(date({0})) * 24D + hour({0})",
+}
 
-def auto_dashboards(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+_DAY = "date_from_unix_date(int(floor(value / 24)))"
+_BIN_WIDTH = "power(10, floor(log10(greatest(abs(value), 1))))"
+_BIN = f"try_cast(try_cast(value / {_BIN_WIDTH} AS INT) * {_BIN_WIDTH} AS BIGINT)"
+_BY_DATE = f"'by_day', string({_DAY}), 'by_weekday', string(weekday({_DAY}) + 1)"
+
+# The charts of the other kinds than categories, each with the label of a counted ``value``.
+_CHART_LABELS = {
+    "table": "map('total', 'rows')",
+    "opaque": "map('completeness', IF(value IS NULL, NULL, 'filled'))",
+    "number": f"map('histogram', string({_BIN}))",
+    "date": f"map({_BY_DATE})",
+    "time": f"map({_BY_DATE}, 'by_hour', string(int(pmod(value, 24))))",
+}
+
+
+def auto_dashboards(
+    spark: SparkSession, source: Source, target: Target = None, bars: int = 20
+) -> DataFrame:
     """Replace ``dashboards/charts`` with the chart data of the five raw tables and five marts.
 
     Marts that the target doesn't hold yet are built first.
     """
     project = Project(spark, source, target)
-    marts = [name for name, model in project.models.items() if model.layer == "marts"]
-    if missing := [name for name in marts if project.table_version(name) is None]:
-        refresh(project, missing, RefreshOptions(build_parents=True)).raise_on_failure()
     tables = {dataset: project.raw[table] for table, dataset in DATASET_NAMES.items()}
-    tables |= {name: project.read(name) for name in marts}
-    return project.warehouse.replace("dashboards", "charts", chart_data(tables))
+    tables |= stored_models(project, ["marts"])
+    return project.warehouse.replace("dashboards", "charts", chart_data(tables, bars))
 
 
-def chart_data(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per bar or point: ``table_name``, ``column_name``, ``chart``, ``place``, ``label``, ``row_count``.
+def chart_data(tables: Mapping[str, DataFrame], bars: int = 20) -> DataFrame:
+    """One row per bar or point of a ``chart``, with its ``place``, ``label`` and ``row_count``.
 
     Every table gets its ``total``. Times are counted ``by_day``, ``by_weekday`` and ``by_hour``,
-    numbers in a ``histogram`` whose labels are the bins' edges nearest to zero, text with few values
-    ``by_value``, and other text by its ``completeness``. A null label counts the nulls, so each
-    chart adds up to its table's total. All charts of a table come from one scan.
+    numbers in a ``histogram`` whose labels are the bins' edges nearest to zero, ids and JSON by
+    their ``completeness``, and other text ``by_value``, with all beyond the first ``bars`` values
+    summed up as ``(other)``. A null label counts the nulls, so each chart adds up to the total.
     """
-    spark = next(iter(tables.values())).sparkSession
-    categories = _category_columns(tables)
-    charts, points = [], []
-    for table, rows in tables.items():
-        labels = {(None, "total"): "'rows'"}
-        for field in rows.schema:
-            found = _chart_labels(field, (table, field.name) in categories)
-            labels |= {(field.name, chart): label for chart, label in found.items()}
-        cells = ", ".join(f"string({label})" for label in labels.values())
-        points.append(
-            rows.selectExpr(f"posexplode(array({cells})) AS (offset, label)").selectExpr(
-                f"offset + {len(charts)} AS chart_no", "label"
-            )
-        )
-        charts += [(len(charts) + offset, table, *chart) for offset, chart in enumerate(labels)]
-
-    counts = stack(points).groupBy("chart_no", "label").agg(F.count("*").alias("row_count"))
-    names = small_table(spark, charts, "chart_no int, table_name string, column_name string, chart string")
-    along_axis = Window.partitionBy("chart_no").orderBy(
-        F.isnull("label"),
-        F.when(F.col("chart") == "by_value", -F.col("row_count")),
-        F.col("label").try_cast("double"),
-        "label",
+    points = stack([_binned_points(tables), _frequent_values(tables, bars)])
+
+    # From here on there is one row per bar.
+    in_chart = Window.partitionBy("table_name", "column_name", "chart")
+    count, by_value = F.col("row_count"), F.col("chart") == "by_value"
+    along_axis = in_chart.orderBy(
+        F.isnull("label"), F.when(by_value, -count), F.col("label").try_cast("double"), "label"
+    )
+    total = F.max(F.when(F.col("chart") == "total", count)).over(Window.partitionBy("table_name"))
+    placed = points.withColumns(
+        {
+            "place": F.row_number().over(along_axis).cast("bigint"),
+            "last_place": F.count("*").over(in_chart),
+            "remainder": total - F.sum(count).over(in_chart),
+        }
+    )
+    other = "last_place + 1, '(other)', IF(place = 1, remainder, 0)"
+    return placed.selectExpr(
+        "table_name",
+        "column_name",
+        "chart",
+        f"stack(2, place, label, row_count, {other}) AS (place, label, row_count)",
+    ).where("row_count > 0 OR place = 1")
+
+
+def _frequent_values(tables: Mapping[str, DataFrame], bars: int) -> DataFrame:
+    counts = _value_counts(tables, ["category"])
+    nulls_then_frequent = [F.isnotnull("value"), F.desc("row_count"), "value"]
+    return first_per_group(counts, "column_no", nulls_then_frequent, bars).selectExpr(
+        "table_name", "column_name", "'by_value' AS chart", "string(value) AS label", "row_count"
+    )
+
+
+def _binned_points(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Labels are worked out after counting, once per distinct value and not once per row."""
+    cases = " ".join(f"WHEN '{kind}' THEN {labels}" for kind, labels in _CHART_LABELS.items())
+    labelled = _value_counts(tables, _CHART_LABELS).selectExpr(
+        "*", f"explode(CASE kind {cases} END) AS (chart, label)"
+    )
+    even_if_empty = small_table(
+        labelled.sparkSession,
+        [(table, "total", "rows", 0) for table in tables],
+        "table_name string, chart string, label string, row_count bigint",
     )
     return (
-        names.join(counts, "chart_no", "left")
-        .where("row_count IS NOT NULL OR chart = 'total'")
-        .select(
-            "table_name",
-            "column_name",
-            "chart",
-            F.row_number().over(along_axis).cast("bigint").alias("place"),
-            "label",
-            F.coalesce("row_count", F.lit(0)).alias("row_count"),
-        )
+        stack([labelled, even_if_empty])
+        .groupBy("table_name", "column_name", "chart", "label")
+        .agg(F.sum("row_count").alias("row_count"))
     )
 
 
-def _category_columns(tables: Mapping[str, DataFrame]) -> set[tuple[str, str]]:
-    """The text columns with few distinct values, judged by sketches so that ids cost no shuffle."""
-    values = []
+def _value_counts(tables: Mapping[str, DataFrame], kinds: Collection[str]) -> DataFrame:
+    """The rows per column and ``value`` for all columns of some kinds, in one scan per table."""
+    columns, cells = [], []
     for table, rows in tables.items():
-        texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-        if texts:
-            hashes = [f"{sql_text(name)}, xxhash64({quoted(name)})" for name in texts]
-            cells = f"stack({len(texts)}, {', '.join(hashes)}) AS (column_name, value)"
-            values.append(rows.selectExpr(f"{sql_text(table)} AS table_name", cells))
-    if not values:
-        return set()
-    few = (
-        stack(values)
-        .groupBy("table_name", "column_name")
-        .agg(F.approx_count_distinct("value", rsd=0.1).alias("values"))
-        .where(F.col("values") <= MAX_CATEGORIES)
-    )
-    return {(row.table_name, row.column_name) for row in few.collect()}
-
-
-def _chart_labels(field: StructField, is_category: bool) -> dict[str, str]:
-    """The charts that suit a column, each with the SQL for the label under which a row counts."""
-    value = quoted(field.name)
-    if is_category or isinstance(field.dataType, BooleanType):
-        return {"by_value": value}
-    if isinstance(field.dataType, NumericType):
-        unit = f"power(10, floor(log10(greatest(abs(double({value})), 1))))"
-        return {"histogram": f"try_cast(try_cast({value} / {unit} AS INT) * {unit} AS BIGINT)"}
-    if isinstance(field.dataType, DateType | TimestampNTZType):
-        by_date = {"by_day": f"to_date({value})", "by_weekday": f"weekday({value}) + 1"}
-        has_time = isinstance(field.dataType, TimestampNTZType)
-        return by_date | {"by_hour": f"hour({value})"} if has_time else by_date
-    return {"completeness": f"CASE WHEN {value} IS NOT NULL THEN 'filled' END"}
+        found = [(None, "table"), *[(field.name, _kind(field)) for field in rows.schema]]
+        chosen = [(name, kind) for name, kind in found if kind in kinds]
+        values = ", ".join(_COUNTED[kind].format(name and quoted(name)) for name, kind in chosen)
+        exploded = rows.selectExpr(f"posexplode(array({values})) AS (offset, value)")
+        cells.append(exploded.selectExpr(f"offset + {len(columns)} AS column_no", "value"))
+        columns += [(len(columns) + offset, table, *item) for offset, item in enumerate(chosen)]
+    counts = stack(cells).groupBy("column_no", "value").agg(F.count("*").alias("row_count"))
+    schema = "column_no int, table_name string, column_name string, kind string"
+    return counts.join(small_table(counts.sparkSession, columns, schema), "column_no")
+
+
+def _kind(field: StructField) -> str:
+    match field.dataType:
+        case NumericType():
+            return "number"
+        case DateType():
+            return "date"
+        case TimestampNTZType():
+            return "time"
+        case StringType() | BooleanType() if not _OPAQUE_NAME.search(field.name):
+            return "category"
+    return "opaque"

@@ -14,7 +14,6 @@ from searchtrail.operators.graph import pagerank
 from searchtrail.operators.percentiles import medians
 from searchtrail.operators.rows import having, stack
 from searchtrail.operators.sequence import in_sequence
-from searchtrail.operators.skew import heavy_keys
 from searchtrail.sources.raw import RawTables, Source, open_raw
 from searchtrail.storage.scratch import materialize
 
@@ -43,7 +42,7 @@ def document_dwell_time(
         "datetime",
         forward=True,
         strict=True,
-        heavy=heavy_keys(moments, "visit_id"),
+        heavy=moments,
     )
     stay = millis_between("datetime", "match.datetime")
     views = materialize(

@@ -8,10 +8,10 @@ from searchtrail.models.clicked import clicked_documents
 from searchtrail.models.events import valid_events
 from searchtrail.models.marts import TRAFFIC_MEASURES
 from searchtrail.models.terms import with_query
+from searchtrail.operators.joins import set_join
 from searchtrail.operators.rows import having
 from searchtrail.operators.sequence import numbered
 from searchtrail.operators.similarity import similar_sets
-from searchtrail.operators.skew import set_join
 from searchtrail.sources.raw import Source, open_raw
 from searchtrail.storage.scratch import materialize
 from searchtrail.storage.warehouse import Target, open_warehouse

@@ -9,9 +9,10 @@ from searchtrail.functions.clock import week_start
 from searchtrail.functions.columns import most_frequent
 from searchtrail.models.terms import search_words, with_word
 from searchtrail.operators.itemsets import frequent_itemsets
+from searchtrail.operators.joins import lookup
 from searchtrail.operators.ranking import first_per_group
 from searchtrail.operators.rows import having
-from searchtrail.operators.skew import lookup
+from searchtrail.operators.skew import shuffle_partitions
 from searchtrail.sources.raw import Source, open_raw
 from searchtrail.storage.scratch import materialize
 
@@ -95,9 +96,11 @@ def _edit_keys(words: DataFrame, is_known: bool) -> DataFrame:
     position = F.col("position")
     is_whole = position == 0
     shortened = F.overlay("word", F.lit(""), position, F.lit(1))
-    edits = F.when(is_whole, F.array(F.lit(as_shorter))).otherwise(F.array(position, F.lit(as_longer)))
+    edits = F.expr(f"IF(position = 0, array({as_shorter}), array(position, {as_longer}))")
+    # A short list of words grows into many keys, so it is spread over all tasks first.
     return (
-        words.withColumn("position", F.explode(F.sequence(F.lit(0), "length")))
+        words.repartition(shuffle_partitions(words.sparkSession), "word")
+        .withColumn("position", F.explode(F.sequence(F.lit(0), "length")))
         .withColumn("variant", F.when(is_whole, F.col("word")).otherwise(shortened))
         .withColumn("edit", F.explode(edits))
     )

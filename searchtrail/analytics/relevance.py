@@ -8,9 +8,10 @@ from searchtrail.functions.columns import most_frequent
 from searchtrail.functions.text import filled_or_null, is_filled
 from searchtrail.models.clicked import clicked_documents, mark_clicked
 from searchtrail.models.terms import with_query
+from searchtrail.operators.joins import balanced_join
 from searchtrail.operators.percentiles import medians
 from searchtrail.operators.rows import beside, having
-from searchtrail.operators.skew import NO_HEAVY_KEYS, balanced_join
+from searchtrail.operators.skew import NO_HEAVY_KEYS
 from searchtrail.sources.raw import Source, open_raw
 from searchtrail.storage.scratch import materialize
 
@@ -26,7 +27,7 @@ def query_performance(spark: SparkSession, source: Source) -> DataFrame:
         F.bool_or(F.col("number_of_results") == 0).alias("found_nothing")
     )
     outcomes = (
-        mark_clicked(asked, raw.clicks, raw.heavy("searches", "id"))
+        mark_clicked(asked, raw.clicks, heavy=searches)
         .groupBy("query")
         .agg(
             F.count("*").alias("searches"),
@@ -118,13 +119,12 @@ def split_test_results(spark: SparkSession, source: Source) -> DataFrame:
     visitors = (
         mark_clicked(tested, raw.clicks)
         .distinct()
+        .groupBy("run_name", "visitor_id", "version")
+        .agg((F.count_if("clicked") / F.count("*")).alias("rate"))
         .groupBy("run_name", "visitor_id")
-        .agg(
-            F.min("version").alias("version"),
-            F.max("version").alias("last_version"),
-            (F.count_if("clicked") / F.count("*")).alias("rate"),
-        )
-        .where("version = last_version")
+        .agg(F.min(F.struct("version", "rate")).alias("seen"), F.count("*").alias("versions"))
+        .where("versions = 1")
+        .select("run_name", "seen.*")
     )
     # Equal rates must give exactly 0, which merging partial variances doesn't guarantee.
     deviation = F.stddev("rate") * (F.min("rate") < F.max("rate")).cast("int")

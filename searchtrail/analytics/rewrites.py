@@ -32,7 +32,7 @@ def rewrites(raw: RawTables, queries: DataFrame, within: timedelta) -> DataFrame
         "visit_id",
         ["datetime", "search_id", "query"],
         previous={"earlier": "this"},
-        heavy=raw.heavy("searches", "visit_id"),
+        heavy=raw.searches,
     )
     is_soon = F.col("datetime") - F.col("earlier.datetime") <= interval(within)
     return sequenced.where(is_soon & (F.col("query") != F.col("earlier.query"))).drop("this")

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from searchtrail.functions.clock import DAY, HOUR, hour_start, week_start
 from searchtrail.functions.text import is_filled, is_set
 from searchtrail.models.clicked import mark_clicked
+from searchtrail.operators.joins import lookup
 from searchtrail.operators.percentiles import nearest_rank, values_at
 from searchtrail.operators.rows import beside, having, stack
 from searchtrail.operators.series import fill_gaps
-from searchtrail.operators.skew import NO_HEAVY_KEYS, lookup
+from searchtrail.operators.skew import NO_HEAVY_KEYS
 from searchtrail.sources.raw import Source, open_raw
 from searchtrail.storage.scratch import materialize
 from searchtrail.storage.warehouse import Target, open_warehouse

@@ -11,9 +11,9 @@ from searchtrail.models.events import counts_by_type
 from searchtrail.models.timeline import EVENT_ORDER, number_events, visit_events
 from searchtrail.operators.asof import asof_join
 from searchtrail.operators.graph import propagate
+from searchtrail.operators.joins import lookup
 from searchtrail.operators.rows import having, stack
 from searchtrail.operators.sequence import in_sequence
-from searchtrail.operators.skew import lookup
 from searchtrail.parallel import run_together
 from searchtrail.schemas import EVENT_IDS
 from searchtrail.sources.raw import RawTables, Source, open_raw
@@ -147,6 +147,7 @@ def goal_probability_by_state(
     The chances flow backwards from the goal states along the observed transitions.
     """
     state = ["event_type", "event_details"]
+    successor = [f"successor.{column}" for column in state]
     events = known_visit_events(open_raw(spark, source))
     transitions = materialize(
         in_sequence(
@@ -160,8 +161,8 @@ def goal_probability_by_state(
         # Details can be long texts, so the iteration works on digests of them.
         .select(
             *state,
-            digest(F.struct(*state).alias("state")).alias("node"),
-            F.when(F.isnotnull("successor"), digest(F.col("successor").alias("state"))).alias("src"),
+            digest(*state).alias("node"),
+            F.when(F.isnotnull("successor"), digest(*successor)).alias("src"),
             "moves",
         )
     )

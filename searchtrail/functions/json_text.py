@@ -5,11 +5,18 @@ The helpers return SQL text because the staging views that use them live in the
 strings.
 """
 
+from searchtrail.functions.columns import sql_text
+
 _END_MARK = "searchtrail:end-of-text"
 
+# An object of strings without escapes or spacing, as nearly all exported ones are.
+_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
+_PLAIN_MEMBER = f"{_PLAIN_STRING}:{_PLAIN_STRING}"
+_PLAIN_OBJECT = rf"\A\{{(?:{_PLAIN_MEMBER}(?:,{_PLAIN_MEMBER})*+)?\}}\z"
+
 
 def parsed_json(column: str) -> str:
-    """SQL that parses a text column once, for use by ``json_string`` and ``json_members``.
+    """SQL that parses a text column once, for use by ``json_members``.
 
     Spark's parser ignores whatever follows the first value. Parsing the text as the first element
     of an array, with a mark as the second, exposes such trailing content.
@@ -21,14 +28,24 @@ def _is_whole(parsed: str) -> str:
     return f"try_variant_get({parsed}, '$[1]', 'string') = '{_END_MARK}'"
 
 
+def parsed_unless_plain(column: str) -> str:
+    """``parsed_json`` for use by ``json_string``: null for a text that needs no parser."""
+    parsed = f"coalesce({parsed_json(column)}, parse_json('[]'))"
+    return f"CASE WHEN {column} NOT RLIKE {sql_text(_PLAIN_OBJECT)} THEN {parsed} END"
+
+
 def json_string(column: str, parsed: str, member: str) -> str:
-    """SQL for a top-level string member: null for null text, and '' if there is no such string."""
+    """SQL for a top-level string member: null for null text, and '' if there is no such string.
+
+    Cutting the value out of a plain object is several times faster than parsing it.
+    """
     path = f"""'$[0]["{member}"]'"""
     is_string = f"schema_of_variant(try_variant_get({parsed}, {path})) = 'STRING'"
+    cut_out = f"""substring_index(split_part({column}, '"{member}":"', 2), '"', 1)"""
     return (
-        f"CASE WHEN {_is_whole(parsed)} AND {is_string} "
-        f"THEN try_variant_get({parsed}, {path}, 'string') "
-        f"WHEN {column} IS NOT NULL THEN '' END"
+        f"CASE WHEN {parsed} IS NULL THEN {cut_out} "
+        f"WHEN {_is_whole(parsed)} AND {is_string} "
+        f"THEN try_variant_get({parsed}, {path}, 'string') ELSE '' END"
     )
 
 

@@ -26,7 +26,8 @@ def search_term(text: ColumnOrName) -> Column:
     return F.lower(F.trim(text))
 
 
-def digest(*columns: ColumnOrName) -> Column:
+def digest(*columns: str) -> Column:
     """A 32-byte SHA-256 stand-in for a row, in which null and the empty string differ."""
-    text = F.to_json(F.struct(*columns), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
-    return F.unhex(F.sha2(text, 256))
+    # The separator and the mark for null are bytes that UTF-8 never uses.
+    values = ", ".join(f"coalesce(string({column}), string(X'FE'))" for column in columns)
+    return F.expr(f"unhex(sha2(concat_ws(string(X'FF'), {values}), 256))")

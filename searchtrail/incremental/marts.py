@@ -11,15 +11,20 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchtrail.models.intermediate import SESSION_COLUMNS, search_sessions
-from searchtrail.models.marts import CLICK_COLUMNS, daily_traffic, narrow_activity, search_activity
+from searchtrail.models.marts import (
+    ACTIVITY_COLUMNS,
+    ACTIVITY_INPUTS,
+    daily_traffic,
+    join_activity,
+    narrow_activity,
+)
 from searchtrail.models.timeline import number_events, visit_events
+from searchtrail.operators.joins import balanced_join
 from searchtrail.operators.rows import having, stack
-from searchtrail.operators.skew import balanced_join
 from searchtrail.parallel import run_together
 from searchtrail.schemas import EVENT_IDS
 from searchtrail.sources.raw import RawTables
-from searchtrail.storage.scratch import materialize
+from searchtrail.storage.scratch import materialize, scratch_scope
 from searchtrail.storage.table import Table
 from searchtrail.storage.warehouse import Warehouse
 
@@ -39,6 +44,7 @@ def _remember(
     return run_together(extend, delivered)
 
 
+@scratch_scope()
 def update_daily_traffic(warehouse: Warehouse, delivery: RawTables, number: int) -> Table:
     """Recount the dates that get new searches, or whose searches get new clicks.
 
@@ -67,6 +73,7 @@ def update_daily_traffic(warehouse: Warehouse, delivery: RawTables, number: int)
     return mart
 
 
+@scratch_scope()
 def update_visit_timeline(warehouse: Warehouse, delivery: RawTables, number: int) -> Table:
     """Renumber the visits that get new events. The stored timeline serves as its own history.
 
@@ -77,13 +84,14 @@ def update_visit_timeline(warehouse: Warehouse, delivery: RawTables, number: int
         return mart
     events = visit_events(*map(delivery.valid, EVENT_IDS))
     if mart.exists():
-        stored = mart.read().select(*events.columns)
-        events = materialize(stack([events, balanced_join(stored, events, "visit_id", "left_semi")]))
+        earlier = balanced_join(mart.read().select(events.columns), events, "visit_id", "left_semi")
+        events = materialize(stack([events, earlier]))
     timeline = number_events(events).withColumn("visit_changed_in", F.lit(number).cast("bigint"))
     mart.upsert(timeline, ["visit_id"], number)
     return mart
 
 
+@scratch_scope()
 def update_search_activity(warehouse: Warehouse, delivery: RawTables, number: int) -> Table:
     """Rebuild the fact rows of the searches that get a new row of any kind.
 
@@ -93,16 +101,10 @@ def update_search_activity(warehouse: Warehouse, delivery: RawTables, number: in
     mart = warehouse.table(LAYER, "search_activity")
     if mart.includes(number):
         return mart
-    columns = {
-        "searches": ("id AS search_id", *SESSION_COLUMNS),
-        "keywords": ("search_id", "keyword"),
-        "groups": ("search_id", "group_name"),
-        "clicks": ("search_id", *CLICK_COLUMNS),
-    }
-    arrivals = {table: f"{table}_delivery" for table in columns}
+    arrivals = {table: f"{table}_delivery" for table in ACTIVITY_INPUTS}
     new = {
-        table: delivery.valid(table).selectExpr(*kept, f"{number}L AS {arrivals[table]}")
-        for table, kept in columns.items()
+        table: delivery.valid(table).selectExpr(*columns, f"{number}L AS {arrivals[table]}")
+        for table, columns in ACTIVITY_INPUTS.items()
     }
     history = _remember(warehouse, "search_activity", new, number)
     names = _update_user_names(warehouse, delivery.valid("searches"), number)
@@ -112,13 +114,11 @@ def update_search_activity(warehouse: Warehouse, delivery: RawTables, number: in
         touched = stack(rows.select("search_id") for rows in (*new.values(), newly_named))
         touched = materialize(touched.distinct())
         history = [balanced_join(rows, touched, "search_id", "left_semi") for rows in history]
-    searches, keywords, groups, clicks = history
-    carried = list(arrivals.values())
-    sessions = search_sessions(searches.withColumnRenamed("search_id", "id"), keywords, groups, carried)
-    activity = search_activity(sessions, clicks, names.read(), carried)
-    mart.upsert(
-        activity.withColumn("added_in", F.greatest(*carried)).drop(*carried), ["search_id"], number
+    searches, *details = history
+    activity = join_activity(searches, names.read(), details).select(
+        *ACTIVITY_COLUMNS, F.greatest(*arrivals.values()).alias("added_in")
     )
+    mart.upsert(activity, ["search_id"], number)
     return mart
 
 
@@ -130,5 +130,7 @@ def _update_user_names(warehouse: Warehouse, searches: DataFrame, number: int) -
         .groupBy("user_id")
         .agg(F.min("username").alias("username"))
     )
-    names.append(seen.join(names.read(), "user_id", "left_anti") if names.exists() else seen, number)
+    if names.exists():
+        seen = seen.join(names.read(), "user_id", "left_anti")
+    names.append(seen, number)
     return names

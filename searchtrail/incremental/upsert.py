@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from searchtrail.operators.joins import lookup
 from searchtrail.operators.ranking import first_per_group
 from searchtrail.operators.rows import no_rows
-from searchtrail.operators.skew import heavy_keys, lookup
 from searchtrail.schemas import EVENT_IDS, RAW_SCHEMAS
 from searchtrail.sources.declared import read_export
 from searchtrail.sources.raw import RawTables
@@ -39,7 +39,7 @@ def merge_export(
         .where("sent")
         .select(key, F.when(F.col("is_new"), "inserted").otherwise("replaced").alias("action"))
     )
-    merged = lookup(stored.read(), actions, key, heavy=heavy_keys(before, key))
+    merged = lookup(stored.read(), actions, key, heavy=before)
     return merged.fillna({"action": "kept"})
 
 

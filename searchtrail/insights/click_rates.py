@@ -32,9 +32,8 @@ def insight_click_rate_join(
     A search is a distinct pair of id and time here, so a row delivered twice counts once.
     """
     raw = open_raw(spark, source)
-    recent = _recent(raw.searches, as_of, days)
-    searches = recent.select(F.col("id").alias("search_id"), "datetime").distinct()
-    marked = mark_clicked(searches, having(raw.clicks, "click_id"), raw.heavy("searches", "id"))
+    recent = _recent(raw.searches, as_of, days).selectExpr("id AS search_id", "datetime")
+    marked = mark_clicked(recent.distinct(), having(raw.clicks, "click_id"), heavy=recent)
     return _daily_rates(marked, F.col("clicked"))
 
 

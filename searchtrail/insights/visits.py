@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from searchtrail.functions.text import is_filled
-from searchtrail.models.timeline import in_visit_order, visit_timeline
+from searchtrail.models.timeline import number_events, visit_events
 from searchtrail.sources.raw import Source, open_raw
 
 
@@ -16,4 +16,4 @@ def insight_visits_with_click(spark: SparkSession, source: Source) -> DataFrame:
 def insight_visit_timeline(spark: SparkSession, source: Source) -> DataFrame:
     """Every raw event of each visit in order, also those that staging would drop."""
     raw = open_raw(spark, source)
-    return in_visit_order(visit_timeline(raw.searches, raw.clicks, raw.custom_events))
+    return number_events(visit_events(raw.searches, raw.clicks, raw.custom_events), ordered=True)

@@ -16,7 +16,8 @@ from searchtrail.insights import click_rates, leaders
 from searchtrail.insights.visits import insight_visit_timeline, insight_visits_with_click
 from searchtrail.learning import forecast, position_bias, predictions, ranking, segments, vocabulary
 from searchtrail.plans.check_report import check_report, failing_rows
-from searchtrail.quality import audits, profiles
+from searchtrail.plans.documentation import model_documentation
+from searchtrail.quality import audits, consistency, profiles
 from searchtrail.streaming import events, summaries
 
 
@@ -37,8 +38,11 @@ REPORTS = _by_name(
     audits.check_unique_keys,
     audits.check_accepted_values,
     audits.check_foreign_keys,
+    consistency.source_freshness,
+    consistency.check_click_context,
     profiles.json_member_profile,
     profiles.mart_column_profile,
+    model_documentation,
     dashboards.auto_dashboards,
     traffic.click_flag_reconciliation,
     traffic.rolling_click_rate,

@@ -13,6 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from searchtrail.functions.columns import quoted, sql_text
 from searchtrail.operators.rows import small_table, stack
 from searchtrail.storage.scratch import materialize
 
@@ -26,12 +27,12 @@ class Feature(NamedTuple):
     input: str | None = None
     category: str | None = None
 
-    def value(self) -> Column:
+    def sql(self) -> str:
         if self.input is None:
-            return F.lit(1.0)
+            return "1D"
         if self.category is None:
-            return F.coalesce(F.col(self.input).cast("double"), F.lit(0.0))
-        return F.col(self.input).eqNullSafe(self.category).cast("double")
+            return f"coalesce(double({quoted(self.input)}), 0D)"
+        return f"double({quoted(self.input)} <=> {sql_text(self.category)})"
 
 
 @dataclass(frozen=True)
@@ -52,10 +53,12 @@ class Classifier:
         blanks = small_table(examples.sparkSession, [(0, 1), (1, 1)], "label double, count bigint")
         merged = materialize(stack([merged, blanks]))
         features = _features(merged, inputs)
-        vector = array_to_vector(F.array(*[feature.value() for feature in features], F.lit(0.0)))
+        values = ", ".join([*map(Feature.sql, features), "0D"])
+        vector = array_to_vector(F.expr(f"array({values})"))
         regression = LogisticRegression(weightCol="count", regParam=0.002, maxIter=30, tol=1e-4)
         fitted = regression.fit(merged.withColumn("features", vector))
-        return cls({Feature(): fitted.intercept, **dict(zip(features, map(float, fitted.coefficients)))})
+        weights = dict(zip(features, map(float, fitted.coefficients)))
+        return cls({Feature(): fitted.intercept, **weights})
 
     @classmethod
     def from_table(cls, rows: DataFrame) -> "Classifier":
@@ -67,8 +70,8 @@ class Classifier:
 
     def probability(self) -> Column:
         """The estimate that the label is true, for rows that have the model's inputs."""
-        terms = F.array(*[feature.value() * weight for feature, weight in self.weights.items()])
-        log_odds = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+        terms = ", ".join(f"{item.sql()} * {weight!r}D" for item, weight in self.weights.items())
+        log_odds = F.expr(f"aggregate(array({terms}), 0D, (total, term) -> total + term)")
         return (1 / (1 + F.exp(-log_odds))).alias("probability")
 
 

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from searchtrail.models.terms import with_query
+from searchtrail.operators.joins import lookup, set_join
 from searchtrail.operators.rows import having, small_table
 from searchtrail.operators.sequence import in_sequence
-from searchtrail.operators.skew import lookup, set_join
 from searchtrail.sources.raw import Source, open_raw
 from searchtrail.storage.scratch import materialize
 from searchtrail.storage.warehouse import Target, open_warehouse

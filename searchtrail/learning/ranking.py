@@ -9,10 +9,10 @@ from searchtrail.functions.text import is_filled
 from searchtrail.learning.holdout import HOLDOUT, cutoff_time
 from searchtrail.models.clicked import clicked_documents
 from searchtrail.models.terms import with_query
+from searchtrail.operators.joins import lookup
 from searchtrail.operators.ranking import first_per_group
 from searchtrail.operators.rows import having, stack
 from searchtrail.operators.sequence import in_sequence, numbered
-from searchtrail.operators.skew import lookup
 from searchtrail.sources.raw import Source, open_raw
 from searchtrail.storage.scratch import materialize
 

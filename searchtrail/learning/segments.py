@@ -16,12 +16,12 @@ _SEEDS = (1, 2, 3)
 
 
 def _user_behaviour(raw: RawTables) -> DataFrame:
-    searches = user_searches(raw)
-    per_search = searches.groupBy("user_id", F.col("id").alias("search_id")).agg(
+    searches = user_searches(raw).withColumnRenamed("id", "search_id")
+    per_search = searches.groupBy("user_id", "search_id").agg(
         F.bool_or(F.col("number_of_results") == 0).alias("found_nothing")
     )
     outcomes = (
-        mark_clicked(per_search, raw.clicks, raw.heavy("searches", "id"))
+        mark_clicked(per_search, raw.clicks, heavy=searches)
         .groupBy("user_id")
         .agg(
             F.count("*").alias("searches"),

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from searchtrail.functions.clock import interval
 from searchtrail.functions.text import is_filled
 from searchtrail.models.terms import search_words
+from searchtrail.operators.joins import balanced_join, lookup, repeated_lookup
 from searchtrail.operators.ranking import first_per_group
 from searchtrail.operators.rows import single_value
 from searchtrail.operators.sequence import in_sequence
-from searchtrail.operators.skew import balanced_join, heavy_keys, lookup, repeated_lookup
 from searchtrail.sources.raw import Source, open_raw
 from searchtrail.storage.scratch import materialize
 
@@ -33,8 +33,13 @@ def keyword_topics(
     uses = materialize(
         balanced_join(uses, words.where(F.col("searches") >= min_searches), "word", "left_semi")
     )
-    numbers = range(topics)
-    topic_ends = F.array(*[F.sum(F.expr(f"IF(topic = {n}, ends, 0D)")) for n in numbers])
+
+    def per_topic(aggregate: str) -> Column:
+        return F.expr(f"array({', '.join(map(aggregate.format, range(topics)))})")
+
+    mix = per_topic("count_if(topic = {})").alias("mix")
+    company = per_topic("sum(mix[{}])").alias("company")
+    topic_ends = per_topic("coalesce(sum(ends) FILTER (WHERE topic = {}), 0D)")
 
     with repeated_lookup(uses, "word") as by_word, repeated_lookup(uses, "search_id") as by_search:
         assigned = (
@@ -45,33 +50,25 @@ def keyword_topics(
         )
         for step in range(steps):
             assigned = materialize(assigned)
-            in_search = (
-                by_word(assigned.select("word", "topic"))
-                .groupBy("search_id")
-                .agg(F.array(*[F.count_if(F.col("topic") == n) for n in numbers]).alias("mix"))
-            )
-            company = by_search(in_search).groupBy("word").agg(
-                F.array(*[F.sum(F.col("mix")[n]) for n in numbers]).alias("company")
-            )
-            moves = F.pmod(F.xxhash64("word", F.lit(step)), F.lit(100)) < _MOVING_PERCENT
-            best = _best_topic([ends or 0.0 for ends in single_value(assigned, topic_ends)])
+            in_search = by_word(assigned.select("word", "topic")).groupBy("search_id").agg(mix)
+            moves = f"ends > 0 AND pmod(xxhash64(word, {step}), 100) < {_MOVING_PERCENT}"
+            best = _best_topic(single_value(assigned, topic_ends))
             assigned = (
-                assigned.join(company, "word")
-                .withColumn("topic", F.when(moves & (F.col("ends") > 0), best).otherwise(F.col("topic")))
+                assigned.join(by_search(in_search).groupBy("word").agg(company), "word")
+                .withColumn("topic", F.expr(f"IF({moves}, {best}, topic)"))
                 .drop("company")
             )
         return materialize(assigned.select("word", "searches", "topic"))
 
 
-def _best_topic(topic_ends: list[float]) -> Column:
-    """The topic that gains most modularity from a word, which is first taken out of its own."""
+def _best_topic(topic_ends: list[float]) -> str:
+    """SQL for the topic that gains most modularity from a word, once that has left its own."""
     gains = []
     for number, ends in enumerate(topic_ends):
-        is_own = (F.col("topic") == number).cast("int")
-        links = F.col("company")[number] - is_own * F.col("searches")
-        by_chance = F.col("ends") * (ends - is_own * F.col("ends")) / max(sum(topic_ends), 1)
-        gains.append(F.struct((links - by_chance).alias("gain"), F.lit(number).alias("topic")))
-    return F.array_max(F.array(*gains))["topic"]
+        links = f"company[{number}] - IF(topic = {number}, searches, 0)"
+        by_chance = f"ends * ({ends}D - IF(topic = {number}, ends, 0)) / {max(sum(topic_ends), 1)}D"
+        gains.append(f"struct({links} - {by_chance} AS gain, {number} AS topic)")
+    return f"array_max(array({', '.join(gains)})).topic"
 
 
 def learn_keyword_synonyms(
@@ -104,8 +101,9 @@ def learn_keyword_synonyms(
             "word",
         )
     )
+    previous = {"synonym": "word", "since": "datetime"}
     swaps = materialize(
-        in_sequence(blanks, "blank", ["datetime", "word"], previous={"synonym": "word", "since": "datetime"})
+        in_sequence(blanks, "blank", ["datetime", "word"], previous=previous)
         .where(F.col("word") != F.col("synonym"))
         .where(F.col("datetime") - F.col("since") <= interval(within))
         .selectExpr("blank.visit_id", "stack(2, word, synonym, synonym, word) AS (word, synonym)")
@@ -116,7 +114,7 @@ def learn_keyword_synonyms(
     pairs = swaps.where(F.col("visits") >= min_visits)
     for side in ("word", "synonym"):
         totals = swaps.groupBy(side).agg(F.sum("visits").cast("double").alias(f"{side}_swaps"))
-        pairs = lookup(pairs, totals, side, heavy=heavy_keys(swaps, side))
+        pairs = lookup(pairs, totals, side, heavy=swaps)
     scored = pairs.withColumn("similarity", F.expr("visits / sqrt(word_swaps * synonym_swaps)"))
     return first_per_group(scored, "word", [F.desc("similarity"), "synonym"], top).select(
         "word", "place", "synonym", "visits", "similarity"

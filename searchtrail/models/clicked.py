@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from searchtrail.operators.joins import lookup, set_join
 from searchtrail.operators.rows import having
-from searchtrail.operators.skew import HeavyKeys, lookup, set_join
+from searchtrail.operators.skew import SkewHint
 
 
-def mark_clicked(rows: DataFrame, clicks: DataFrame, heavy: HeavyKeys | None = None) -> DataFrame:
+def mark_clicked(rows: DataFrame, clicks: DataFrame, heavy: SkewHint = None) -> DataFrame:
     """Add ``clicked``: whether any of ``clicks`` has the row's ``search_id``.
 
     The clicks are reduced to one row per search first, so they never multiply ``rows``.
@@ -18,6 +19,6 @@ def mark_clicked(rows: DataFrame, clicks: DataFrame, heavy: HeavyKeys | None = N
 
 
 def clicked_documents(searches: DataFrame, clicks: DataFrame) -> DataFrame:
-    """The distinct picks: a ``search_id`` and its ``query`` with a ``document_url`` clicked from it."""
+    """The distinct picks: a ``search_id`` and its ``query`` with a clicked ``document_url``."""
     documents = having(clicks, "document_url").select("search_id", "document_url")
     return set_join(searches.select("search_id", "query"), documents, "search_id").distinct()

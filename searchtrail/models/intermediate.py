@@ -1,12 +1,10 @@
 """Intermediate models: searches spread over keywords and groups, and one profile per user."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchtrail.operators.rows import having, present
-from searchtrail.operators.skew import balanced_join, heavy_keys
+from searchtrail.operators.joins import fan_out
+from searchtrail.operators.rows import having
 
 # What a search session keeps of the search itself.
 SESSION_COLUMNS = (
@@ -26,35 +24,25 @@ SESSION_COLUMNS = (
     "response_time_ms",
 )
 
+# A user's device. Name and country are grouped by too, since a minimum of text would force a sort.
+DEVICE = ("user_id", "visitor_id", "username", "country")
 
-def search_sessions(
-    searches: DataFrame, keywords: DataFrame, groups: DataFrame, carry: Collection[str] = ()
-) -> DataFrame:
-    """One row per search, keyword and user group; a search without either keeps a null.
 
-    Input columns named in ``carry`` are passed through as well.
-    """
-    own = (F.col("id").alias("search_id"), *SESSION_COLUMNS, *present(searches, carry))
-    sessions = searches.select(*own)
-    heavy = heavy_keys(sessions, "search_id")
-    for details, column in ((keywords, "keyword"), (groups, "group_name")):
-        details = having(details, "search_id").select("search_id", column, *present(details, carry))
-        heavy_details = heavy_keys(details, "search_id")
-        sessions = balanced_join(
-            sessions, details, "search_id", "left", left_heavy=heavy, right_heavy=heavy_details
-        )
-        heavy |= heavy_details
-    return sessions
+def search_sessions(searches: DataFrame, keywords: DataFrame, groups: DataFrame) -> DataFrame:
+    """One row per search, keyword and user group; a search without either keeps a null."""
+    return fan_out(
+        searches.selectExpr("id AS search_id", *SESSION_COLUMNS),
+        [keywords.select("search_id", "keyword"), groups.select("search_id", "group_name")],
+        "search_id",
+    )
 
 
 def user_devices(searches: DataFrame) -> DataFrame:
-    """Search totals per user and visitor: the mergeable first half of ``user_profiles``."""
+    """Search totals per ``DEVICE``: the mergeable first half of ``user_profiles``."""
     return (
         having(searches, "user_id")
-        .groupBy("user_id", "visitor_id")
+        .groupBy(*DEVICE)
         .agg(
-            F.min("username").alias("username"),
-            F.min("country").alias("country"),
             F.count("*").alias("total_searches"),
             F.sum("number_of_results").alias("total_results_shown"),
         )
@@ -66,7 +54,7 @@ def merge_devices(devices: DataFrame) -> DataFrame:
     return devices.groupBy("user_id").agg(
         F.min("username").alias("username"),
         F.min("country").alias("country"),
-        F.count("visitor_id").alias("unique_visitors"),
+        F.count_distinct("visitor_id").alias("unique_visitors"),
         F.sum("total_searches").alias("total_searches"),
         F.sum("total_results_shown").alias("total_results_shown"),
     )

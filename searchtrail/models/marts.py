@@ -1,15 +1,14 @@
 """Marts: the activity fact table and the summaries per user, day and keyword."""
 
-from collections.abc import Collection
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchtrail.operators.rows import present
-from searchtrail.operators.skew import balanced_join, heavy_keys, lookup, set_join
+from searchtrail.models.intermediate import user_profiles
+from searchtrail.operators.joins import fan_out, lookup, set_join
 
-CLICK_COLUMNS = ("click_id", "document_title", "click_rank", "click_cause", "visitor_id")
-_CONTEXT_COLUMNS = (
+_SEARCH_CONTEXT = (
     "city",
     "country",
     "language",
@@ -18,28 +17,48 @@ _CONTEXT_COLUMNS = (
     "query_pipeline",
     "number_of_results",
     "response_time_ms",
+)
+_CLICK_COLUMNS = ("click_id", "document_title", "click_rank", "click_cause", "visitor_id")
+
+# What the activity fact table takes from each staged table.
+ACTIVITY_INPUTS = {
+    "searches": ("id AS search_id", "datetime", "user_id", *_SEARCH_CONTEXT),
+    "keywords": ("search_id", "keyword"),
+    "groups": ("search_id", "group_name"),
+    "clicks": ("search_id", *_CLICK_COLUMNS),
+}
+ACTIVITY_COLUMNS = (
+    "search_id",
+    "datetime",
+    "user_id",
+    "username",
+    *_SEARCH_CONTEXT,
     "keyword",
     "group_name",
+    *_CLICK_COLUMNS,
 )
 
 
-def search_activity(
-    sessions: DataFrame, clicks: DataFrame, profiles: DataFrame, carry: Collection[str] = ()
-) -> DataFrame:
+def join_activity(searches: DataFrame, names: DataFrame, details: Sequence[DataFrame]) -> DataFrame:
+    """Give each search its ``username``, then multiply it by its rows in each of ``details``."""
+    named = lookup(searches, names.select("user_id", "username"), "user_id")
+    return fan_out(named, details, "search_id", heavy=searches)
+
+
+def search_activity(sessions: DataFrame, clicks: DataFrame, profiles: DataFrame) -> DataFrame:
     """One row per search, keyword, user group and click, with the user's name.
 
-    ``visitor_id`` is the click's, so it is null for a search that got none. Names are looked up
-    first, while the clicks haven't multiplied the rows yet. Columns of the sessions and clicks
-    that are named in ``carry`` are passed through as well.
+    ``visitor_id`` is the click's, so it is null for a search that got none.
     """
-    search = ("search_id", "datetime", "user_id")
-    sessions = sessions.select(*search, *_CONTEXT_COLUMNS, *present(sessions, carry))
-    named = lookup(sessions, profiles.select("user_id", "username"), "user_id")
-    clicks = clicks.select("search_id", *CLICK_COLUMNS, *present(clicks, carry))
-    heavy = heavy_keys(sessions, "search_id")
-    return balanced_join(named, clicks, "search_id", "left", left_heavy=heavy).select(
-        *search, "username", *_CONTEXT_COLUMNS, *CLICK_COLUMNS, *carry
-    )
+    clicks = clicks.selectExpr(*ACTIVITY_INPUTS["clicks"])
+    return join_activity(sessions.drop("visitor_id"), profiles, [clicks]).select(*ACTIVITY_COLUMNS)
+
+
+def activity_from_staging(*staged: DataFrame) -> DataFrame:
+    """``search_activity`` in one go from the tables of ``ACTIVITY_INPUTS``, with nothing stored."""
+    inputs = zip(staged, ACTIVITY_INPUTS.values(), strict=True)
+    searches, *details = (rows.selectExpr(*columns) for rows, columns in inputs)
+    return join_activity(searches, user_profiles(staged[0]), details).select(*ACTIVITY_COLUMNS)
 
 
 def narrow_activity(searches: DataFrame, clicks: DataFrame) -> DataFrame:

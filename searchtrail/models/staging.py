@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from searchtrail.functions.json_text import json_string, parsed_json
+from searchtrail.functions.json_text import json_string, parsed_unless_plain
 from searchtrail.schemas import EVENT_IDS, RAW_SCHEMAS
 
 
@@ -38,7 +38,7 @@ class Staging:
     def _parsed(self) -> list[str]:
         """A step of its own, so that each JSON text is parsed once for all its members."""
         texts = dict.fromkeys(text for text, _ in self.members.values())
-        return [f"{parsed_json(text)} AS _parsed_{text}" for text in texts]
+        return [f"{parsed_unless_plain(text)} AS _parsed_{text}" for text in texts]
 
     def _columns(self) -> list[str]:
         kept = [name for name in RAW_SCHEMAS[self.table].names if name not in self.dropped]

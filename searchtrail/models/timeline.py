@@ -36,12 +36,15 @@ def visit_events(searches: DataFrame, clicks: DataFrame, custom_events: DataFram
     )
 
 
-def number_events(events: DataFrame) -> DataFrame:
+def number_events(events: DataFrame, ordered: bool = False) -> DataFrame:
     """Add each event's place in its visit and the milliseconds since the event before it.
 
     The gap is 0 where no earlier time is known. Events without a time come last in their visit.
+    With ``ordered`` the result is sorted by visit and place.
     """
-    sequenced = in_sequence(events, "visit_id", EVENT_ORDER, previous={"earlier": "datetime"})
+    sequenced = in_sequence(
+        events, "visit_id", EVENT_ORDER, previous={"earlier": "datetime"}, ordered=ordered
+    )
     gap = F.when(F.isnull("earlier"), 0).otherwise(millis_between("earlier", "datetime"))
     return sequenced.select("visit_id", "sequence_number", *EVENT_ORDER, gap.alias("time_diff_ms"))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from searchtrail.operators.rows import having, stack
 from searchtrail.operators.sequence import in_sequence
-from searchtrail.operators.skew import HeavyKeys
+from searchtrail.operators.skew import SkewHint
 
 
 def asof_join(
@@ -16,7 +16,7 @@ def asof_join(
     *,
     forward: bool = False,
     strict: bool = False,
-    heavy: HeavyKeys | None = None,
+    heavy: SkewHint = None,
 ) -> DataFrame:
     """Add the struct ``match``: the nearest candidate with the row's key, or null.
 

@@ -8,9 +8,10 @@ hold it, and two masks give the number of those that two items share.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from searchtrail.operators.joins import balanced_join, lookup
 from searchtrail.operators.ranking import first_per_group
 from searchtrail.operators.rows import stack
-from searchtrail.operators.skew import balanced_join, heavy_keys, lookup
+from searchtrail.operators.skew import heavy_keys
 from searchtrail.storage.scratch import materialize
 
 _MASK_BITS = 63
@@ -50,7 +51,7 @@ def top_companions(members: DataFrame, top: int, large_size: int = 100) -> DataF
     companions = items.toDF("companion", "companion_baskets", "companion_mask")
     described = lookup(candidates, companions, "companion", "inner")
     counted = (
-        lookup(described, items, "item", "inner", heavy=heavy_keys(candidates, "item"))
+        lookup(described, items, "item", "inner", heavy=candidates)
         .withColumn("shared", F.expr("shared + bit_count(mask & companion_mask)"))
         .where("shared >= 2")
     )

@@ -9,8 +9,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from searchtrail.operators.joins import balanced_join, lookup, repeated_lookup
 from searchtrail.operators.rows import small_table, stack
-from searchtrail.operators.skew import balanced_join, heavy_keys, lookup, repeated_lookup
 from searchtrail.storage.scratch import materialize
 
 _STEPS_PER_PLAN = 5
@@ -91,7 +91,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         contracted = edges
         for end in ("src", "dst"):
             renamed = choice.withColumnRenamed("node", end)
-            contracted = lookup(contracted, renamed, end, "inner", heavy=heavy_keys(edges, end))
+            contracted = lookup(contracted, renamed, end, "inner", heavy=edges)
             contracted = contracted.drop(end).withColumnRenamed("component", end)
         edges = materialize(_simple_edges(contracted))
 

@@ -10,8 +10,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from searchtrail.operators.joins import balanced_join, lookup
 from searchtrail.operators.rows import single_value, stack
-from searchtrail.operators.skew import balanced_join, lookup
 from searchtrail.storage.scratch import materialize
 
 

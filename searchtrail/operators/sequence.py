@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from searchtrail.operators.skew import HeavyKeys, deal, heavy_keys, is_heavy, slice_count
+from searchtrail.operators.skew import SkewHint, deal, heavy_keys, is_heavy, shuffle_partitions
 from searchtrail.storage.scratch import materialize
 
 NUMBER = "sequence_number"
@@ -24,23 +24,27 @@ def in_sequence(
     previous: Mapping[str, str] | None = None,
     following: Mapping[str, str] | None = None,
     latest: Mapping[str, str] | None = None,
-    heavy: HeavyKeys | None = None,
+    heavy: SkewHint = None,
+    ordered: bool = False,
 ) -> DataFrame:
     """Number each key's rows from 1 as ``sequence_number``, and fetch values from nearby rows.
 
     Names in ``order`` sort ascending with nulls last. The three mappings go from a new column to
     the column that fills it: ``previous`` reads the row before, ``following`` the row after, and
-    ``latest`` the last non-null value up to and including the row itself.
+    ``latest`` the last non-null value up to and including the row itself. With ``ordered`` the
+    result is sorted by key and number.
     """
     order = [F.asc_nulls_last(item) if isinstance(item, str) else item for item in order]
     reads = _NeighbourReads(previous or {}, following or {}, latest or {})
     whole_group = reads.over(Window.partitionBy(key).orderBy(*order))
-    heavy = heavy_keys(rows, key) if heavy is None else heavy
-    if not heavy:
-        return rows.withColumns(whole_group)
-    chosen = is_heavy([key], heavy)
-    light = rows.where(~chosen).withColumns(whole_group)
-    return light.unionByName(_piecewise(rows.where(chosen), key, order, reads))
+    if heavy := heavy_keys(rows, key, hint=heavy):
+        chosen = is_heavy([key], heavy)
+        light = rows.where(~chosen).withColumns(whole_group)
+        sequenced = light.unionByName(_piecewise(rows.where(chosen), key, order, reads))
+    else:
+        # Ranges of keys serve the window and the final order with one shuffle.
+        sequenced = (rows.repartitionByRange(key) if ordered else rows).withColumns(whole_group)
+    return sequenced.orderBy(key, NUMBER) if ordered else sequenced
 
 
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -103,10 +107,11 @@ class _NeighbourReads:
 
 
 def _piecewise(rows: DataFrame, key: str, order: list[Column], reads: _NeighbourReads) -> DataFrame:
+    count = shuffle_partitions(rows.sparkSession)
     # Range bounds are sampled anew on every evaluation, so the pieces are stored before use.
     pieces = materialize(
         deal(rows, "_tie", F.lit(True))
-        .repartitionByRange(slice_count(rows.sparkSession), key, *order, "_tie")
+        .repartitionByRange(count, key, *order, "_tie")
         .sortWithinPartitions(key, *order)
         .withColumns({"_piece": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
         .drop("_tie")
@@ -123,7 +128,8 @@ def _piecewise(rows: DataFrame, key: str, order: list[Column], reads: _Neighbour
     )
     within_piece = Window.partitionBy(key, "_piece").orderBy("_place")
     return (
-        pieces.join(F.broadcast(received), F.struct(key, "_piece") == F.col("_at"))
+        pieces.repartitionById(count, "_piece")
+        .join(F.broadcast(received), F.struct(key, "_piece") == F.col("_at"))
         .withColumns(reads.stitched(within_piece, F.col("_received")))
         .drop("_piece", "_place", "_at", "_received")
     )

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchtrail.operators.skew import balanced_join, heavy_keys
+from searchtrail.operators.joins import balanced_join
+from searchtrail.operators.skew import heavy_keys
 from searchtrail.storage.scratch import materialize
 
 MIN_SET_SIZE = 3

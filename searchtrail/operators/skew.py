@@ -1,21 +1,16 @@
-"""Finding keys that are too big for one task, and joining on them without a straggler.
+"""Finding keys that are too big for one task, and spreading their rows over slices.
 
 Service accounts, monitors and anonymous traffic put a large share of all rows under one user,
-visit or null. Adaptive execution splits such a key only when both join inputs come straight from
-a shuffle, and never on the optional side of an outer join, so these joins salt it themselves.
-Without heavy keys they are plain joins.
-
-Two session settings tune the detection; results never depend on them.
+visit or null. Two session settings tune the detection; results never depend on them.
 """
 
-from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchtrail.functions.columns import is_among
-from searchtrail.operators.rows import having
+from searchtrail.functions.columns import is_among, quoted
+from searchtrail.operators.sizes import input_bytes
 
 MIN_ROWS_SETTING = "spark.searchtrail.skew.minKeyRows"
 MIN_BYTES_SETTING = "spark.searchtrail.skew.minInputBytes"
@@ -30,6 +25,9 @@ HeavyKeys = frozenset[int]
 
 NO_HEAVY_KEYS: HeavyKeys = frozenset()
 
+SkewHint = HeavyKeys | DataFrame | None
+"""The heavy keys of some rows, or other rows with the same keys that are cheaper to measure."""
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -40,30 +38,31 @@ def slice_count(spark: SparkSession) -> int:
     return 4 * shuffle_partitions(spark)
 
 
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of the files that ``rows`` derive from."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+def is_small(rows: DataFrame) -> bool:
+    """Whether ``rows`` come from so little data that no key of theirs can be a burden."""
+    limit = rows.sparkSession.conf.get(MIN_BYTES_SETTING, str(DEFAULT_MIN_BYTES))
+    return input_bytes(rows) < int(limit)
 
 
-def heavy_keys(rows: DataFrame, *key: str) -> HeavyKeys:
+def heavy_keys(rows: DataFrame, *key: str, hint: SkewHint = None) -> HeavyKeys:
     """The keys that hold more than one shuffle partition's fair share of the rows.
 
     At most one per shuffle partition can exist, which bounds the result. The estimate comes from
     a thin sample of the key columns, and small inputs are not measured at all.
     """
-    spark = rows.sparkSession
-    if _input_bytes(rows) < int(spark.conf.get(MIN_BYTES_SETTING, str(DEFAULT_MIN_BYTES))):
+    if hint is not None:
+        return heavy_keys(hint, *key) if isinstance(hint, DataFrame) else hint
+    if is_small(rows):
         return NO_HEAVY_KEYS
-    min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
-    partitions = shuffle_partitions(spark)
+    min_rows = int(rows.sparkSession.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
+    partitions = shuffle_partitions(rows.sparkSession)
     fraction = min(1.0, _EXPECTED_HITS / min_rows)
     largest = (
         rows.select(F.xxhash64(*key).alias("key"))
         .sample(fraction, seed=1)
         .rollup("key")
         .agg(F.count("*").alias("hits"))
-        .orderBy(F.desc("hits"), F.asc_nulls_first("key"))
+        .orderBy(F.desc("hits"), "key")
         .take(partitions + 1)
     )
     if not largest:
@@ -84,116 +83,14 @@ def deal(rows: DataFrame, name: str, chosen: Column) -> DataFrame:
     Dealing by position also separates exact copies, which a hash would not. The local sort fixes
     the positions, so a task that is run again after a lost executor deals the same way.
     """
-    in_fixed_order = rows.sortWithinPartitions(F.when(chosen, F.xxhash64(*_told_apart(rows))))
-    position = F.xxhash64(F.monotonically_increasing_id())
-    dealt = F.pmod(position, F.lit(slice_count(rows.sparkSession))).cast("int")
-    return in_fixed_order.withColumn(name, F.when(chosen, dealt).otherwise(0))
-
+    # Hashing alone skips nulls, so the null flags are needed to tell all rows apart.
+    content = ", ".join(f"{column}, isnull({column})" for column in map(quoted, rows.columns))
+    in_fixed_order = rows.sortWithinPartitions(F.when(chosen, F.expr(f"xxhash64({content})")))
+    dealt = f"int(pmod(xxhash64(monotonically_increasing_id()), {slice_count(rows.sparkSession)}))"
+    return in_fixed_order.withColumn(name, F.when(chosen, F.expr(dealt)).otherwise(0))
 
-def _told_apart(rows: DataFrame) -> list[Column]:
-    """All columns and their null flags, since hashing alone skips nulls."""
-    return [part for name in rows.columns for part in (F.col(name), F.isnull(name))]
 
-
-def _copy_to_slices(rows: DataFrame, name: str, chosen: Column) -> DataFrame:
+def copy_to_slices(rows: DataFrame, name: str, chosen: Column) -> DataFrame:
+    """Repeat the ``chosen`` rows once per slice, to meet partners that were dealt."""
     last_slice = F.when(chosen, slice_count(rows.sparkSession) - 1).otherwise(0)
     return rows.withColumn(name, F.explode(F.sequence(F.lit(0), last_slice)))
-
-
-def balanced_join(
-    left: DataFrame,
-    right: DataFrame,
-    on: str | Sequence[str],
-    how: str = "inner",
-    *,
-    left_heavy: HeavyKeys | None = None,
-    right_heavy: HeavyKeys | None = None,
-) -> DataFrame:
-    """``left.join(right, on, how)`` with the heavy keys of either side spread over all tasks.
-
-    The rows of a heavy key are dealt over slices and their partners are copied to every slice.
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A side's heavy keys are measured
-    unless given; pass those of the underlying table when a side is costly to compute twice.
-    """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"Unsupported join type: {how}")
-    key = [on] if isinstance(on, str) else list(on)
-    right = having(right, *key)
-    if how in ("inner", "left_semi"):
-        left = having(left, *key)
-    if how in ("left_semi", "left_anti"):
-        right, right_heavy = right.select(*key).distinct(), NO_HEAVY_KEYS
-    left_heavy = heavy_keys(left, *key) if left_heavy is None else left_heavy
-    right_heavy = heavy_keys(right, *key) if right_heavy is None else right_heavy
-
-    salts = []
-    guard_copies = bool(right_heavy) and how == "left"
-    if guard_copies:
-        # Only left rows that surely have a partner are copied, so a copy that finds none in its
-        # slice is surplus. The broadcast holds one row per heavy key.
-        partnered = right.where(is_heavy(key, right_heavy)).select(*key).distinct()
-        left = left.join(F.broadcast(partnered.withColumn("_copied", F.lit(True))), key, "left")
-        right = right.withColumn("_found", F.lit(True))
-    if left_heavy:
-        left = deal(left, "_left_slice", is_heavy(key, left_heavy))
-        salts.append("_left_slice")
-    if right_heavy:
-        chosen = is_heavy(key, right_heavy)
-        right = deal(right, "_right_slice", chosen)
-        left = _copy_to_slices(left, "_right_slice", F.col("_copied") if guard_copies else chosen)
-        salts.append("_right_slice")
-    if left_heavy:
-        right = _copy_to_slices(right, "_left_slice", is_heavy(key, left_heavy))
-
-    joined = left.join(right, key + salts, how)
-    if guard_copies:
-        joined = joined.where(F.col("_copied").isNull() | F.col("_found").isNotNull())
-    return joined.drop(*salts, "_copied", "_found")
-
-
-def set_join(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:
-    """``balanced_join`` for callers to whom repeated rows don't matter.
-
-    If a key is heavy, both sides lose their repeats first, since these would multiply each other.
-    """
-    left = having(left, on) if how == "inner" else left
-    left_heavy, right_heavy = heavy_keys(left, on), heavy_keys(having(right, on), on)
-    if left_heavy or right_heavy:
-        left, right = left.distinct(), right.distinct()
-    return balanced_join(left, right, on, how, left_heavy=left_heavy, right_heavy=right_heavy)
-
-
-def lookup(
-    rows: DataFrame,
-    details: DataFrame,
-    on: str | Sequence[str],
-    how: str = "left",
-    *,
-    heavy: HeavyKeys | None = None,
-) -> DataFrame:
-    """``balanced_join`` for ``details`` that have only one or a few rows per key."""
-    return balanced_join(rows, details, on, how, left_heavy=heavy, right_heavy=NO_HEAVY_KEYS)
-
-
-@contextmanager
-def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Yield a function that inner-joins ``rows`` to details, for use in every step of a loop.
-
-    ``rows`` are dealt, partitioned and cached once, so each step shuffles only its details. They
-    should be stored rows, which makes a cached partition cheap to recompute if it is lost.
-    """
-    heavy = heavy_keys(rows, key)
-    on = [key, "_slice"] if heavy else [key]
-    if heavy:
-        rows = deal(rows, "_slice", is_heavy([key], heavy))
-    placed = rows.repartition(*on).sortWithinPartitions(*on).persist()
-
-    def join(details: DataFrame) -> DataFrame:
-        if heavy:
-            details = _copy_to_slices(details, "_slice", is_heavy([key], heavy))
-        return placed.join(details, on).drop("_slice")
-
-    try:
-        yield join
-    finally:
-        placed.unpersist()

@@ -1,13 +1,23 @@
 """Submitting independent Spark jobs side by side, so that one's tail doesn't idle the cluster."""
 
+import contextvars
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from typing import TypeVar
 
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
+def submit(pool: ThreadPoolExecutor, work: Callable[..., Result], *arguments) -> Future[Result]:
+    """``pool.submit`` that keeps the caller's job group, scheduler pool and scratch scope."""
+    inheriting = inheritable_thread_target(SparkSession.active())(work)
+    return pool.submit(contextvars.copy_context().run, inheriting, *arguments)
+
+
 def run_together(
     work: Callable[[Item], Result], items: Iterable[Item], threads: int = 4
 ) -> list[Result]:
@@ -15,4 +25,5 @@ def run_together(
     if threads == 1:
         return [work(item) for item in items]
     with ThreadPoolExecutor(threads) as pool:
-        return list(pool.map(work, items))
+        futures = [submit(pool, work, item) for item in items]
+    return [future.result() for future in futures]

@@ -1,45 +1,52 @@
 """Running the declared checks on what the models would hold, without storing any of them."""
 
-from functools import cache
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from searchtrail.models.marts import ACTIVITY_INPUTS, activity_from_staging
 from searchtrail.operators.rows import stack
-from searchtrail.plans.registry import STANDALONE_MODELS
+from searchtrail.parallel import run_together
+from searchtrail.plans.registry import STANDALONE_MODELS, Model, Models
 from searchtrail.quality.checks import check_results
 from searchtrail.sources.raw import RawTables, Source, open_raw
 
+_MODELS: Models = {
+    **STANDALONE_MODELS,
+    "mart_search_activity": replace(
+        STANDALONE_MODELS["mart_search_activity"],
+        build=activity_from_staging,
+        parents=tuple(f"stg_{table}" for table in ACTIVITY_INPUTS),
+    ),
+}
 
-def _unstored_models(raw: RawTables):
-    """A function from a model's name to its rows. Spark computes only the columns a check reads."""
 
-    @cache
-    def rows(name: str) -> DataFrame:
-        model = STANDALONE_MODELS[name]
-        if model.materialization == "view":
-            return model.build(raw[model.build.table])
-        return model.build(*map(rows, model.parents))
-
-    return rows
+def _unstored_rows(raw: RawTables, name: str) -> DataFrame:
+    """A model's rows as a plan, of which Spark computes only the columns that a check reads."""
+    model = _MODELS[name]
+    if model.materialization == "view":
+        return model.build(raw[model.build.table])
+    return model.build(*[_unstored_rows(raw, parent) for parent in model.parents])
 
 
 def check_report(spark: SparkSession, source: Source) -> DataFrame:
     """One row per declared check with its number of failures, whether it passes or not."""
-    rows = _unstored_models(open_raw(spark, source))
-    results = stack(
-        check_results(rows(name), model.checks).select(F.lit(name).alias("model"), "*")
-        for name, model in STANDALONE_MODELS.items()
-        if model.checks
-    )
-    return results.withColumn("passed", F.col("failures") == 0)
+    raw = open_raw(spark, source)
+
+    def results(model: Model) -> DataFrame:
+        found = check_results(_unstored_rows(raw, model.name), model.checks)
+        return found.select(F.lit(model.name).alias("model"), "*")
+
+    checked = [model for model in _MODELS.values() if model.checks]
+    return stack(run_together(results, checked)).withColumn("passed", F.col("failures") == 0)
 
 
 def failing_rows(
     spark: SparkSession, source: Source, model: str, column_name: str, check_name: str
 ) -> DataFrame:
     """The rows behind one line of ``check_report``."""
-    for check in STANDALONE_MODELS[model].checks:
+    for check in _MODELS[model].checks:
         if (check.column, check.name) == (column_name, check_name):
-            return check.failing_rows(_unstored_models(open_raw(spark, source))(model))
+            return check.failing_rows(_unstored_rows(open_raw(spark, source), model))
     raise ValueError(f"{model} declares no {check_name} check on {column_name}.")

@@ -1,7 +1,9 @@
 """The models bound to their raw tables and to the warehouse that stores them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from searchtrail.models.glossary import column_meanings
 from searchtrail.plans.registry import MODELS, Model, Models
 from searchtrail.sources.raw import Source, declared_columns, open_raw
 from searchtrail.storage.scratch import scratch_folder
@@ -35,19 +37,25 @@ class Project:
         if model.materialization == "view":
             return self.read(name)
         rows = model.build(*map(self.read, model.parents))
-        return self.warehouse.replace(model.layer, name, rows, model.description)
+        self.warehouse.table(model.layer, name).replace(rows)
+        return self.register(name)
 
     def table_version(self, name: str) -> int | None:
         """The number of a model's newest finished table; None for a view or an absent table."""
         version = self.warehouse.table(self.models[name].layer, name).version()
         return version and version.number
 
-    def register(self, name: str) -> None:
-        """Enter a model that an earlier process built into this session's catalog."""
-        model, rows = self.models[name], self.read(name)
-        if model.materialization == "table":
-            table = self.warehouse.table(model.layer, name)
-            self.warehouse.register(model.layer, name, table, rows.schema, model.description)
+    def register(self, name: str) -> DataFrame:
+        """Enter a built model into this session's catalog, with descriptions. Returns its rows."""
+        model = self.models[name]
+        if model.materialization == "view":
+            return self.read(name)
+        table, meanings = self.warehouse.table(model.layer, name), column_meanings(name)
+        rows, described = table.read(), StructType()
+        for field in rows.schema:
+            described.add(field.name, field.dataType, True, {"comment": meanings.get(field.name, "")})
+        self.warehouse.register(model.layer, name, table, described, model.description)
+        return rows
 
     def _create_view(self, model: Model) -> DataFrame:
         table = model.build.table

@@ -9,6 +9,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from searchtrail.operators.rows import small_table
+from searchtrail.parallel import run_together, submit
 from searchtrail.plans.project import Project
 from searchtrail.plans.registry import Model, select_models, with_ancestors
 from searchtrail.plans.run_log import CheckOutcome, ModelOutcome, RunLog
@@ -117,15 +118,15 @@ def refresh(
     models = [model for model in project.models.values() if model.name in names]
     inputs = names.union(*(model.parents for model in models))
     views = [name for name in inputs if project.models[name].materialization == "view"]
+    run_together(project.read, views, options.threads)
 
+    run = _Run(project, options, checked)
     with ThreadPoolExecutor(options.threads) as pool:
-        list(pool.map(project.read, views))
-        run = _Run(project, options, checked)
         # Parents are submitted first, so a waiting model never blocks the one it waits for.
         futures: dict[str, Future[ModelOutcome]] = {}
         for model in models:
             parents = [futures[name] for name in model.parents if name in futures]
-            futures[model.name] = pool.submit(run.settle, model, parents)
+            futures[model.name] = submit(pool, run.settle, model, parents)
         outcomes = {name: future.result() for name, future in futures.items()}
 
     report = RefreshReport(project, outcomes, options.gated)
@@ -207,6 +208,15 @@ class _Run:
         return [CheckOutcome(*row) for row in check_results(rows, model.checks).collect()]
 
 
+def stored_models(project: Project, selection: Iterable[str] | None = None) -> dict[str, DataFrame]:
+    """The rows of the selected models, or of all. Those that aren't stored yet are built first."""
+    names = sorted(select_models(project.models, selection))
+    tables = [name for name in names if project.models[name].materialization == "table"]
+    if missing := [name for name in tables if project.table_version(name) is None]:
+        refresh(project, missing, RefreshOptions(build_parents=True)).raise_on_failure()
+    return {name: project.read(name) for name in names}
+
+
 def refresh_models(
     spark: SparkSession,
     source: Source,

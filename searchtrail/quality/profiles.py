@@ -1,14 +1,12 @@
 """Profiles that show what columns hold before anything is extracted from them or charted."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from searchtrail.functions.columns import most_frequent
 from searchtrail.functions.json_text import json_members, json_type, parsed_json
-from searchtrail.models.intermediate import search_sessions, user_profiles
-from searchtrail.models.marts import search_activity
+from searchtrail.models.marts import ACTIVITY_INPUTS
+from searchtrail.operators.joins import lookup
 from searchtrail.operators.rows import small_table, stack
 from searchtrail.schemas import DATASET_NAMES
 from searchtrail.sources.raw import Source, open_raw
@@ -51,42 +49,57 @@ def json_member_profile(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The number of rows per ``column_name`` and ``value``, for columns of one type, in one scan."""
-    return (
-        rows.unpivot([], list(columns), "column_name", "value")
+def mart_column_profile(spark: SparkSession, source: Source) -> DataFrame:
+    """Nulls, distinct values, longest and most frequent value of the activity mart's text columns.
+
+    The freely chosen ``username`` is left out. The mart's rows are never formed: each input row is
+    counted with the number of mart rows that it would be part of, so the fan-out costs nothing.
+    """
+    raw = open_raw(spark, source)
+    cells, names = [], []
+    for table, columns in ACTIVITY_INPUTS.items():
+        rows = raw.valid(table).selectExpr(*columns)
+        texts = [name for name, kind in rows.dtypes if kind == "string" and name not in names]
+        entries = ", ".join(f"struct('{name}' AS column_name, {name} AS value)" for name in texts)
+        cells.append(rows.selectExpr("search_id", f"'{table}' AS kind", f"array({entries}) AS cells"))
+        names += texts
+    counts = (
+        _with_fan_out(stack(cells))
+        .select(F.inline("cells"), "fan_out")
+        .where("value IS NOT NULL")
         .groupBy("column_name", "value")
-        .agg(F.count("*").alias("value_rows"))
+        .agg(F.sum("fan_out").alias("value_rows"))
     )
 
-
-def profile_text_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Nulls, empty values, distinct values, longest and most frequent value of each column."""
-    # A zero count per column keeps it in the profile of a table without rows.
-    every_column = small_table(
-        rows.sparkSession, [(name, 0) for name in columns], "column_name string, value_rows bigint"
-    )
+    every_column = small_table(spark, [(name,) for name in names], "column_name string")
     value, count = F.col("value"), F.col("value_rows")
-    return (
-        stack([value_counts(rows, columns), every_column])
+    profile = (
+        stack([counts, every_column])
         .groupBy("column_name")
         .agg(
-            F.sum(count).alias("row_count"),
-            F.sum(F.when(value.isNull(), count).otherwise(0)).alias("null_rows"),
+            F.zeroifnull(F.sum(count)).alias("filled_rows"),
             F.sum(F.when(value == "", count).otherwise(0)).alias("empty_rows"),
             F.count(value).alias("distinct_values"),
             F.max(F.length(value)).cast("bigint").alias("max_length"),
             most_frequent(value, count).alias("top_value"),
-            F.max(F.when(value.isNotNull(), count)).alias("top_rows"),
+            F.max(count).alias("top_rows"),
         )
     )
+    # One row per column is left, and ``search_id`` is filled in every row of the mart.
+    row_count = F.max("filled_rows").over(Window.partitionBy())
+    return profile.select(
+        "column_name",
+        row_count.alias("row_count"),
+        (row_count - F.col("filled_rows")).alias("null_rows"),
+        *profile.columns[2:],
+    )
 
 
-def mart_column_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """The profile of the activity mart's text columns, except the freely chosen ``username``."""
-    raw = open_raw(spark, source)
-    searches = raw.valid("searches")
-    sessions = search_sessions(searches, raw.keywords, raw.groups)
-    activity = search_activity(sessions, raw.valid("clicks"), user_profiles(searches))
-    columns = [name for name, kind in activity.dtypes if kind == "string" and name != "username"]
-    return profile_text_columns(activity, columns)
+def _with_fan_out(inputs: DataFrame) -> DataFrame:
+    """The input rows of known searches, with ``fan_out``: their combinations with other kinds."""
+    sizes = inputs.groupBy("search_id").agg(
+        *[F.count_if(F.col("kind") == table).alias(table) for table in ACTIVITY_INPUTS]
+    )
+    factors = [f"IF(kind = '{table}', 1, greatest({table}, 1))" for table in ACTIVITY_INPUTS]
+    sized = lookup(inputs, sizes.where("searches > 0"), "search_id", "inner")
+    return sized.withColumn("fan_out", F.expr(" * ".join(factors)))

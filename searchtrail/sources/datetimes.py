@@ -7,6 +7,8 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from searchtrail.functions.columns import sql_text
+
 # How a cell must begin to count towards detection; what follows doesn't matter.
 DATE_SHAPES = (
     r"\d{4}-\d{2}-\d{2}",
@@ -21,10 +23,12 @@ _DATE_ORDERS = {
     "MM/dd/yyyy": r"\d{2}/\d{2}/(?!0000)\d{4}",
     "dd/MM/yyyy": r"\d{2}/\d{2}/(?!0000)\d{4}",
 }
+_DATE_PARTS = ("yyyy", "MM", "dd")
 _TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _FRACTION = r"\.\d+"
 _ZONE = r"(?:Z|[+-]\d{2}:\d{2})"
 _ANY_TIME = f"(?:([ T])({_TIME})({_FRACTION})?({_ZONE})?)?"
+_UP_TO_MILLISECONDS = r"\A.{10}(.{9}(?:\.\d{1,3})?)"
 
 
 @dataclass(frozen=True)
@@ -40,16 +44,18 @@ class Layout:
     def allows_zone(self) -> bool:
         return _ZONE in self.time_pattern
 
-    def parse(self, cell: Column) -> Column:
-        """The wall clock as written, cut to milliseconds; null unless the whole cell fits."""
-        time = F.regexp_extract(cell, r"\A.{10}(.{9}(?:\.\d{1,3})?)", 1)
+    def parse(self, cell: str) -> str:
+        """SQL for the wall clock as written, cut to milliseconds; null unless the cell fits whole."""
+        time = f"regexp_extract({cell}, {sql_text(_UP_TO_MILLISECONDS)})"
         readings = []
         for order in self.date_orders:
-            parts = [cell.substr(order.index(part) + 1, len(part)) for part in ("yyyy", "MM", "dd")]
-            moment = F.concat(F.concat_ws("-", *parts), time).try_cast("timestamp_ntz")
-            fits = cell.rlike(rf"\A{_DATE_ORDERS[order]}{self.time_pattern}\z")
-            readings.append(F.when(fits, moment))
-        return F.coalesce(*readings)
+            fits = sql_text(rf"\A{_DATE_ORDERS[order]}{self.time_pattern}\z")
+            date = " || '-' || ".join(
+                f"substr({cell}, {order.index(part) + 1}, {len(part)})" for part in _DATE_PARTS
+            )
+            moment = f"try_cast({date} || {time} AS TIMESTAMP_NTZ)"
+            readings.append(f"IF({cell} RLIKE {fits}, {moment}, NULL)")
+        return f"coalesce({', '.join(readings)})"
 
 
 ANY_LAYOUT = Layout(tuple(_DATE_ORDERS), _ANY_TIME)
@@ -68,7 +74,7 @@ def layout_of(example: str) -> Layout:
 
 
 def _is_possible_date(text: str, order: str) -> bool:
-    numbers = [int(text[order.index(part) :][: len(part)]) for part in ("yyyy", "MM", "dd")]
+    numbers = [int(text[order.index(part) :][: len(part)]) for part in _DATE_PARTS]
     try:
         datetime(*numbers)
     except ValueError:

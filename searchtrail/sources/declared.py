@@ -2,10 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, TimestampNTZType
 
+from searchtrail.functions.columns import sql_text
 from searchtrail.operators.rows import single_value, stack
 from searchtrail.parallel import run_together
 from searchtrail.schemas import EVENT_IDS, RAW_SCHEMAS
@@ -40,34 +41,35 @@ def judge_records(records: DataFrame, table: str, strict_integers: bool) -> Judg
     null instead. Raises ``HeaderError`` if a header differs from the declared columns.
     """
     schema = RAW_SCHEMAS[table]
-    cells = {name: F.get("cells", index) for index, name in enumerate(schema.names)}
+    cells = {name: f"get(cells, {index})" for index, name in enumerate(schema.names)}
     converted = {
         field.name: _converted(cells[field.name], field)
         for field in schema
         if field.dataType in (LongType(), TimestampNTZType())
     }
-    faults = [
-        ("field_count", (F.size("cells") != len(schema)) | ~F.col("is_closed")),
-        ("missing_key", cells[EVENT_IDS.get(table, "search_id")].isNull()),
-        ("missing_key", cells["datetime"].isNull()),
-        ("bad_datetime", F.isnull("datetime")),
-    ]
+    own_id = cells[EVENT_IDS.get(table, "search_id")]
+    faults = {
+        "field_count": f"size(cells) <> {len(schema)} OR NOT is_closed",
+        "missing_key": f"{own_id} IS NULL OR {cells['datetime']} IS NULL",
+        "bad_datetime": "datetime IS NULL",
+    }
     if strict_integers:
-        faults += [("bad_integer", cells[name].isNotNull() & F.isnull(name)) for name in converted]
-    verdict = F.coalesce(*[F.when(fault, name) for name, fault in faults], F.lit("ok"))
+        lost = [f"({cells[name]} IS NOT NULL AND {name} IS NULL)" for name in converted]
+        faults["bad_integer"] = " OR ".join(lost)
+    verdicts = " ".join(f"WHEN {fault} THEN '{name}'" for name, fault in faults.items())
 
     # Stored once, since the accepted and the rejected records are written by separate jobs.
     judged = materialize(
         with_cells(records)
-        .withColumns(converted)
-        .withColumn("verdict", F.when(~F.col("is_header"), verdict))
-        .select(
+        .selectExpr("*", *[f"{value} AS {name}" for name, value in converted.items()])
+        .selectExpr("*", f"CASE WHEN is_header THEN NULL {verdicts} ELSE 'ok' END AS verdict")
+        .selectExpr(
             "file",
             "record_no",
             "verdict",
-            *[name if name in converted else cell.alias(name) for name, cell in cells.items()],
-            F.when(F.col("verdict") != "ok", F.col("text")).alias("record_text"),
-            F.when(F.col("is_header"), F.col("cells")).alias("header"),
+            *[name if name in converted else f"{cell} AS {name}" for name, cell in cells.items()],
+            "IF(verdict <> 'ok', text, NULL) AS record_text",
+            "IF(is_header, cells, NULL) AS header",
         )
     )
     for header in single_value(judged, F.collect_set("header")):
@@ -82,10 +84,10 @@ def judge_records(records: DataFrame, table: str, strict_integers: bool) -> Judg
     )
 
 
-def _converted(cell: Column, field: StructField) -> Column:
+def _converted(cell: str, field: StructField) -> str:
     if field.dataType == TimestampNTZType():
         return EXPORT_LAYOUT.parse(cell)
-    return F.when(cell.rlike(INTEGER), cell.try_cast(field.dataType))
+    return f"IF({cell} RLIKE {sql_text(INTEGER)}, try_cast({cell} AS BIGINT), NULL)"
 
 
 def read_export(spark: SparkSession, path: str, table: str, strict_integers: bool) -> JudgedExport:

@@ -13,6 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from searchtrail.functions.columns import is_among, quoted
 from searchtrail.operators.ranking import first_per_group
 from searchtrail.operators.rows import small_table
 from searchtrail.sources.datetimes import DATE_SHAPES, Layout, layout_of, zone_offset
@@ -64,8 +65,10 @@ class ColumnProfile:
             return "double"
         return "boolean" if kinds == {"boolean"} and not self.missing else "string"
 
-    def typed(self, cell: Column) -> Column:
-        return self.layout.parse(cell) if self.layout else cell.cast(self.type)
+    def typed(self) -> str:
+        """SQL for the column's value in a record's ``cells``."""
+        cell = f"get(cells, {self.position - 1})"
+        return self.layout.parse(cell) if self.layout else f"CAST({cell} AS {self.type})"
 
 
 @dataclass
@@ -103,12 +106,8 @@ class CsvScan:
         """One file's rows with its inferred types."""
         names = _distinct_names([column.name for column in profile.columns])
         rows = self._records.where(f"file_no = {profile.number} AND NOT is_header")
-        return rows.select(
-            *[
-                column.typed(F.get("cells", column.position - 1)).alias(name)
-                for column, name in zip(profile.columns, names, strict=True)
-            ]
-        )
+        named = zip(profile.columns, map(quoted, names), strict=True)
+        return rows.selectExpr(*[f"{column.typed()} AS {name}" for column, name in named])
 
     def datetime_columns(self) -> DataFrame:
         """Per file and column, how many of its first values look like dates, and the verdict."""
@@ -167,7 +166,7 @@ class CsvScan:
 
     def _parsed_cell(self) -> Column:
         readings = [
-            F.when(F.col("layout_no") == number, layout.parse(F.col("cell")))
+            F.when(F.col("layout_no") == number, F.expr(layout.parse("cell")))
             for number, layout in enumerate(self._layouts())
         ]
         return F.coalesce(*readings, F.lit(None).cast("timestamp_ntz"))
@@ -175,8 +174,8 @@ class CsvScan:
     def _values(self, files: set[int], condition: str = "true") -> DataFrame:
         """One row per non-missing cell of the given files."""
         return (
-            self._records.where(F.col("file_no").isin(*files) & ~F.col("is_header"))
-            .where(condition)
+            self._records.where(is_among("file_no", files))
+            .where(f"NOT is_header AND {condition}")
             .select("file_no", "record_no", F.posexplode("cells").alias("position", "cell"))
             .where("cell IS NOT NULL")
             .withColumn("position", F.col("position") + 1)
@@ -249,8 +248,9 @@ class CsvScan:
         ]
         if not ends:
             return
+        last_end = max(end for _, _, end in ends)
         early = (
-            self._values({file_no for file_no, _, _ in ends}, f"record_no < {max(e[2] for e in ends)}")
+            self._values({file_no for file_no, _, _ in ends}, f"record_no < {last_end}")
             .join(
                 small_table(self.spark, ends, "file_no int, position int, sample_end bigint"),
                 ["file_no", "position"],
@@ -283,7 +283,7 @@ class CsvScan:
         usable = {(row.file_no, row.position) for row in one_offset.collect()}
         for profile, column in doubtful:
             if (profile.number, column.position) not in usable:
-                log.warning("%s: column %s looks like times but stays text", profile.file.key, column.name)
+                log.warning("%s: the times in %s stay text", profile.file.key, column.name)
                 column.layout = None
 
 

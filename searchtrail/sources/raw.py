@@ -9,7 +9,6 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from searchtrail.functions.columns import quoted
 from searchtrail.operators.rows import having, no_rows
-from searchtrail.operators.skew import HeavyKeys, heavy_keys
 from searchtrail.schemas import DATASET_NAMES, EVENT_IDS, RAW_SCHEMAS
 from searchtrail.storage.files import Files, literal_path
 from searchtrail.storage.table import Table
@@ -66,7 +65,6 @@ class RawTables:
         self.as_stored = cache(read)
         self.location = location
         self._declared = cache(lambda name: _conform(self.as_stored(name), name))
-        self._heavy = cache(lambda name, column: heavy_keys(self[name], column))
 
     @classmethod
     def of(cls, **frames: DataFrame) -> "RawTables":
@@ -105,10 +103,6 @@ class RawTables:
         """The rows that staging keeps: those of an event table need their own id and a time."""
         return having(self[name], EVENT_IDS[name], "datetime") if name in EVENT_IDS else self[name]
 
-    def heavy(self, name: str, column: str) -> HeavyKeys:
-        """The heavy values of one column, measured once."""
-        return self._heavy(name, column)
-
 
 Source = str | RawTables
 """A folder of Parquet datasets, a warehouse that CSV files were loaded into, or ``RawTables``."""

@@ -8,9 +8,10 @@ settles which case is true, and only the lines of multi-line records are put tog
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from searchtrail.functions.columns import sql_text
 from searchtrail.operators.rows import no_rows
 from searchtrail.sources.listing import PART_SUFFIX, CsvFile
 from searchtrail.storage.files import literal_path
@@ -41,18 +42,18 @@ MISSING_TOKENS = (
 # A quote opens a field only at its start. Possessive quantifiers keep long fields off the stack.
 _QUOTED_TEXT = '[^"]*+(?:""[^"]*+)*+'
 _FIELD = f'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
-_CLOSED_RECORD = rf"\A(?:{_FIELD},)*+{_FIELD}\z"
+_STAYS_CLOSED = rf'[^"]*+(?:(?:(?<=[^,])"|"{_QUOTED_TEXT}")[^"]*+)*+\z'
 
-_SPLIT = ("file", "part", "split_start")
-_RECORD_SCHEMA = "file string, record_no bigint, is_header boolean, text string"
+_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_IN_SPLIT = "PARTITION BY split ORDER BY line_id"
+_IN_FILE = "PARTITION BY file ORDER BY part, split_start"
+_RECORD_SCHEMA = "file string, record_no bigint, is_header boolean, is_closed boolean, text string"
 
 
 def located_lines(text: DataFrame) -> DataFrame:
     """The rows of a text source, batch or streaming, with the place they were read from."""
-    return text.select(
-        F.col("_metadata.file_path").alias("part"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("text"),
+    return text.selectExpr(
+        "_metadata.file_path AS part", "_metadata.file_block_start AS split_start", "value AS text"
     )
 
 
@@ -67,134 +68,125 @@ def read_records(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
 def assemble_records(lines: DataFrame) -> DataFrame:
     """One row per header and non-empty record: ``file``, ``record_no``, ``is_header``, ``text``.
 
-    ``record_no`` rises in file order. A file whose first line ends in CR LF is taken to end all its
-    records so; in any other file a carriage return is an ordinary character.
+    ``record_no`` is the line of the file that the record starts on. After a quote that is never
+    closed, lines aren't put together but come one by one with ``is_closed`` false. A file whose
+    first line ends in CR LF is taken to end all its records so; in any other file a carriage return
+    is an ordinary character.
     """
-    in_split = Window.partitionBy(*_SPLIT).orderBy("line_no")
-    traced = (
-        lines.withColumn("line_no", F.monotonically_increasing_id())
-        .withColumn("file", F.regexp_replace("part", PART_SUFFIX, ""))
-        .withColumns(_quote_effects())
-        .withColumn("is_first", (F.col("split_start") == 0) & (F.row_number().over(in_split) == 1))
-        .transform(_chain_effects, in_split)
+    starting_outside = sql_text(rf"\A{_STAYS_CLOSED}")
+    starting_inside = sql_text(rf'\A{_QUOTED_TEXT}"{_STAYS_CLOSED}')
+    marked = lines.selectExpr(
+        "*",
+        "xxhash64(part, split_start) AS split",
+        "monotonically_increasing_id() AS line_id",
+        f"""contains(text, '"') AND text NOT RLIKE {starting_outside} AS opens""",
+        f"""NOT contains(text, '"') OR text NOT RLIKE {starting_inside} AS stays_open""",
+    )
+    by_split = marked.repartition("split").selectExpr("*", r"endswith(text, '\r') AS has_return")
+    traced = _trace_quotes(by_split, _IN_SPLIT)
+
+    # The merge hint keeps the lines where the window left them.
+    placed = traced.join(_split_entries(traced).hint("merge"), "split").selectExpr(
+        "*",
+        "line_id + line_shift AS line_no",
+        "split_start = 0 AND line_id = first_line AS is_header",
+        f"{_starts_open('enters_open')} AS starts_open",
+        f"{_ends_open('enters_open')} AS ends_open",
+        "coalesce(line_no < unclosed_from, true) AS is_closed",
+        "is_closed AND (starts_open OR ends_open) AS is_piece",
+        "IF(crlf AND has_return AND NOT ends_open, left(text, length(text) - 1), text) AS line",
     )
-    ends_open = F.when(F.col("enters_open"), F.col("stays_open")).otherwise(F.col("opens"))
-    earlier = in_split.rowsBetween(Window.unboundedPreceding, -1)
-    drops_return = F.col("crlf") & ~ends_open & F.col("text").endswith("\r")
-    # The merge hint keeps the lines where the window above left them.
-    placed = traced.join(_split_entries(traced).hint("merge"), list(_SPLIT)).select(
-        "file",
-        (F.col("first_record") + F.count_if(~ends_open).over(earlier)).alias("record_no"),
-        F.col("is_first").alias("is_header"),
-        F.when(drops_return, F.expr("left(text, length(text) - 1)"))
-        .otherwise(F.col("text"))
-        .alias("text"),
-        F.struct("split_start", "line_no").alias("place"),
-        (ends_open | F.coalesce(F.lag(ends_open).over(in_split), "enters_open")).alias("is_piece"),
+    whole = placed.where("NOT is_piece AND (is_header OR line <> '')").selectExpr(
+        "file", "line_no AS record_no", "is_header", "is_closed", "line AS text"
     )
-    in_order = F.array_sort(F.collect_list(F.struct("place", "text")))["text"]
+    latest_start = f"max(IF(starts_open, NULL, line_no)) OVER ({_IN_SPLIT})"
+    in_order = "sort_array(collect_list(struct(line_no, line))).line"
     joined = (
         placed.where("is_piece")
-        .groupBy("file", "record_no")
-        .agg(F.bool_or("is_header").alias("is_header"), F.array_join(in_order, "\n").alias("text"))
+        .selectExpr("*", f"coalesce({latest_start}, entered_record) AS record_no")
+        .groupBy("file", "record_no", "is_closed")
+        .agg(
+            F.bool_or("is_header").alias("is_header"),
+            F.array_join(F.expr(in_order), "\n").alias("text"),
+        )
     )
-    whole = placed.where("NOT is_piece").select(*joined.columns)
-    return whole.unionByName(joined).where("is_header OR text <> ''")
+    return whole.unionByName(joined)
 
 
-def _quote_effects() -> dict[str, Column]:
-    """Whether a line ends inside quotes if it starts outside (``opens``) or inside them."""
-    text = F.col("text")
-    has_quote = text.contains('"')
-    return {
-        "opens": has_quote & ~text.rlike(_CLOSED_RECORD),
-        "stays_open": ~has_quote | ~F.concat(F.lit('"'), text).rlike(_CLOSED_RECORD),
-    }
+def _trace_quotes(steps: DataFrame, window: str) -> DataFrame:
+    """Sum up the steps before each one, for ``_starts_open``. A step is a line or a whole split.
 
+    ``opens`` and ``stays_open`` tell whether a step ends inside quotes if it starts outside or
+    inside them. So it keeps the state, flips it, or forces it regardless of what came before. The
+    state is then the last forced one, or the initial one, flipped as often as it was since.
+    """
+    earlier = f"OVER ({window} {_EARLIER})"
+    flipped = f"count_if(opens AND NOT stays_open) {earlier} % 2 = 1 AS flipped"
+    forced = f"last(IF(opens = stays_open, opens != flipped, NULL), true) {earlier} AS forced"
+    return steps.selectExpr("*", flipped).selectExpr("*", forced)
 
-def _chain_effects(steps: DataFrame, window: WindowSpec) -> DataFrame:
-    """Turn each step's ``opens`` and ``stays_open`` into those of all steps up to it.
 
-    A step keeps the state, flips it, or forces it regardless of what came before. So the state is
-    the last forced one, or the initial one, flipped as often as steps since then have flipped it.
-    """
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    opens, stays_open, flipped = F.col("opens"), F.col("stays_open"), F.col("flipped")
-    forced = F.last(F.when(opens == stays_open, opens != flipped), ignorenulls=True).over(so_far)
-    return (
-        steps.withColumn("flipped", F.count_if(opens & ~stays_open).over(so_far) % 2 == 1)
-        .withColumn("forced", forced)
-        .withColumns(
-            {
-                "opens": F.coalesce("forced", F.lit(False)) != flipped,
-                "stays_open": F.coalesce("forced", F.lit(True)) != flipped,
-            }
-        )
-        .drop("flipped", "forced")
-    )
+def _starts_open(initially_open: str) -> str:
+    return f"(coalesce(forced, {initially_open}) != flipped)"
+
+
+def _ends_open(initially_open: str) -> str:
+    return f"IF({_starts_open(initially_open)}, stays_open, opens)"
 
 
 def _split_entries(traced: DataFrame) -> DataFrame:
-    """Per split: whether it begins inside quotes, and the number of the record it begins in."""
-    starts_part = F.col("split_start") == 0
-    splits = (
-        traced.groupBy(*_SPLIT)
-        .agg(
-            F.max_by("opens", "line_no").alias("opens"),
-            F.max_by("stays_open", "line_no").alias("stays_open"),
-            F.count_if(~F.col("opens")).alias("ends_if_closed"),
-            F.count_if(~F.col("stays_open")).alias("ends_if_open"),
-            F.bool_or(F.col("is_first") & F.col("text").endswith("\r")).alias("crlf"),
-        )
-        .withColumn("stays_open", F.when(starts_part, F.col("opens")).otherwise(F.col("stays_open")))
+    """Per split: whether it begins inside quotes, in which record, and on which line."""
+    summary = (
+        "min(line_id) AS first_line",
+        "count(*) AS lines",
+        "min_by(has_return, line_id) AS has_return",
+        f"max_by({_ends_open('false')}, line_id) AS opens",
+        # A part starts afresh, so a quote left open can't swallow the next one.
+        f"max_by({_ends_open('split_start > 0')}, line_id) AS stays_open",
+        f"max(IF({_starts_open('false')}, NULL, line_id)) AS last_start_if_closed",
+        f"max(IF({_starts_open('true')}, NULL, line_id)) AS last_start_if_open",
     )
-    in_file = Window.partitionBy("file").orderBy("part", "split_start")
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    ends = F.when(F.col("enters_open"), F.col("ends_if_open")).otherwise(F.col("ends_if_closed"))
-    # Each part skips a number, so that a quote left open can't swallow the next part's header.
-    first_record = F.coalesce(F.sum(ends).over(earlier), F.lit(0)) + F.count_if(starts_part).over(
-        in_file
+    splits = (
+        traced.groupBy("split", "part", "split_start")
+        .agg(*map(F.expr, summary))
+        .withColumn("file", F.regexp_replace("part", PART_SUFFIX, ""))
     )
+    earlier, of_part = f"OVER ({_IN_FILE} {_EARLIER})", "OVER (PARTITION BY file, part)"
+    last_start = "max(IF(enters_open, last_start_if_open, last_start_if_closed) + line_shift)"
     return (
-        _chain_effects(splits, in_file)
-        .withColumn("enters_open", ~starts_part & F.lag("opens", default=False).over(in_file))
-        .select(
-            *_SPLIT,
+        _trace_quotes(splits, _IN_FILE)
+        .selectExpr(
+            "*",
+            f"split_start > 0 AND {_starts_open('false')} AS enters_open",
+            f"max_by({_ends_open('false')}, split_start) {of_part} AS part_ends_open",
+            f"coalesce(sum(lines) {earlier}, 0) + 1 - first_line AS line_shift",
+        )
+        .selectExpr(
+            "split",
+            "file",
+            "first_line",
+            "line_shift",
             "enters_open",
-            first_record.alias("first_record"),
-            F.first("crlf").over(in_file).alias("crlf"),
+            f"{last_start} {earlier} AS entered_record",
+            f"IF(part_ends_open, {last_start} {of_part}, NULL) AS unclosed_from",
+            f"first(has_return) OVER ({_IN_FILE}) AS crlf",
         )
     )
 
 
-def split_fields(text: Column) -> Column:
-    """A record's fields as an array, still with their quotes; see ``field_text``."""
-    quoted = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
-    return F.when(text.contains('"'), quoted).otherwise(F.split(text, ","))
-
-
-def is_closed(text: Column, fields: Column) -> Column:
-    """Whether ``split_fields`` got to the end of the record, and not stuck at an unclosed quote."""
-    return F.octet_length(F.array_join(fields, ",")) == F.octet_length(text)
-
-
-def field_text(field: Column) -> Column:
-    """A field without its enclosing quotes and with doubled quotes made single."""
-    inside = F.regexp_extract(field, f'\\A"({_QUOTED_TEXT})"', 1)
-    after = F.regexp_replace(field, f'\\A"{_QUOTED_TEXT}"', "")
-    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
-    return F.when(field.startswith('"'), unquoted).otherwise(field)
-
-
 def with_cells(records: DataFrame, missing_tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
-    """Add ``cells``, the record's values with null for missing ones, and ``is_closed``."""
-
-    def value(cell: Column) -> Column:
-        return F.when(F.col("is_header") | ~cell.isin(*missing_tokens), cell)
-
-    return (
-        records.withColumn("fields", split_fields(F.col("text")))
-        .withColumn("is_closed", is_closed(F.col("text"), F.col("fields")))
-        .withColumn("cells", F.transform(F.transform("fields", field_text), value))
-        .drop("fields")
-    )
+    """Add ``cells``: the record's values without their quotes, and null for missing ones."""
+    next_field, quoted_start = sql_text(rf"\G({_FIELD}),"), sql_text(rf'\A"({_QUOTED_TEXT})"')
+    unquoted = f"""
+        replace(regexp_extract(field, {quoted_start}), '""', '"')
+        || regexp_replace(field, {quoted_start}, '')
+    """
+    values = f"""
+        CASE WHEN contains(text, '"') THEN transform(
+            regexp_extract_all(text || ',', {next_field}),
+            field -> IF(startswith(field, '"'), {unquoted}, field)
+        ) ELSE split(text, ',') END
+    """
+    tokens = ", ".join(map(sql_text, missing_tokens)) or "NULL"
+    cells = f"transform({values}, value -> IF(value IN ({tokens}) AND NOT is_header, NULL, value))"
+    return records.withColumn("cells", F.expr(cells))

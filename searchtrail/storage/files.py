@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -59,6 +60,10 @@ class Files:
                 found.append(StoredFile(path[len(self.root) + 1 :], path, uri, entry.getLen()))
         return sorted(found, key=lambda file: file.key)
 
+    def size(self, key: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._fs.getContentSummary(self._path(key)).getLength()
+
     def read_text(self, key: str) -> str:
         stream = self._fs.open(self._path(key))
         try:
@@ -83,9 +88,12 @@ class Files:
         if self._fs.exists(target) or not self._fs.rename(self._path(key), target):
             raise FileExistsError(f"Cannot create {self.root}/{new_key}")
 
-    def temporary_folder(self, label: str) -> str:
-        """Make a new, uniquely named folder that is removed when the application ends."""
+    def temporary_folder(self, label: str, cleanup: ExitStack | None = None) -> str:
+        """Make a uniquely named folder, to be removed by ``cleanup`` or with the application."""
         folder = self._path(f"{label}-{uuid.uuid4().hex}")
         self._fs.mkdirs(folder)
-        self._fs.deleteOnExit(folder)
+        if cleanup is None:
+            self._fs.deleteOnExit(folder)
+        else:
+            cleanup.callback(self._fs.delete, folder, True)
         return folder.toString()

@@ -1,11 +1,16 @@
 """Scratch space in the cluster's shared checkpoint folder, which outlives any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from searchtrail.storage.files import Files, literal_path
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -19,9 +24,23 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block makes when it ends, and not with the application.
+
+    For work that leaves its results in tables and runs again and again, such as a micro-batch.
+    """
+    with ExitStack() as cleanup:
+        token = _scope.set(cleanup)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty shared folder that lasts as long as the application."""
-    return Files(spark, shared_folder(spark)).temporary_folder(f"searchtrail-{label}")
+    """A new, empty shared folder that lasts as long as the scratch scope or the application."""
+    return Files(spark, shared_folder(spark)).temporary_folder(f"searchtrail-{label}", _scope.get())
 
 
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:

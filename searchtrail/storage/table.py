@@ -16,7 +16,8 @@ from pyspark.sql.types import StructType
 from searchtrail.functions.columns import quoted
 from searchtrail.storage.files import Files, literal_path
 
-MAX_UPSERT_FOLDERS = 16
+# Beyond this many folders the recent ones are merged, which keeps reads cheap.
+MAX_FOLDERS = 16
 
 
 @dataclass(frozen=True)
@@ -100,14 +101,7 @@ class Table:
         self._add(rows, [], batch)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], batch: int | None = None) -> None:
-        """Replace all stored rows of each key in ``rows``. Null is a key like any other.
-
-        Only ``rows`` are written. Every ``MAX_UPSERT_FOLDERS`` upserts the table is first rewritten
-        into one folder, which keeps reads cheap.
-        """
-        version = self.version()
-        if version and len(version.folders) >= MAX_UPSERT_FOLDERS and not self.includes(batch):
-            self.compact()
+        """Replace all stored rows of each key in ``rows``, null too, by writing only ``rows``."""
         self._add(rows, list(key), batch)
 
     def compact(self) -> None:
@@ -115,7 +109,7 @@ class Table:
         self._write(self.read(), [], [], self._current().batch)
 
     def unused_folders(self) -> list[str]:
-        """Superseded and half-written folders, for a retention job to remove when readers are done."""
+        """Superseded and half-written folders, for a retention job to remove later."""
         version = self.version()
         live = version.folders if version else []
         return [
@@ -136,9 +130,22 @@ class Table:
         expected = StructType.fromJson(version.schema)
         if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in expected}:
             raise ValueError(f"{self.path} holds {expected.simpleString()}, not {rows.dtypes}.")
-        rows = rows.select(*expected.names)
+        if len(version.folders) >= MAX_FOLDERS:
+            version = self._merge_recent(version)
+        if rows.columns != expected.names:
+            rows = rows.select(*expected.names)
         self._write(rows, version.folders, key, version.batch if batch is None else batch)
 
+    def _merge_recent(self, version: Version) -> Version:
+        """Rewrite the later folders as one, sparing each that outweighs all those after it."""
+        sizes = [self._files.size(folder) for folder in version.folders]
+        spared = 0
+        while spared < len(sizes) - 2 and sizes[spared] > sum(sizes[spared + 1 :]):
+            spared += 1
+        merged = self._merge(version, version.folders[spared:])
+        self._write(merged, version.folders[:spared], version.key, version.batch)
+        return self._current()
+
     def _write(self, rows: DataFrame, kept: list[str], key: list[str], batch: int | None) -> None:
         previous = self.version()
         number = previous.number + 1 if previous else 1

@@ -9,8 +9,8 @@ from searchtrail.functions.clock import interval, millis_between, slot_number
 from searchtrail.functions.columns import is_among
 from searchtrail.functions.text import is_filled
 from searchtrail.models.events import counts_by_type, valid_events
+from searchtrail.operators.joins import balanced_join
 from searchtrail.operators.rows import having, stack
-from searchtrail.operators.skew import balanced_join
 from searchtrail.schemas import EVENT_IDS
 from searchtrail.sources.raw import RawTables
 from searchtrail.storage.warehouse import Warehouse

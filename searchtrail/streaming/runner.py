@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from searchtrail.schemas import RAW_SCHEMAS
 from searchtrail.sources.raw import RawTables
+from searchtrail.storage.scratch import scratch_scope
 from searchtrail.storage.table import Table
 
 LAYER = "live"
@@ -62,7 +63,7 @@ def for_each_batch(
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", f"{table.path}/_checkpoint")
         .trigger(**trigger)
-        .foreachBatch(write)
+        .foreachBatch(scratch_scope()(write))
         .start()
     )
 

@@ -12,12 +12,12 @@ from searchtrail.functions.clock import hour_start, slot_number, slot_start
 from searchtrail.functions.columns import is_among
 from searchtrail.functions.text import is_set
 from searchtrail.insights.leaders import ITEM, item_board, item_totals
-from searchtrail.models.intermediate import merge_devices, user_devices
+from searchtrail.models.intermediate import DEVICE, merge_devices, user_devices
 from searchtrail.models.marts import keywords_summary
 from searchtrail.models.terms import with_word
+from searchtrail.operators.joins import balanced_join
 from searchtrail.operators.ranking import first_per_group
 from searchtrail.operators.rows import having
-from searchtrail.operators.skew import balanced_join
 from searchtrail.sources.raw import RawTables
 from searchtrail.storage.warehouse import Warehouse
 from searchtrail.streaming.runner import LAYER, STATE_LAYER, LiveTable, stream_into
@@ -55,7 +55,7 @@ def keep_keywords_summary(
 def keep_user_profiles(
     streams: RawTables, warehouse: Warehouse, every: str | None = None
 ) -> LiveTable:
-    """The user profiles. State is kept per user and visitor, which makes the visitor count exact."""
+    """The user profiles. State is kept per user and device, so the visitor count is exact."""
     devices = warehouse.table(STATE_LAYER, "user_devices")
     profiles = warehouse.table(LAYER, "user_profiles")
 
@@ -64,7 +64,7 @@ def keep_user_profiles(
         profiles.upsert(merge_devices(of_changed_users), ["user_id"], number)
 
     totals = user_devices(streams.valid("searches"))
-    query = stream_into(totals, devices, ["user_id", "visitor_id"], every, update_profiles)
+    query = stream_into(totals, devices, DEVICE, every, update_profiles)
     return LiveTable(query, profiles.read)
 
 

@@ -15,12 +15,13 @@ from searchtrail.functions.clock import DAY
 from searchtrail.operators.asof import asof_join
 from searchtrail.operators.cooccurrence import top_companions
 from searchtrail.operators.itemsets import frequent_itemsets
+from searchtrail.operators.joins import balanced_join
 from searchtrail.operators.percentiles import medians, nearest_rank, values_at
 from searchtrail.operators.ranking import top_ranks
 from searchtrail.operators.sequence import in_sequence, numbered
 from searchtrail.operators.series import fill_gaps
 from searchtrail.operators.similarity import similar_sets
-from searchtrail.operators.skew import balanced_join, heavy_keys
+from searchtrail.operators.skew import heavy_keys
 from tests.helpers import assert_same_rows, frame, session_settings, tuples
 
 

@@ -42,7 +42,7 @@ def test_readers_keep_their_version_and_other_handles_see_the_new_one(spark, tmp
 
 
 def test_upserts_replace_all_rows_of_a_key_across_compactions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_UPSERT_FOLDERS", 3)
+    monkeypatch.setattr(table_module, "MAX_FOLDERS", 3)
     table, expected = Table(spark, str(tmp_path)), []
     for number, keys in enumerate([["a", "a", None, ""], ["a"], [None, None], [], ["", "b"], ["a"]]):
         rows = [(key, number) for key in keys]
