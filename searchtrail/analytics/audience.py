@@ -96,7 +96,7 @@ def retention_cohorts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def group_engagement(spark: SparkSession, source: Source) -> DataFrame:
-    """Searches, clicked searches, users and favourite keyword per user group, all counted distinct."""
+    """Distinct searches, clicked searches and users per user group, and its favourite keyword."""
     raw = open_raw(spark, source)
     searches = raw.valid("searches").select(
         F.col("id").alias("search_id"), filled_or_null("user_id").alias("user_id")
@@ -139,7 +139,7 @@ def robot_visitors(
         .withColumn("closes", F.col("opens") + minute)
     )
     changes = (
-        instants.withColumn("hour", F.expr(f"explode(sequence(opens div {hour}, closes div {hour}))"))
+        instants.selectExpr("*", f"explode(sequence(opens div {hour}, closes div {hour})) AS hour")
         .withColumn("sign", F.explode(F.lit([1, -1])))
         .selectExpr(
             "visitor_id",

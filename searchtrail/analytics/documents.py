@@ -29,7 +29,7 @@ def document_dwell_time(
     longest: timedelta = timedelta(minutes=30),
     short: timedelta = timedelta(seconds=30),
 ) -> DataFrame:
-    """Per document, how long people stay before their visit's next event, and how often they bounce.
+    """Per document, how long people stay before their next event, and how often they bounce.
 
     A view that nothing follows within ``longest`` has no known dwell time.
     """

@@ -53,14 +53,15 @@ def approx_visitor_rollups(spark: SparkSession, source: Source, target: Target =
             F.hll_sketch_agg("visitor_id", _SKETCH_BITS).alias("visitors"),
         )
     )
-    return roll_up_visitors(open_warehouse(spark, target).replace("dashboards", "daily_visitors", days))
+    stored = open_warehouse(spark, target).replace("dashboards", "daily_visitors", days)
+    return roll_up_visitors(stored)
 
 
 def roll_up_visitors(days: DataFrame) -> DataFrame:
     """Events and estimated visitors per day, week, month and overall, from daily sketches alone."""
-    periods = "stack(4, 'day', date, 'week', trunc(date, 'week'), 'month', trunc(date, 'month'), 'all', NULL)"
+    periods = "'day', date, 'week', trunc(date, 'week'), 'month', trunc(date, 'month'), 'all', NULL"
     return (
-        days.selectExpr("*", f"{periods} AS (grain, period)")
+        days.selectExpr("*", f"stack(4, {periods}) AS (grain, period)")
         .groupBy("grain", "period")
         .agg(
             F.coalesce("period", F.min("date")).alias("period_start"),
@@ -74,7 +75,8 @@ def roll_up_visitors(days: DataFrame) -> DataFrame:
 def approx_response_percentiles(
     spark: SparkSession, source: Source, percents: tuple[int, ...] = (50, 90, 95, 99)
 ) -> DataFrame:
-    """Response time percentiles per ranking route and overall, off by at most 0.1 points in rank."""
+    """Response time percentiles per ranking route and overall, within 0.1 points in rank."""
+    wanted = F.lit(list(percents)).cast("array<bigint>")
     quantiles = F.percentile_approx("response_time_ms", [p / 100 for p in percents], accuracy=1000)
     return (
         open_raw(spark, source)
@@ -84,7 +86,7 @@ def approx_response_percentiles(
         .agg(
             F.when(F.grouping_id() == 0, "route").otherwise("all").alias("scope"),
             F.count("*").alias("searches"),
-            F.map_from_arrays(F.lit(list(percents)).cast("array<bigint>"), quantiles).alias("found"),
+            F.map_from_arrays(wanted, quantiles).alias("found"),
         )
         .select("*", F.explode("found").alias("percentile", "response_ms"))
         .select("scope", "query_pipeline", "percentile", "searches", "response_ms")
@@ -92,7 +94,7 @@ def approx_response_percentiles(
 
 
 def approx_heavy_keywords(spark: SparkSession, source: Source, share: float = 0.004) -> DataFrame:
-    """The keywords that make up about ``share`` of all uses or more, from one frequent-items sketch.
+    """The keywords with about ``share`` of all uses or more, from one frequent-items sketch.
 
     Whatever the row order, a count is off by less than an eighth of that share of all rows.
     """
@@ -122,7 +124,9 @@ def approx_source_overlap(spark: SparkSession, source: Source) -> DataFrame:
     sources = numbered(audiences, ["source_name"], "place")
     firsts = sources.selectExpr("source_name AS source_a", "audience AS audience_a", "place")
     seconds = sources.where("place > 1").selectExpr(
-        "source_name AS source_b", "audience AS audience_b", "explode(sequence(1, place - 1)) AS place"
+        "source_name AS source_b",
+        "audience AS audience_b",
+        "explode(sequence(1, place - 1)) AS place",
     )
     either = F.theta_sketch_estimate(F.theta_union("audience_a", "audience_b", _SKETCH_BITS))
     both = F.theta_sketch_estimate(F.theta_intersection("audience_a", "audience_b"))

@@ -23,7 +23,7 @@ def _visit_queries(raw: RawTables) -> DataFrame:
 
 
 def rewrites(raw: RawTables, queries: DataFrame, within: timedelta) -> DataFrame:
-    """The searches that soon follow one with another ``query``, which is added as struct ``earlier``.
+    """The searches that soon follow one with another ``query``, added as struct ``earlier``.
 
     Repeated rows sort next to each other and have the same query, so they need no removing.
     """

@@ -45,7 +45,7 @@ def click_flag_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def rolling_click_rate(spark: SparkSession, source: Source) -> DataFrame:
-    """For every date of history, the flagged click rate of its last seven days and the week before."""
+    """For every date, the flagged click rate of its last seven days and of the week before."""
     counts = (
         having(open_raw(spark, source).searches, "datetime")
         .groupBy(F.to_date("datetime").alias("search_date"))
@@ -56,7 +56,8 @@ def rolling_click_rate(spark: SparkSession, source: Source) -> DataFrame:
     )
     by_date = Window.orderBy("search_date")
     week = by_date.rowsBetween(-6, 0)
-    rate = F.try_divide(F.sum("searches_with_clicks").over(week), F.sum("total_searches").over(week))
+    clicked, total = F.sum("searches_with_clicks"), F.sum("total_searches")
+    rate = F.try_divide(clicked.over(week), total.over(week))
     return (
         fill_gaps(counts, "search_date", DAY)
         .withColumn("rate_7d", rate)
@@ -91,7 +92,9 @@ def hourly_traffic_anomalies(
     )
 
 
-def response_time_percentiles(spark: SparkSession, source: Source, slow_ms: int = 1000) -> DataFrame:
+def response_time_percentiles(
+    spark: SparkSession, source: Source, slow_ms: int = 1000
+) -> DataFrame:
     """Exact response time percentiles and the number of slow searches per day and ranking route."""
     group = ["search_date", "query_pipeline"]
     timed = (
@@ -106,7 +109,8 @@ def response_time_percentiles(spark: SparkSession, source: Source, slow_ms: int
         F.count_if(F.col("response_time_ms") > slow_ms).alias("slow_searches"),
     )
     percentiles = values_at(timed, group, "response_time_ms", positions)
-    return beside(totals, percentiles, group).select(*group, "searches", *positions, "slow_searches")
+    both = beside(totals, percentiles, group)
+    return both.select(*group, "searches", *positions, "slow_searches")
 
 
 def traffic_cube(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:

@@ -35,6 +35,7 @@ def visit_summary(
     """
     gap = F.col("time_diff_ms")
     is_query = (F.col("event_type") == "search") & is_filled("event_details")
+    query_number = F.when(is_query, F.col("sequence_number"))
     return (
         number_events(known_visit_events(open_raw(spark, source)))
         .groupBy("visit_id")
@@ -44,7 +45,7 @@ def visit_summary(
             *counts_by_type(),
             F.max(gap).alias("longest_gap_ms"),
             F.sum(F.when(gap <= idle // MILLISECOND, gap)).alias("active_ms"),
-            F.min_by("event_details", F.when(is_query, F.col("sequence_number"))).alias("first_query"),
+            F.min_by("event_details", query_number).alias("first_query"),
             F.max_by("event_type", "sequence_number").alias("exit_type"),
         )
     )
@@ -75,7 +76,7 @@ def visit_funnel(spark: SparkSession, source: Source) -> DataFrame:
         .agg(
             F.count("*").alias("visits_searched"),
             F.count_if(clicked).alias("visits_clicked"),
-            F.count_if(F.expr("first_click BETWEEN entered_at AND last_action")).alias("visits_acted"),
+            F.expr("count_if(first_click BETWEEN entered_at AND last_action) AS visits_acted"),
         )
     )
     clicks = events.where("event_type = 'click'").select("visit_id", "datetime")
@@ -127,8 +128,8 @@ def custom_event_attribution(spark: SparkSession, source: Source) -> DataFrame:
     events = raw.valid("custom_events").select(
         "visit_id", "custom_event_id", "datetime", "event_type", "last_search_id"
     )
-    searches = raw.valid("searches").where(is_filled("visit_id")).select("visit_id", "datetime", "id")
-    return asof_join(events, searches, "visit_id", "datetime").select(
+    searches = raw.valid("searches").select("visit_id", "datetime", "id")
+    return asof_join(events, searches.where(is_filled("visit_id")), "visit_id", "datetime").select(
         "custom_event_id",
         "datetime",
         "event_type",
@@ -147,22 +148,17 @@ def goal_probability_by_state(
     The chances flow backwards from the goal states along the observed transitions.
     """
     state = ["event_type", "event_details"]
-    successor = [f"successor.{column}" for column in state]
+    successor = {f"next_{column}": column for column in state}
     events = known_visit_events(open_raw(spark, source))
     transitions = materialize(
-        in_sequence(
-            events.withColumn("state", F.struct(*state)),
-            "visit_id",
-            EVENT_ORDER,
-            following={"successor": "state"},
-        )
-        .groupBy(*state, "successor")
+        in_sequence(events, "visit_id", EVENT_ORDER, following=successor)
+        .groupBy(*state, *successor)
         .agg(F.count("*").alias("moves"))
         # Details can be long texts, so the iteration works on digests of them.
         .select(
             *state,
             digest(*state).alias("node"),
-            F.when(F.isnotnull("successor"), digest(*successor)).alias("src"),
+            F.when(F.isnotnull("next_event_type"), digest(*successor)).alias("src"),
             "moves",
         )
     )
@@ -196,7 +192,7 @@ def goal_probability_by_state(
 def sample_visits(
     spark: SparkSession, source: Source, target: Target = None, share: float = 0.1, seed: int = 0
 ) -> DataFrame:
-    """Store all rows of a ``share`` of the visits in the layer ``sample``, and count them per visit.
+    """Store all rows of a ``share`` of the visits in the layer ``sample``, and count them.
 
     A hash of the visit id decides, so reruns and new data never change whether a visit is in.
     """
@@ -205,7 +201,8 @@ def sample_visits(
 
     def store(table: str) -> DataFrame:
         chosen = raw[table].where(is_filled("visit_id") & (draw < share))
-        return warehouse.replace("sample", table, chosen).select("visit_id", F.lit(table).alias("kind"))
+        stored = warehouse.replace("sample", table, chosen)
+        return stored.select("visit_id", F.lit(table).alias("kind"))
 
     counts = [F.count_if(F.col("kind") == table).alias(table) for table in EVENT_IDS]
     return stack(run_together(store, EVENT_IDS)).groupBy("visit_id").agg(*counts)

@@ -210,7 +210,8 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
         texts = dict(setting.split("=", 1) for setting in options.set)
         signature.bind(spark, options.source, **texts)
         given = {
-            name: _parsed(text, signature.parameters[name].annotation) for name, text in texts.items()
+            name: _parsed(text, signature.parameters[name].annotation)
+            for name, text in texts.items()
         }
     except (TypeError, ValueError) as error:
         accepted = ", ".join(list(signature.parameters)[2:]) or "no parameters"

@@ -23,7 +23,7 @@ def sql_text(text: str) -> str:
 
 
 def is_among(expression: str, numbers: Collection[int]) -> Column:
-    """Whether a SQL expression is one of ``numbers``. Unlike ``isin``, one JVM call for any count."""
+    """Whether a SQL expression is one of ``numbers``. Unlike ``isin``, quick for long lists."""
     listed = ", ".join(f"{number}L" for number in sorted(numbers))
     return F.expr(f"{expression} IN ({listed})" if listed else "false")
 

@@ -34,7 +34,8 @@ def forecast_hourly_searches(spark: SparkSession, source: Source, weeks: int = 1
 
     # From here on there is one row per hour.
     hour = F.col("hour_start")
-    is_history = (hour < wall_clock(start)) & (F.datediff(F.lit(start.date()), hour.cast("date")) <= 7 * weeks)
+    days_before = F.datediff(F.lit(start.date()), hour.cast("date"))
+    is_history = days_before.between(1, 7 * weeks)
     is_weekend = F.weekday(hour) >= 5
     like_hours = Window.partitionBy(is_weekend, F.hour(hour))
     usual = F.median("seen").over(like_hours)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from searchtrail.models.terms import with_query
-from searchtrail.operators.joins import lookup, set_join
+from searchtrail.operators.joins import set_join
 from searchtrail.operators.rows import having, small_table
 from searchtrail.operators.sequence import in_sequence
 from searchtrail.sources.raw import Source, open_raw
@@ -31,9 +31,9 @@ def click_position_bias(
 ) -> DataFrame:
     """Each document's clicks and average click rank, as observed and as corrected for position.
 
-    ``corrected_clicks`` is what the document would have got at the top, and ``corrected_rank`` where
-    it was shown on average. ``appeal`` is its click rate relative to the average document at the
-    same rank. The pull of each position replaces the table ``learned/rank_pull``.
+    ``corrected_clicks`` is what the document would have got at the top, and ``corrected_rank``
+    where it was shown on average. ``appeal`` is its click rate relative to the average document at
+    the same rank. The pull of each position replaces the table ``learned/rank_pull``.
     """
     raw = open_raw(spark, source)
     clicks = (

@@ -38,7 +38,7 @@ def predict_search_click(
 ) -> DataFrame:
     """Learn and store how likely a search is to get a click, and score the latest searches.
 
-    Searches of the last ``holdout`` are only scored; ``clicked`` tells what really happened to them.
+    Searches of the last ``holdout`` are only scored; ``clicked`` tells what really happened.
     The model replaces the table ``learned/search_click``.
     """
     raw, warehouse = open_raw(spark, source), open_warehouse(spark, target)
@@ -53,7 +53,8 @@ def predict_search_click(
     searches = materialize(mark_clicked(earliest_rows, raw.clicks, NO_HEAVY_KEYS))
     is_past = F.col("datetime") <= cutoff_time(raw.valid("searches"), holdout)
     learned = Classifier.fit(searches.where(is_past), list(inputs), "clicked")
-    model = Classifier.from_table(warehouse.replace("learned", "search_click", learned.to_table(spark)))
+    stored = warehouse.replace("learned", "search_click", learned.to_table(spark))
+    model = Classifier.from_table(stored)
     return searches.where(~is_past).select("search_id", "clicked", model.probability())
 
 

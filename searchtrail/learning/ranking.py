@@ -16,8 +16,8 @@ from searchtrail.operators.sequence import in_sequence, numbered
 from searchtrail.sources.raw import Source, open_raw
 from searchtrail.storage.scratch import materialize
 
-# The size of the learned models: how many documents they remember per document or word.
-_DOCUMENTS_PER_ENTRY = 30
+# A document or word is evidence for another document if it led there at least this often.
+_MIN_CONFIDENCE = 0.01
 
 # How many places apart in a user's history two documents may be to count as related.
 _REACH = 8
@@ -28,12 +28,12 @@ _WORD_WEIGHT = 4.0
 _WORD_PRIOR_PICKS = 5
 
 
-def _strongest(counts: DataFrame, key: str) -> DataFrame:
-    """Per ``key``, the documents with the greatest ``count``, beside the key's ``total``."""
+def _rules(counts: DataFrame, key: str) -> DataFrame:
+    """The association rules from ``key`` to a document: their ``count`` and the key's ``total``."""
     counts = materialize(counts)
     totals = counts.groupBy(key).agg(F.sum("count").alias("total"))
-    best = first_per_group(counts, key, [F.desc("count"), "document_url"], _DOCUMENTS_PER_ENTRY)
-    return best.drop("place").join(totals, key)
+    is_confident = F.col("count") >= _MIN_CONFIDENCE * F.col("total")
+    return materialize(lookup(counts, totals, key, "inner").where(is_confident))
 
 
 def recommend_documents(
@@ -75,17 +75,16 @@ def recommend_documents(
 
 def _related_documents(history: DataFrame) -> DataFrame:
     later_turns = F.explode(F.sequence(F.col("turn") + 1, F.col("turn") + _REACH))
-    earlier = history.select("user_id", F.col("document_url").alias("seed"), later_turns.alias("turn"))
+    earlier = history.withColumn("turn", later_turns).withColumnRenamed("document_url", "seed")
     both_ways = "stack(2, seed, document_url, document_url, seed) AS (seed, document_url)"
     pairs = earlier.join(history, ["user_id", "turn"]).selectExpr(both_ways)
-    return _strongest(pairs.groupBy("seed", "document_url").count(), "seed")
+    return _rules(pairs.groupBy("seed", "document_url").count(), "seed")
 
 
 def _popular_fillers(history: DataFrame, top: int) -> DataFrame:
     """Offer each user the ``top`` most popular documents, and one more per document they know."""
-    popularity = numbered(
-        materialize(history.groupBy("document_url").count()), [F.desc("count"), "document_url"], "rank"
-    )
+    audiences = materialize(history.groupBy("document_url").count())
+    popularity = numbered(audiences, [F.desc("count"), "document_url"], "rank")
     last_rank = F.col("turn") + top
     ranks = F.sequence(F.when(F.col("turn") == 1, 1).otherwise(last_rank), last_rank)
     offers = history.select("user_id", F.explode(ranks).alias("rank"))
@@ -111,7 +110,7 @@ def rank_documents_for_query(
 
     words = F.explode(F.array_distinct(F.regexp_extract_all("query", F.lit(r"(?U)(\S+)"))))
     by_word = picks.withColumn("word", words).groupBy("word", "document_url")
-    word_model = _strongest(by_word.agg(F.sum("count").alias("count")), "word")
+    word_model = _rules(by_word.agg(F.sum("count").alias("count")), "word")
     favourites = (
         picks.groupBy("document_url")
         .agg(F.sum("count").alias("count"))

@@ -40,8 +40,8 @@ def _user_behaviour(raw: RawTables) -> DataFrame:
 def segment_users(spark: SparkSession, source: Source, segments: int = 5) -> DataFrame:
     """Each user's search behaviour and k-means segment, numbered from the least active upwards.
 
-    The four measures are standardised, the two counts on a logarithmic scale. Most users share their
-    measures with many others, so the model is fitted on distinct points with weights.
+    The four measures are standardised, the two counts on a logarithmic scale. Most users share
+    their measures with many others, so the model is fitted on distinct points with weights.
     """
     axes = [F.log("searches"), F.log("active_days"), F.col("click_share"), F.col("zero_share")]
     users = materialize(_user_behaviour(open_raw(spark, source)))
@@ -56,10 +56,8 @@ def segment_users(spark: SparkSession, source: Source, segments: int = 5) -> Dat
 
     features = array_to_vector(F.array(*standardised))
     points = materialize(users.groupBy(users.columns[1:]).count()).withColumn("features", features)
-    fits = run_together(
-        lambda seed: KMeans(k=segments, weightCol="count", maxIter=50, tol=0.005, seed=seed).fit(points),
-        _SEEDS,
-    )
+    starts = [KMeans(k=segments, weightCol="count", maxIter=50, tol=0.005, seed=n) for n in _SEEDS]
+    fits = run_together(lambda start: start.fit(points), starts)
     model = min(fits, key=lambda fit: fit.summary.trainingCost)
 
     centres = [tuple(centre) for centre in model.clusterCenters()]

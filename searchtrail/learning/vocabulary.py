@@ -25,42 +25,56 @@ def keyword_topics(
     """Sort the commonly searched words into topics, so that words searched together share one.
 
     This is label propagation on modularity: in each step a word moves to the topic that it has most
-    links to beyond what that topic's size would give by chance. Links are counted through each
-    search's topic totals, so the words of a search are never paired.
+    links to beyond what that topic's size would give by chance. Links are counted through the topic
+    totals of each set of words, so words are never paired.
     """
-    uses = materialize(search_words(open_raw(spark, source).keywords))
-    words = uses.groupBy("word").agg(F.count("*").alias("searches"))
-    uses = materialize(
-        balanced_join(uses, words.where(F.col("searches") >= min_searches), "word", "left_semi")
-    )
+    members = materialize(_word_sets(open_raw(spark, source).keywords, min_searches))
 
     def per_topic(aggregate: str) -> Column:
         return F.expr(f"array({', '.join(map(aggregate.format, range(topics)))})")
 
     mix = per_topic("count_if(topic = {})").alias("mix")
-    company = per_topic("sum(mix[{}])").alias("company")
+    company = per_topic("sum(searches * mix[{}])").alias("company")
     topic_ends = per_topic("coalesce(sum(ends) FILTER (WHERE topic = {}), 0D)")
 
-    with repeated_lookup(uses, "word") as by_word, repeated_lookup(uses, "search_id") as by_search:
+    with repeated_lookup(members, "word") as by_word, repeated_lookup(members, "words") as by_set:
         assigned = (
-            by_search(uses.groupBy("search_id").count())
-            .groupBy("word")
-            .agg(F.count("*").alias("searches"), F.sum(F.col("count") - 1.0).alias("ends"))
+            members.groupBy("word")
+            .agg(F.sum("searches").alias("searches"), F.expr("sum(searches * (size - 1D)) AS ends"))
             .withColumn("topic", F.pmod(F.xxhash64("word"), F.lit(topics)))
         )
         for step in range(steps):
             assigned = materialize(assigned)
-            in_search = by_word(assigned.select("word", "topic")).groupBy("search_id").agg(mix)
+            in_set = by_word(assigned.select("word", "topic")).groupBy("words").agg(mix)
             moves = f"ends > 0 AND pmod(xxhash64(word, {step}), 100) < {_MOVING_PERCENT}"
             best = _best_topic(single_value(assigned, topic_ends))
             assigned = (
-                assigned.join(by_search(in_search).groupBy("word").agg(company), "word")
+                assigned.join(by_set(in_set).groupBy("word").agg(company), "word")
                 .withColumn("topic", F.expr(f"IF({moves}, {best}, topic)"))
                 .drop("company")
             )
         return materialize(assigned.select("word", "searches", "topic"))
 
 
+def _word_sets(keywords: DataFrame, min_searches: int) -> DataFrame:
+    """Each ``word`` of each distinct set of common words, with the set's ``size`` and ``searches``.
+
+    A set is named by the hash ``words``. Popular queries repeat, so there are far fewer sets than
+    searches to iterate over.
+    """
+    uses = materialize(search_words(keywords))
+    common = uses.groupBy("word").count().where(F.col("count") >= min_searches)
+    uses = balanced_join(uses, materialize(common), "word", "left_semi")
+    sets = uses.groupBy("search_id").agg(
+        F.bit_xor(F.xxhash64("word")).alias("words"), F.count("*").alias("size")
+    )
+    return (
+        lookup(uses, sets, "search_id", "inner")
+        .groupBy("words", "size", "word")
+        .agg(F.count("*").alias("searches"))
+    )
+
+
 def _best_topic(topic_ends: list[float]) -> str:
     """SQL for the topic that gains most modularity from a word, once that has left its own."""
     gains = []

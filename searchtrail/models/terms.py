@@ -7,7 +7,7 @@ from searchtrail.operators.rows import having
 
 
 def with_query(searches: DataFrame) -> DataFrame:
-    """The searches in which something was typed, with that text as ``query`` and id as ``search_id``."""
+    """The searches in which something was typed, with ``search_id`` and the text as ``query``."""
     typed = searches.withColumn("query", search_term("query_expression")).where(is_filled("query"))
     return typed.withColumnRenamed("id", "search_id")
 

@@ -124,11 +124,12 @@ def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def nearest_targets(edges: DataFrame, targets: DataFrame) -> DataFrame:
-    """For each other ``node`` that can reach a target: the fewest ``hops`` and the least such target.
+    """For each other ``node`` that can reach a target: the fewest ``hops`` and least such target.
 
     A breadth-first search backwards from all targets at once, one step per hop.
     """
-    from_elsewhere = balanced_join(materialize(edges.distinct()), targets.toDF("src"), "src", "left_anti")
+    edges = materialize(edges.distinct())
+    from_elsewhere = balanced_join(edges, targets.toDF("src"), "src", "left_anti")
     frontier = targets.selectExpr("node", "0L AS hops", "node AS target")
     reached = frontier.limit(0)
     with repeated_lookup(from_elsewhere, "dst") as edges_into:

@@ -20,14 +20,15 @@ def frequent_itemsets(
 ) -> DataFrame:
     """Sets of 2 to ``max_size`` sorted ``items`` with their ``support`` and ``lift``.
 
-    ``members`` has distinct pairs of ``basket`` and ``item``. Baskets are cut down to frequent items
-    before they are gathered into arrays. No more than the mean basket size over ``min_share`` items
-    can be frequent, which bounds the arrays however large a basket or the data is.
+    ``members`` has distinct pairs of ``basket`` and ``item``. Baskets are cut down to frequent
+    items before they are gathered into arrays. No more than the mean basket size over ``min_share``
+    items can be frequent, which bounds the arrays however large a basket or the data is.
     """
     members = materialize(members)
     baskets = single_value(members, F.count_distinct("basket"))
     is_frequent = F.col("support") >= max(min_support, math.ceil(baskets * min_share))
-    singles = materialize(members.groupBy("item").agg(F.count("*").alias("support")).where(is_frequent))
+    supports = members.groupBy("item").agg(F.count("*").alias("support"))
+    singles = materialize(supports.where(is_frequent))
 
     # A row stands for ``weight`` baskets that hold the set ``prefix`` and the later items ``tail``.
     projected = (
@@ -45,7 +46,7 @@ def frequent_itemsets(
             .agg(F.sum("weight").alias("support"))
             .where(is_frequent)
         )
-        levels.append(level.select(F.array_append("prefix", F.col("item")).alias("items"), "support"))
+        levels.append(level.selectExpr("array_append(prefix, item) AS items", "support"))
         if size < max_size:
             projected = _keep_frequent_tails(projected, level)
 

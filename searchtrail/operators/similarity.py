@@ -24,7 +24,7 @@ def similar_sets(members: DataFrame) -> DataFrame:
     members = materialize(members)
     keys = _band_keys(materialize(_signatures(members)))
     heavy = heavy_keys(keys, "key")
-    firsts, seconds = keys.toDF("first", "first_size", "key"), keys.toDF("second", "second_size", "key")
+    firsts, seconds = (keys.toDF(side, f"{side}_size", "key") for side in ("first", "second"))
     candidates = materialize(
         balanced_join(firsts, seconds, "key", left_heavy=heavy, right_heavy=heavy)
         .where("first < second AND first_size BETWEEN second_size / 2 AND second_size * 2")
@@ -36,7 +36,8 @@ def similar_sets(members: DataFrame) -> DataFrame:
         offered.join(members.toDF("second", "item"), ["second", "item"])
         .groupBy("first", "second", "first_size", "second_size")
         .agg(F.count("*").alias("shared"))
-        .selectExpr("first", "second", "shared", "shared / (first_size + second_size - shared) AS jaccard")
+        .withColumn("jaccard", F.expr("shared / (first_size + second_size - shared)"))
+        .drop("first_size", "second_size")
         .where("jaccard >= 0.5")
     )
 
@@ -62,4 +63,4 @@ def _signatures(members: DataFrame) -> DataFrame:
 
 
 def _band_keys(signatures: DataFrame) -> DataFrame:
-    return signatures.select("name", "size", F.explode("keys").alias("key")).where("key IS NOT NULL")
+    return signatures.selectExpr("name", "size", "explode(keys) AS key").where("key IS NOT NULL")

@@ -31,8 +31,9 @@ def model_documentation(spark: SparkSession, source: Source, target: Target = No
                 f"'{name}' AS model", "row_count", "explode(nulls) AS (column_name, null_rows)"
             )
         )
-    columns = small_table(spark, declared, _DECLARED).join(stack(measured), ["model", "column_name"])
-    return project.warehouse.replace("docs", "columns", columns)
+    columns = small_table(spark, declared, _DECLARED)
+    documented = columns.join(stack(measured), ["model", "column_name"])
+    return project.warehouse.replace("docs", "columns", documented)
 
 
 def _declared_columns(model: Model, rows: DataFrame) -> list[tuple]:

@@ -53,7 +53,8 @@ class Project:
         table, meanings = self.warehouse.table(model.layer, name), column_meanings(name)
         rows, described = table.read(), StructType()
         for field in rows.schema:
-            described.add(field.name, field.dataType, True, {"comment": meanings.get(field.name, "")})
+            comment = {"comment": meanings.get(field.name, "")}
+            described.add(field.name, field.dataType, metadata=comment)
         self.warehouse.register(model.layer, name, table, described, model.description)
         return rows
 

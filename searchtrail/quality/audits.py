@@ -89,7 +89,9 @@ def check_accepted_values(spark: SparkSession, source: Source) -> DataFrame:
     """Flag values other than ``t`` and ``f``, which reports would take for false."""
     raw = open_raw(spark, source)
     flags = stack(
-        raw[table].unpivot([], list(columns), "column_name", "value").select(_table_name(table), "*")
+        raw[table]
+        .select(_table_name(table), *columns)
+        .unpivot("table_name", None, "column_name", "value")
         for table, columns in FLAGS.items()
     )
     return (

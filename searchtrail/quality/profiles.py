@@ -61,7 +61,7 @@ def mart_column_profile(spark: SparkSession, source: Source) -> DataFrame:
         rows = raw.valid(table).selectExpr(*columns)
         texts = [name for name, kind in rows.dtypes if kind == "string" and name not in names]
         entries = ", ".join(f"struct('{name}' AS column_name, {name} AS value)" for name in texts)
-        cells.append(rows.selectExpr("search_id", f"'{table}' AS kind", f"array({entries}) AS cells"))
+        cells.append(rows.selectExpr("search_id", f"'{table}' kind", f"array({entries}) cells"))
         names += texts
     counts = (
         _with_fan_out(stack(cells))

@@ -45,7 +45,7 @@ class Layout:
         return _ZONE in self.time_pattern
 
     def parse(self, cell: str) -> str:
-        """SQL for the wall clock as written, cut to milliseconds; null unless the cell fits whole."""
+        """SQL for the wall clock as written, cut to milliseconds; null unless the cell fits."""
         time = f"regexp_extract({cell}, {sql_text(_UP_TO_MILLISECONDS)})"
         readings = []
         for order in self.date_orders:

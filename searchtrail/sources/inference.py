@@ -53,7 +53,7 @@ class ColumnProfile:
 
     @property
     def type(self) -> str:
-        """The narrowest type for all values. Gaps turn integers into doubles, booleans into text."""
+        """The narrowest type for all values. Gaps make integers doubles, and booleans text."""
         kinds = set(self.kinds)
         if self.layout:
             return "timestamp_ntz"
@@ -212,7 +212,7 @@ class CsvScan:
             ]
 
     def _classify_cells(self) -> dict[tuple[int, int], int]:
-        """Count each column's kinds of value. Returns the record number by which its sample is full.
+        """Count each column's kinds of value. Returns the record number that ends its sample.
 
         Counting per doubling of the record number finds that bound in the same pass, so sampling
         needn't sort whole files, even for a column whose first value comes late.

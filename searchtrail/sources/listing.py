@@ -35,7 +35,7 @@ class CsvFile:
 
 
 def list_csv_files(spark: SparkSession, folder: str, prefix: str = "") -> list[CsvFile]:
-    """The files below ``folder`` whose key starts with ``prefix`` and ends in lower-case ``.csv``."""
+    """The files below ``folder`` whose key starts with ``prefix`` and ends in exactly ``.csv``."""
     parts = defaultdict(list)
     for stored in Files(spark, str(folder)).walk(prefix.rpartition("/")[0]):
         key = re.sub(PART_SUFFIX, "", stored.key)

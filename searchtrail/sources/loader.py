@@ -59,8 +59,8 @@ def load_folder(
 ) -> list[LoadResult]:
     """Replace one raw table per CSV file below ``folder``, with types inferred from its values.
 
-    ``prefix`` and ``keys`` narrow the files down. A file that can't be loaded leaves its table as it
-    was and stops no other. Each table is replaced atomically, so a stopped load is simply run again.
+    ``prefix`` and ``keys`` narrow the files down. A file that can't be loaded leaves its table as
+    it was and stops no other. Tables are replaced atomically, so a stopped load is just run again.
     """
     warehouse = open_warehouse(spark, target)
     files = [f for f in list_csv_files(spark, folder, prefix) if keys is None or f.key in keys]

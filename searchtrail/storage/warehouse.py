@@ -50,7 +50,7 @@ class Warehouse:
     def register(
         self, layer: str, name: str, rows: Table | str, schema: StructType, description: str = ""
     ) -> str:
-        """Enter a table's current version, or a Parquet path, into the catalog. Returns its name."""
+        """Enter a table's current version or a Parquet path into the catalog. Returns its name."""
         locations = rows.locations() if isinstance(rows, Table) else [rows]
         with CATALOG_LOCK:
             if len(locations) > 1:
@@ -75,7 +75,7 @@ class Warehouse:
             return full_name
 
     def _vacant_name(self, layer: str, name: str) -> str:
-        """Create the namespace and drop any earlier entry. Entries that own their data are refused."""
+        """Create the namespace and drop any earlier entry, unless that entry owns its data."""
         catalog, namespace = self.spark.catalog, quoted(self.prefix + layer)
         full_name = f"{namespace}.{quoted(_identifier(name))}"
         if not catalog.databaseExists(namespace):

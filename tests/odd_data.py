@@ -45,7 +45,8 @@ def odd_tables(seed: int = 1, size: int = 200) -> dict[str, list[dict]]:
         return maybe(*[f"{prefix}-{chance.randrange(distinct)}"] * 20, "", f"{prefix.upper()}-1")
 
     def moment() -> datetime | None:
-        offset = chance.choice([*_OFFSETS_MS, chance.randrange(90_000), chance.randrange(9_000_000)])
+        offsets = [*_OFFSETS_MS, chance.randrange(90_000), chance.randrange(9_000_000)]
+        offset = chance.choice(offsets)
         return maybe(chance.choice(_ANCHORS) + timedelta(milliseconds=offset))
 
     def context() -> dict:
@@ -67,6 +68,7 @@ def odd_tables(seed: int = 1, size: int = 200) -> dict[str, list[dict]]:
 
     def search() -> dict:
         row = context()
+        usual_version = "ABC"[sum(str(row["visitor_id"]).encode()) % 3]
         return row | {
             "id": key("search", size // 2, hot=0.2),
             "query_expression": maybe(*_WORDS, *[f"query {chance.randrange(size // 4)}"] * 12),
@@ -74,7 +76,7 @@ def odd_tables(seed: int = 1, size: int = 200) -> dict[str, list[dict]]:
             "response_time_ms": maybe(-1, 0, 1000, 1001, chance.randrange(3000)),
             "with_clicks": maybe("t", "t", "f", "T", "t ", ""),
             "split_test_run_name": maybe("ranker", "layout", ""),
-            "split_test_run_version": maybe(*["ABC"[sum(str(row["visitor_id"]).encode()) % 3]] * 30, "A"),
+            "split_test_run_version": maybe(*[usual_version] * 30, "A"),
             "search_custom_data": maybe(*_JSON),
         }
 
@@ -104,7 +106,8 @@ def odd_tables(seed: int = 1, size: int = 200) -> dict[str, list[dict]]:
 
     def group() -> dict:
         name = maybe("Staff", "staff", "Guests", "")
-        return {"search_id": key("search", size // 2, 0.01), "group_name": name, "datetime": moment()}
+        search_id = key("search", size // 2, 0.01)
+        return {"search_id": search_id, "group_name": name, "datetime": moment()}
 
     def rows(make, count: int) -> list[dict]:
         made = [make() for _ in range(count)]

@@ -7,8 +7,8 @@ from tests.helpers import at, frame
 
 
 def test_each_column_gets_the_charts_that_suit_it(spark):
-    rows = [("Phone", -15, at(hours=9)), ("Desktop", 1999, at(days=1, hours=10)), (None, None, None)]
-    rows += [("Desktop", 7, at(hours=9))] * 997
+    rows = [("Phone", -15, at(hours=9)), ("Desktop", 1999, at(days=1, hours=10))]
+    rows += [(None, None, None)] + [("Desktop", 7, at(hours=9))] * 997
     table = frame(
         spark,
         [(f"id-{number}", *row) for number, row in enumerate(rows)],

@@ -25,8 +25,8 @@ def is_near(estimate: int, exact: int, scale: int | None = None) -> bool:
 
 
 def test_daily_traffic(spark, dataset):
-    exact = {day: counts for day, *counts in sql_rows(dataset, sql_definition("mart_daily_traffic"))}
-    found = {day: counts for day, *counts in estimates.approx_daily_traffic(spark, dataset).collect()}
+    exact = {row[0]: row[1:] for row in sql_rows(dataset, sql_definition("mart_daily_traffic"))}
+    found = {row[0]: row[1:] for row in estimates.approx_daily_traffic(spark, dataset).collect()}
     assert found.keys() == exact.keys()
     assert all(all(map(is_near, found[day], exact[day])) for day in exact)
 
@@ -37,10 +37,11 @@ def test_visitor_rollups(spark, dataset):
     first_day = min((day for day, _ in events), default=None)
     for day, visitor in events:
         monday = day - timedelta(days=day.weekday())
-        for period in zip(("day", "week", "month", "all"), (day, monday, day.replace(day=1), first_day)):
+        starts = {"day": day, "week": monday, "month": day.replace(day=1), "all": first_day}
+        for period in starts.items():
             periods[period].append(visitor)
     found = estimates.approx_visitor_rollups(spark, dataset).collect()
-    assert sorted(tuple(row)[:3] for row in found) == sorted((*p, len(v)) for p, v in periods.items())
+    assert sorted(row[:3] for row in found) == sorted((*p, len(v)) for p, v in periods.items())
     assert all(is_near(row.visitors, len(set(periods[tuple(row)[:2]]))) for row in found)
 
 
@@ -60,7 +61,7 @@ def test_response_percentiles(spark, dataset):
 
 
 def test_heavy_keywords(spark, dataset):
-    statement = "SELECT keyword, count(*) FROM search_keywords WHERE keyword IS NOT NULL GROUP BY ALL"
+    statement = "SELECT keyword, count(*) FROM search_keywords WHERE keyword IS NOT NULL GROUP BY 1"
     uses = Counter(dict(sql_rows(dataset, statement)))
     total, found = uses.total(), estimates.approx_heavy_keywords(spark, dataset).collect()
     assert {word for word in uses if uses[word] >= 0.005 * total} <= {row.keyword for row in found}
@@ -90,8 +91,9 @@ def test_similar_queries(spark, dataset):
 
 
 def test_sampled_visits_are_whole_and_chosen_by_id_alone(spark, dataset):
-    counts = ", ".join(f"count(*) FILTER (event_type = '{t}')" for t in ("search", "click", "custom_event"))
-    statement = f"SELECT visit_id, {counts} FROM {{{{raw_events}}}} WHERE visit_id <> '' GROUP BY ALL"
+    kinds = ("search", "click", "custom_event")
+    counts = ", ".join(f"count(*) FILTER (event_type = '{kind}')" for kind in kinds)
+    statement = f"SELECT visit_id, {counts} FROM {{{{raw_events}}}} WHERE visit_id <> '' GROUP BY 1"
     visits = set(sql_rows(dataset, expand(statement)))
     sample = set(tuples(sample_visits(spark, dataset)))
     assert sample <= visits

@@ -62,7 +62,8 @@ def test_gaps_count_millisecond_boundaries_also_before_1970(spark):
 
 def test_clock_ignores_the_switch_to_summer_time(spark):
     skipped = datetime(2024, 3, 10, 2, 30)
-    times = frame(spark, [(skipped, datetime(2024, 3, 10, 3, 30))], "a timestamp_ntz, b timestamp_ntz")
+    later = datetime(2024, 3, 10, 3, 30)
+    times = frame(spark, [(skipped, later)], "a timestamp_ntz, b timestamp_ntz")
     found = times.select(hour_start("a"), week_start("a"), millis_between("a", "b")).first()
     assert tuple(found) == (datetime(2024, 3, 10, 2), date(2024, 3, 4), 3_600_000)
 

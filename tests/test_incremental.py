@@ -38,7 +38,10 @@ def test_stops_and_repeats_change_nothing(
                 update(warehouse, delivery, number)
         update(warehouse, delivery, number)
         mart = update(warehouse, delivery, number)
-        so_far = {n: [r for i, r in enumerate(rows) if i % 3 <= number] for n, rows in tables.items()}
+        so_far = {
+            name: [row for index, row in enumerate(rows) if index % 3 <= number]
+            for name, rows in tables.items()
+        }
         dataset = write_dataset(tmp_path / f"after-{number}", **so_far)
         assert_matches_sql(mart.read().drop(*left_out), dataset, statement)
     assert mart.version().number == 3

@@ -13,7 +13,7 @@ OCTOBER = datetime(2019, 10, 1)
 FOUR = datetime(2019, 10, 1, 4, 0, 17)
 ROWS = 400
 
-# Column name -> (its first cells, the type, how those cells are read). The last cell fills the rest.
+# Column name -> (its first cells, the type, how those are read). The last cell fills the rest.
 COLUMNS = {
     "integers": (["007", "+5", "-9223372036854775808"], "bigint", [7, 5, -(2**63)]),
     "integers_with_gap": (["1", "NA", "3"], "double", [1.0, None, 3.0]),

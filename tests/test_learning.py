@@ -48,7 +48,8 @@ def lists_by_first_column(rows) -> dict[str, list[str]]:
 
 
 def test_no_rows_in_gives_no_rows_out(spark, empty_data):
-    assert run_together(lambda model: model(spark, empty_data).collect(), MODELS) == [[]] * len(MODELS)
+    results = run_together(lambda model: model(spark, empty_data).collect(), MODELS)
+    assert results == [[]] * len(MODELS)
 
 
 def test_odd_rows_give_results_without_nulls(spark, odd_data, as_if_huge):
@@ -71,7 +72,8 @@ def test_clicks_of_scored_searches_do_not_reach_the_model(spark, small_data):
         searches=raw.searches.withColumn("with_clicks", F.lit("f")),
         clicks=raw.clicks.where(~F.col("search_id").isin(*before)),
     )
-    after = {row.search_id: row.probability for row in predict_search_click(spark, blinded).collect()}
+    scored = predict_search_click(spark, blinded).collect()
+    after = {row.search_id: row.probability for row in scored}
     assert after == pytest.approx(before)
 
 
@@ -149,7 +151,8 @@ def test_query_rankings_beat_remembering_each_query(spark, request, dataset):
     favourites = sorted(overall, key=lambda document: (-overall[document], document))[:10]
 
     def baseline(query: str) -> list[str]:
-        return sorted({*own[query], *favourites}, key=lambda d: (-own[query][d], -overall[d], d))[:10]
+        candidates = {*own[query], *favourites}
+        return sorted(candidates, key=lambda url: (-own[query][url], -overall[url], url))[:10]
 
     lists = lists_by_first_column(rank_documents_for_query(spark, dataset).collect())
     assert {query: len(documents) for query, documents in lists.items()} == dict.fromkeys(asked, 10)
@@ -198,7 +201,8 @@ def test_forecast_beats_a_constant(spark, request, dataset, limit):
 def test_forecast_without_history_is_zero_for_the_whole_week(spark):
     searches = [{"id": str(day), "datetime": at(days=day, hours=9)} for day in (5, 7)]
     week = forecast_hourly_searches(spark, raw_tables(spark, searches=searches)).toPandas()
-    assert (len(week), week.hour_start.min(), week.actual.sum(), week.forecast.max()) == (168, at(), 1, 0)
+    assert (len(week), week.hour_start.min()) == (168, at())
+    assert (week.actual.sum(), week.forecast.max()) == (1, 0)
 
 
 @pytest.mark.parametrize("dataset", ["medium_data", "large_data"])
@@ -242,15 +246,17 @@ def test_position_bias_recovers_a_known_pull_and_appeal(spark, warehouse):
         shown = sorted(appeal, key=lambda document: -appeal[document] - 1.5 * chance.random())[:4]
         for minute in range(150):
             key = f"{query}-{minute}"
-            searches.append({"id": key, "query_expression": f"q{query}", "datetime": at(minutes=minute)})
+            time = at(minutes=minute)
+            searches.append({"id": key, "query_expression": f"q{query}", "datetime": time})
             clicks += [
                 {"search_id": key, "document_url": document, "click_rank": rank}
                 for rank, document in enumerate(shown, start=1)
                 if chance.random() < appeal[document] / rank
             ]
     raw = raw_tables(spark, searches=searches, clicks=clicks)
-    found = {row.document_url: row.appeal for row in click_position_bias(spark, raw, warehouse).collect()}
+    documents = click_position_bias(spark, raw, warehouse).collect()
+    found = {row.document_url: row.appeal for row in documents}
     pulls = dict(tuples(warehouse.table("learned", "rank_pull").read()))
-    assert [pulls[rank] for rank in (1, 2, 3, 4)] == pytest.approx([1, 1 / 2, 1 / 3, 1 / 4], rel=0.1)
+    assert [pulls[rank] * rank for rank in (1, 2, 3, 4)] == pytest.approx([1] * 4, rel=0.1)
     good, poor = ([found[d] for d in found if appeal[d] == level] for level in (0.8, 0.2))
     assert np.mean(good) / np.mean(poor) == pytest.approx(4, rel=0.25)

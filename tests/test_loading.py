@@ -75,7 +75,8 @@ def test_camel_case_headers_and_inferred_types_meet_the_declared_schema(spark, t
     camel_case = re.sub(r"(?<!\bc)_(\w)", lambda match: match[1].upper(), header)
     folder = write_files(tmp_path / "in", {"searches.csv": f"{camel_case}\n{records}"})
     load_folder(spark, folder, warehouse)
-    assert_same_rows(open_raw(spark, warehouse.root).searches, raw_tables(spark, searches=rows).searches)
+    loaded = open_raw(spark, warehouse.root)
+    assert_same_rows(loaded.searches, raw_tables(spark, searches=rows).searches)
 
 
 def test_each_record_lands_in_the_table_or_the_quarantine(spark, tmp_path, warehouse):
@@ -103,7 +104,8 @@ def test_each_record_lands_in_the_table_or_the_quarantine(spark, tmp_path, wareh
         ],
     )
     assert warehouse.table("raw", "custom_events").read().schema == CUSTOM_EVENTS
-    assert ("short,1",) in tuples(spark.table("test_quarantine.custom_events").select("record_text"))
+    quarantine = spark.table("test_quarantine.custom_events")
+    assert ("short,1",) in tuples(quarantine.select("record_text"))
 
 
 def test_another_header_fails_before_anything_is_replaced(spark, tmp_path, warehouse):

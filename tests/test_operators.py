@@ -159,7 +159,8 @@ def test_gaps_of_decades_are_filled(spark):
     first, last = date(1970, 1, 1), date(2024, 3, 1)
     filled = fill_gaps(frame(spark, [(first, 2), (last, 3)], "day date, n bigint"), "day", DAY)
     days = (last - first).days + 1
-    assert tuple(filled.selectExpr("count(*)", "count(DISTINCT day)", "sum(n)").first()) == (days, days, 5)
+    totals = filled.selectExpr("count(*)", "count(DISTINCT day)", "sum(n)").first()
+    assert tuple(totals) == (days, days, 5)
 
 
 @pytest.mark.parametrize("large_size", [0, 12, 100])
@@ -174,7 +175,8 @@ def test_companions_do_not_depend_on_which_baskets_count_as_large(spark, large_s
     for item in items:
         ranked = sorted((-n, other) for (own, other), n in shared.items() if own == item and n >= 2)
         for place, (minus, other) in enumerate(ranked[:5], start=1):
-            expected.append((item, place, other, -minus, -minus / (uses[item] + uses[other] + minus)))
+            jaccard = -minus / (uses[item] + uses[other] + minus)
+            expected.append((item, place, other, -minus, jaccard))
     members = [(str(number), item) for number, basket in enumerate(baskets) for item in basket]
     found = top_companions(frame(spark, members, "basket string, item string"), 5, large_size)
     assert_same_rows(found, expected)

@@ -52,8 +52,10 @@ def test_windows_line_ends_and_byte_order_mark(spark, tmp_path):
 
 
 def test_odd_file_names_are_taken_literally(spark, tmp_path):
-    texts = {name: f"h\n{n}\n" for n, name in enumerate(["a [1]*.csv", "x=1/50%+é.csv", "b{c}.csv"])}
-    assert read_all(spark, write_files(tmp_path, texts)) == {k: parse_csv(t) for k, t in texts.items()}
+    names = ["a [1]*.csv", "x=1/50%+é.csv", "b{c}.csv"]
+    texts = {name: f"h\n{number}\n" for number, name in enumerate(names)}
+    found = read_all(spark, write_files(tmp_path, texts))
+    assert found == {key: parse_csv(text) for key, text in texts.items()}
 
 
 def test_listing_filters_by_prefix_and_joins_parts(spark, tmp_path):

@@ -44,7 +44,8 @@ def test_a_full_refresh_fills_the_catalog_and_runs_all_checks(spark, odd_data, w
     report = refresh(Project(spark, odd_data, warehouse))
     assert not report.problems
     for name, model in MODELS.items():
-        assert_matches_sql(spark.table(f"test_{model.layer}.{name}"), odd_data, sql_definition(name))
+        stored = spark.table(f"test_{model.layer}.{name}")
+        assert_matches_sql(stored, odd_data, sql_definition(name))
     assert_matches_sql(report.checks(), odd_data, sql_definition("check_report"))
     assert spark.catalog.getTable("test_staging.stg_clicks").tableType == "VIEW"
 
@@ -72,12 +73,14 @@ def test_gates_keep_bad_data_from_the_models_after_it(spark, clean_data, tmp_pat
     assert not refresh(Project(spark, clean_data, warehouse), options=options).problems
 
     doubled = write_dataset(tmp_path / "doubled", **CLEAN | {"clicks": CLEAN["clicks"] * 2})
-    report = refresh(Project(spark, doubled, warehouse), options=replace(options, store_failures=True))
+    options = replace(options, store_failures=True)
+    report = refresh(Project(spark, doubled, warehouse), options=options)
     gates = {row.model: tuple(row)[1:] for row in report.gates().collect()}
     assert gates["stg_clicks"] == ("failed", 1, 2)
     assert gates["mart_keywords_summary"] == ("passed", 0, 1)
     assert gates["mart_all_events"] == ("skipped", None, None)
-    assert with_status(report, "skipped") == AFTER_PROFILES | {"int_all_events_union", "mart_all_events"}
+    timelines = {"int_all_events_union", "mart_all_events"}
+    assert with_status(report, "skipped") == AFTER_PROFILES | timelines
     assert report.project.read("mart_search_activity").count() == 1
     assert tuples(spark.table("test_audit.stg_clicks_click_id_unique")) == [("c", 2)]
     assert tuples(failing_rows(spark, doubled, "stg_clicks", "click_id", "unique")) == [("c", 2)]

@@ -33,10 +33,11 @@ def test_timeline_is_delivered_in_order_with_ties_and_missing_times(spark):
 
 def test_click_rate_covers_the_given_period_inclusively(spark):
     end = at(days=5, hours=12)
-    moments = [end - timedelta(days=2, milliseconds=1), end - timedelta(days=2), end, end, at(days=9)]
+    start = end - timedelta(days=2)
+    moments = [start - timedelta(milliseconds=1), start, end, end, at(days=9)]
     searches = [{"datetime": moment, "with_clicks": flag} for moment, flag in zip(moments, "tttTt")]
     rates = insight_click_rate_flag(spark, raw_tables(spark, searches=searches), as_of=end, days=2)
-    assert [tuple(row)[1:] for row in rates.collect()] == [(1, 1, 100.0, 66.67), (2, 1, 50.0, 66.67)]
+    assert [row[1:] for row in rates.collect()] == [(1, 1, 100.0, 66.67), (2, 1, 50.0, 66.67)]
 
 
 def test_top_users_take_a_source_prefix_and_a_number_of_ranks(spark):
@@ -65,7 +66,8 @@ def test_funnel_ignores_clicks_before_the_first_search(spark):
     for day, steps in enumerate(["csca", "csac", "csa", "sca", "ca"]):
         for minute, step in enumerate(steps):
             table = {"s": "searches", "c": "clicks", "a": "custom_events"}[step]
-            row = {EVENT_IDS[table]: "x", "visit_id": steps, "datetime": at(days=day, minutes=minute)}
+            time = at(days=day, minutes=minute)
+            row = {EVENT_IDS[table]: "x", "visit_id": steps, "datetime": time}
             tables[table].append(row)
     funnel = tuples(visit_funnel(spark, raw_tables(spark, **tables)))
     assert [row[1:] for row in funnel] == [(1, 1, 1), (1, 1, 0), (1, 0, 0), (1, 1, 1)]
@@ -75,7 +77,7 @@ def test_spelling_counts_code_points_and_not_transpositions(spark):
     words = {"found": ["vpn", "a", "x🔍y"], "failed": ["vnp", "vp", "vpnn", "b", "xy", "xéy"]}
     raw = raw_tables(
         spark,
-        searches=[{"id": "found", "number_of_results": 1}, {"id": "failed", "number_of_results": 0}],
+        searches=[{"id": key, "number_of_results": int(key == "found")} for key in words],
         keywords=[{"search_id": key, "keyword": word} for key in words for word in words[key]],
     )
     found = {row.word: row.suggestion for row in spelling_suggestions(spark, raw).collect()}
@@ -97,4 +99,5 @@ def test_split_test_without_variance_has_no_t_score(spark):
     ]
     clicks = [{"search_id": row["id"]} for row in searches if row["id"].endswith("-0")]
     results = split_test_results(spark, raw_tables(spark, searches=searches, clicks=clicks))
-    assert tuples(results.select("version", "std_error", "t_score")) == [("A", 0, None), ("B", 0, None)]
+    scores = results.select("version", "std_error", "t_score")
+    assert tuples(scores) == [("A", 0, None), ("B", 0, None)]

@@ -44,7 +44,8 @@ def test_readers_keep_their_version_and_other_handles_see_the_new_one(spark, tmp
 def test_upserts_replace_all_rows_of_a_key_across_compactions(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(table_module, "MAX_FOLDERS", 3)
     table, expected = Table(spark, str(tmp_path)), []
-    for number, keys in enumerate([["a", "a", None, ""], ["a"], [None, None], [], ["", "b"], ["a"]]):
+    batches = [["a", "a", None, ""], ["a"], [None, None], [], ["", "b"], ["a"]]
+    for number, keys in enumerate(batches):
         rows = [(key, number) for key in keys]
         expected = [row for row in expected if row[0] not in keys] + rows
         table.upsert(frame(spark, rows, SCHEMA), ["key"], number)

@@ -62,8 +62,9 @@ def comparisons(spark, tmp_path_factory, odd_data):
         landing, target = root / name / "landing", str(root / name / "warehouse")
         land(landing, 0)
         land(landing, 1)
+        crashing = CrashingWarehouse(spark, target)
         with pytest.raises(StreamingQueryException, match="made-up crash"):
-            STREAMS[name](watch_raw(spark, str(landing), 1), CrashingWarehouse(spark, target)).finish()
+            STREAMS[name](watch_raw(spark, str(landing), 1), crashing).finish()
         land(landing, 2)
         result = STREAMS[name](watch_raw(spark, str(landing), 1), Warehouse(spark, target)).finish()
         if name == "distinct_events":
@@ -88,8 +89,9 @@ def test_csv_records_are_staged_once_across_a_crash(spark, tmp_path, warehouse):
         return to_csv(CLICKS.names, [click, click, {"click_id": "timeless"}])
 
     folder = write_files(tmp_path / "in", {f"{number}.csv": export(number) for number in range(3)})
+    crashing = CrashingWarehouse(spark, warehouse.root)
     with pytest.raises(StreamingQueryException, match="made-up crash"):
-        keep_staged_exports(folder, CrashingWarehouse(spark, warehouse.root), files_per_batch=1).finish()
+        keep_staged_exports(folder, crashing, files_per_batch=1).finish()
     staged = keep_staged_exports(folder, warehouse, files_per_batch=1).finish()
     assert len(staged.columns) == 43
     assert_same_rows(
