@@ -1,5 +1,6 @@
 """Small conveniences for naming and choosing columns."""
 
+import re
 from collections.abc import Collection
 
 from pyspark.sql import Column
@@ -18,8 +19,8 @@ def quoted(name: str) -> str:
 
 
 def sql_text(text: str) -> str:
-    """``text`` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """``text`` as a SQL string literal, in which Spark substitutes no ``${variable}``."""
+    return "'" + re.sub(r"([\\'{])", r"\\\1", text) + "'"
 
 
 def is_among(expression: str, numbers: Collection[int]) -> Column:

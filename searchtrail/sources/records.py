@@ -44,8 +44,9 @@ _QUOTED_TEXT = '[^"]*+(?:""[^"]*+)*+'
 _FIELD = f'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
 _STAYS_CLOSED = rf'[^"]*+(?:(?:(?<=[^,])"|"{_QUOTED_TEXT}")[^"]*+)*+\z'
 
+_SPLIT = ["part", "split_start"]
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_IN_SPLIT = "PARTITION BY split ORDER BY line_id"
+_IN_SPLIT = "PARTITION BY part, split_start ORDER BY line_id"
 _IN_FILE = "PARTITION BY file ORDER BY part, split_start"
 _RECORD_SCHEMA = "file string, record_no bigint, is_header boolean, is_closed boolean, text string"
 
@@ -77,16 +78,15 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     starting_inside = sql_text(rf'\A{_QUOTED_TEXT}"{_STAYS_CLOSED}')
     marked = lines.selectExpr(
         "*",
-        "xxhash64(part, split_start) AS split",
         "monotonically_increasing_id() AS line_id",
         f"""contains(text, '"') AND text NOT RLIKE {starting_outside} AS opens""",
         f"""NOT contains(text, '"') OR text NOT RLIKE {starting_inside} AS stays_open""",
     )
-    by_split = marked.repartition("split").selectExpr("*", r"endswith(text, '\r') AS has_return")
+    by_split = marked.repartition(*_SPLIT).selectExpr("*", r"endswith(text, '\r') AS has_return")
     traced = _trace_quotes(by_split, _IN_SPLIT)
 
     # The merge hint keeps the lines where the window left them.
-    placed = traced.join(_split_entries(traced).hint("merge"), "split").selectExpr(
+    placed = traced.join(_split_entries(traced).hint("merge"), _SPLIT).selectExpr(
         "*",
         "line_id + line_shift AS line_no",
         "split_start = 0 AND line_id = first_line AS is_header",
@@ -147,7 +147,7 @@ def _split_entries(traced: DataFrame) -> DataFrame:
         f"max(IF({_starts_open('true')}, NULL, line_id)) AS last_start_if_open",
     )
     splits = (
-        traced.groupBy("split", "part", "split_start")
+        traced.groupBy(*_SPLIT)
         .agg(*map(F.expr, summary))
         .withColumn("file", F.regexp_replace("part", PART_SUFFIX, ""))
     )
@@ -162,7 +162,7 @@ def _split_entries(traced: DataFrame) -> DataFrame:
             f"coalesce(sum(lines) {earlier}, 0) + 1 - first_line AS line_shift",
         )
         .selectExpr(
-            "split",
+            *_SPLIT,
             "file",
             "first_line",
             "line_shift",

@@ -1,8 +1,9 @@
 """Building small inputs and comparing results."""
 
+import io
 import math
 from collections.abc import Iterable, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -93,6 +94,13 @@ def sql_rows(dataset: str, statement: str) -> list[tuple]:
     return sql_relation(dataset, statement).fetchall()
 
 
+def plan_text(rows: DataFrame, mode: str = "simple") -> str:
+    """The physical plan; after the rows were collected, the one that really ran."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode=mode)
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]

@@ -28,6 +28,13 @@ def test_each_column_gets_the_charts_that_suit_it(spark):
     }
 
 
+def test_rare_values_are_summed_up_and_an_empty_table_has_a_total(spark):
+    words = frame(spark, [(word,) for word in [*"aaabbcde", None]], "word string")
+    charts = chart_data({"words": words, "empty": words.limit(0)}, bars=3)
+    bars = charts.orderBy("table_name", "chart", "place").select("label", "row_count").collect()
+    assert bars == [("rows", 0), ("a", 3), ("b", 2), (None, 1), ("(other)", 3), ("rows", 9)]
+
+
 def test_every_chart_adds_up_to_its_table(spark, odd_data):
     points = auto_dashboards(spark, odd_data).toPandas()
     sums = points.groupby(["table_name", "column_name", "chart"], dropna=False).row_count.sum()

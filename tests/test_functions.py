@@ -5,6 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import functions as F
 
 from searchtrail.functions.clock import hour_start, millis_between, week_start
+from searchtrail.functions.columns import sql_text
 from searchtrail.functions.numbers import two_decimals
 from searchtrail.functions.text import digest, search_term
 from searchtrail.models.staging import stage_clicks
@@ -17,6 +18,15 @@ def test_json_members_are_read_strictly(spark):
         ' {"c_author": " a\\u00e9\\n\\"q\\" "}\n': ' aé\n"q" ',
         '{"c_\\u0061uthor": "escaped name"}': "escaped name",
         '{"c_author": "' + "long " * 20_000 + '"}': "long " * 20_000,
+        '{"c_author":"plain"}': "plain",
+        '{"x":"c_author","c_author":" é:,{} ","y":""}': " é:,{} ",
+        '{"x":"c_author","my_c_author":"x"}': "",
+        '{"x":"\\"c_author\\":\\"x\\""}': "",
+        '{"x":{"c_author":"x"}}': "",
+        '{"c_author":"x",}': "",
+        '{"c_author":"x"}{}': "",
+        '{"c_author":"raw\ttab"}': "",
+        "{}": "",
         '{"c_author": 5}': "",
         '{"c_author": null}': "",
         '{"c_author": {"c_author": "x"}}': "",
@@ -79,3 +89,8 @@ def test_search_terms_lose_only_case_and_plain_outer_spaces(spark):
 def test_digest_tells_null_from_empty_and_shifted_text(spark):
     rows = [(None, "a"), ("a", None), ("", "a"), ("a", ""), ("a", "")]
     assert frame(spark, rows, "x string, y string").select(digest("x", "y")).distinct().count() == 4
+
+
+def test_any_text_survives_as_a_sql_literal(spark):
+    texts = ["it's", "back\\slash\\", "${spark.app.name}", "\\u0041", "two\nlines"]
+    assert list(spark.range(1).selectExpr(*map(sql_text, texts)).first()) == texts

@@ -15,14 +15,14 @@ from searchtrail.functions.clock import DAY
 from searchtrail.operators.asof import asof_join
 from searchtrail.operators.cooccurrence import top_companions
 from searchtrail.operators.itemsets import frequent_itemsets
-from searchtrail.operators.joins import balanced_join
+from searchtrail.operators.joins import balanced_join, fan_out, lookup, set_join
 from searchtrail.operators.percentiles import medians, nearest_rank, values_at
 from searchtrail.operators.ranking import top_ranks
 from searchtrail.operators.sequence import in_sequence, numbered
 from searchtrail.operators.series import fill_gaps
 from searchtrail.operators.similarity import similar_sets
 from searchtrail.operators.skew import heavy_keys
-from tests.helpers import assert_same_rows, frame, session_settings, tuples
+from tests.helpers import assert_same_rows, frame, plan_text, session_settings, tuples
 
 
 def skewed_rows(seed: int, count: int, hot: list) -> list[tuple]:
@@ -66,6 +66,46 @@ def test_exact_copies_of_one_row_are_spread_over_tasks(spark, as_if_huge, heavy_
     assert loads.total() == 4000 and max(loads.values()) < 1300
 
 
+def test_fan_out_equals_a_chain_of_left_joins(spark, as_if_huge):
+    rows = frame(spark, skewed_rows(1, 60, ["a", None]), "key string, x int")
+    first = frame(spark, skewed_rows(2, 60, ["a", "b"]), "key string, y int")
+    second = frame(spark, skewed_rows(3, 60, ["c", "unasked"]), "key string, z int")
+    expected = rows.join(first, "key", "left").join(second, "key", "left")
+    assert_same_rows(fan_out(rows, [first, second], "key"), expected)
+
+
+def test_copies_on_both_sides_of_a_set_join_do_not_multiply(spark, as_if_huge):
+    left = frame(spark, [("hot", 1)] * 3000 + [("lonely", 2)], "key string, x int")
+    right = frame(spark, [("hot", 3), ("hot", 4)] * 1500, "key string, y int")
+    expected = [("hot", 1, 3), ("hot", 1, 4), ("lonely", 2, None)]
+    assert_same_rows(set_join(left, right, "key", "left"), expected)
+
+
+def test_a_broadcast_lookup_is_not_salted(spark, as_if_huge):
+    rows = frame(spark, skewed_rows(1, 150, ["a"]), "key string, x int")
+    details = frame(spark, [("a", 1)], "key string, y int")
+    assert "_left_slice" in plan_text(lookup(rows, details, "key"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1MB"}):
+        plan = plan_text(lookup(rows, details, "key"))
+    assert "BroadcastHashJoin" in plan and "_left_slice" not in plan
+
+
+def test_a_heavy_group_is_numbered_by_many_tasks(spark, as_if_huge):
+    copies = frame(spark, [("hot", 1)] * 4000, "key string, x int")
+    sequenced = in_sequence(copies, "key", ["x"]).withColumn("task", F.spark_partition_id())
+    rows = sequenced.collect()
+    assert sorted(row.sequence_number for row in rows) == list(range(1, 4001))
+    assert max(Counter(row.task for row in rows).values()) < 1000
+
+
+@pytest.mark.parametrize("heavy", [None, frozenset()], ids=["measured", "none"])
+def test_an_ordered_sequence_is_sorted_by_key_and_number(spark, as_if_huge, heavy):
+    data = frame(spark, skewed_rows(3, 300, ["hot"]), "key string, x int")
+    rows = in_sequence(data, "key", ["x"], heavy=heavy, ordered=True).collect()
+    places = [(row.key or "", row.sequence_number) for row in rows]
+    assert len(set(places)) == 300 and places == sorted(places)
+
+
 def test_sequence_of_heavy_groups_equals_plain_window(spark, as_if_huge):
     chance = random.Random(3)
     rows = [(key, x, 7 if x == 3 else None) for key, x in skewed_rows(3, 500, ["hot", None])]

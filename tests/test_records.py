@@ -7,7 +7,7 @@ import pytest
 from searchtrail.sources.listing import list_csv_files
 from searchtrail.sources.records import read_records, with_cells
 from tests.csv_model import parse_csv
-from tests.helpers import session_settings, write_files
+from tests.helpers import plan_text, session_settings, write_files
 
 
 def read_all(spark, folder: str) -> dict[str, list[list[str]]]:
@@ -43,6 +43,29 @@ def test_a_long_field_stays_whole(spark, tmp_path):
     assert read_all(spark, folder) == {"a.csv": [["h", "i"], [long_text, "2"]]}
 
 
+def test_files_are_scanned_once(spark, tmp_path):
+    files = list_csv_files(spark, write_files(tmp_path, {"a.csv": random_file(1)}))
+    records = read_records(spark, files)
+    assert records.collect()
+    assert plan_text(records).count("FileScan text") == 1
+
+
+def test_a_quote_that_never_closes_gathers_no_lines(spark, tmp_path):
+    parts = {"a.csv/part-0": 'h\n"x\ny"\n"open\nb\nc\n', "a.csv/part-1": 'h\n"d\ne"\n'}
+    files = list_csv_files(spark, write_files(tmp_path, parts))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "5"}):
+        records = read_records(spark, files).orderBy("record_no").collect()
+    assert [(row.record_no, row.text, row.is_closed) for row in records] == [
+        (1, "h", True),
+        (2, '"x\ny"', True),
+        (4, '"open', False),
+        (5, "b", False),
+        (6, "c", False),
+        (7, "h", True),
+        (8, '"d\ne"', True),
+    ]
+
+
 def test_windows_line_ends_and_byte_order_mark(spark, tmp_path):
     texts = {"windows.csv": '\ufeffa,b\r\n1,"x\r\ny"\r\n\r\n2,z\r\n', "unix.csv": "a,b\n1,z\r\n"}
     assert read_all(spark, write_files(tmp_path, texts)) == {

@@ -6,8 +6,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from searchtrail.parallel import run_together
 from searchtrail.storage import table as table_module
-from searchtrail.storage.scratch import materialize, shared_folder
+from searchtrail.storage.scratch import materialize, scratch_folder, scratch_scope, shared_folder
 from searchtrail.storage.table import Table
 from searchtrail.storage.warehouse import Warehouse
 from tests.helpers import assert_same_rows, frame, tuples
@@ -54,6 +55,17 @@ def test_upserts_replace_all_rows_of_a_key_across_compactions(spark, tmp_path, m
         assert len(table.locations()) <= 3
 
 
+def test_small_appends_are_merged_without_rewriting_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_FOLDERS", 3)
+    table = Table(spark, str(tmp_path))
+    table.append(spark.range(100_000))
+    (base,) = table.locations()
+    for _ in range(4):
+        table.append(spark.range(1))
+    assert len(table.locations()) == 3 and table.locations()[0] == base
+    assert (table.written_earlier().count(), table.last_written().count()) == (100_003, 1)
+
+
 def test_a_batch_is_applied_once(spark, tmp_path):
     for number in (0, 0, 1, 0, 1):
         Table(spark, str(tmp_path)).append(frame(spark, [("a", number)], SCHEMA), number)
@@ -87,3 +99,14 @@ def test_a_managed_table_is_never_dropped(spark, tmp_path):
 def test_intermediate_results_go_to_the_shared_folder(spark):
     folder = shared_folder(spark).removeprefix("file:")
     assert all(folder in file for file in materialize(spark.range(3)).inputFiles())
+
+
+def test_a_scratch_scope_removes_only_its_own_folders(spark):
+    def new_folder(label: str) -> Path:
+        return Path(scratch_folder(spark, label).removeprefix("file:"))
+
+    earlier = new_folder("earlier")
+    with scratch_scope():
+        inside = [new_folder("inside"), *run_together(new_folder, ["thread"])]
+        assert all(folder.exists() for folder in inside)
+    assert earlier.exists() and not any(folder.exists() for folder in inside)
