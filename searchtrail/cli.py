@@ -115,6 +115,8 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("sql", _sql)
     sub.add_argument("query", help="Spark SQL over tables such as marts.mart_daily_traffic")
     sub.add_argument("--output", help="store the result as a table in this folder")
+
+    command("unused", _unused)
     return parser
 
 
@@ -260,3 +262,10 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
         if project.warehouse.table("raw", table).exists():
             project.register(f"stg_{table}")
     _show(spark.sql(options.query), options)
+
+
+def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the superseded and half-written folders of all tables. Nothing is removed."""
+    for table in _warehouse(spark, options).tables().values():
+        for folder in table.unused_folders():
+            print(folder)

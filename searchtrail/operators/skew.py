@@ -20,6 +20,9 @@ DEFAULT_MIN_BYTES = 16 << 20
 # How many rows of a just-heavy key the detection expects to see.
 _EXPECTED_HITS = 200
 
+# The least input that is worth a task of its own, if its rows are about to be multiplied.
+_SPREAD_BYTES = 512 << 10
+
 HeavyKeys = frozenset[int]
 """64-bit hashes of heavy keys. A collision merely spreads a light key as well."""
 
@@ -44,6 +47,12 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) < int(limit)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Share out a small input, which Spark gives to very few tasks, before it is multiplied."""
+    tasks = min(input_bytes(rows) // _SPREAD_BYTES, shuffle_partitions(rows.sparkSession))
+    return rows.repartition(tasks) if tasks > 1 and is_small(rows) else rows
+
+
 def heavy_keys(rows: DataFrame, *key: str, hint: SkewHint = None) -> HeavyKeys:
     """The keys that hold more than one shuffle partition's fair share of the rows.
 

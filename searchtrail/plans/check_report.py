@@ -1,24 +1,31 @@
 """Running the declared checks on what the models would hold, without storing any of them."""
 
+from collections.abc import Callable, Iterable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchtrail.models.marts import ACTIVITY_INPUTS, activity_from_staging
+from searchtrail.models.timeline import visit_events
 from searchtrail.operators.rows import stack
 from searchtrail.parallel import run_together
 from searchtrail.plans.registry import STANDALONE_MODELS, Model, Models
 from searchtrail.quality.checks import check_results
+from searchtrail.schemas import EVENT_IDS
 from searchtrail.sources.raw import RawTables, Source, open_raw
 
+
+def _straight_from_staging(name: str, build: Callable, tables: Iterable[str]) -> Models:
+    parents = tuple(f"stg_{table}" for table in tables)
+    return {name: replace(STANDALONE_MODELS[name], build=build, parents=parents)}
+
+
+# The timeline is left unnumbered, since no check reads the numbers or gaps.
 _MODELS: Models = {
     **STANDALONE_MODELS,
-    "mart_search_activity": replace(
-        STANDALONE_MODELS["mart_search_activity"],
-        build=activity_from_staging,
-        parents=tuple(f"stg_{table}" for table in ACTIVITY_INPUTS),
-    ),
+    **_straight_from_staging("mart_search_activity", activity_from_staging, ACTIVITY_INPUTS),
+    **_straight_from_staging("mart_all_events", visit_events, EVENT_IDS),
 }
 
 

@@ -77,7 +77,7 @@ class FileProfile:
 
     number: int
     file: CsvFile
-    problem: str | None = "empty"
+    problem: str | None
     rows: int = 0
     columns: list[ColumnProfile] = field(default_factory=list)
 
@@ -92,7 +92,11 @@ class CsvScan:
         missing_tokens: Sequence[str] = MISSING_TOKENS,
     ):
         self.spark = spark
-        self.files = [FileProfile(number, file) for number, file in enumerate(files)]
+        # A file keeps this problem if no header turns up; Spark skips names that start with _ or .
+        self.files = [
+            FileProfile(number, file, "failed" if file.size else "empty")
+            for number, file in enumerate(files)
+        ]
         numbers = small_table(
             spark, [(p.file.uri, p.number) for p in self.files], "file string, file_no int"
         )

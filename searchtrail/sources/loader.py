@@ -13,6 +13,7 @@ from searchtrail.parallel import run_together
 from searchtrail.sources.inference import CsvScan, FileProfile
 from searchtrail.sources.listing import CsvFile, list_csv_files
 from searchtrail.sources.records import MISSING_TOKENS
+from searchtrail.storage.scratch import scratch_scope
 from searchtrail.storage.warehouse import Target, Warehouse, open_warehouse
 
 log = logging.getLogger(__name__)
@@ -66,11 +67,6 @@ def load_folder(
     files = [f for f in list_csv_files(spark, folder, prefix) if keys is None or f.key in keys]
     claims = Counter(file.table_name for file in files)
     loadable = [file for file in files if claims[file.table_name] == 1]
-    scanned = {
-        profile.file: (scan, profile)
-        for scan in _scans(spark, loadable, missing_tokens)
-        for profile in scan.files
-    }
 
     def load(file: CsvFile) -> LoadResult:
         if file in scanned:
@@ -85,8 +81,11 @@ def load_folder(
             log.warning("%s was not loaded: %s", file.key, result.status)
         return result
 
-    largest_first = sorted(files, key=lambda file: -file.size)
-    return sorted(run_together(load, largest_first, threads))
+    with scratch_scope():
+        scans = _scans(spark, loadable, missing_tokens)
+        scanned = {profile.file: (scan, profile) for scan in scans for profile in scan.files}
+        largest_first = sorted(files, key=lambda file: -file.size)
+        return sorted(run_together(load, largest_first, threads))
 
 
 def _scans(spark: SparkSession, files: list[CsvFile], tokens: Sequence[str]) -> list[CsvScan]:

@@ -59,13 +59,16 @@ class Warehouse:
             self.spark.catalog.createTable(full_name, locations[0], "parquet", schema, description)
             return full_name
 
+    def tables(self) -> dict[tuple[str, str], Table]:
+        """Every finished table, by layer and name."""
+        layers = filter(str.isidentifier, self.files.names())
+        places = [(layer, name) for layer in layers for name in self.files.names(layer)]
+        return {place: table for place in places if (table := self.table(*place)).exists()}
+
     def register_all(self) -> None:
         """Enter the current version of every stored table into the catalog."""
-        for layer in self.files.names():
-            for name in self.files.names(layer) if layer.isidentifier() else []:
-                table = self.table(layer, name)
-                if table.exists():
-                    self.register(layer, name, table, table.read().schema)
+        for (layer, name), table in self.tables().items():
+            self.register(layer, name, table, table.read().schema)
 
     def create_view(self, layer: str, name: str, query: str, description: str = "") -> str:
         """Create or replace a view and return its name."""

@@ -24,6 +24,15 @@ def test_load_refresh_merge_and_query(spark, tmp_path, capsys):
     assert "searches: 2" in capsys.readouterr().out
 
 
+def test_only_superseded_folders_are_listed_as_unused(spark, warehouse, capsys):
+    table = warehouse.table("marts", "numbers")
+    table.replace(spark.range(1))
+    superseded = table.locations()
+    table.replace(spark.range(2))
+    assert main(["unused", "--warehouse", warehouse.root]) == 0
+    assert capsys.readouterr().out.splitlines() == superseded
+
+
 def test_a_report_takes_parameters_and_can_be_stored(spark, small_data, tmp_path):
     report = ["report", "insight_click_rate_flag", small_data, "--output", str(tmp_path)]
     assert main([*report, "--set", "days=2", "as_of=2024-02-14T23:00"]) == 0
