@@ -9,6 +9,7 @@ from searchtrail.models.clicked import mark_clicked
 from searchtrail.operators.ranking import top_ranks
 from searchtrail.operators.rows import having
 from searchtrail.sources.raw import Source, open_raw
+from searchtrail.storage.scratch import materialize
 
 ITEM = ("document_url", "document_title", "source_name")
 
@@ -52,4 +53,5 @@ def item_board(totals: DataFrame, ranks: int) -> DataFrame:
 
 def insight_top_items(spark: SparkSession, source: Source, ranks: int = 10) -> DataFrame:
     """The most clicked items, with the average place they had in the result list."""
-    return item_board(item_totals(open_raw(spark, source).clicks), ranks)
+    # Ranking reads the totals twice, which would otherwise scan the clicks twice.
+    return item_board(materialize(item_totals(open_raw(spark, source).clicks)), ranks)

@@ -7,6 +7,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from searchtrail.operators.rows import small_table
 from searchtrail.parallel import run_together, submit
@@ -14,7 +15,7 @@ from searchtrail.plans.project import Project
 from searchtrail.plans.registry import Model, select_models, with_ancestors
 from searchtrail.plans.run_log import CheckOutcome, ModelOutcome, RunLog
 from searchtrail.plans.time_limit import time_limit
-from searchtrail.quality.checks import check_results
+from searchtrail.quality.checks import failure_count
 from searchtrail.sources.raw import Source
 from searchtrail.storage.warehouse import Target
 
@@ -186,7 +187,8 @@ class _Run:
         version = self.project.table_version(model.name)
         outcome = ModelOutcome(model.name, "built", attempt, table_version=version)
         if model.name in self.checked:
-            outcome = replace(outcome, row_count=rows.count(), checks=self._check(model, rows))
+            row_count, checks = self._count_and_check(model, rows)
+            outcome = replace(outcome, row_count=row_count, checks=checks)
             log.info("Built %s with %d rows", model.name, outcome.row_count)
         for check in outcome.failed_checks:
             log.warning(
@@ -198,14 +200,17 @@ class _Run:
             )
         return outcome
 
-    def _check(self, model: Model, rows: DataFrame) -> list[CheckOutcome]:
-        if not model.checks:
-            return []
+    def _count_and_check(self, model: Model, rows: DataFrame) -> tuple[int, list[CheckOutcome]]:
         if self.options.store_failures:
             for check in model.checks:
                 name = f"{model.name}_{check.column}_{check.name}"
                 self.project.warehouse.replace("audit", name, check.failing_rows(rows))
-        return [CheckOutcome(*row) for row in check_results(rows, model.checks).collect()]
+        counts = [failure_count(rows, check) for check in model.checks]
+        row_count, *failures = rows.agg(F.count("*"), *counts).collect()[0]
+        return row_count, [
+            CheckOutcome(check.column, check.name, count)
+            for check, count in zip(model.checks, failures, strict=True)
+        ]
 
 
 def stored_models(project: Project, selection: Iterable[str] | None = None) -> dict[str, DataFrame]:

@@ -7,7 +7,7 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searchtrail.operators.rows import having, stack
+from searchtrail.operators.rows import having
 
 
 @dataclass(frozen=True)
@@ -51,26 +51,21 @@ def _value_counts(rows: DataFrame, column: str) -> DataFrame:
     return having(rows, column).groupBy(column).agg(F.count("*").alias("row_count"))
 
 
-def _result(check: Check, failures: Column) -> Column:
-    return F.struct(
-        F.lit(check.column).alias("column_name"),
-        F.lit(check.name).alias("check_name"),
-        failures.alias("failures"),
-    )
+def failure_count(rows: DataFrame, check: Check) -> Column:
+    """A check's number of failures, for use in ``rows.agg``, where all null checks share a scan."""
+    if isinstance(check, NotNull):
+        return F.count_if(F.isnull(check.column))
+    return check.failing_rows(rows).agg(F.count("*")).scalar()
 
 
 def check_results(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """One row per check with its number of ``failures``. All null checks share one scan."""
+    """One row per check with its ``column_name``, ``check_name`` and number of ``failures``."""
     results = [
-        check.failing_rows(rows).agg(F.array(_result(check, F.count("*"))).alias("results"))
+        F.struct(
+            F.lit(check.column).alias("column_name"),
+            F.lit(check.name).alias("check_name"),
+            failure_count(rows, check).alias("failures"),
+        )
         for check in checks
-        if not isinstance(check, NotNull)
     ]
-    null_counts = [
-        _result(check, F.count_if(F.isnull(check.column)))
-        for check in checks
-        if isinstance(check, NotNull)
-    ]
-    if null_counts:
-        results.append(rows.agg(F.array(*null_counts).alias("results")))
-    return stack(results).select(F.inline("results"))
+    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))

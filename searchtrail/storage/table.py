@@ -11,9 +11,12 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from searchtrail.functions.columns import quoted
+from searchtrail.operators.joins import lookup
+from searchtrail.operators.rows import stack
 from searchtrail.storage.files import Files, literal_path
 
 # Beyond this many folders the recent ones are merged, which keeps reads cheap.
@@ -76,8 +79,15 @@ class Table:
 
     def sql(self) -> str:
         """A query for the current rows, to define a view with."""
-        folders = [f"parquet.{quoted(literal_path(folder))}" for folder in self.locations()]
-        return _merge_sql(folders, self._current().key)
+        writes = [f"parquet.{quoted(literal_path(folder))}" for folder in self.locations()]
+        key = [quoted(name) for name in self._current().key]
+        same_key = " AND ".join(f"newer.{name} <=> older.{name}" for name in key)
+        query = f"SELECT * FROM {writes[0]}"
+        for write in writes[1:]:
+            if key:
+                query = f"SELECT * FROM ({query}) older ANTI JOIN {write} newer ON {same_key}"
+            query += f" UNION ALL SELECT * FROM {write}"
+        return query
 
     def last_written(self) -> DataFrame:
         """The rows of the latest write, from which dependent tables learn what changed."""
@@ -164,8 +174,14 @@ class Table:
     def _merge(self, version: Version, folders: list[str]) -> DataFrame:
         if not version.key or len(folders) == 1:
             return self._scan(version, folders)
-        writes = {f"write{n}": self._scan(version, [folder]) for n, folder in enumerate(folders)}
-        return self.spark.sql(_merge_sql([f"{{{name}}}" for name in writes], version.key), **writes)
+        key = f"struct({', '.join(map(quoted, version.key))}) AS _key"
+        writes = [
+            self._scan(version, [folder]).selectExpr("*", key, f"{position} AS _write")
+            for position, folder in enumerate(folders)
+        ]
+        latest = stack(writes[1:]).groupBy("_key").agg(F.max("_write").alias("_latest"))
+        older = lookup(stack(writes[:-1]), latest, "_key").where("_write >= coalesce(_latest, 0)")
+        return writes[-1].unionByName(older.drop("_latest")).drop("_key", "_write")
 
     def _scan(self, version: Version, folders: list[str]) -> DataFrame:
         paths = [literal_path(f"{self.path}/{folder}") for folder in folders]
@@ -174,19 +190,3 @@ class Table:
     @staticmethod
     def _version_file(number: int) -> str:
         return f"_versions/{number:010d}.json"
-
-
-def _merge_sql(writes: list[str], key: list[str]) -> str:
-    """The rows of all writes, oldest first, except those whose key a later write has too."""
-    tagged = [f"SELECT *, {position} AS _write FROM {name}" for position, name in enumerate(writes)]
-    if key and len(writes) > 1:
-        columns = [quoted(name) for name in key]
-        same_key = " AND ".join(f"newer.{name} <=> older.{name}" for name in columns)
-        surviving = f"""
-            SELECT * FROM ({" UNION ALL ".join(tagged[:-1])}) older
-            ANTI JOIN (
-                SELECT DISTINCT {", ".join(columns)}, _write FROM ({" UNION ALL ".join(tagged[1:])})
-            ) newer ON {same_key} AND newer._write > older._write
-        """
-        tagged = [surviving, tagged[-1]]
-    return f"SELECT * EXCEPT (_write) FROM ({' UNION ALL '.join(tagged)})"

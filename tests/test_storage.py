@@ -51,6 +51,7 @@ def test_upserts_replace_all_rows_of_a_key_across_compactions(spark, tmp_path, m
         expected = [row for row in expected if row[0] not in keys] + rows
         table.upsert(frame(spark, rows, SCHEMA), ["key"], number)
         assert_same_rows(table.read(), expected)
+        assert_same_rows(spark.sql(table.sql()), expected)
         assert_same_rows(table.last_written(), rows)
         assert len(table.locations()) <= 3
 
