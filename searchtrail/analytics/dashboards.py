@@ -135,7 +135,7 @@ def _value_counts(tables: Mapping[str, DataFrame], kinds: Collection[str]) -> Da
         columns += [(len(columns) + offset, table, *item) for offset, item in enumerate(chosen)]
     counts = stack(cells).groupBy("column_no", "value").agg(F.count("*").alias("row_count"))
     schema = "column_no int, table_name string, column_name string, kind string"
-    return counts.join(small_table(counts.sparkSession, columns, schema), "column_no")
+    return counts.join(F.broadcast(small_table(counts.sparkSession, columns, schema)), "column_no")
 
 
 def _kind(field: StructField) -> str:

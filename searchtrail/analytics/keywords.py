@@ -12,7 +12,7 @@ from searchtrail.operators.itemsets import frequent_itemsets
 from searchtrail.operators.joins import lookup
 from searchtrail.operators.ranking import first_per_group
 from searchtrail.operators.rows import having
-from searchtrail.operators.skew import shuffle_partitions
+from searchtrail.operators.skew import spread
 from searchtrail.sources.raw import Source, open_raw
 from searchtrail.storage.scratch import materialize
 
@@ -97,9 +97,8 @@ def _edit_keys(words: DataFrame, is_known: bool) -> DataFrame:
     is_whole = position == 0
     shortened = F.overlay("word", F.lit(""), position, F.lit(1))
     edits = F.expr(f"IF(position = 0, array({as_shorter}), array(position, {as_longer}))")
-    # A short list of words grows into many keys, so it is spread over all tasks first.
     return (
-        words.repartition(shuffle_partitions(words.sparkSession), "word")
+        spread(words, growth=20)
         .withColumn("position", F.explode(F.sequence(F.lit(0), "length")))
         .withColumn("variant", F.when(is_whole, F.col("word")).otherwise(shortened))
         .withColumn("edit", F.explode(edits))

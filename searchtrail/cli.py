@@ -20,6 +20,7 @@ from searchtrail.session import build_session
 from searchtrail.sources.declared import HeaderError, load_export
 from searchtrail.sources.loader import load_folder, load_report, scan_folder
 from searchtrail.sources.raw import MissingColumnsError, open_raw
+from searchtrail.sources.records import MISSING_TOKENS
 from searchtrail.storage.table import Table
 from searchtrail.storage.warehouse import Warehouse
 from searchtrail.streaming.landing import keep_staged_exports
@@ -74,7 +75,8 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     folder_arguments(command("inspect", _inspect, warehouse=None))
-    folder_arguments(command("load", _load))
+    sub = folder_arguments(command("load", _load))
+    sub.add_argument("--missing", nargs="*", default=MISSING_TOKENS, help="fields that mean null")
     _refresh_arguments(folder_arguments(command("build", _build)))
 
     sub = _refresh_arguments(command("refresh", _refresh))
@@ -172,7 +174,10 @@ def _inspect(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace one raw table per CSV file, with inferred types."""
-    results = load_folder(spark, options.folder, _warehouse(spark, options), options.prefix)
+    warehouse = _warehouse(spark, options)
+    results = load_folder(
+        spark, options.folder, warehouse, options.prefix, missing_tokens=options.missing
+    )
     _show(load_report(spark, results), options)
     if unloaded := [result.object_key for result in results if result.status != "loaded"]:
         raise LoadError(f"These files did not load: {', '.join(unloaded)}")

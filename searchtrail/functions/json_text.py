@@ -14,6 +14,14 @@ _PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
 _PLAIN_MEMBER = f"{_PLAIN_STRING}:{_PLAIN_STRING}"
 _PLAIN_OBJECT = rf"\A\{{(?:{_PLAIN_MEMBER}(?:,{_PLAIN_MEMBER})*+)?\}}\z"
 
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_UP_TO_STRING_VALUE = rf'\G((?:[^"]++|{_STRING}\s*+:)*+){_STRING}'
+
+
+def json_shape(column: str) -> str:
+    """SQL for a text with its string values emptied, which keeps its members, types and faults."""
+    return f"""regexp_replace({column}, {sql_text(_UP_TO_STRING_VALUE)}, '$1""')"""
+
 
 def parsed_json(column: str) -> str:
     """SQL that parses a text column once, for use by ``json_members``.

@@ -13,6 +13,7 @@ from searchtrail.operators.joins import lookup
 from searchtrail.operators.ranking import first_per_group
 from searchtrail.operators.rows import having, stack
 from searchtrail.operators.sequence import in_sequence, numbered
+from searchtrail.operators.skew import spread
 from searchtrail.sources.raw import Source, open_raw
 from searchtrail.storage.scratch import materialize
 
@@ -59,8 +60,9 @@ def recommend_documents(
         )
     )
 
-    seeds = history.withColumnRenamed("document_url", "seed")
-    votes = lookup(seeds.drop("turn"), _related_documents(history), "seed", "inner").selectExpr(
+    seeds = spread(history, growth=50).withColumnRenamed("document_url", "seed")
+    related = _related_documents(seeds, history)
+    votes = lookup(seeds.drop("turn"), related, "seed", "inner").selectExpr(
         "user_id", "document_url", "count / total AS score"
     )
     scores = (
@@ -73,9 +75,9 @@ def recommend_documents(
     return best.select("user_id", "place", "document_url", "score")
 
 
-def _related_documents(history: DataFrame) -> DataFrame:
+def _related_documents(seeds: DataFrame, history: DataFrame) -> DataFrame:
     later_turns = F.explode(F.sequence(F.col("turn") + 1, F.col("turn") + _REACH))
-    earlier = history.withColumn("turn", later_turns).withColumnRenamed("document_url", "seed")
+    earlier = seeds.withColumn("turn", later_turns)
     both_ways = "stack(2, seed, document_url, document_url, seed) AS (seed, document_url)"
     pairs = earlier.join(history, ["user_id", "turn"]).selectExpr(both_ways)
     return _rules(pairs.groupBy("seed", "document_url").count(), "seed")
@@ -118,9 +120,10 @@ def rank_documents_for_query(
         .limit(top)
         .agg(F.collect_list(F.struct("document_url", (1e-6 * F.log1p("count")).alias("score"))))
     )
+    asked_words = spread(asked, growth=50).withColumn("word", words)
     evidence = [
         picks.join(asked, "query").selectExpr("query", "document_url", "double(count) AS score"),
-        lookup(asked.withColumn("word", words), word_model, "word", "inner").select(
+        lookup(asked_words, word_model, "word", "inner").select(
             "query",
             "document_url",
             (_WORD_WEIGHT * F.col("count") / (F.col("total") + _WORD_PRIOR_PICKS)).alias("score"),

@@ -96,7 +96,8 @@ def learn_keyword_synonyms(
 
     ``visits`` counts the visits with such a swap in either direction. ``similarity`` is that count
     over the geometric mean of both words' swaps with any word, so a word that replaces everything
-    resembles nothing. A search's other words are compared as one hash and never gathered.
+    resembles nothing. Words one edit apart are typos being corrected, and don't count. A search's
+    other words are compared as one hash and never gathered.
     """
     raw = open_raw(spark, source)
     uses = materialize(search_words(raw.keywords).withColumn("word_hash", F.xxhash64("word")))
@@ -118,8 +119,8 @@ def learn_keyword_synonyms(
     previous = {"synonym": "word", "since": "datetime"}
     swaps = materialize(
         in_sequence(blanks, "blank", ["datetime", "word"], previous=previous)
-        .where(F.col("word") != F.col("synonym"))
         .where(F.col("datetime") - F.col("since") <= interval(within))
+        .where(F.levenshtein("word", "synonym", threshold=1) == -1)
         .selectExpr("blank.visit_id", "stack(2, word, synonym, synonym, word) AS (word, synonym)")
         .groupBy("word", "synonym")
         .agg(F.count_distinct("visit_id").alias("visits"))

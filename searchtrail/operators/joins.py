@@ -120,7 +120,7 @@ def fan_out(
     """
     details = [having(table, on) for table in details]
     so_far, *of_details = _heavy_keys_of([rows if heavy is None else heavy, *details], on)
-    rows = spread(rows)
+    rows = spread(rows, growth=4)
     for table, own in zip(details, of_details, strict=True):
         rows = balanced_join(rows, table, on, "left", left_heavy=so_far, right_heavy=own)
         so_far |= own

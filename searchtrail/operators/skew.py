@@ -20,8 +20,8 @@ DEFAULT_MIN_BYTES = 16 << 20
 # How many rows of a just-heavy key the detection expects to see.
 _EXPECTED_HITS = 200
 
-# The least input that is worth a task of its own, if its rows are about to be multiplied.
-_SPREAD_BYTES = 512 << 10
+# The least amount of Parquet that is worth a task of its own.
+_TASK_BYTES = 2 << 20
 
 HeavyKeys = frozenset[int]
 """64-bit hashes of heavy keys. A collision merely spreads a light key as well."""
@@ -47,9 +47,9 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) < int(limit)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Share out a small input, which Spark gives to very few tasks, before it is multiplied."""
-    tasks = min(input_bytes(rows) // _SPREAD_BYTES, shuffle_partitions(rows.sparkSession))
+def spread(rows: DataFrame, growth: int) -> DataFrame:
+    """Share out a small input, which Spark gives to few tasks, before it grows about so much."""
+    tasks = min(input_bytes(rows) * growth // _TASK_BYTES, shuffle_partitions(rows.sparkSession))
     return rows.repartition(tasks) if tasks > 1 and is_small(rows) else rows
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from searchtrail.functions.columns import most_frequent
-from searchtrail.functions.json_text import json_members, json_type, parsed_json
+from searchtrail.functions.json_text import json_members, json_shape, json_type, parsed_json
 from searchtrail.models.marts import ACTIVITY_INPUTS
 from searchtrail.operators.joins import lookup
 from searchtrail.operators.rows import small_table, stack
@@ -22,13 +22,14 @@ def json_member_profile(spark: SparkSession, source: Source) -> DataFrame:
     """How often each top-level member occurs in each JSON column, by the type of its value.
 
     A text without members counts under a null name as ``no_text``, ``no_object`` or ``no_members``.
+    Texts that differ only in their string values are parsed once.
     """
     raw = open_raw(spark, source)
     texts = stack(
         raw[table].select(
             F.lit(DATASET_NAMES[table]).alias("table_name"),
             F.lit(column).alias("column_name"),
-            F.col(column).alias("text"),
+            F.expr(json_shape(column)).alias("text"),
         )
         for table, columns in JSON_COLUMNS.items()
         for column in columns
@@ -39,13 +40,15 @@ def json_member_profile(spark: SparkSession, source: Source) -> DataFrame:
         .when(F.size("members") == 0, "no_members")
     )
     return (
-        texts.withColumn("parsed", F.expr(parsed_json("text")))
+        texts.groupBy("table_name", "column_name", "text")
+        .count()
+        .withColumn("parsed", F.expr(parsed_json("text")))
         .withColumn("members", F.expr(json_members("parsed")))
         .withColumn("lack", without_members)
         .select("*", F.explode_outer("members").alias("member_name", "value"))
         .withColumn("value_type", F.coalesce("lack", F.expr(json_type("value"))))
         .groupBy("table_name", "column_name", "member_name", "value_type")
-        .agg(F.count("*").alias("row_count"))
+        .agg(F.sum("count").alias("row_count"))
     )
 
 

@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Most joins are on long random ids, which are slow to sort; hash where a partition fits.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Sketches are aggregated per day or source; the default of 128 groups would force a sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # Streams accept rows however late, so their state belongs on disk and not on the heap.

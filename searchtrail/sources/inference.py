@@ -100,8 +100,9 @@ class CsvScan:
         numbers = small_table(
             spark, [(p.file.uri, p.number) for p in self.files], "file string, file_no int"
         )
-        records = with_cells(read_records(spark, files), missing_tokens).join(numbers, "file")
-        self._records = materialize(records.drop("file", "text"), "file_no")
+        records = read_records(spark, files).join(F.broadcast(numbers), "file")
+        parsed = with_cells(records, missing_tokens).drop("file", "text")
+        self._records = materialize(parsed, "file_no")
         self._read_headers()
         self._detect_datetimes(self._classify_cells())
         self._drop_unusable_layouts()
@@ -193,7 +194,8 @@ class CsvScan:
             [(p.number, c.position, p.file.key, layouts.index(c.layout)) for p, c in columns],
             "file_no int, position int, object_key string, layout_no int",
         )
-        return self._values({p.number for p, _ in columns}).join(wanted, ["file_no", "position"])
+        values = self._values({p.number for p, _ in columns})
+        return values.join(F.broadcast(wanted), ["file_no", "position"])
 
     def _read_headers(self) -> None:
         """A file is malformed if a record is too wide, a quote stays open or its parts disagree."""
@@ -253,12 +255,10 @@ class CsvScan:
         if not ends:
             return
         last_end = max(end for _, _, end in ends)
+        limits = small_table(self.spark, ends, "file_no int, position int, sample_end bigint")
         early = (
             self._values({file_no for file_no, _, _ in ends}, f"record_no < {last_end}")
-            .join(
-                small_table(self.spark, ends, "file_no int, position int, sample_end bigint"),
-                ["file_no", "position"],
-            )
+            .join(F.broadcast(limits), ["file_no", "position"])
             .where("record_no < sample_end")
         )
         hits = [F.count_if(F.col("cell").rlike(rf"\A{shape}")) for shape in DATE_SHAPES]

@@ -90,8 +90,8 @@ def assemble_records(lines: DataFrame) -> DataFrame:
         "*",
         "line_id + line_shift AS line_no",
         "split_start = 0 AND line_id = first_line AS is_header",
-        f"{_starts_open('enters_open')} AS starts_open",
-        f"{_ends_open('enters_open')} AS ends_open",
+        f"{_starts_open('entered_record IS NOT NULL')} AS starts_open",
+        f"{_ends_open('entered_record IS NOT NULL')} AS ends_open",
         "coalesce(line_no < unclosed_from, true) AS is_closed",
         "is_closed AND (starts_open OR ends_open) AS is_piece",
         "IF(crlf AND has_return AND NOT ends_open, left(text, length(text) - 1), text) AS line",
@@ -135,7 +135,7 @@ def _ends_open(initially_open: str) -> str:
 
 
 def _split_entries(traced: DataFrame) -> DataFrame:
-    """Per split: whether it begins inside quotes, in which record, and on which line."""
+    """Per split: the line it begins on, and the record it begins in the middle of, if any."""
     summary = (
         "min(line_id) AS first_line",
         "count(*) AS lines",
@@ -166,8 +166,7 @@ def _split_entries(traced: DataFrame) -> DataFrame:
             "file",
             "first_line",
             "line_shift",
-            "enters_open",
-            f"{last_start} {earlier} AS entered_record",
+            f"IF(enters_open, {last_start} {earlier}, NULL) AS entered_record",
             f"IF(part_ends_open, {last_start} {of_part}, NULL) AS unclosed_from",
             f"first(has_return) OVER ({_IN_FILE}) AS crlf",
         )

@@ -227,6 +227,7 @@ def test_topics_hold_more_links_than_chance(spark, request, dataset):
 def test_words_swapped_in_the_same_context_are_synonyms(spark):
     visits = [["laptop battery", "Notebook battery"], ["notebook dock", "laptop dock"]]
     visits += [["printer jam", "vpn login"]] * 3 + [["reset password", "reset pin"]]
+    visits += [["prnter jam", "printer jam"]] * 3
     searches, keywords = [], []
     for visit, queries in enumerate(visits):
         for minute, query in enumerate(queries):
@@ -237,6 +238,27 @@ def test_words_swapped_in_the_same_context_are_synonyms(spark):
     assert tuples(found) == [("laptop", 1, "notebook", 2, 1.0), ("notebook", 1, "laptop", 2, 1.0)]
 
 
+def test_synonyms_lead_to_the_same_documents_though_clicks_are_never_read(spark, large_data):
+    statement = """
+        SELECT word, document_url, count(DISTINCT search_id)
+        FROM {{word_uses}} JOIN search_clicks USING (search_id)
+        WHERE document_url <> '' GROUP BY ALL
+    """
+    picks = defaultdict(Counter)
+    for word, document, count in sql_rows(large_data, expand(statement)):
+        picks[word][document] = count
+
+    def cosine(first: str, second: str) -> float:
+        common = sum(count * picks[second][document] for document, count in picks[first].items())
+        lengths = [np.linalg.norm(list(picks[word].values())) for word in (first, second)]
+        return common and common / np.prod(lengths)
+
+    found = learn_keyword_synonyms(spark, large_data).orderBy("word", "place").toPandas()
+    shuffled = found.synonym.sample(frac=1, random_state=1)
+    by_chance = np.mean(list(map(cosine, found.word, shuffled)))
+    assert np.mean(list(map(cosine, found.word, found.synonym))) >= 2 * by_chance
+
+
 def test_position_bias_recovers_a_known_pull_and_appeal(spark, warehouse):
     chance = random.Random(1)
     appeal = {f"document-{number}": 0.8 if number < 5 else 0.2 for number in range(10)}

@@ -43,11 +43,12 @@ def test_a_long_field_stays_whole(spark, tmp_path):
     assert read_all(spark, folder) == {"a.csv": [["h", "i"], [long_text, "2"]]}
 
 
-def test_files_are_scanned_once(spark, tmp_path):
+def test_files_are_scanned_and_summed_up_once(spark, tmp_path):
     files = list_csv_files(spark, write_files(tmp_path, {"a.csv": random_file(1)}))
     records = read_records(spark, files)
     assert records.collect()
-    assert plan_text(records).count("FileScan text") == 1
+    plan = plan_text(records)
+    assert plan.count("FileScan text") == plan.count("partial_min(line_id") == 1
 
 
 def test_a_quote_that_never_closes_gathers_no_lines(spark, tmp_path):
