@@ -16,6 +16,9 @@ from searchtrail.operators.skew import spread
 from searchtrail.sources.raw import Source, open_raw
 from searchtrail.storage.scratch import materialize
 
+# Words up to this length get a variant per character; longer ones get one per block of characters.
+_BLOCKS_PER_WORD = 40
+
 
 def keyword_trends(spark: SparkSession, source: Source, top: int = 10) -> DataFrame:
     """Each week's fastest rising words, by the gain in distinct searches on the week before."""
@@ -42,8 +45,8 @@ def keyword_trends(spark: SparkSession, source: Source, top: int = 10) -> DataFr
 def spelling_suggestions(spark: SparkSession, source: Source) -> DataFrame:
     """For each word that only ever finds nothing, the most successful word one edit away.
 
-    Words are never compared in pairs. Each is filed under its variants with one character deleted,
-    the best successful word is kept per variant, and failing words look their variants up.
+    Each word is filed under its variants with one character cut out. The best successful word is
+    kept per variant and failing words look their variants up, so words are never paired at large.
     """
     raw = open_raw(spark, source)
     results = F.col("number_of_results")
@@ -56,7 +59,6 @@ def spelling_suggestions(spark: SparkSession, source: Source) -> DataFrame:
         .distinct()
         .groupBy("word")
         .agg(F.count_if("found").alias("support"), F.count_if("failed").alias("failures"))
-        .withColumn("length", F.length("word"))
     )
     known, failing = words.where("support > 0"), words.where("support = 0 AND failures > 0")
 
@@ -64,44 +66,42 @@ def spelling_suggestions(spark: SparkSession, source: Source) -> DataFrame:
         most_frequent("suggestion", "suggestion_support").alias("suggestion"),
         F.max("suggestion_support").alias("suggestion_support"),
     ]
+    key = ["edit", "longer", "position", "variant"]
+    # A wide block can hide more than one edit, so it is kept to be compared.
+    wide_block = F.when(F.col("width") > 1, F.col("block")).alias("known_block")
     index = (
-        _edit_keys(_near_in_length(known, failing), is_known=True)
+        _variants(known, is_known=True)
         .withColumnsRenamed({"word": "suggestion", "support": "suggestion_support"})
-        .groupBy("edit", "variant")
+        .groupBy(*key, wide_block)
         .agg(*best)
     )
     return (
-        _edit_keys(_near_in_length(failing, known), is_known=False)
-        .join(index, ["edit", "variant"])
+        _variants(failing, is_known=False)
+        .join(index, key)
+        .where("width = 1 OR levenshtein(block, known_block, 1) = 1")
         .groupBy("word", "failures")
         .agg(*best)
     )
 
 
-def _near_in_length(words: DataFrame, others: DataFrame) -> DataFrame:
-    """Leave out words that no other comes within one character of, such as pasted blobs."""
-    near = F.explode(F.sequence(F.col("length") - 1, F.col("length") + 1))
-    lengths = others.select("length").distinct().select(near.alias("length"))
-    return words.join(lengths, "length", "left_semi")
-
-
-def _edit_keys(words: DataFrame, is_known: bool) -> DataFrame:
-    """Keys on which a known and a failing word meet exactly if they are one edit apart.
+def _variants(words: DataFrame, is_known: bool) -> DataFrame:
+    """Keys on which a known and a failing word meet if they are one edit apart.
 
-    For a replacement both drop the character at the same position, which is then the ``edit``.
-    Otherwise the longer word drops any character and the shorter stays whole; ``edit`` is 0 if the
-    known word is the longer one and -1 if not.
+    ``edit`` is by how much the known word is longer. Both words lose the block at ``position`` that
+    holds the edit, which is one character narrower in the shorter word.
     """
-    as_longer, as_shorter = (0, -1) if is_known else (-1, 0)
-    position = F.col("position")
-    is_whole = position == 0
-    shortened = F.overlay("word", F.lit(""), position, F.lit(1))
-    edits = F.expr(f"IF(position = 0, array({as_shorter}), array(position, {as_longer}))")
     return (
-        spread(words, growth=20)
-        .withColumn("position", F.explode(F.sequence(F.lit(0), "length")))
-        .withColumn("variant", F.when(is_whole, F.col("word")).otherwise(shortened))
-        .withColumn("edit", F.explode(edits))
+        spread(words, growth=30)
+        .selectExpr("*", "explode(array(-1, 0, 1)) AS surplus")
+        .selectExpr("*", "length(word) - least(surplus, 0) AS longer")
+        .selectExpr("*", f"int(ceil(longer / {_BLOCKS_PER_WORD})) AS width")
+        .selectExpr("*", "explode(sequence(1, longer, width)) AS position")
+        .selectExpr(
+            "*",
+            "surplus AS edit" if is_known else "-surplus AS edit",
+            "substr(word, position, width + least(surplus, 0)) AS block",
+            "overlay(word, '', position, length(block)) AS variant",
+        )
     )
 
 

@@ -108,7 +108,9 @@ def rank_documents_for_query(
     searches = with_query(raw.searches)
     picks = clicked_documents(searches.where(is_past), raw.clicks.where(is_past))
     picks = materialize(picks.groupBy("query", "document_url").count())
-    asked = materialize(searches.where(~is_past).select("query").distinct())
+    # A query can be a long pasted text, so its many candidates carry only a number for it.
+    asked = searches.where(~is_past).select("query").distinct()
+    asked = materialize(asked.withColumn("query_no", F.monotonically_increasing_id()))
 
     words = F.explode(F.array_distinct(F.regexp_extract_all("query", F.lit(r"(?U)(\S+)"))))
     by_word = picks.withColumn("word", words).groupBy("word", "document_url")
@@ -120,18 +122,17 @@ def rank_documents_for_query(
         .limit(top)
         .agg(F.collect_list(F.struct("document_url", (1e-6 * F.log1p("count")).alias("score"))))
     )
-    asked_words = spread(asked, growth=50).withColumn("word", words)
+    asked_words = spread(asked, growth=50).select("query_no", words.alias("word"))
+    word_score = _WORD_WEIGHT * F.col("count") / (F.col("total") + _WORD_PRIOR_PICKS)
     evidence = [
-        picks.join(asked, "query").selectExpr("query", "document_url", "double(count) AS score"),
-        lookup(asked_words, word_model, "word", "inner").select(
-            "query",
-            "document_url",
-            (_WORD_WEIGHT * F.col("count") / (F.col("total") + _WORD_PRIOR_PICKS)).alias("score"),
-        ),
-        asked.withColumn("fillers", favourites.scalar()).select("query", F.inline("fillers")),
+        lookup(picks, asked, "query", "inner").withColumn("score", F.col("count").cast("double")),
+        lookup(asked_words, word_model, "word", "inner").withColumn("score", word_score),
+        asked.withColumn("fillers", favourites.scalar()).select("query_no", F.inline("fillers")),
     ]
-    scores = stack(evidence).groupBy("query", "document_url").agg(
-        F.round(F.sum("score"), 12).alias("score")
+    scores = (
+        stack(rows.select("query_no", "document_url", "score") for rows in evidence)
+        .groupBy("query_no", "document_url")
+        .agg(F.round(F.sum("score"), 12).alias("score"))
     )
-    best = first_per_group(scores, "query", [F.desc("score"), "document_url"], top)
-    return best.select("query", "place", "document_url")
+    best = first_per_group(scores, "query_no", [F.desc("score"), "document_url"], top)
+    return best.join(asked, "query_no").select("query", "place", "document_url")

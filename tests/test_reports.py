@@ -1,16 +1,18 @@
 """Report parameters and the boundaries that sample data rarely hits."""
 
+import random
 from datetime import timedelta
 
 from searchtrail.analytics.audience import robot_visitors
 from searchtrail.analytics.keywords import spelling_suggestions
 from searchtrail.analytics.relevance import split_test_results
 from searchtrail.analytics.visits import visit_funnel
+from searchtrail.definitions import sql_definition
 from searchtrail.insights.click_rates import insight_click_rate_flag
 from searchtrail.insights.leaders import insight_top_confluence_users
 from searchtrail.insights.visits import insight_visit_timeline
 from searchtrail.schemas import EVENT_IDS
-from tests.helpers import at, raw_tables, tuples
+from tests.helpers import assert_matches_sql, at, raw_tables, tuples, write_dataset
 
 
 def test_timeline_is_delivered_in_order_with_ties_and_missing_times(spark):
@@ -84,6 +86,36 @@ def test_spelling_counts_code_points_and_not_transpositions(spark):
     assert found == {"vp": "vpn", "vpnn": "vpn", "b": "a", "xy": "x🔍y", "xéy": "x🔍y"}
 
 
+def word_searches(found: list[str], failed: list[str]) -> dict[str, list[dict]]:
+    outcomes = list(enumerate([(word, 1) for word in found] + [(word, 0) for word in failed]))
+    return {
+        "searches": [{"id": str(n), "number_of_results": results} for n, (_, results) in outcomes],
+        "keywords": [{"search_id": str(n), "keyword": word} for n, (word, _) in outcomes],
+    }
+
+
+def test_spelling_is_exact_for_words_of_any_length(spark, tmp_path):
+    chance = random.Random(2)
+
+    def misspelled(word: str) -> str:
+        """The word with a made-up typo."""
+        cut = chance.randrange(len(word) + 1)
+        return word[:cut] + chance.choice(["", "a", "b", "c"]) + word[cut + chance.randrange(2) :]
+
+    words = ["".join(chance.choices("ab", k=length)) for length in (1, 2, 39, 40, 41, 80, 81, 130)]
+    found = words + [misspelled(word) for word in words * 30]
+    failed = [misspelled(word) for word in words * 30 + found]
+    dataset = write_dataset(tmp_path, **word_searches(found, failed))
+    suggestions = spelling_suggestions(spark, dataset)
+    assert_matches_sql(suggestions, dataset, sql_definition("spelling_suggestions"))
+
+
+def test_spelling_copes_with_a_pasted_blob(spark):
+    blob = "".join(random.Random(3).choices("abc", k=200_000))
+    raw = raw_tables(spark, **word_searches([blob], [blob[:-1], f"{blob[:-2]}xx"]))
+    assert [len(row.word) for row in spelling_suggestions(spark, raw).collect()] == [199_999]
+
+
 def test_split_test_without_variance_has_no_t_score(spark):
     searches = [
         {
