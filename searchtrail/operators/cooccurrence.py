@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from searchtrail.operators.joins import balanced_join, lookup
 from searchtrail.operators.ranking import first_per_group
 from searchtrail.operators.rows import stack
-from searchtrail.operators.skew import heavy_keys
+from searchtrail.operators.skew import HeavyKeys, heavy_keys
 from searchtrail.storage.scratch import materialize
 
 _MASK_BITS = 63
@@ -37,8 +37,9 @@ def top_companions(members: DataFrame, top: int, large_size: int = 100) -> DataF
         .where("baskets >= 2")
     )
 
-    ordinary = members.where(~F.col("basket").isin(large))
-    pairs = _pairs(ordinary).withColumn("shared", F.lit(1))
+    recurring = balanced_join(members, items, "item", "left_semi")
+    ordinary = recurring.where(~F.col("basket").isin(large))
+    pairs = _pairs(ordinary, heavy_keys(members, "basket")).withColumn("shared", F.lit(1))
     if len(large) >= 2:
         pairs = stack([pairs, _best_by_mask(items, top).withColumn("shared", F.lit(0))])
     candidates = materialize(
@@ -64,8 +65,7 @@ def top_companions(members: DataFrame, top: int, large_size: int = 100) -> DataF
     )
 
 
-def _pairs(members: DataFrame) -> DataFrame:
-    heavy = heavy_keys(members, "basket")
+def _pairs(members: DataFrame, heavy: HeavyKeys) -> DataFrame:
     companions = members.withColumnRenamed("item", "companion")
     paired = balanced_join(members, companions, "basket", left_heavy=heavy, right_heavy=heavy)
     return paired.drop("basket")

@@ -4,8 +4,6 @@ Every step is a join and an aggregation. Hubs are spread by the balanced joins,
 results are stored in the shared folder, so a lost executor never costs more than a few steps.
 """
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +13,9 @@ from searchtrail.storage.scratch import materialize
 
 _STEPS_PER_PLAN = 5
 
+# More hops than any graph has nodes: only a walk that runs in circles gets this long.
+_ENDLESS = 2**50
+
 
 def propagate(edges: DataFrame, values: DataFrame, steps: int) -> DataFrame:
     """Repeat ``steps`` times: a node's ``value`` becomes the sum of ``weight`` times its sources'.
@@ -126,22 +127,38 @@ def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 def nearest_targets(edges: DataFrame, targets: DataFrame) -> DataFrame:
     """For each other ``node`` that can reach a target: the fewest ``hops`` and least such target.
 
-    A breadth-first search backwards from all targets at once, one step per hop.
+    Routes spread backwards from all targets at once until none improves. After each step, edges
+    skip the nodes that have only one way on, so a long chain takes a logarithmic number of steps.
     """
-    edges = materialize(edges.distinct())
-    from_elsewhere = balanced_join(edges, targets.toDF("src"), "src", "left_anti")
-    frontier = targets.selectExpr("node", "0L AS hops", "node AS target")
-    reached = frontier.limit(0)
-    with repeated_lookup(from_elsewhere, "dst") as edges_into:
-        for hops in count(1):
-            frontier = materialize(
-                edges_into(frontier.selectExpr("node AS dst", "target"))
-                .groupBy(F.col("src").alias("node"))
-                .agg(F.lit(hops).cast("bigint").alias("hops"), F.min("target").alias("target"))
-                .join(reached, "node", "left_anti")
-            )
-            if frontier.isEmpty():
-                return reached
-            reached = reached.unionByName(frontier)
-            if hops % _STEPS_PER_PLAN == 0:
-                reached = materialize(reached)
+    edges = materialize(edges.distinct().withColumn("hops", F.lit(1).cast("bigint")))
+    edges = materialize(balanced_join(edges, targets.toDF("src"), "src", "left_anti"))
+    routes = targets.selectExpr("node", "struct(0L AS hops, node AS target) AS route")
+    while True:
+        offers = lookup(edges, routes.toDF("dst", "route"), "dst", "inner").selectExpr(
+            "src AS node", "struct(hops + route.hops AS hops, route.target AS target) AS offer"
+        )
+        compared = materialize(
+            stack([routes, offers])
+            .groupBy("node")
+            .agg(F.min("route").alias("route"), F.min("offer").alias("offer"))
+        )
+        routes = compared.select("node", F.least("route", "offer").alias("route"))
+        if compared.where("route IS NULL OR offer < route").isEmpty():
+            return routes.select("node", "route.*").where("hops > 0")
+        edges = materialize(_skip_passages(edges))
+
+
+def _skip_passages(edges: DataFrame) -> DataFrame:
+    """Extend each edge past its end if only one edge leads on from there. No distance changes."""
+    passages = (
+        edges.groupBy("src")
+        .agg(F.count("*").alias("ways"), F.min(F.struct("dst", "hops")).alias("onward"))
+        .where("ways = 1")
+        .selectExpr("src AS dst", "onward")
+    )
+    return (
+        lookup(edges, passages, "dst")
+        .groupBy("src", F.coalesce("onward.dst", "dst").alias("dst"))
+        .agg(F.min(F.col("hops") + F.zeroifnull("onward.hops")).alias("hops"))
+        .where(f"src <> dst AND hops < {_ENDLESS}")
+    )

@@ -20,11 +20,6 @@ def having(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in columns))
 
 
-def present(rows: DataFrame, names: Iterable[str]) -> list[str]:
-    """Those of ``names`` that are columns of ``rows``."""
-    return [name for name in names if name in rows.columns]
-
-
 def single_value(rows: DataFrame, aggregate: Column):
     """Compute one aggregate over all rows and return it as a Python value."""
     return rows.agg(aggregate).collect()[0][0]

@@ -2,9 +2,11 @@
 
 import random
 from collections import defaultdict
+from unittest.mock import Mock
 
 import pytest
 
+from searchtrail.operators import graph
 from searchtrail.operators.graph import connected_components, nearest_targets, pagerank
 from tests.helpers import assert_same_rows, frame
 
@@ -56,3 +58,15 @@ def test_pagerank_equals_the_textbook_iteration(spark):
         steps=7,
     )
     assert {row.node: row.score for row in found.collect()} == pytest.approx(scores, rel=1e-12)
+
+
+def test_a_long_chain_with_side_roads_takes_few_steps(spark, monkeypatch):
+    length = 3000
+    links = [(str(node + 1), str(node)) for node in range(length)]
+    links += [("2500", "500"), ("7", "2000"), ("x", "y"), ("y", "z"), ("z", "x")]
+    stored = Mock(wraps=graph.materialize)
+    monkeypatch.setattr(graph, "materialize", stored)
+    found = nearest_targets(frame(spark, links, EDGES), frame(spark, [("0",)], "node string"))
+    hops = {node: node if node < 2500 else node - 1999 for node in range(1, length + 1)}
+    assert_same_rows(found, [(str(node), hops[node], "0") for node in hops])
+    assert stored.call_count < 40
