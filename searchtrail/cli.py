@@ -169,6 +169,7 @@ def _inspect(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show the column types that loading would infer, and the times that it would lose."""
     scan = scan_folder(spark, options.folder, options.prefix)
     _show(scan.column_types(), options)
+    _show(scan.datetime_columns().where("matched > 0"), options)
     _show(scan.datetime_losses(), options)
 
 

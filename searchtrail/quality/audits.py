@@ -44,7 +44,7 @@ def staging_rejects(spark: SparkSession, source: Source, target: Target = None)
     """
     raw, warehouse = open_raw(spark, source), open_warehouse(spark, target)
 
-    def judge(table: str) -> DataFrame:
+    def classify(table: str) -> DataFrame:
         reasons = {EVENT_IDS[table]: "no_id", "datetime": "no_datetime", "visit_id": "no_visit"}
         outcomes = [F.when(F.isnull(column), reason) for column, reason in reasons.items()]
         judged = raw[table].withColumn("outcome", F.coalesce(*outcomes, F.lit("kept")))
@@ -53,7 +53,7 @@ def staging_rejects(spark: SparkSession, source: Source, target: Target = None)
         return judged.select(_table_name(table), "outcome")
 
     counts = (
-        stack(run_together(judge, EVENT_IDS))
+        stack(run_together(classify, EVENT_IDS))
         .groupBy("table_name", "outcome")
         .agg(F.count("*").alias("row_count"))
     )

@@ -280,9 +280,10 @@ class CsvScan:
         one_offset = (
             self._cells_of(doubtful)
             .where(self._parsed_cell().isNotNull())
+            .withColumn("zone", zone_offset(F.col("cell")))
             .groupBy("file_no", "position")
-            .agg(F.count_distinct(zone_offset(F.col("cell"))).alias("offsets"))
-            .where("offsets = 1")
+            .agg((F.min("zone") == F.max("zone")).alias("agree"))
+            .where("agree")
         )
         usable = {(row.file_no, row.position) for row in one_offset.collect()}
         for profile, column in doubtful:

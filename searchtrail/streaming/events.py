@@ -14,7 +14,7 @@ from searchtrail.operators.rows import having, stack
 from searchtrail.schemas import EVENT_IDS
 from searchtrail.sources.raw import RawTables
 from searchtrail.storage.warehouse import Warehouse
-from searchtrail.streaming.runner import LAYER, STATE_LAYER, LiveTable, stream_into
+from searchtrail.streaming.runner import LAYER, STATE_LAYER, LiveTable, for_each_batch, stream_into
 
 
 def keep_distinct_events(
@@ -48,36 +48,32 @@ def keep_visitor_sessions(
 ) -> LiveTable:
     """Each visitor's sessions, a new one starting after a gap longer than ``idle``.
 
-    Events are summed per visitor and slot of length ``idle``, inside which no session can end. The
-    sessions of changed visitors are then cut again from their slots, so a late event can join two
-    into one, and even a monitor has no more slots than the calendar.
+    A batch is summed per visitor and slot of length ``idle``, inside which no session can end.
+    These spans are merged with the visitor's stored sessions, so a late event can join two into
+    one. Even a monitor has no more spans than the calendar has slots.
     """
-    slots = warehouse.table(STATE_LAYER, "visitor_slots")
     sessions = warehouse.table(LAYER, "visitor_sessions")
 
-    def update_sessions(changed: DataFrame, number: int) -> None:
-        of_changed = slots.read().join(changed.select("visitor_id"), "visitor_id", "left_semi")
-        sessions.upsert(_merge_slots(of_changed, idle), ["visitor_id"], number)
-
-    per_slot = (
-        valid_events(streams, "visitor_id")
-        .where(is_filled("visitor_id"))
-        .groupBy("visitor_id", slot_number("datetime", idle).alias("slot"))
-        .agg(
+    def merge_batch(events: DataFrame, number: int) -> None:
+        spans = events.groupBy("visitor_id", slot_number("datetime", idle).alias("slot")).agg(
             F.min("datetime").alias("started_at"),
             F.max("datetime").alias("ended_at"),
             *counts_by_type(),
         )
-    )
-    query = stream_into(per_slot, slots, ["visitor_id", "slot"], every, update_sessions)
-    return LiveTable(query, sessions.read)
+        if sessions.exists():
+            visitors = events.select("visitor_id").distinct()
+            spans = stack([spans, sessions.read().join(visitors, "visitor_id", "left_semi")])
+        sessions.upsert(_merge_spans(spans, idle), ["visitor_id"], number)
+
+    known = valid_events(streams, "visitor_id").where(is_filled("visitor_id")).drop("event_id")
+    return LiveTable(for_each_batch(known, sessions, merge_batch, every), sessions.read)
 
 
-def _merge_slots(slots: DataFrame, idle: timedelta) -> DataFrame:
-    in_time = Window.partitionBy("visitor_id").orderBy("slot")
-    gap = F.col("started_at") - F.lag("ended_at").over(in_time)
+def _merge_spans(spans: DataFrame, idle: timedelta) -> DataFrame:
+    in_time = Window.partitionBy("visitor_id").orderBy("started_at")
+    active_until = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        slots.withColumn("after_pause", gap > interval(idle))
+        spans.withColumn("after_pause", F.col("started_at") - active_until > interval(idle))
         .withColumn("session", F.count_if("after_pause").over(in_time))
         .groupBy("visitor_id", "session")
         .agg(

@@ -4,7 +4,7 @@ from searchtrail.cli import main
 from searchtrail.schemas import RAW_SCHEMAS
 from searchtrail.storage.table import Table
 from tests.csv_model import to_csv
-from tests.helpers import at, write_files
+from tests.helpers import at, write_dataset, write_files
 
 
 def test_load_refresh_merge_and_query(spark, tmp_path, capsys):
@@ -24,6 +24,23 @@ def test_load_refresh_merge_and_query(spark, tmp_path, capsys):
     assert "searches: 2" in capsys.readouterr().out
 
 
+def test_inspecting_shows_types_and_lost_times(spark, tmp_path, capsys):
+    folder = write_files(tmp_path, {"a.csv": "n,due\n1,2024-01-31\n2,2024-02-31\n"})
+    assert main(["inspect", folder]) == 0
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|a.csv|2|due|timestamp_ntz|0|" in shown and "|a.csv|2|2|1|" in shown
+
+
+def test_a_delivery_and_a_stream_fill_their_tables(spark, tmp_path, warehouse):
+    delivery = write_dataset(tmp_path / "delivery", searches=[{"id": "s", "datetime": at()}])
+    groups = to_csv(RAW_SCHEMAS["groups"].names, [{"search_id": "s", "datetime": at()}])
+    landing = write_files(tmp_path / "landing", {"first.csv": groups})
+    assert main(["deliver", delivery, "1", "--marts", "daily_traffic", "-w", warehouse.root]) == 0
+    assert main(["stream", "stg_groups", landing, "-w", warehouse.root]) == 0
+    assert warehouse.table("incremental", "daily_traffic").read().count() == 1
+    assert warehouse.table("live", "stg_groups").read().count() == 1
+
+
 def test_only_superseded_folders_are_listed_as_unused(spark, warehouse, capsys):
     table = warehouse.table("marts", "numbers")
     table.replace(spark.range(1))
