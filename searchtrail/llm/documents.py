@@ -26,13 +26,14 @@ def id_and_text(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), *more)
 
 
-def document_key() -> Column:
-    """A document's identity and its place in the corpus: by ``doc_id``, with null ids last.
+def position() -> Column:
+    """A document's place in the corpus: by ``doc_id``, with null ids last."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
 
-    Rows that share an id are told apart, and ordered, by a hash of their texts.
-    """
-    position = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
-    return F.struct(position.alias("position"), F.xxhash64(whole_text()).alias("digest"))
+
+def document_key() -> Column:
+    """A document's identity and order. Rows that share an id differ by a hash of their texts."""
+    return F.struct(position().alias("position"), F.xxhash64(whole_text()).alias("digest"))
 
 
 def boxed(docs: DataFrame, *more: Column) -> DataFrame:
@@ -53,13 +54,15 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(first, end - first)
 
 
-def map_texts(rows: DataFrame, compute: Callable[[pa.Array], Iterable], added: str) -> DataFrame:
+def map_texts(
+    rows: DataFrame, compute: Callable[[pa.Array], Iterable], added: StructType | str
+) -> DataFrame:
     """Replace the column ``text`` by the columns ``added``, without a shuffle.
 
     ``compute`` gets a slice of texts, and returns one array or list for each added column.
     """
     kept = rows.drop("text").schema
-    schema = StructType([*kept, *StructType.fromDDL(added)])
+    schema = StructType([*kept, *(StructType.fromDDL(added) if isinstance(added, str) else added)])
     arrow_schema, names = to_arrow_schema(schema), kept.names
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,11 +9,22 @@ import os
 import zlib
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from searchtrail.llm import bpe, quality, token_counts, token_files
+from searchtrail.llm import (
+    bpe,
+    credentials,
+    decontamination,
+    licenses,
+    line_dedup,
+    near_duplicates,
+    quality,
+    token_counts,
+    token_files,
+    toxicity,
+)
 from searchtrail.storage.files import literal_path
 from searchtrail.storage.scratch import scratch_folder
 
@@ -39,13 +50,95 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode its ids again, with a digest of both."""
+    return encode_with_digests(read_dataset(spark, folder), tokenizer_dir).drop("ids")
+
+
+def encode_with_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's ids in the 50k vocabulary, and digests of them and of their decoded bytes."""
     ranks = bpe.read_ranks(vocabulary_file("byte_bpe_50k.tiktoken", tokenizer_dir))
     ids = F.col("ids")
-    return bpe.encode_documents(read_dataset(spark, folder), ranks).select(
+    return bpe.encode_documents(docs, ranks).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
         F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2(bpe.decode_ids(ids, ranks), 256).alias("decoded_sha256"),
+        ids,
+    )
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document contains benchmark items, and which."""
+    benchmark = read_dataset(spark, folder, "benchmark")
+    return decontamination.flag_contamination(read_dataset(spark, folder), benchmark)
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's secrets: all of the base kinds, and those of other kinds that look live.
+
+    A source stands for an owner, and each of its documents for a repository.
+    """
+
+    def of(field: str, *values: str) -> Column:
+        return F.filter("findings", lambda found: found[field].isin(*values))
+
+    def count(field: str, value: str) -> Column:
+        return F.size(of(field, value)).cast("long").alias(f"n_{value}")
+
+    def spans(findings: Column) -> Column:
+        each = F.transform(findings, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"]))
+        return F.array_join(each, ",")
+
+    base = credentials.BASE_KINDS
+    reported = F.filter("findings", lambda x: x["kind"].isin(base) | (x["verdict"] == "live"))
+    return credentials.scan_secrets(read_dataset(spark, folder), "source", "doc_id").select(
+        "doc_id",
+        *[count("kind", kind) for kind in base],
+        F.sha2(spans(of("kind", *base)), 256).alias("base_sha256"),
+        spans(reported).alias("spans"),
+        *[count("verdict", verdict) for verdict in ("live", "example")],
+    )
+
+
+def license_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's license labels. It scores 1 for a named license, else its best containment."""
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    best = F.zeroifnull(F.array_max("matches.containment"))
+    return licenses.scan_licenses(read_dataset(spark, folder)).select(
+        "doc_id",
+        "n_words",
+        F.size("mentions").cast("long").alias("n_base"),
+        F.array_min("mentions.start").alias("first_word"),
+        F.array_max("mentions.start").alias("last_word"),
+        listed(F.col("mentions.label")).alias("base_labels"),
+        listed(F.concat("mentions.label", "matches.label")).alias("labels"),
+        F.when(F.size("mentions") > 0, 1.0).otherwise(best).alias("score"),
+    )
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without the lines that it shares with earlier documents."""
+    stripped = line_dedup.deduplicate_lines(read_dataset(spark, folder))
+    return stripped.selectExpr("doc_id", "bigint(size(removed_lines)) AS n_removed_lines", "text")
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near copies: five-word shingles, similarity 0.8 or more."""
+    return near_duplicates.group_near_duplicates(read_dataset(spark, folder))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity. The labels of a fixed quarter are held out, to measure it on."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    docs = read_dataset(spark, folder)
+    model = toxicity.fit_toxicity(docs, read_dataset(spark, folder, "labels").where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"),
     )
 
 
