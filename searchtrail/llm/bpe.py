@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchtrail.llm import ragged
-from searchtrail.llm.documents import id_and_text
+from searchtrail.llm.documents import id_and_text, map_batches
 from searchtrail.llm.pretokens import BLOCK_BYTES, Block, assemble, split_pretokens, word_blocks
 from searchtrail.operators.skew import shuffle_partitions
 from searchtrail.storage.scratch import scratch_folder
@@ -48,19 +48,17 @@ def encode_documents(docs: DataFrame, ranks: Ranks, block_bytes: int = BLOCK_BYT
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
     id_type = np.min_scalar_type(max(ranks.values()))
-    blocks = id_and_text(docs).mapInArrow(
+    blocks = map_batches(
+        id_and_text(docs),
         lambda batches: map(_block_row, word_blocks(batches, split_pretokens, block_bytes)),
         "doc_ids array<long>, offsets binary, slots binary, words array<string>",
     )
     blocks = _store_bucketed(blocks.withColumn("block", F.monotonically_increasing_id()), "block")
-    replies = (
-        blocks.select("block", F.posexplode("words").alias("slot", "word"))
-        .repartition("word")
-        .sortWithinPartitions("word")
-        .mapInArrow(
-            lambda batches: _encode_words(batches, ranks, id_type),
-            "block long, slots binary, lengths binary, ids binary",
-        )
+    uses = blocks.select("block", F.posexplode("words").alias("slot", "word"))
+    replies = map_batches(
+        uses.repartition("word").sortWithinPartitions("word"),
+        lambda batches: _encode_words(batches, ranks, id_type),
+        "block long, slots binary, lengths binary, ids binary",
     )
     joined = blocks.drop("words").groupBy("block").cogroup(replies.groupBy("block"))
     return joined.applyInArrow(
@@ -112,14 +110,15 @@ def merge_word(word: bytes, ranks: Ranks) -> list[int]:
 
 def _block_row(block: Block) -> pa.RecordBatch:
     """Number the words by frequency and split the slots into byte planes, which compress well."""
-    words = pa.table({"word": block.words, "uses": np.bincount(block.slots)})
+    words = pa.table({"word": block.words, "uses": pc.value_counts(block.slots).field("counts")})
     order = pc.sort_indices(words, [("uses", "descending"), ("word", "ascending")]).to_numpy()
-    slots = np.argsort(order).astype("<u4")[block.slots]
+    slots = pc.take(np.argsort(order).astype("<u4"), block.slots).to_numpy()
+    planes = slots.view(np.uint8).reshape(-1, 4).T.ravel()
     return pa.record_batch(
         {
             "doc_ids": ragged.as_lists(block.doc_ids, [0, len(block.doc_ids)]),
             "offsets": [block.offsets.tobytes()],
-            "slots": [slots.view(np.uint8).reshape(-1, 4).T.tobytes()],
+            "slots": ragged.as_binary(planes, np.array([0, len(planes)])),
             "words": ragged.as_lists(block.words.take(order), [0, len(order)]),
         }
     )

@@ -14,8 +14,12 @@ from searchtrail.llm import ragged
 # Tasks work on this much text at a time, so that their arrays stay in the processor's cache.
 SLICE_BYTES = 1 << 19
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 _LAST_ID = 2**63 - 1
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def whole_text() -> Column:
     """The text as the operators see it: never null, with broken UTF-8 replaced by U+FFFD."""
@@ -46,7 +50,30 @@ def once(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def map_batches(
+    rows: DataFrame, task: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` that keeps the memory outside the executors' heaps small.
+
+    Unless the session says otherwise, batches are limited by bytes. Workers outlive their tasks,
+    so Arrow shares NumPy's allocator there, and what a task freed goes back to the system.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+    def frugal_task(batches: Batches) -> Batches:
+        pa.set_memory_pool(pa.system_memory_pool())
+        yield from task(batches)
+        release_memory()
+
+    return rows.mapInArrow(frugal_task, schema)
+
+
+def release_memory() -> None:
+    pa.system_memory_pool().release_unused()
+
+
+def text_slices(batches: Iterable[pa.RecordBatch]) -> Batches:
     """Cut batches into slices of whole rows with about ``SLICE_BYTES`` of ``text``."""
     for batch in batches:
         offsets = ragged.offsets_of(pc.binary_length(batch["text"]).to_numpy())
@@ -65,9 +92,9 @@ def map_texts(
     schema = StructType([*kept, *(StructType.fromDDL(added) if isinstance(added, str) else added)])
     arrow_schema, names = to_arrow_schema(schema), kept.names
 
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def task(batches: Batches) -> Batches:
         for batch in text_slices(batches):
             columns = [*batch.select(names).columns, *compute(batch["text"])]
             yield pa.record_batch(columns, schema=arrow_schema)
 
-    return rows.mapInArrow(task, schema)
+    return map_batches(rows, task, schema)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchtrail.llm import patience, ragged
-from searchtrail.llm.documents import boxed, document_key, map_texts, once, whole_text
+from searchtrail.llm.documents import boxed, document_key, map_batches, map_texts, once, whole_text
 from searchtrail.llm.words import VISIBLE, find_words, word_hashes
 from searchtrail.operators.joins import lookup
 from searchtrail.storage.scratch import materialize
@@ -97,7 +97,8 @@ def _copied_lines(docs: DataFrame, min_words: int, rare_holders: int) -> DataFra
     pairs = echoes.where(is_rare).select("key", "earlier")
     later = pairs.distinct().join(outlines.select("key", "lines"), "key")
     earlier = outlines.selectExpr("key AS earlier", "lines AS earlier_lines")
-    aligned = lookup(later, earlier, "earlier", "inner", heavy=pairs).mapInArrow(
+    aligned = map_batches(
+        lookup(later, earlier, "earlier", "inner", heavy=pairs),
         lambda batches: _align_pairs(batches, min_words),
         f"key {dict(outlines.dtypes)['key']}, numbers array<int>",
     )

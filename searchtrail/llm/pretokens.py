@@ -5,6 +5,7 @@ The tokenizing operators therefore do their costly work on the distinct words al
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -12,7 +13,7 @@ import pyarrow as pa
 import regex
 
 from searchtrail.llm import ragged
-from searchtrail.llm.documents import text_slices
+from searchtrail.llm.documents import release_memory, text_slices
 
 # The split pattern of byte-level BPE vocabularies, which ``split_pretokens`` implements.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -25,6 +26,7 @@ _ASCII_CLASSES = bytes(_CLASSES.match(chr(code)).lastindex for code in range(128
 # A task holds about four times this much memory for a block.
 BLOCK_BYTES = 32 << 20
 WORDS_PER_BATCH = 1 << 17
+_OBJECTS_AT_ONCE = 1024
 
 
 class Block(NamedTuple):
@@ -90,26 +92,42 @@ def word_blocks(
     block_bytes: int = BLOCK_BYTES,
 ) -> Iterator[Block]:
     """Gather rows of ``doc_id`` and ``text``, in their order, into blocks of about that size."""
-    doc_ids, texts, size = [], [], 0
+    slices, size = [], 0
     for batch in text_slices(batches):
-        doc_ids.append(batch["doc_id"])
-        texts.append(split(batch["text"]))
+        slices.append((batch["doc_id"], split(batch["text"])))
         size += batch.nbytes
         if size >= block_bytes:
-            yield _drain(doc_ids, texts)
+            yield _drain(slices)
             size = 0
-    if doc_ids:
-        yield _drain(doc_ids, texts)
-
-
-def _drain(doc_ids: list[pa.Array], texts: list[pa.ListArray]) -> Block:
-    """Turn the gathered slices into a block and let go of them."""
-    coded = pa.chunked_array([part.values for part in texts]).dictionary_encode().combine_chunks()
-    offsets = ragged.offsets_of(np.concatenate([part.value_lengths() for part in texts]))
-    block = Block(pa.concat_arrays(doc_ids), coded.dictionary, coded.indices.to_numpy(), offsets)
-    doc_ids.clear()
-    texts.clear()
-    return block
+    if slices:
+        yield _drain(slices)
+
+
+def _drain(slices: list[tuple[pa.Array, pa.ListArray]]) -> Block:
+    """Turn the gathered slices into a block, and let go of their texts as early as possible."""
+    doc_ids = pa.concat_arrays([ids for ids, _ in slices])
+    lengths = np.concatenate([texts.value_lengths() for _, texts in slices])
+    coded = pa.chunked_array([texts.values for _, texts in slices]).dictionary_encode().chunks
+    coded = coded or [pa.array([], pa.string()).dictionary_encode()]
+    slices.clear()
+    release_memory()
+    words, slots = coded[0].dictionary, np.concatenate([part.indices for part in coded])
+    coded.clear()
+    release_memory()
+    return Block(doc_ids, words, slots, ragged.offsets_of(lengths))
+
+
+def each_word(block: Block) -> Iterator[str]:
+    """The block's distinct words, of which only a few are Python objects at any time."""
+    for first in range(0, len(block.words), _OBJECTS_AT_ONCE):
+        yield from block.words[first : first + _OBJECTS_AT_ONCE].to_numpy(zero_copy_only=False)
+
+
+def pack_ids(lists: Iterable[list[int]]) -> pa.ListArray:
+    """Lists of ids as one Arrow array, without holding them all as Python objects."""
+    kind = pa.list_(pa.int32())
+    parts = [pa.array(some, kind) for some in batched(lists, _OBJECTS_AT_ONCE)]
+    return pa.chunked_array(parts, kind).combine_chunks()
 
 
 def assemble(block: Block) -> Iterator[pa.RecordBatch]:

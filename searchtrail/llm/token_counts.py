@@ -7,6 +7,7 @@ distinct word of a block of text is solved once, and nothing is shuffled.
 
 import math
 from collections.abc import Iterator, Mapping
+from functools import partial
 from pathlib import Path
 
 import ahocorasick
@@ -16,8 +17,8 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from searchtrail.llm import ragged
-from searchtrail.llm.documents import id_and_text
-from searchtrail.llm.pretokens import WORDS_PER_BATCH, cut_texts, word_blocks
+from searchtrail.llm.documents import id_and_text, map_batches
+from searchtrail.llm.pretokens import WORDS_PER_BATCH, cut_texts, each_word, word_blocks
 
 # SentencePiece's stand-in for a space, and how far an unknown character scores below all pieces.
 SPACE_MARK = "▁"
@@ -31,10 +32,8 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     read as a unigram model whichever way it was trained. No start or end token is counted, so an
     empty text has 0. Every row is counted alone, whatever its id.
     """
-    model = Path(model_path).read_bytes()
-    return id_and_text(docs).mapInArrow(
-        lambda batches: _count_batches(batches, model), "doc_id long, n_tokens long"
-    )
+    task = partial(_count_batches, proto=Path(model_path).read_bytes())
+    return map_batches(id_and_text(docs), task, "doc_id long, n_tokens long")
 
 
 class PieceCounter:
@@ -106,7 +105,7 @@ def _count_batches(batches: Iterator[pa.RecordBatch], proto: bytes) -> Iterator[
         return ragged.as_lists(normalized, np.arange(len(normalized) + 1))
 
     for block in word_blocks(batches, split):
-        counts = np.fromiter((counter.count(word.as_py()) for word in block.words), np.int32)
+        counts = np.fromiter(map(counter.count, each_word(block)), np.int32)
         for first, end in ragged.portions(block.offsets, WORDS_PER_BATCH):
             offsets = block.offsets[first : end + 1]
             by_position = counts[block.slots[offsets[0] : offsets[-1]]]
