@@ -7,26 +7,21 @@ shard and is written last, so a store that can be opened is complete.
 """
 
 import json
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 from pathlib import Path
 from typing import Literal
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from searchtrail.llm import ragged
-from searchtrail.llm.documents import document_key, id_and_text, text_slices
-from searchtrail.llm.pretokens import assemble, split_pretokens, word_blocks
+from searchtrail.llm.documents import Batches, document_key, id_and_text, map_batches, text_slices
+from searchtrail.llm.pretokens import assemble, each_word, pack_ids, split_pretokens, word_blocks
 from searchtrail.storage.files import literal_path
 
-_WORDS_PER_CALL = 2048
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -67,10 +62,14 @@ def write_tokens(
     """
     spark, options = docs.sparkSession, layout.writer_options()
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    encode = _encode_by_word if _is_plain_byte_bpe(json.loads(definition)) else _encode_by_text
+    # A broadcast is loaded once per worker, and every tokenizer leaves its cache behind for good.
+    tokenizer = spark.sparkContext.broadcast(Tokenizer.from_str(definition))
     # Text is smaller than its ids, and sampling the ranges would run the tokenizer twice.
     ordered = id_and_text(docs, document_key().alias("key")).orderBy("key").drop("key")
-    shards = ordered.mapInArrow(
-        lambda batches: _end_documents(_encode(batches, definition), end_id),
+    shards = map_batches(
+        ordered,
+        lambda batches: _end_documents(encode(batches, tokenizer.value), end_id),
         "doc_id long, shard_offset long, n_tokens long, ids array<int>",
     ).withColumn("shard", F.spark_partition_id())
     shards.write.options(**options).parquet(f"{folder}/shards")
@@ -105,56 +104,41 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(literal_path(f"{folder}/{name}"))
 
 
-def _encode(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
-    """Rows of ``doc_id`` and ``ids``, in the order of the input."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    if _encodes_pretokens_alone(json.loads(definition)):
-        tokenizer.pre_tokenizer.use_regex = False
-        vocabulary = tokenizer.get_vocab()
-        token_sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        token_sizes[list(vocabulary.values())] = list(map(len, vocabulary))
-        for block in word_blocks(batches, split_pretokens):
-            ids = _encode_words(tokenizer, block.words, token_sizes)
-            yield from assemble(block._replace(words=ids))
-        return
-    for batch in text_slices(batches):
-        encodings = tokenizer.encode_batch_fast(batch["text"].to_pylist(), add_special_tokens=False)
-        ids = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
-        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
-
-
-def _encodes_pretokens_alone(definition: dict) -> bool:
+def _is_plain_byte_bpe(definition: dict) -> bool:
     """Whether this is plain byte-level BPE, where a word's ids don't depend on its neighbours."""
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
-    extras = ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")
     return (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and model.get("type") == "BPE"
-        and not any(map(model.get, extras))
-        and sum(len(token) == 1 for token in model["vocab"]) == 256
+        and not model.get("dropout")
+        and all(token["special"] for token in definition["added_tokens"])
     )
 
 
-def _encode_words(tokenizer: Tokenizer, words: pa.Array, token_sizes: np.ndarray) -> pa.ListArray:
-    """Encode many words in one call. A word's ids end where their bytes add up to its own."""
+def _encode_by_word(batches: Batches, tokenizer: Tokenizer) -> Batches:
+    """Rows of ``doc_id`` and ``ids``. The tokenizer's model sees each word of a block once."""
+    in_byte_alphabet, tokenize = normalizers.ByteLevel().normalize_str, tokenizer.model.tokenize
+    for block in word_blocks(batches, split_pretokens):
+        tokens = map(tokenize, map(in_byte_alphabet, each_word(block)))
+        ids = pack_ids([token.id for token in word] for word in tokens)
+        yield from assemble(block._replace(words=ids))
 
-    def encode(first: int) -> list[int]:
-        some = words[first : first + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-        return tokenizer.encode_batch_fast([some], True, add_special_tokens=False)[0].ids
 
-    calls = map(encode, range(0, len(words), _WORDS_PER_CALL))
-    ids = np.fromiter(chain.from_iterable(calls), np.int32)
-    word_ends = ragged.offsets_of(pc.binary_length(words).to_numpy())
-    return ragged.as_lists(ids, np.searchsorted(ragged.offsets_of(token_sizes[ids]), word_ends))
+def _encode_by_text(batches: Batches, tokenizer: Tokenizer) -> Batches:
+    """Rows of ``doc_id`` and ``ids``, for any tokenizer."""
+    tokenizer.encode_special_tokens = True
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    for batch in text_slices(batches):
+        encodings = tokenizer.encode_batch_fast(batch["text"].to_pylist(), add_special_tokens=False)
+        ids = pack_ids(encoding.ids for encoding in encodings)
+        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 
 
-def _end_documents(batches: Iterator[pa.RecordBatch], end_id: int) -> Iterator[pa.RecordBatch]:
+def _end_documents(batches: Batches, end_id: int) -> Batches:
     """Append the end id, and note where each document starts within the task's shard."""
     written = 0
     for batch in batches:
