@@ -1,16 +1,19 @@
 """A generative model of noisy, dependent voters (Ratner et al., "Data Programming", 2016).
 
 A hidden class makes each voter fire with some probability, which may also depend on one other
-voter. Those dependencies form a Chow-Liu tree, so voters that echo each other aren't counted as
-independent evidence. Expectation maximization learns the tree and the probabilities from how often
-each pattern of votes occurs, a table whose size doesn't grow with the corpus.
+voter. Those dependencies form a Chow-Liu forest, so voters that echo each other aren't counted as
+independent evidence. Expectation maximization learns the forest and the probabilities from how
+often each pattern of votes occurs, a table whose size doesn't grow with the corpus.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 
-_ITERATIONS = 50
+_ITERATIONS = 100
+
+# Weaker dependencies are left out: without labels, they could stand in for the class itself.
+_MIN_CORRELATION = 0.3
 
 # Pseudo-counts that keep every probability away from 0 and 1.
 _SMOOTHING = 0.05
@@ -23,7 +26,7 @@ class LabelModel:
     pairs: np.ndarray
     """P(voter i gives a and voter j gives b | class), indexed by class, i, a, j and b."""
     parents: np.ndarray
-    """The voter on which each one depends. The root is its own parent."""
+    """The voter on which each one depends. An independent voter is its own parent."""
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """P(class 1) for each row of votes, in which 1 means that a voter fired."""
@@ -78,7 +81,9 @@ def _best_model(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
     prior, singles = totals / totals.sum(), np.einsum("ciaia->cia", pairs)
     lift = pairs / np.einsum("cia,cjb->ciajb", singles, singles)
     information = np.einsum("c,ciajb->ij", prior, pairs * np.log(np.where(pairs > 0, lift, 1)))
-    return LabelModel(prior, pairs, _heaviest_tree(information))
+    tree, voters = LabelModel(prior, pairs, _heaviest_tree(information)), np.arange(size)
+    is_strong = abs(tree.correlations()[voters, tree.parents]) >= _MIN_CORRELATION
+    return LabelModel(prior, pairs, np.where(is_strong, tree.parents, voters))
 
 
 def _heaviest_tree(weights: np.ndarray) -> np.ndarray:

@@ -1,8 +1,11 @@
 """Made-up prose and awkward rows for the corpus tests."""
 
 import random
+import re
 from collections.abc import Iterable
+from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +38,12 @@ def edited(text: str, seed: int, changes: int) -> str:
     return " ".join(words)
 
 
+def shingles(text: str | None, keep_short: bool = False) -> list[tuple[str, ...]]:
+    words = re.findall(r"[0-9a-z\x80-\U0010ffff]+", (text or "").lower())
+    whole = list(zip(*(words[shift:] for shift in range(5))))
+    return whole or ([tuple(words)] if words and keep_short else [])
+
+
 ODD_ROWS = [
     (1, None),
     (2, ""),
@@ -60,6 +69,14 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return frame(spark, rows, "doc_id long, text string").select("*", *extras)
 
 
+def write_documents(folder: Path, rows: list[tuple]) -> str:
+    """Write ``documents.parquet``, with a source of its own for every row."""
+    schema = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()})
+    records = [dict(zip(schema.names, (*row, f"source{at}"))) for at, row in enumerate(rows)]
+    pq.write_table(pa.Table.from_pylist(records, schema), folder / "documents.parquet")
+    return str(folder)
+
+
 def sample_rows(folder: str, name: str = "documents") -> list[tuple]:
     """The first two columns of a sample dataset."""
     table = pq.read_table(f"{folder}/{name}.parquet")
