@@ -11,7 +11,7 @@ The stored blocks are bucketed, so only words and their ids cross the network, n
 import base64
 import heapq
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Mapping
 from functools import lru_cache, partial
 from itertools import batched
 from pathlib import Path
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchtrail.llm import ragged
-from searchtrail.llm.documents import id_and_text, map_batches
+from searchtrail.llm.documents import Batches, id_and_text, map_batches, release_memory
 from searchtrail.llm.pretokens import BLOCK_BYTES, Block, assemble, split_pretokens, word_blocks
 from searchtrail.operators.skew import shuffle_partitions
 from searchtrail.storage.scratch import scratch_folder
@@ -32,6 +32,7 @@ Ranks = Mapping[bytes, int]
 """Each token's id, which is also its turn in merging. All 256 single bytes must be tokens."""
 
 _BATCHES_PER_REPLY = 16
+_WORDS_PER_PAGE = 1 << 13
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -48,21 +49,26 @@ def encode_documents(docs: DataFrame, ranks: Ranks, block_bytes: int = BLOCK_BYT
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
     id_type = np.min_scalar_type(max(ranks.values()))
-    blocks = map_batches(
+    pages = map_batches(
         id_and_text(docs),
-        lambda batches: map(_block_row, word_blocks(batches, split_pretokens, block_bytes)),
-        "doc_ids array<long>, offsets binary, slots binary, words array<string>",
+        lambda batches: _pages(word_blocks(batches, split_pretokens, block_bytes)),
+        "block long, first_slot int, words array<string>, "
+        "doc_ids array<long>, lengths binary, slots binary",
+    )
+    in_corpus = F.shiftleft(F.spark_partition_id().cast("long"), 32) + F.col("block")
+    pages = _store_bucketed(pages.withColumn("block", in_corpus), "block")
+    uses = pages.select("*", F.posexplode("words")).selectExpr(
+        "block", "first_slot + pos AS slot", "col AS word"
     )
-    blocks = _store_bucketed(blocks.withColumn("block", F.monotonically_increasing_id()), "block")
-    uses = blocks.select("block", F.posexplode("words").alias("slot", "word"))
     replies = map_batches(
         uses.repartition("word").sortWithinPartitions("word"),
         lambda batches: _encode_words(batches, ranks, id_type),
         "block long, slots binary, lengths binary, ids binary",
     )
-    joined = blocks.drop("words").groupBy("block").cogroup(replies.groupBy("block"))
+    layouts = pages.where("slots IS NOT NULL").drop("first_slot", "words")
+    joined = layouts.groupBy("block").cogroup(replies.groupBy("block"))
     return joined.applyInArrow(
-        lambda block, reply: _reassemble(block, reply, id_type), "doc_id long, ids array<int>"
+        lambda layout, reply: _reassemble(layout, reply, id_type), "doc_id long, ids array<int>"
     )
 
 
@@ -108,20 +114,36 @@ def merge_word(word: bytes, ranks: Ranks) -> list[int]:
     return [ranks[word[start : ends[start]]] for start in range(size) if ends[start]]
 
 
-def _block_row(block: Block) -> pa.RecordBatch:
-    """Number the words by frequency and split the slots into byte planes, which compress well."""
-    words = pa.table({"word": block.words, "uses": pc.value_counts(block.slots).field("counts")})
-    order = pc.sort_indices(words, [("uses", "descending"), ("word", "ascending")]).to_numpy()
-    slots = pc.take(np.argsort(order).astype("<u4"), block.slots).to_numpy()
-    planes = slots.view(np.uint8).reshape(-1, 4).T.ravel()
-    return pa.record_batch(
-        {
-            "doc_ids": ragged.as_lists(block.doc_ids, [0, len(block.doc_ids)]),
-            "offsets": [block.offsets.tobytes()],
-            "slots": ragged.as_binary(planes, np.array([0, len(planes)])),
-            "words": ragged.as_lists(block.words.take(order), [0, len(order)]),
-        }
-    )
+def _pages(blocks: Iterable[Block]) -> Batches:
+    """Each block as small rows, which hold either some of its words or some of its documents.
+
+    Words are numbered by frequency and slots are split into byte planes, which compress well.
+    """
+    kinds = {"block": pa.int64(), "first_slot": pa.int32(), "words": pa.list_(pa.string())}
+    kinds |= {"doc_ids": pa.list_(pa.int64()), "lengths": pa.binary(), "slots": pa.binary()}
+
+    def page(**cells) -> pa.RecordBatch:
+        return pa.record_batch([cells.get(name, [None]) for name in kinds], pa.schema(kinds))
+
+    for number, block in enumerate(blocks):
+        uses = pa.table({"word": block.words, "uses": pc.value_counts(block.slots).field("counts")})
+        order = pc.sort_indices(uses, [("uses", "descending"), ("word", "ascending")])
+        for first in range(0, len(order), _WORDS_PER_PAGE):
+            words = block.words.take(order[first : first + _WORDS_PER_PAGE])
+            yield page(block=[number], first_slot=[first], words=_one_list(words))
+        renumbered = np.argsort(order).astype("<u4")
+        for part in block.parts():
+            planes = renumbered[part.slots].view(np.uint8).reshape(-1, 4).T
+            yield page(
+                block=[number],
+                doc_ids=_one_list(part.doc_ids),
+                lengths=[np.diff(part.offsets).tobytes()],
+                slots=[planes.tobytes()],
+            )
+
+
+def _one_list(values: pa.Array) -> pa.ListArray:
+    return ragged.as_lists(values, [0, len(values)])
 
 
 def _store_bucketed(rows: DataFrame, key: str) -> DataFrame:
@@ -136,9 +158,7 @@ def _store_bucketed(rows: DataFrame, key: str) -> DataFrame:
         spark.sql(f"DROP TABLE {name}")
 
 
-def _encode_words(
-    batches: Iterable[pa.RecordBatch], ranks: Ranks, id_type: np.dtype
-) -> Iterator[pa.RecordBatch]:
+def _encode_words(batches: Batches, ranks: Ranks, id_type: np.dtype) -> Batches:
     """Encode rows that are sorted by word, and pack the ids that go to one block into one row."""
     # A run of equal words can go on in the next batch.
     encode = lru_cache(maxsize=1)(partial(merge_word, ranks=ranks))
@@ -161,19 +181,18 @@ def _encode_words(
         )
 
 
-def _reassemble(stored: pa.Table, replies: pa.Table, id_type: np.dtype) -> pa.Table:
-    def unpacked(cells: pa.ChunkedArray, dtype) -> np.ndarray:
-        return ragged.from_binary(cells.combine_chunks(), dtype)[0]
+def _reassemble(layout: pa.Table, replies: pa.Table, id_type: np.dtype) -> pa.Table:
+    def replied(column: str, dtype) -> np.ndarray:
+        return ragged.from_binary(replies[column].combine_chunks(), dtype)[0]
 
-    ids = ragged.as_lists(
-        unpacked(replies["ids"], id_type).astype(np.int32),
-        ragged.offsets_of(unpacked(replies["lengths"], np.int32)),
-    )
-    planes = unpacked(stored["slots"], np.uint8).reshape(4, -1)
-    block = Block(
-        doc_ids=stored["doc_ids"][0].values,
-        words=ids.take(np.argsort(unpacked(replies["slots"], np.int32))),
-        slots=planes.T.ravel().view("<u4"),
-        offsets=unpacked(stored["offsets"], np.int64),
-    )
-    return pa.Table.from_batches(assemble(block))
+    offsets = ragged.offsets_of(replied("lengths", np.int32))
+    ids = ragged.as_lists(replied("ids", id_type).astype(np.int32), offsets)
+    ids = ids.take(np.argsort(replied("slots", np.int32)))
+    release_memory()
+
+    def page(doc_ids: pa.Scalar, lengths: pa.Scalar, planes: pa.Scalar) -> pa.RecordBatch:
+        slots = np.frombuffer(planes.as_buffer(), np.uint8).reshape(4, -1).T.ravel().view("<u4")
+        starts = ragged.offsets_of(np.frombuffer(lengths.as_buffer(), np.int64))
+        return assemble(Block(doc_ids.values, ids, slots, starts))
+
+    return pa.Table.from_batches(map(page, layout["doc_ids"], layout["lengths"], layout["slots"]))

@@ -25,7 +25,7 @@ _ASCII_CLASSES = bytes(_CLASSES.match(chr(code)).lastindex for code in range(128
 
 # A task holds about four times this much memory for a block.
 BLOCK_BYTES = 32 << 20
-WORDS_PER_BATCH = 1 << 17
+_WORDS_PER_PART = 1 << 16
 _OBJECTS_AT_ONCE = 1024
 
 
@@ -39,6 +39,13 @@ class Block(NamedTuple):
     offsets: np.ndarray
     """Where each document's positions start."""
 
+    def parts(self) -> Iterator["Block"]:
+        """The block's documents, a few at a time, with the same ``words``."""
+        for first, end in ragged.portions(self.offsets, _WORDS_PER_PART):
+            offsets = self.offsets[first : end + 1]
+            slots = self.slots[offsets[0] : offsets[-1]]
+            yield Block(self.doc_ids[first:end], self.words, slots, offsets - offsets[0])
+
 
 def split_pretokens(texts: pa.Array) -> pa.ListArray:
     """The matches of ``SPLIT_PATTERN`` in each text, found for all texts at once."""
@@ -130,11 +137,8 @@ def pack_ids(lists: Iterable[list[int]]) -> pa.ListArray:
     return pa.chunked_array(parts, kind).combine_chunks()
 
 
-def assemble(block: Block) -> Iterator[pa.RecordBatch]:
+def assemble(block: Block) -> pa.RecordBatch:
     """Rows of ``doc_id`` and ``ids``, from a block whose words were replaced by lists of ids."""
-    for first, end in ragged.portions(block.offsets, WORDS_PER_BATCH):
-        offsets = block.offsets[first : end + 1]
-        by_position = block.words.take(block.slots[offsets[0] : offsets[-1]])
-        ends = by_position.offsets.to_numpy()[offsets - offsets[0]]
-        ids = ragged.as_lists(by_position.values, ends)
-        yield pa.record_batch({"doc_id": block.doc_ids[first:end], "ids": ids})
+    by_position = block.words.take(block.slots)
+    ids = ragged.as_lists(by_position.values, by_position.offsets.to_numpy()[block.offsets])
+    return pa.record_batch({"doc_id": block.doc_ids, "ids": ids})

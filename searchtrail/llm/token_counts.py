@@ -18,7 +18,7 @@ from sentencepiece import SentencePieceProcessor
 
 from searchtrail.llm import ragged
 from searchtrail.llm.documents import id_and_text, map_batches
-from searchtrail.llm.pretokens import WORDS_PER_BATCH, cut_texts, each_word, word_blocks
+from searchtrail.llm.pretokens import cut_texts, each_word, word_blocks
 
 # SentencePiece's stand-in for a space, and how far an unknown character scores below all pieces.
 SPACE_MARK = "▁"
@@ -106,11 +106,9 @@ def _count_batches(batches: Iterator[pa.RecordBatch], proto: bytes) -> Iterator[
 
     for block in word_blocks(batches, split):
         counts = np.fromiter(map(counter.count, each_word(block)), np.int32)
-        for first, end in ragged.portions(block.offsets, WORDS_PER_BATCH):
-            offsets = block.offsets[first : end + 1]
-            by_position = counts[block.slots[offsets[0] : offsets[-1]]]
-            totals = ragged.sums(by_position, offsets - offsets[0])
-            yield pa.record_batch({"doc_id": block.doc_ids[first:end], "n_tokens": totals})
+        for part in block.parts():
+            totals = ragged.sums(counts[part.slots], part.offsets)
+            yield pa.record_batch({"doc_id": part.doc_ids, "n_tokens": totals})
 
 
 def _split_words(texts: pa.Array) -> pa.ListArray:

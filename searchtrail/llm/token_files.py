@@ -124,7 +124,7 @@ def _encode_by_word(batches: Batches, tokenizer: Tokenizer) -> Batches:
     for block in word_blocks(batches, split_pretokens):
         tokens = map(tokenize, map(in_byte_alphabet, each_word(block)))
         ids = pack_ids([token.id for token in word] for word in tokens)
-        yield from assemble(block._replace(words=ids))
+        yield from map(assemble, block._replace(words=ids).parts())
 
 
 def _encode_by_text(batches: Batches, tokenizer: Tokenizer) -> Batches:
