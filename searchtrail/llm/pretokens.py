@@ -124,10 +124,10 @@ def _drain(slices: list[tuple[pa.Array, pa.ListArray]]) -> Block:
     return Block(doc_ids, words, slots, ragged.offsets_of(lengths))
 
 
-def each_word(block: Block) -> Iterator[str]:
-    """The block's distinct words, of which only a few are Python objects at any time."""
-    for first in range(0, len(block.words), _OBJECTS_AT_ONCE):
-        yield from block.words[first : first + _OBJECTS_AT_ONCE].to_numpy(zero_copy_only=False)
+def each_word(words: pa.Array) -> Iterator[str]:
+    """The words one by one, of which only a few are Python objects at any time."""
+    for first in range(0, len(words), _OBJECTS_AT_ONCE):
+        yield from words[first : first + _OBJECTS_AT_ONCE].to_numpy(zero_copy_only=False)
 
 
 def pack_ids(lists: Iterable[list[int]]) -> pa.ListArray:

@@ -105,7 +105,7 @@ def _count_batches(batches: Iterator[pa.RecordBatch], proto: bytes) -> Iterator[
         return ragged.as_lists(normalized, np.arange(len(normalized) + 1))
 
     for block in word_blocks(batches, split):
-        counts = np.fromiter(map(counter.count, each_word(block)), np.int32)
+        counts = np.fromiter(map(counter.count, each_word(block.words)), np.int32)
         for part in block.parts():
             totals = ragged.sums(counts[part.slots], part.offsets)
             yield pa.record_batch({"doc_id": part.doc_ids, "n_tokens": totals})

@@ -13,6 +13,7 @@ from typing import Literal
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, normalizers
@@ -22,6 +23,9 @@ from searchtrail.llm.documents import Batches, document_key, id_and_text, map_ba
 from searchtrail.llm.pretokens import assemble, each_word, pack_ids, split_pretokens, word_blocks
 from searchtrail.storage.files import literal_path
 
+# About 35 MB in each worker.
+_CACHED_WORDS = 1 << 20
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -62,14 +66,21 @@ def write_tokens(
     """
     spark, options = docs.sparkSession, layout.writer_options()
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    encode = _encode_by_word if _is_plain_byte_bpe(json.loads(definition)) else _encode_by_text
-    # A broadcast is loaded once per worker, and every tokenizer leaves its cache behind for good.
-    tokenizer = spark.sparkContext.broadcast(Tokenizer.from_str(definition))
+    by_word = _is_plain_byte_bpe(json.loads(definition))
+    # A worker loads a broadcast once, so its tasks share one tokenizer and one cache of words.
+    encoder = spark.sparkContext.broadcast((Tokenizer.from_str(definition), {}))
+
+    def encode(batches: Batches) -> Batches:
+        tokenizer, cache = encoder.value
+        if by_word:
+            return _encode_by_word(batches, tokenizer, cache)
+        return _encode_by_text(batches, tokenizer)
+
     # Text is smaller than its ids, and sampling the ranges would run the tokenizer twice.
     ordered = id_and_text(docs, document_key().alias("key")).orderBy("key").drop("key")
     shards = map_batches(
         ordered,
-        lambda batches: _end_documents(encode(batches, tokenizer.value), end_id),
+        lambda batches: _end_documents(encode(batches), end_id),
         "doc_id long, shard_offset long, n_tokens long, ids array<int>",
     ).withColumn("shard", F.spark_partition_id())
     shards.write.options(**options).parquet(f"{folder}/shards")
@@ -118,12 +129,21 @@ def _is_plain_byte_bpe(definition: dict) -> bool:
     )
 
 
-def _encode_by_word(batches: Batches, tokenizer: Tokenizer) -> Batches:
-    """Rows of ``doc_id`` and ``ids``. The tokenizer's model sees each word of a block once."""
+def _encode_by_word(batches: Batches, tokenizer: Tokenizer, cache: dict[str, pa.Array]) -> Batches:
+    """Rows of ``doc_id`` and ``ids``. The tokenizer only sees words that weren't used lately."""
     in_byte_alphabet, tokenize = normalizers.ByteLevel().normalize_str, tokenizer.model.tokenize
     for block in word_blocks(batches, split_pretokens):
-        tokens = map(tokenize, map(in_byte_alphabet, each_word(block)))
-        ids = pack_ids([token.id for token in word] for word in tokens)
+        known, known_ids = cache.get("words", block.words[:0]), cache.get("ids", pack_ids([]))
+        slots = pc.index_in(known, block.words)
+        reused = slots.drop_null().to_numpy()
+        new = np.delete(np.arange(len(block.words)), reused)
+        tokens = map(tokenize, map(in_byte_alphabet, each_word(block.words.take(new))))
+        new_ids = pack_ids([token.id for token in word] for word in tokens)
+        ids = pa.concat_arrays([known_ids.filter(slots.is_valid()), new_ids])
+        ids = ids.take(np.argsort(np.concatenate([reused, new])))
+
+        for name, latest, older in (("words", block.words, known), ("ids", ids, known_ids)):
+            cache[name] = pa.concat_arrays([latest, older.filter(slots.is_null())])[:_CACHED_WORDS]
         yield from map(assemble, block._replace(words=ids).parts())
 
 
