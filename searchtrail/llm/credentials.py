@@ -18,8 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchtrail.llm.documents import id_and_text, map_texts
-from searchtrail.operators.joins import lookup
+from searchtrail.llm.documents import attach, id_and_text, map_texts
 from searchtrail.storage.scratch import materialize
 
 
@@ -108,7 +107,7 @@ def scan_secrets(
     copied = (owners >= example_owners) | (owners > 1) & (repositories >= example_repositories)
     verdict = F.when(copied, "example").when(F.col("lively"), "live").otherwise("placeholder")
     judged = F.struct("start", "rank", "kind", "end", owners, repositories, verdict.alias("verdict"))
-    located = lookup(findings.drop("owner", "repository"), ownership, "hash", "inner")
+    located = attach(findings.drop("owner", "repository"), ownership, "hash")
     return (
         scanned.select("row", "doc_id")
         .join(located.select("row", judged.alias("finding")), "row", "left")

@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from searchtrail.llm import ragged
+from searchtrail.operators.joins import lookup
 
 # Tasks work on this much text at a time, so that their arrays stay in the processor's cache.
 SLICE_BYTES = 1 << 19
@@ -45,6 +46,15 @@ def boxed(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), *more)
 
 
+def attach(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """Give stored rows their group's row of ``summary``, and drop those whose group has none.
+
+    Very large groups are salted. The summary also gets a shuffle of its own, without which adaptive
+    execution couldn't split the groups that are merely large.
+    """
+    return lookup(rows, summary.hint("rebalance"), key, "inner")
+
+
 def once(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even if ``body`` uses it inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -18,7 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchtrail.llm import patience, ragged
-from searchtrail.llm.documents import boxed, document_key, map_batches, map_texts, once, whole_text
+from searchtrail.llm.documents import (
+    attach,
+    boxed,
+    document_key,
+    map_batches,
+    map_texts,
+    once,
+    whole_text,
+)
 from searchtrail.llm.words import VISIBLE, find_words, word_hashes
 from searchtrail.operators.joins import lookup
 from searchtrail.storage.scratch import materialize
@@ -91,7 +99,7 @@ def _copied_lines(docs: DataFrame, min_words: int, rare_holders: int) -> DataFra
         .agg(F.min("key").alias("earlier"), F.count("*").alias("holders"))
         .where("holders > 1")
     )
-    echoes = materialize(lookup(anchors, shared, "hash", "inner").where("key <> earlier"))
+    echoes = materialize(attach(anchors, shared, "hash").where("key <> earlier"))
     is_rare = F.col("holders") <= rare_holders
 
     pairs = echoes.where(is_rare).select("key", "earlier")

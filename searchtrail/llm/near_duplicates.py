@@ -10,15 +10,17 @@ expanded into pairs, and still no link within it is lost:
 3. The strays that remain are compared with the rest of their bucket, in tiles of bounded size.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from searchtrail.llm import bag_minhash, ragged
-from searchtrail.llm.documents import boxed, id_and_text, map_texts, position, whole_text
+from searchtrail.llm.documents import attach, boxed, id_and_text, map_texts, position, whole_text
 from searchtrail.llm.words import shingle_hashes
 from searchtrail.operators.graph import connected_components
 from searchtrail.operators.joins import lookup
@@ -28,6 +30,8 @@ from searchtrail.storage.scratch import materialize
 TILE_SHINGLES = 1 << 19
 TILE_TEXTS = 512
 
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -43,12 +47,13 @@ class Similarity:
     band_size: int = 6
 
     def buckets(self, texts: pa.Array) -> list[pa.Array]:
-        """Each text's band keys; none if it has no word."""
+        """Each text's band keys, none if it has no word, and its number of shingles."""
         shingles, counts, offsets = self._tally(texts)
         rows = bag_minhash.signatures(shingles, counts, offsets, self.bands * self.band_size)
         filled = np.diff(offsets) > 0
         keys = bag_minhash.band_keys(rows[filled], self.bands).ravel()
-        return [ragged.as_lists(keys, ragged.offsets_of(filled * self.bands))]
+        buckets = ragged.as_lists(keys, ragged.offsets_of(filled * self.bands))
+        return [buckets, ragged.sums(counts, offsets)]
 
     def bags(self, texts: pa.Array) -> list[pa.Array]:
         """Each text's shingles with their repeats numbered, so set overlap is multiset overlap."""
@@ -76,7 +81,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
         F.count("*").alias("class_size"),
         F.min("key").alias("first"),
     )
-    return lookup(members, classes, "label", "inner").select(
+    return attach(members, classes, "label").select(
         "doc_id", "class_id", "class_size", (F.col("key") == F.col("first")).alias("kept")
     )
 
@@ -94,54 +99,61 @@ def _key() -> Column:
     return F.struct(position().alias("position"), digest.alias("digest"))
 
 
+@contextmanager
+def _early_shuffle_cleanup() -> Iterator[None]:
+    """Remove a step's shuffle files once it is stored, and not when the driver collects garbage."""
+    settings = SparkSession.active().conf
+    before = settings.get(_CLEANUP_SETTING)
+    settings.set(_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        settings.set(_CLEANUP_SETTING, before)
+
+
+@_early_shuffle_cleanup()
 def _class_members(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each document's ``doc_id`` and ``key``, and the ``label`` of its class."""
     rows = id_and_text(docs, _key().alias("key")).withColumn("digest", F.col("key.digest"))
-    sketches = map_texts(rows, similarity.buckets, "buckets array<long>")
+    sketches = map_texts(rows, similarity.buckets, "buckets array<long>, weight long")
     sketches = materialize(sketches.withColumn("node", F.monotonically_increasing_id()))
-    texts = materialize(
-        sketches.groupBy("digest").agg(
-            F.min("node").alias("node"), F.first("buckets").alias("buckets")
-        )
-    )
-    stars = _stars(texts.select("node", F.explode("buckets").alias("bucket")))
+    texts = materialize(sketches.dropDuplicates(["digest"]))
+    stars = _stars(texts.select("node", "weight", F.explode("buckets").alias("bucket")))
 
     # Only candidates need their shingles again, and one row of each text is enough.
-    candidates = sketches.join(stars, "node", "left_semi").select("key", "node")
+    candidates = texts.join(stars, "node", "left_semi").select("key", "node")
     wanted = rows.select("key", "text").dropDuplicates(["key"]).join(candidates, "key")
-    bags = map_texts(wanted.drop("key"), similarity.bags, "bag array<long>")
-    bags = materialize(bags.withColumn("weight", F.size("bag")))
+    bags = materialize(map_texts(wanted.drop("key"), similarity.bags, "bag array<long>"))
 
     labels = _link(stars, bags, similarity.threshold)
     labelled = _relabel(texts.select("digest", F.col("node").alias("label")), labels)
     documents = sketches.select("doc_id", "key", "digest")
-    return materialize(lookup(documents.distinct(), labelled, "digest", "inner", heavy=documents))
+    return materialize(attach(documents, labelled, "digest").distinct())
 
 
 def _stars(entries: DataFrame) -> DataFrame:
     """Each ``lead`` with every ``node`` of the buckets that it leads, itself included."""
     crowded = entries.groupBy("bucket").count().where("count > 1").select("bucket")
-    shared = lookup(entries, crowded, "bucket", "inner")
+    shared = attach(entries, crowded, "bucket")
     shared = materialize(shared.withColumn("bands", F.count("*").over(Window.partitionBy("node"))))
     leads = shared.groupBy("bucket").agg(F.max(F.struct("bands", "node"))["node"].alias("lead"))
-    return materialize(lookup(shared, leads, "bucket", "inner").select("lead", "node").distinct())
+    return materialize(attach(shared, leads, "bucket").select("lead", "node", "weight").distinct())
 
 
 def _link(stars: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
     """The ``component`` of each candidate ``node``."""
-    members = stars.join(bags.select("node", "weight"), "node").withColumn("label", F.col("node"))
-    leads_probe = materialize(members.withColumn("probes", F.col("node") == F.col("lead")))
+    leads_probe = stars.selectExpr("*", "node AS label", "node = lead AS probes")
     first = connected_components(_compare(leads_probe, bags, threshold))
     members = materialize(_relabel(leads_probe.drop("probes"), first))
 
-    unsettled = _unsettled(members, bags, threshold)
+    unsettled, bags = _unsettled(members, bags, threshold)
     largest = (
         unsettled.groupBy("lead", "label")
         .count()
         .groupBy("lead")
         .agg(F.max(F.struct("count", "label"))["label"].alias("largest"))
     )
-    strays_probe = lookup(unsettled, largest, "lead", "inner").selectExpr(
+    strays_probe = attach(unsettled, largest, "lead").selectExpr(
         "lead", "node", "label", "weight", "label <> largest AS probes"
     )
     second = connected_components(_compare(materialize(strays_probe), bags, threshold))
@@ -155,28 +167,28 @@ def _relabel(rows: DataFrame, components: DataFrame) -> DataFrame:
     return merged.withColumn("label", F.coalesce("component", "label")).drop("component")
 
 
-def _unsettled(members: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
-    """The members that may yet be similar to a member of another class under the same lead.
+def _unsettled(members: DataFrame, bags: DataFrame, threshold: float) -> list[DataFrame]:
+    """The members that may yet be similar to another class under the same lead, and their bags.
 
     Two classes can only overlap in contested shingles, those that several classes hold. A text's
     other shingles are private, and add to the union with any partner.
     """
     mixed = F.min("label") != F.max("label")
     stars = members.groupBy("lead").agg((mixed & (F.count("*") > 2)).alias("open")).where("open")
-    members = materialize(lookup(members, stars.select("lead"), "lead", "inner"))
+    members = materialize(attach(members, stars.select("lead"), "lead"))
 
     holders = materialize(bags.join(members.select("node", "label").distinct(), "node"))
     shingles = holders.select("node", "label", F.explode("bag").alias("shingle"))
     contested = shingles.groupBy("shingle").agg(mixed.alias("mixed")).where("mixed")
     counts = (
-        lookup(shingles.drop("label"), contested.select("shingle"), "shingle", "inner")
+        attach(shingles.drop("label"), contested.select("shingle"), "shingle")
         .groupBy("node")
         .agg(F.count("*").alias("contested"))
     )
     members = materialize(members.join(counts, "node"))
     private = members.groupBy("lead").agg(F.expr("min(weight - contested) AS least_private"))
     best_case = F.col("contested") / (F.col("weight") + F.col("least_private"))
-    return lookup(members, private, "lead", "inner").where(best_case >= threshold)
+    return [attach(members, private, "lead").where(best_case >= threshold), holders]
 
 
 def _compare(members: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
@@ -192,7 +204,7 @@ def _compare(members: DataFrame, bags: DataFrame, threshold: float) -> DataFrame
     width = F.col("columns")
     down = F.sequence(column, (F.col("rows") - 1) * width + column, width)
     along = F.sequence(row * width, (row + 1) * width - 1)
-    placed = lookup(members, grids.where("rows > 0"), "lead", "inner").select(
+    placed = attach(members, grids.where("rows > 0"), "lead").select(
         "*", F.when(F.col("probes"), F.array_union(down, along)).otherwise(down).alias("tiles")
     )
     tile = F.col("tile")
