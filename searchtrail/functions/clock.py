@@ -53,3 +53,8 @@ def millis_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
 def week_start(time: ColumnOrName) -> Column:
     """The date of the Monday that starts the week of ``time``."""
     return F.trunc(F.to_date(time), "week")
+
+
+def week_number_sql(time: str) -> str:
+    """SQL for the number of the week of a date or time, by which history is partitioned."""
+    return f"floor(datediff(DATE({time}), DATE '{_ORIGIN.date()}') / 7)"

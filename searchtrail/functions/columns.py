@@ -34,3 +34,9 @@ def most_frequent(value: ColumnOrName, count: ColumnOrName) -> Column:
     value, count = as_column(value), as_column(count)
     ranked = F.struct((-count).alias("rank"), value.alias("value"))
     return F.min(F.when(value.isNotNull(), ranked))["value"]
+
+
+def set_hash(*columns: str) -> Column:
+    """Aggregate: 128 bits that stand for a group's distinct rows, in whatever order they come."""
+    halves = ("low", "high")
+    return F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), *columns)).alias(half) for half in halves])

@@ -74,6 +74,11 @@ def narrow_activity(searches: DataFrame, clicks: DataFrame) -> DataFrame:
     )
 
 
+def without_fan_out(activity: DataFrame) -> DataFrame:
+    """The same from the fact table, so that no distinct count has to expand its repeated rows."""
+    return activity.select("search_id", "datetime", "user_id", "click_id", "visitor_id").distinct()
+
+
 def user_engagement(activity: DataFrame) -> DataFrame:
     """Searches, clicks and first and last search per user. Anonymous traffic is the null user."""
     return activity.groupBy("user_id").agg(

@@ -1,21 +1,20 @@
-"""Each item's most frequent companions in baskets, exactly, even if some baskets are huge.
+"""Each item's most frequent companions in baskets, exactly, even if many baskets are huge.
 
-Pairing the items of a basket is quadratic in its size, which a crawler's visit can't afford. So the
-largest baskets are never paired. Each item instead carries a bit mask of the large baskets that
-hold it, and two masks give the number of those that two items share.
+Pairing the items of a basket is quadratic in its size, which a crawler's visit can't afford. So
+large baskets are never paired. Items that lie in the same large baskets form a family, and families
+are compared through bit masks, 64 baskets at a time.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchtrail.operators.joins import balanced_join, lookup
+from searchtrail.functions.columns import set_hash
+from searchtrail.operators.joins import balanced_join, lookup, tiled_join
 from searchtrail.operators.ranking import first_per_group
 from searchtrail.operators.rows import stack
-from searchtrail.operators.skew import HeavyKeys, heavy_keys
+from searchtrail.operators.sequence import numbered
 from searchtrail.storage.scratch import materialize
 
-_MASK_BITS = 63
-
 
 def top_companions(members: DataFrame, top: int, large_size: int = 100) -> DataFrame:
     """Per ``item``, the ``top`` others that share the most baskets with it, if at least two.
@@ -25,73 +24,106 @@ def top_companions(members: DataFrame, top: int, large_size: int = 100) -> DataF
     decides how a basket is counted, never the result.
     """
     members = materialize(members)
-    sizes = members.groupBy("basket").count().where(F.col("count") > large_size)
-    large = [row.basket for row in sizes.orderBy(F.desc("count")).take(_MASK_BITS)]
-    bits = [F.when(F.col("basket") == basket, 1 << bit) for bit, basket in enumerate(large)]
-    items = materialize(
-        members.groupBy("item")
-        .agg(
-            F.count("*").alias("baskets"),
-            F.bit_or(F.coalesce(*bits, F.lit(0)).cast("bigint")).alias("mask"),
-        )
-        .where("baskets >= 2")
-    )
+    items = materialize(members.groupBy("item").count().where("count >= 2"))
+    members = materialize(balanced_join(members, items, "item", "left_semi"))
+    large = materialize(members.groupBy("basket").count().where(F.col("count") > large_size))
 
-    recurring = balanced_join(members, items, "item", "left_semi")
-    ordinary = recurring.where(~F.col("basket").isin(large))
-    pairs = _pairs(ordinary, heavy_keys(members, "basket")).withColumn("shared", F.lit(1))
-    if len(large) >= 2:
-        pairs = stack([pairs, _best_by_mask(items, top).withColumn("shared", F.lit(0))])
-    candidates = materialize(
-        pairs.where("item <> companion")
+    ordinary = balanced_join(members, large, "basket", "left_anti")
+    counted = (
+        ordinary.join(ordinary.withColumnRenamed("item", "companion"), "basket")
         .groupBy("item", "companion")
-        .agg(F.sum("shared").alias("shared"))
-        .where(F.col("shared") + len(large) >= 2)
+        .agg(F.count("*").alias("shared"))
     )
+    if not large.isEmpty():
+        largest_first = numbered(large, [F.desc("count"), "basket"], "number").drop("count")
+        in_large = lookup(members, largest_first, "basket", "inner").drop("basket")
+        counted = _add_large_baskets(materialize(counted), materialize(in_large), top)
 
-    companions = items.toDF("companion", "companion_baskets", "companion_mask")
-    described = lookup(candidates, companions, "companion", "inner")
-    counted = (
-        lookup(described, items, "item", "inner", heavy=candidates)
-        .withColumn("shared", F.expr("shared + bit_count(mask & companion_mask)"))
-        .where("shared >= 2")
-    )
-    return first_per_group(counted, "item", [F.desc("shared"), "companion"], top).selectExpr(
-        "item",
-        "place",
-        "companion",
-        "shared",
-        "shared / (baskets + companion_baskets - shared) AS jaccard",
+    companions = counted.where("shared >= 2 AND item <> companion")
+    best = materialize(first_per_group(companions, "item", [F.desc("shared"), "companion"], top))
+    return (
+        lookup(best, items.toDF("companion", "companion_count"), "companion", "inner")
+        .join(items, "item")
+        .withColumn("jaccard", F.expr("shared / (count + companion_count - shared)"))
+        .select("item", "place", "companion", "shared", "jaccard")
     )
 
 
-def _pairs(members: DataFrame, heavy: HeavyKeys) -> DataFrame:
-    companions = members.withColumnRenamed("item", "companion")
-    paired = balanced_join(members, companions, "basket", left_heavy=heavy, right_heavy=heavy)
-    return paired.drop("basket")
+def _add_large_baskets(counted: DataFrame, in_large: DataFrame, top: int) -> DataFrame:
+    """Complete the ``counted`` pairs, and add each item's best companions in large baskets alone.
 
+    Any other companion that makes the final list must share an ordinary basket, and so is counted.
+    """
+    families = _families(in_large)
+    overlaps = _Overlaps(lookup(in_large, families, "item", "inner").drop("item").distinct())
 
-def _best_by_mask(items: DataFrame, top: int) -> DataFrame:
-    """Each item's best companions if only the large baskets counted.
+    # Families are numbered by their least items, so only the first few can win a tie.
+    most_shared = F.desc("in_large")
+    nearest = first_per_group(overlaps.of_several(), "family", [most_shared, "other"], top + 1)
+    least = first_per_group(families, "family", ["item"], top + 1)
+    least = least.selectExpr("family AS other", "item AS companion")
+    offers = lookup(materialize(nearest.drop("place")), least, "other", "inner")
+    best = first_per_group(offers, "family", [most_shared, "companion"], top + 1)
+    from_large = lookup(families, best.select("family", "companion", "in_large"), "family", "inner")
 
-    Any other companion that makes the final list must share an ordinary basket, and is found there.
-    Items with equal masks are interchangeable, so masks are matched and not items, and only the
-    least few items of a mask can win a tie. Masks that share two baskets share one that isn't the
-    largest of either, so the lowest bit is never joined on.
-    """
-    in_several = items.where("bit_count(mask) >= 2")
-    later_bits = (
-        f"explode(filter(sequence(0, {_MASK_BITS - 1}), "
-        "bit -> getbit(mask & (mask - 1), bit) = 1)) AS bit"
-    )
-    masks = in_several.select("mask").distinct().selectExpr("mask", later_bits)
-    least = first_per_group(in_several, "mask", ["item"], top + 1).selectExpr(
-        "item AS companion", "mask AS companion_mask", later_bits
+    others = families.toDF("companion", "other", "other_largest")
+    described = lookup(lookup(counted, families, "item"), others, "companion", heavy=counted)
+    completed = overlaps.of(materialize(described.dropna()))
+    return (
+        stack([counted, completed, from_large])
+        .groupBy("item", "companion")
+        .agg(F.max(F.zeroifnull("shared") + F.zeroifnull("in_large")).alias("shared"))
     )
-    matched = (
-        balanced_join(masks, least, "bit")
-        .selectExpr("mask", "companion", "bit", "mask & companion_mask AS common")
-        .where("shiftright(common, bit) = 1 AND bit_count(common) >= 2")
+
+
+def _families(in_large: DataFrame) -> DataFrame:
+    """Each ``item`` with its ``family`` and the number of its ``largest`` basket."""
+    items = materialize(
+        in_large.groupBy("item").agg(
+            set_hash("number").alias("baskets"), F.min("number").alias("largest")
+        )
     )
-    best = first_per_group(matched, "mask", [F.bit_count("common").desc(), "companion"], top + 1)
-    return lookup(in_several, best, "mask", "inner").select("item", "companion")
+    kinds = items.groupBy("baskets").agg(F.min("item").alias("least"))
+    named = lookup(items, numbered(kinds, ["least"], "family"), "baskets", "inner")
+    return materialize(named.select("item", "family", "largest"))
+
+
+class _Overlaps:
+    """How many large baskets a ``family`` and an ``other`` have ``in_large``.
+
+    Families that share two baskets share one that isn't the largest of either. So that basket is
+    left out of the masks, and a crawler that saw every item brings no two families together.
+    """
+
+    def __init__(self, holdings: DataFrame):
+        self._holdings = materialize(holdings)
+        masks = materialize(
+            self._holdings.where("number <> largest")
+            .groupBy(F.expr("number div 64 AS word"), "family", "largest")
+            .agg(F.expr("bit_or(shiftleft(1L, int(number % 64))) AS mask"))
+        )
+        self._in_masks = materialize(
+            tiled_join(masks, masks.toDF("word", "other", "other_largest", "other_mask"), "word")
+            .where("(mask & other_mask) <> 0")
+            .groupBy("family", "other", "largest", "other_largest")
+            .agg(F.expr("sum(bit_count(mask & other_mask)) AS in_masks"))
+        )
+
+    def of_several(self) -> DataFrame:
+        """All pairs of families that share two large baskets or more."""
+        return self._with_largest(self._in_masks).where("in_large >= 2")
+
+    def of(self, pairs: DataFrame) -> DataFrame:
+        in_masks = self._in_masks.drop("largest", "other_largest")
+        return self._with_largest(materialize(lookup(pairs, in_masks, ["family", "other"])))
+
+    def _with_largest(self, pairs: DataFrame) -> DataFrame:
+        """Of two families' largest baskets, only the smaller can belong to the other family too."""
+        asked = pairs.selectExpr(
+            "*",
+            "IF(largest < other_largest, family, other) AS holder",
+            "greatest(largest, other_largest) AS number",
+        )
+        held = self._holdings.selectExpr("family AS holder", "number", "1 AS held")
+        total = F.zeroifnull("in_masks") + F.zeroifnull("held")
+        return lookup(asked, held, ["holder", "number"]).withColumn("in_large", total)

@@ -22,10 +22,14 @@ from searchtrail.operators.skew import (
     heavy_keys,
     is_heavy,
     is_small,
+    shuffle_partitions,
     spread,
 )
 from searchtrail.parallel import run_together
 
+# The rows that each side brings to one tile of ``tiled_join``.
+TILE_SIDE = 256
+
 
 def balanced_join(
     left: DataFrame,
@@ -127,6 +131,32 @@ def fan_out(
     return rows
 
 
+def tiled_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
+    """An inner join of stored rows whose cost lies in the pairs that a key makes, not in its rows.
+
+    A key with 50,000 rows a side is too light for ``balanced_join``, yet makes billions of pairs.
+    Here each key's pairs form a grid of tiles of equal size, and the tiles go to all tasks.
+    """
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(on).agg(F.ceil(F.count("*") / TILE_SIDE).alias(f"{name}s"))
+
+    def placed(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            lookup(rows, grids, on, "inner")
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), f"{own}s"))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+            .drop("_rows", "_columns")
+            # A stated number keeps Spark from merging partitions whose input is small.
+            .repartition(shuffle_partitions(rows.sparkSession), *tile)
+        )
+
+    tile = [on, "_row", "_column"]
+    grids = blocks(left, "_row").join(blocks(right, "_column"), on)
+    others = placed(right, "_column", "_row").hint("merge")
+    return placed(left, "_row", "_column").join(others, tile).drop("_row", "_column")
+
+
 def lookup(
     rows: DataFrame,
     details: DataFrame,

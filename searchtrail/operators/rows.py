@@ -25,6 +25,11 @@ def single_value(rows: DataFrame, aggregate: Column):
     return rows.agg(aggregate).collect()[0][0]
 
 
+def distinct_values(rows: DataFrame, expression: str) -> set:
+    """The values of a SQL expression that has few of them, such as the dates of the rows."""
+    return {value for (value,) in rows.selectExpr(expression).distinct().collect()}
+
+
 def latest_time(rows: DataFrame) -> datetime | None:
     """The greatest ``datetime`` of the rows, or None if they have none."""
     return single_value(rows, F.max("datetime"))

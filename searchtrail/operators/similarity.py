@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchtrail.operators.joins import balanced_join
-from searchtrail.operators.skew import heavy_keys
+from searchtrail.functions.columns import set_hash
+from searchtrail.operators.joins import lookup, tiled_join
 from searchtrail.storage.scratch import materialize
 
 MIN_SET_SIZE = 3
@@ -17,37 +17,66 @@ _BANDS = 40
 def similar_sets(members: DataFrame) -> DataFrame:
     """Pairs ``first`` < ``second`` of sets with a Jaccard index of 0.5 or more, with exact figures.
 
-    ``members`` has distinct pairs of a set's ``name`` and an ``item``. Equal sets are always found.
-    No set is ever gathered in one place: signatures are plain minimums, and candidates are verified
-    by joining their members.
+    ``members`` has distinct pairs of a set's ``name`` and an ``item``. Equal sets are always found,
+    and are searched and verified as one. No set is ever gathered in one place: signatures are plain
+    minimums, and candidates are verified by joining their members.
     """
     members = materialize(members)
-    keys = _band_keys(materialize(_signatures(members)))
-    heavy = heavy_keys(keys, "key")
-    firsts, seconds = (keys.toDF(side, f"{side}_size", "key") for side in ("first", "second"))
-    candidates = materialize(
-        balanced_join(firsts, seconds, "key", left_heavy=heavy, right_heavy=heavy)
-        .where("first < second AND first_size BETWEEN second_size / 2 AND second_size * 2")
-        .drop("key")
-        .distinct()
+    named = materialize(_signatures(members))
+    sets = materialize(named.dropDuplicates(["content"]))
+    items = lookup(members, sets.select("name", "content"), "name", "inner").drop("name")
+    alike = _verified(materialize(_candidates(sets)), materialize(items))
+    equal = sets.selectExpr("content", "content AS other", "size AS shared", "1D AS jaccard")
+
+    names = named.select("content", "name")
+    pairs = materialize(alike.unionByName(equal))
+    firsts = materialize(tiled_join(pairs, names, "content").drop("content"))
+    return (
+        tiled_join(firsts, names.toDF("other", "other_name"), "other")
+        .where("jaccard < 1 OR name < other_name")
+        .select(
+            F.least("name", "other_name").alias("first"),
+            F.greatest("name", "other_name").alias("second"),
+            "shared",
+            "jaccard",
+        )
+    )
+
+
+def _candidates(sets: DataFrame) -> DataFrame:
+    """Pairs of different sets of like size, each from the first band in which they meet."""
+    keys = sets.selectExpr("content", "posexplode(keys) AS (band, key)")
+    crowded = keys.groupBy("key").count().where("count > 1").select("key")
+    entries = materialize(
+        lookup(keys, crowded, "key", "inner")
+        .join(sets, "content")
+        .selectExpr("key", "content", "size", "slice(keys, 1, band) AS earlier")
     )
-    offered = balanced_join(candidates, members.toDF("first", "item"), "first")
     return (
-        offered.join(members.toDF("second", "item"), ["second", "item"])
-        .groupBy("first", "second", "first_size", "second_size")
-        .agg(F.count("*").alias("shared"))
-        .withColumn("jaccard", F.expr("shared / (first_size + second_size - shared)"))
-        .drop("first_size", "second_size")
+        tiled_join(entries, entries.toDF("key", "other", "other_size", "other_earlier"), "key")
+        .where("content < other AND size BETWEEN other_size / 2 AND other_size * 2")
+        .where("NOT arrays_overlap(earlier, other_earlier)")
+        .select("content", "other", (F.col("size") + F.col("other_size")).alias("sizes"))
+    )
+
+
+def _verified(candidates: DataFrame, items: DataFrame) -> DataFrame:
+    return (
+        tiled_join(candidates, items, "content")
+        .join(items.withColumnRenamed("content", "other"), ["other", "item"])
+        .groupBy("content", "other", "sizes")
+        .count()
+        .selectExpr("content", "other", "count AS shared", "count / (sizes - count) AS jaccard")
         .where("jaccard >= 0.5")
     )
 
 
 def _signatures(members: DataFrame) -> DataFrame:
-    """Per set, its size and one key per band.
+    """Per set, its size, a 128-bit hash of its ``content`` and up to one key per band.
 
     A band splits the items into two random halves and keys a set by its least hash in each. Unlike
     two independent MinHashes, these come from two different items, so one item that a third of all
-    sets hold doesn't bring them into one bucket. A last key, for the whole set, pairs equal sets.
+    sets hold doesn't bring them into one bucket.
     """
     hashes = [f"xxhash64(item_hash, {band})" for band in range(_BANDS)]
     bands = [f"min(IF({h} % 2 = 0, {h}, NULL)) ^ min(IF({h} % 2 = 0, NULL, {h}))" for h in hashes]
@@ -56,11 +85,8 @@ def _signatures(members: DataFrame) -> DataFrame:
         .groupBy("name")
         .agg(
             F.count("*").alias("size"),
-            F.expr(f"array({', '.join(bands)}, bit_xor(item_hash))").alias("keys"),
+            set_hash("item").alias("content"),
+            F.expr(f"array_compact(array({', '.join(bands)}))").alias("keys"),
         )
         .where(F.col("size") >= MIN_SET_SIZE)
     )
-
-
-def _band_keys(signatures: DataFrame) -> DataFrame:
-    return signatures.selectExpr("name", "size", "explode(keys) AS key").where("key IS NOT NULL")

@@ -1,4 +1,4 @@
-"""Spark's size estimates for a DataFrame, which cost no job to get."""
+"""What Spark knows about a DataFrame's size and source, which costs no job to get."""
 
 from pyspark.sql import DataFrame
 
@@ -13,6 +13,19 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(_estimated_bytes(leaves.apply(index)) for index in range(leaves.size()))
 
 
+def scan_tasks(rows: DataFrame) -> int:
+    """How many tasks Spark would give to those files, if it had cores to spare."""
+    return input_bytes(rows) // rows.sparkSession._jconf.filesOpenCostInBytes() + 1
+
+
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether ``rows`` come from files through row-wise steps alone, and so in a fixed order."""
+    plan = rows._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter", "Generate", "SubqueryAlias", "View"):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation"
+
+
 def will_be_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()

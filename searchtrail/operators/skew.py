@@ -5,12 +5,14 @@ visit or null. Two session settings tune the detection; results never depend on
 """
 
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass, field
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchtrail.functions.columns import is_among, quoted
-from searchtrail.operators.sizes import input_bytes
+from searchtrail.operators.sizes import input_bytes, is_plain_scan, scan_tasks
 
 MIN_ROWS_SETTING = "spark.searchtrail.skew.minKeyRows"
 MIN_BYTES_SETTING = "spark.searchtrail.skew.minInputBytes"
@@ -48,27 +50,42 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def spread(rows: DataFrame, growth: int) -> DataFrame:
-    """Share out a small input, which Spark gives to few tasks, before it grows about so much."""
-    tasks = min(input_bytes(rows) * growth // _TASK_BYTES, shuffle_partitions(rows.sparkSession))
-    return rows.repartition(tasks) if tasks > 1 and is_small(rows) else rows
+    """Share out rows that are about to grow so much, if their scan leaves most cores idle."""
+    spark = rows.sparkSession
+    wanted = min(input_bytes(rows) * growth // _TASK_BYTES, spark.sparkContext.defaultParallelism)
+    return rows.repartition(wanted) if wanted >= 2 * scan_tasks(rows) else rows
 
 
 def heavy_keys(rows: DataFrame, *key: str, hint: SkewHint = None) -> HeavyKeys:
     """The keys that hold more than one shuffle partition's fair share of the rows.
 
     At most one per shuffle partition can exist, which bounds the result. The estimate comes from
-    a thin sample of the key columns, and small inputs are not measured at all.
+    a thin sample of the key columns and is remembered. Small inputs are not measured at all.
     """
     if hint is not None:
         return heavy_keys(hint, *key) if isinstance(hint, DataFrame) else hint
     if is_small(rows):
         return NO_HEAVY_KEYS
-    min_rows = int(rows.sparkSession.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
-    partitions = shuffle_partitions(rows.sparkSession)
+    spark, hashes = rows.sparkSession, rows.select(F.xxhash64(*key).alias("key"))
+    min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
+    keys = _Keys(hashes, hashes.semanticHash(), input_bytes(rows))
+    return _measure(keys, min_rows, shuffle_partitions(spark))
+
+
+@dataclass(frozen=True)
+class _Keys:
+    """Key hashes, taken to be the same as others with the same plan and input size."""
+
+    hashes: DataFrame = field(compare=False)
+    plan: int
+    input_bytes: int
+
+
+@lru_cache(maxsize=64)
+def _measure(keys: _Keys, min_rows: int, partitions: int) -> HeavyKeys:
     fraction = min(1.0, _EXPECTED_HITS / min_rows)
     largest = (
-        rows.select(F.xxhash64(*key).alias("key"))
-        .sample(fraction, seed=1)
+        keys.hashes.sample(fraction, seed=1)
         .rollup("key")
         .agg(F.count("*").alias("hits"))
         .orderBy(F.desc("hits"), "key")
@@ -89,14 +106,18 @@ def is_heavy(key: Sequence[str], heavy: Collection[int]) -> Column:
 def deal(rows: DataFrame, name: str, chosen: Column) -> DataFrame:
     """Add a column that deals the ``chosen`` rows evenly over the slices; others get slice 0.
 
-    Dealing by position also separates exact copies, which a hash would not. The local sort fixes
-    the positions, so a task that is run again after a lost executor deals the same way.
+    Dealing by position also separates exact copies, which a hash would not. A task that is run
+    again after a lost executor must deal the same way. Files are always read in the same order;
+    after a shuffle the chosen rows, and only those, are sorted locally to fix their positions.
     """
+    dealt = f"int(pmod(xxhash64(monotonically_increasing_id()), {slice_count(rows.sparkSession)}))"
+    if is_plain_scan(rows):
+        return rows.withColumn(name, F.when(chosen, F.expr(dealt)).otherwise(0))
     # Hashing alone skips nulls, so the null flags are needed to tell all rows apart.
     content = ", ".join(f"{column}, isnull({column})" for column in map(quoted, rows.columns))
-    in_fixed_order = rows.sortWithinPartitions(F.when(chosen, F.expr(f"xxhash64({content})")))
-    dealt = f"int(pmod(xxhash64(monotonically_increasing_id()), {slice_count(rows.sparkSession)}))"
-    return in_fixed_order.withColumn(name, F.when(chosen, F.expr(dealt)).otherwise(0))
+    in_fixed_order = rows.where(chosen).sortWithinPartitions(F.expr(f"xxhash64({content})"))
+    others = rows.where(~chosen).withColumn(name, F.lit(0))
+    return in_fixed_order.withColumn(name, F.expr(dealt)).union(others)
 
 
 def copy_to_slices(rows: DataFrame, name: str, chosen: Column) -> DataFrame:

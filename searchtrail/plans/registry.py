@@ -117,7 +117,7 @@ _MODELS = (
         "mart_user_engagement",
         "marts",
         "Searches, clicks and first and last activity per user.",
-        marts.user_engagement,
+        lambda activity: marts.user_engagement(marts.without_fan_out(activity)),
         parents=("mart_search_activity",),
         checks=(NotNull("user_id"), Unique("user_id")),
     ),
@@ -125,7 +125,7 @@ _MODELS = (
         "mart_daily_traffic",
         "marts",
         "Users, searches, clicks and clicking visitors per day.",
-        marts.daily_traffic,
+        lambda activity: marts.daily_traffic(marts.without_fan_out(activity)),
         parents=("mart_search_activity",),
         checks=(NotNull("date"),),
     ),
@@ -133,18 +133,19 @@ _MODELS = (
 MODELS: Models = {model.name: model for model in _MODELS}
 
 
-def _from_staging(summary: Model) -> Model:
+def _from_staging(name: str, summarize: Callable[[DataFrame], DataFrame]) -> Model:
     return replace(
-        summary,
-        build=lambda searches, clicks: summary.build(marts.narrow_activity(searches, clicks)),
+        MODELS[name],
+        build=lambda searches, clicks: summarize(marts.narrow_activity(searches, clicks)),
         parents=("stg_searches", "stg_clicks"),
     )
 
 
 # For building a model alone: the two activity summaries then skip the large fact table.
 STANDALONE_MODELS: Models = {
-    name: _from_staging(model) if model.parents == ("mart_search_activity",) else model
-    for name, model in MODELS.items()
+    **MODELS,
+    "mart_user_engagement": _from_staging("mart_user_engagement", marts.user_engagement),
+    "mart_daily_traffic": _from_staging("mart_daily_traffic", marts.daily_traffic),
 }
 
 

@@ -76,6 +76,20 @@ def write_dataset(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
+def daily_usage(days: Iterable[int]) -> dict[str, list[dict]]:
+    """Raw rows in which one user has a visit with a search and a click on each of the days."""
+    visits = [
+        {"search_id": f"s{day}", "datetime": at(days=day, hours=9), "visit_id": f"v{day}"}
+        | {"user_id": "u", "username": "Ann", "visitor_id": "d"}
+        for day in days
+    ]
+    return {
+        "searches": [{"id": visit["search_id"], **visit} for visit in visits],
+        "clicks": [{"click_id": f"c-{visit['search_id']}", **visit} for visit in visits],
+        "keywords": [{"keyword": "word", **visit} for visit in visits],
+    }
+
+
 def write_files(folder: Path, files: Mapping[str, str]) -> str:
     for key, text in files.items():
         (folder / key).parent.mkdir(parents=True, exist_ok=True)
@@ -101,6 +115,19 @@ def plan_text(rows: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue().split("== Initial Plan ==")[0]
 
 
+def plan_metrics(rows: DataFrame, metric: str) -> list[int]:
+    """One metric of all the plan's steps that have it, after the rows were collected."""
+    values, steps = [], [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while steps:
+        step = steps.pop()
+        if step.metrics().contains(metric):
+            values.append(step.metrics().apply(metric).value())
+        if step.nodeName().endswith("QueryStage"):
+            steps.append(step.plan())
+        steps += map(step.children().apply, range(step.children().size()))
+    return values
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]

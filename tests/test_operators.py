@@ -7,6 +7,7 @@ from datetime import date
 from fractions import Fraction
 from itertools import combinations, permutations
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -15,9 +16,10 @@ from searchtrail.functions.clock import DAY
 from searchtrail.operators.asof import asof_join
 from searchtrail.operators.cooccurrence import top_companions
 from searchtrail.operators.itemsets import frequent_itemsets
-from searchtrail.operators.joins import balanced_join, fan_out, lookup, set_join
+from searchtrail.operators.joins import balanced_join, fan_out, lookup, set_join, tiled_join
 from searchtrail.operators.percentiles import medians, nearest_rank, values_at
 from searchtrail.operators.ranking import top_ranks
+from searchtrail.operators.retrieval import best_by_sum
 from searchtrail.operators.sequence import in_sequence, numbered
 from searchtrail.operators.series import fill_gaps
 from searchtrail.operators.similarity import similar_sets
@@ -243,3 +245,42 @@ def test_similar_sets_are_true_and_nearly_complete(spark):
     found = tuples(similar_sets(frame(spark, members, "name string, item int")))
     assert len(found) == len(set(found)) >= 0.98 * len(true_pairs)
     assert {pair for pair in true_pairs if pair[3] == 1} <= set(found) <= true_pairs
+
+
+def test_two_hundred_large_and_alike_baskets_are_counted_exactly(spark):
+    holds = np.random.default_rng(1).random((200, 2000)) < 0.95
+    shared = holds.T.astype(float) @ holds
+    np.fill_diagonal(shared, 0)
+    expected = [
+        (item, place, other, int(shared[item, other]))
+        for item, order in enumerate(np.argsort(-shared, kind="stable")[:, :5].tolist())
+        for place, other in enumerate(order, start=1)
+    ]
+    members = frame(spark, np.argwhere(holds).tolist(), "basket int, item int")
+    assert_same_rows(top_companions(members, 5).drop("jaccard"), expected)
+
+
+def test_the_pairs_of_one_key_are_spread_over_all_tasks(spark):
+    rows = spark.range(3010).selectExpr("greatest(id, 2999) AS key", "id")
+    pairs = tiled_join(rows, rows.toDF("key", "other"), "key")
+    per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 3000**2 + 10
+    assert len(per_task) == 8 and max(per_task) < 0.25 * sum(per_task)
+
+
+def test_best_sums_equal_those_of_scoring_everything(spark):
+    chance = random.Random(3)
+    lists = [(key, item, chance.random()) for key in range(6) for item in range(key, 300, key + 1)]
+    asks = [(query, key) for query in range(20) for key in chance.sample(range(7), 1 + query % 4)]
+    direct = [(query, 299, 0.5) for query in range(21)]
+    totals = defaultdict(Counter)
+    for query, item, score in direct + [(q, i, s) for q, k in asks for j, i, s in lists if j == k]:
+        totals[query][item] += score
+    found = best_by_sum(
+        frame(spark, asks, "query int, key int"),
+        frame(spark, lists, "key int, item int, score double"),
+        frame(spark, direct, "query int, item int, score double"),
+        top=2,
+    )
+    expected = [(query, *best) for query in totals for best in totals[query].most_common(2)]
+    assert_same_rows(found.select("query", "item", "score"), expected)

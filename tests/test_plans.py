@@ -2,10 +2,15 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from searchtrail.insights.click_rates import insight_click_rate_flag
 from searchtrail.insights.leaders import insight_top_confluence_users
 from searchtrail.insights.visits import insight_visit_timeline
 from searchtrail.models.intermediate import search_sessions, user_profiles
+from searchtrail.models.timeline import visit_timeline
+from searchtrail.operators.joins import lookup
+from searchtrail.operators.skew import deal
 from searchtrail.plans.single_models import stg_clicks, stg_searches
 from searchtrail.sources.raw import open_raw
 from tests.helpers import plan_text, session_settings
@@ -46,3 +51,26 @@ def test_search_sessions_shuffle_each_table_once(spark, small_data):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = plan_text(search_sessions(raw.searches, raw.keywords, raw.groups))
     assert plan.count("Exchange") == 3
+
+
+def test_salting_adds_no_shuffle_of_the_joined_tables(spark, small_data, as_if_huge):
+    raw = open_raw(spark, small_data)
+    named = lookup(raw.searches, raw.clicks.select("user_id", "click_id"), "user_id")
+    plan = plan_text(named)
+    assert "_left_slice" in plan
+    assert (plan.count("Exchange"), plan.count("Sort [")) == (2, 2)
+    assert plan_text(search_sessions(raw.searches, raw.keywords, raw.groups)).count("Exchange") == 3
+
+
+def test_only_heavy_rows_are_sorted_before_they_are_dealt(spark, small_data):
+    shuffled = open_raw(spark, small_data).searches.select("id", "user_id").distinct()
+    heavy, light, _ = plan_text(deal(shuffled, "slice", F.isnull("user_id"))).split("FileScan")
+    assert "Sort [" in heavy and "Filter isnull(user_id" in heavy and "Sort [" not in light
+
+
+def test_an_endless_visit_costs_the_timeline_few_more_shuffles(spark, small_data, as_if_huge):
+    raw = open_raw(spark, small_data)
+    endless = raw.searches.withColumn("visit_id", F.lit("monitor"))
+    plan = plan_text(visit_timeline(endless, raw.clicks, raw.custom_events))
+    # The light visits, the pieces of the heavy one, and two steps on one row per piece.
+    assert len(re.findall(r"\bExchange", plan)) == 4
