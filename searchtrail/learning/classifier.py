@@ -1,90 +1,70 @@
 """Logistic regression over named inputs, fitted with MLlib and kept as a table of weights.
 
-The weights can be read by people, stored like any other table, and applied as a plain column
-expression in a batch or a stream.
+The table has a row for each numeric input, for each value of each text input, and one without an
+input for the constant. It can be read by people and stored like any other, and since it is joined
+to the rows that it scores, a text input may have any number of values.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.feature import FeatureHasher
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchtrail.functions.columns import quoted, sql_text
-from searchtrail.operators.rows import small_table, stack
+from searchtrail.operators.joins import lookup
+from searchtrail.operators.rows import having, small_table, stack
 from searchtrail.storage.scratch import materialize
 
-# The most frequent values of the text inputs get a weight of their own; rarer ones are neutral.
-MAX_CATEGORIES = 200
+# Features are hashed to this many weights. The few that collide share one.
+_SLOTS = 1 << 16
 
+_FEATURES = "input string, category string"
 
-class Feature(NamedTuple):
-    """A numeric input, one value of a text input, or the constant 1 if there is no ``input``."""
 
-    input: str | None = None
-    category: str | None = None
+def fit_weights(examples: DataFrame, inputs: Sequence[str], label: str) -> DataFrame:
+    """Learn the boolean column ``label``.
 
-    def sql(self) -> str:
-        if self.input is None:
-            return "1D"
-        if self.category is None:
-            return f"coalesce(double({quoted(self.input)}), 0D)"
-        return f"double({quoted(self.input)} <=> {sql_text(self.category)})"
-
-
-@dataclass(frozen=True)
-class Classifier:
-    """A yes-or-no model. Null and unseen input values simply carry no evidence."""
-
-    weights: dict[Feature, float]
-
-    @classmethod
-    def fit(cls, examples: DataFrame, inputs: Sequence[str], label: str) -> "Classifier":
-        """Learn the boolean column ``label``.
-
-        Equal examples are merged into one weighted row first, so with coarse inputs the iterations
-        run over a table that hardly grows with the data.
-        """
-        merged = examples.groupBy(*inputs, F.col(label).cast("double").alias("label")).count()
-        # A blank example of each class keeps the model defined with no data or only one class.
-        blanks = small_table(examples.sparkSession, [(0, 1), (1, 1)], "label double, count bigint")
-        merged = materialize(stack([merged, blanks]))
-        features = _features(merged, inputs)
-        values = ", ".join([*map(Feature.sql, features), "0D"])
-        vector = array_to_vector(F.expr(f"array({values})"))
-        regression = LogisticRegression(weightCol="count", regParam=0.002, maxIter=30, tol=1e-4)
-        fitted = regression.fit(merged.withColumn("features", vector))
-        weights = dict(zip(features, map(float, fitted.coefficients)))
-        return cls({Feature(): fitted.intercept, **weights})
-
-    @classmethod
-    def from_table(cls, rows: DataFrame) -> "Classifier":
-        return cls({Feature(row.input, row.category): row.weight for row in rows.collect()})
-
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        rows = [(*feature, weight) for feature, weight in self.weights.items()]
-        return small_table(spark, rows, "input string, category string, weight double")
-
-    def probability(self) -> Column:
-        """The estimate that the label is true, for rows that have the model's inputs."""
-        terms = ", ".join(f"{item.sql()} * {weight!r}D" for item, weight in self.weights.items())
-        log_odds = F.expr(f"aggregate(array({terms}), 0D, (total, term) -> total + term)")
-        return (1 / (1 + F.exp(-log_odds))).alias("probability")
-
-
-def _features(examples: DataFrame, inputs: Sequence[str]) -> list[Feature]:
+    Equal examples are merged into one weighted row first, so with coarse inputs the iterations run
+    over a table that hardly grows with the data.
+    """
+    spark = examples.sparkSession
     texts = [name for name, kind in examples.dtypes if name in inputs and kind == "string"]
-    numbers = [Feature(name) for name in inputs if name not in texts]
-    if not texts:
-        return numbers
-    frequent = (
-        examples.unpivot("count", texts, "input", "category")
-        .where("category IS NOT NULL")
-        .groupBy("input", "category")
-        .agg(F.sum("count").alias("uses"))
-        .orderBy(F.desc("uses"), "input", "category")
+    numbers = [name for name in inputs if name not in texts]
+    merged = examples.groupBy(*inputs, F.col(label).cast("double").alias("label")).count()
+    # A blank example of each class keeps the model defined with no data or only one class.
+    blanks = small_table(spark, [(0, 1), (1, 1)], "label double, count bigint")
+    merged = materialize(stack([merged, blanks]))
+    hasher = FeatureHasher(numFeatures=_SLOTS, inputCols=list(inputs), outputCol="features")
+    regression = LogisticRegression(weightCol="count", regParam=0.002, maxIter=30, tol=1e-4)
+    fitted = regression.fit(hasher.transform(merged))
+
+    features = small_table(spark, [(name, None) for name in numbers], _FEATURES)
+    if texts:
+        values = merged.unpivot([], texts, "input", "category")
+        features = features.union(having(values, "category").distinct())
+    # Hashing a row that has only one feature tells which weight belongs to it.
+    alone = {
+        name: F.when(F.col("input") == name, F.col("category") if name in texts else F.lit(1.0))
+        for name in inputs
+    }
+    slots = hasher.transform(features.withColumns(alone)).select(
+        "input", "category", F.unwrap_udt("features")["indices"][0].alias("slot")
     )
-    return numbers + [Feature(row.input, row.category) for row in frequent.take(MAX_CATEGORIES)]
+    used = [(slot, weight) for slot, weight in enumerate(fitted.coefficients.toArray()) if weight]
+    weights = slots.join(F.broadcast(small_table(spark, used, "slot int, weight double")), "slot")
+    return stack([weights.drop("slot"), small_table(spark, [(fitted.intercept,)], "weight double")])
+
+
+def with_probability(rows: DataFrame, weights: DataFrame) -> DataFrame:
+    """Add the ``probability`` that the label is true. Null and unseen values carry no evidence."""
+    per_input = weights.groupBy("input").agg(F.max(F.when(F.isnull("category"), F.col("weight"))))
+    scored, log_odds = rows, F.lit(0.0)
+    for name, weight in sorted(per_input.collect(), key=str):
+        if weight is not None:
+            log_odds += weight * (F.zeroifnull(name) if name else 1)
+            continue
+        own = weights.where(F.col("input") == name).select("category", "weight")
+        scored = lookup(scored, own.toDF(name, f"_weight_of_{name}"), name, heavy=rows)
+        log_odds += F.zeroifnull(f"_weight_of_{name}")
+    return scored.select(*rows.columns, (1 / (1 + F.exp(-log_odds))).alias("probability"))

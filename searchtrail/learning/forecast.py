@@ -2,20 +2,23 @@
 
 from datetime import datetime, time
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from searchtrail.functions.clock import DAY, HOUR, hour_start, wall_clock
+from searchtrail.functions.clock import DAY, HOUR, hour_start, interval, wall_clock
 from searchtrail.operators.rows import latest_time, no_rows, small_table, stack
-from searchtrail.operators.series import fill_gaps
 from searchtrail.sources.raw import Source, open_raw
 
 
-def forecast_hourly_searches(spark: SparkSession, source: Source, weeks: int = 12) -> DataFrame:
-    """Forecast the last seven whole days from the ``weeks`` before them, beside what happened.
+def forecast_hourly_searches(
+    spark: SparkSession, source: Source, halving_weeks: int = 8
+) -> DataFrame:
+    """Forecast the last seven whole days from all history before them, beside what happened.
 
     An hour's forecast is the typical volume of its weekday times that hour's typical share of a
     working day or a weekend day. Medians and capped counts keep outages and bursts out of both.
+    A week weighs less with age, half as much after ``halving_weeks``. Weeks without any search are
+    pauses and say nothing about the volume.
     """
     searches = open_raw(spark, source).valid("searches")
     latest = latest_time(searches)
@@ -32,25 +35,39 @@ def forecast_hourly_searches(spark: SparkSession, source: Source, weeks: int = 1
         .agg(F.count_distinct("id").alias("actual"))
     )
 
-    # From here on there is one row per hour.
+    # From here on there is one row per hour of each week that has a search.
     hour = F.col("hour_start")
-    days_before = F.datediff(F.lit(start.date()), hour.cast("date"))
-    is_history = days_before.between(1, 7 * weeks)
-    is_weekend = F.weekday(hour) >= 5
-    like_hours = Window.partitionBy(is_weekend, F.hour(hour))
-    usual = F.median("seen").over(like_hours)
-    ceiling = usual + 3 * F.sqrt(usual + 1)
-    share = F.try_divide(
-        F.avg("capped").over(like_hours), F.avg("capped").over(Window.partitionBy(is_weekend))
+    age = F.ceil(F.datediff(F.lit(start.date()), hour.cast("date")) / 7)
+    week_start = wall_clock(start) - interval(7 * DAY) * F.col("age")
+    hours = (
+        counts.groupBy(age.alias("age"))
+        .agg(F.min(hour).alias("first_hour"))
+        .where("age >= 0")
+        .withColumn("first_hour", F.min("first_hour").over(Window.partitionBy()))
+        .withColumn("number", F.explode(F.sequence(F.lit(0), F.lit(7 * 24 - 1))))
+        .withColumn("hour_start", week_start + interval(HOUR) * F.col("number"))
+        .where("hour_start >= first_hour")
+        .join(counts, "hour_start", "left")
+        .fillna(0, "actual")
+        .withColumn("weight", F.ceil(1e6 / (1 + (F.col("age") / halving_weeks) ** 2)))
     )
-    level = F.median("day_mean").over(Window.partitionBy(F.weekday(hour)))
-    overall = F.avg("capped").over(Window.partitionBy())
+
+    def median(value: str, *group: Column) -> Column:
+        return F.percentile(value, 0.5, F.col("weight")).over(Window.partitionBy(*group))
+
+    def mean(*group: Column) -> Column:
+        weight, among = F.when(is_history, F.col("weight") * 1.0), Window.partitionBy(*group)
+        return F.sum(weight * F.col("capped")).over(among) / F.sum(weight).over(among)
+
+    is_history, is_weekend = F.col("age") > 0, F.weekday(hour) >= 5
+    usual = median("seen", is_weekend, F.hour(hour))
+    share = F.try_divide(mean(is_weekend, F.hour(hour)), mean(is_weekend))
+    level = median("day_mean", F.weekday(hour))
     return (
-        fill_gaps(counts, "hour_start", HOUR)
-        .withColumn("seen", F.when(is_history, F.col("actual")))
-        .withColumn("capped", F.when(is_history, F.least("seen", ceiling)))
-        .withColumn("day_mean", F.avg("capped").over(Window.partitionBy(F.to_date(hour))))
-        .withColumn("forecast", F.coalesce(level * share, overall, F.lit(0.0)))
-        .where((hour >= wall_clock(start)) & (hour < wall_clock(end)))
+        hours.withColumn("seen", F.when(is_history, F.col("actual")))
+        .withColumn("capped", F.when(is_history, F.least("seen", usual + 3 * F.sqrt(usual + 1))))
+        .withColumn("day_mean", mean(F.to_date(hour)))
+        .withColumn("forecast", F.coalesce(level * share, level, mean(), F.lit(0.0)))
+        .where("age = 0")
         .select("hour_start", "actual", "forecast")
     )

@@ -6,24 +6,31 @@ for a query, it is taken to stand there in that query's later searches. Only the
 count as showings, because the click that revealed the document would overstate its appeal.
 """
 
+import math
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from searchtrail.models.terms import with_query
 from searchtrail.operators.joins import set_join
-from searchtrail.operators.rows import having, small_table
+from searchtrail.operators.rows import having
 from searchtrail.operators.sequence import in_sequence
 from searchtrail.sources.raw import Source, open_raw
 from searchtrail.storage.scratch import materialize
 from searchtrail.storage.warehouse import Target, open_warehouse
 
-# Ranks beyond the first page of ten have too few clicks to be told apart, and share this position.
-LAST_POSITION = 11
-
 # Every document starts with this many clicks' worth of average appeal.
 _PRIOR_CLICKS = 2.0
-# No single click counts for more than this many clicks at the top.
-_MAX_CLICK_WEIGHT = 20.0
+
+# The logarithm of the click rate is a smooth curve over that of the rank, with a knot at every
+# half doubling up to the greatest integer. Where clicks are few, it falls as one over the rank.
+_KNOTS = 128
+_PRIOR_SLOPE = -math.log(2) / 2
+_SLOPE_STIFFNESS, _BEND_STIFFNESS = 2.0, 10.0
+
+# The counts come to the driver in this many bins per knot, whatever the number of ranks.
+_BINS_PER_KNOT = 8
 
 
 def click_position_bias(
@@ -39,16 +46,15 @@ def click_position_bias(
     clicks = (
         having(raw.clicks, "document_url")
         .where("click_rank >= 1")
-        .withColumn("position", F.least("click_rank", F.lit(LAST_POSITION)).cast("int"))
+        .withColumn("position", F.col("click_rank"))
     )
     showings = materialize(_showings(with_query(raw.valid("searches")), clicks))
-    rates = _fit_click_rates(showings, steps)
-    pulls = [rate / rates[0] for rate in rates]
-    open_warehouse(spark, target).replace(
-        "learned", "rank_pull", small_table(spark, enumerate(pulls, 1), "position int, pull double")
-    )
+    curve = _fit_click_rates(showings, steps)
+    pull = _by_position(curve - curve[0])
+    pulls = clicks.select("position").distinct().withColumn("pull", pull)
+    open_warehouse(spark, target).replace("learned", "rank_pull", pulls)
 
-    weight = _by_position([min(1 / pull, _MAX_CLICK_WEIGHT) for pull in pulls])
+    weight = 1 / pull
     documents = clicks.groupBy("document_url").agg(
         F.count("*").alias("clicks"),
         F.avg("click_rank").alias("average_click_rank"),
@@ -56,13 +62,19 @@ def click_position_bias(
         (F.sum(weight * F.col("click_rank")) / F.sum(weight)).alias("corrected_rank"),
     )
     appeals = showings.groupBy("document_url").agg(
-        _appeal(F.sum("clicks"), F.sum(F.col("showings") * _by_position(rates))).alias("appeal")
+        _appeal(F.sum("clicks"), F.sum(F.col("showings") * _by_position(curve))).alias("appeal")
     )
     return documents.join(appeals, "document_url", "left").fillna({"appeal": 1.0})
 
 
-def _by_position(values: list[float]) -> Column:
-    return F.element_at(F.lit(values), F.col("position"))
+def _knot() -> Column:
+    return 2 * F.log2("position")
+
+
+def _by_position(curve: np.ndarray) -> Column:
+    logarithms = F.expr(f"array({', '.join(f'{value}D' for value in curve)})")
+    left = F.floor(_knot()).cast("int")
+    return F.exp(logarithms[left] + (_knot() - left) * (logarithms[left + 1] - logarithms[left]))
 
 
 def _appeal(clicks: Column, expected_clicks: Column) -> Column:
@@ -88,22 +100,35 @@ def _showings(searches: DataFrame, clicks: DataFrame) -> DataFrame:
     )
 
 
-def _fit_click_rates(showings: DataFrame, steps: int) -> list[float]:
-    """An average document's click rate per position, fitting rates and appeals in turn."""
+def _fit_click_rates(showings: DataFrame, steps: int) -> np.ndarray:
+    """An average document's log click rate at each knot, fitting rates and appeals in turn."""
     document = Window.partitionBy("document_url")
     appeal = F.lit(1.0)
     for _ in range(steps):
-        totals = (
+        bins = (
             showings.withColumn("chances", F.col("showings") * appeal)
-            .groupBy("position")
-            .agg(F.sum("clicks").alias("clicks"), F.sum("chances").alias("chances"))
+            .groupBy(F.round(_knot() * _BINS_PER_KNOT) / _BINS_PER_KNOT)
+            .agg(F.sum("clicks"), F.sum("chances"))
         )
-        found = {row.position: (row.clicks, row.chances) for row in totals.collect()}
-        rates = []
-        for position in range(1, LAST_POSITION + 1):
-            # One click's worth of the position above stands in where there is little evidence.
-            clicks, chances = found.get(position, (0, 0.0))
-            rates.append((clicks + 1) / (chances + 1 / (rates[-1] if rates else 0.5)))
-        expected = F.sum(F.col("showings") * _by_position(rates)).over(document)
+        curve = _fit_curve(*np.array(sorted(bins.collect())).reshape(-1, 3).T)
+        expected = F.sum(F.col("showings") * _by_position(curve)).over(document)
         appeal = _appeal(F.sum("clicks").over(document), expected)
-    return rates
+    return curve
+
+
+def _fit_curve(knots: np.ndarray, clicks: np.ndarray, chances: np.ndarray) -> np.ndarray:
+    """Penalized Poisson regression, by Newton's method with steps of limited length."""
+    # One click in two showings at the top keeps the curve defined without data.
+    knots, clicks, chances = np.append(knots, 0), np.append(clicks, 1), np.append(chances, 2)
+    basis = np.maximum(1 - abs(knots[:, None] - np.arange(_KNOTS)), 0)
+    slopes, bends = (np.diff(np.eye(_KNOTS), order, axis=0) for order in (1, 2))
+    penalty = _SLOPE_STIFFNESS * slopes.T @ slopes + _BEND_STIFFNESS * bends.T @ bends
+    curve = prior = _PRIOR_SLOPE * np.arange(_KNOTS)
+    for _ in range(100):
+        expected = chances * np.exp(basis @ curve)
+        gradient = basis.T @ (clicks - expected) - penalty @ (curve - prior)
+        step = np.linalg.solve((basis.T * expected) @ basis + penalty, gradient)
+        curve = curve + step / max(abs(step).max(), 1)
+        if abs(step).max() < 1e-8:
+            break
+    return curve

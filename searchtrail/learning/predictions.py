@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from searchtrail.analytics.audience import user_searches
 from searchtrail.functions.clock import DAY, interval
-from searchtrail.learning.classifier import Classifier
+from searchtrail.learning.classifier import fit_weights, with_probability
 from searchtrail.learning.holdout import HOLDOUT, cutoff_time
 from searchtrail.models.clicked import mark_clicked
 from searchtrail.operators.skew import NO_HEAVY_KEYS
@@ -52,10 +52,10 @@ def predict_search_click(
     )
     searches = materialize(mark_clicked(earliest_rows, raw.clicks, NO_HEAVY_KEYS))
     is_past = F.col("datetime") <= cutoff_time(raw.valid("searches"), holdout)
-    learned = Classifier.fit(searches.where(is_past), list(inputs), "clicked")
-    stored = warehouse.replace("learned", "search_click", learned.to_table(spark))
-    model = Classifier.from_table(stored)
-    return searches.where(~is_past).select("search_id", "clicked", model.probability())
+    learned = fit_weights(searches.where(is_past), list(inputs), "clicked")
+    stored = warehouse.replace("learned", "search_click", learned)
+    scored = with_probability(searches.where(~is_past), stored)
+    return scored.select("search_id", "clicked", "probability")
 
 
 def predict_user_return(
@@ -74,14 +74,14 @@ def predict_user_return(
 
     habits = ["active_days", "recent_days", "days_since_last", "days_since_first"]
     examples = _habits(active_days, [horizon.days, horizon.days * 3 // 2], horizon.days)
-    model = Classifier.fit(examples, habits, "returned")
+    weights = fit_weights(examples, habits, "returned")
     totals = searches.where(is_past).groupBy("user_id").agg(
         F.count_distinct("id").alias("past_searches")
     )
     return (
-        _habits(active_days, [0], horizon.days)
+        with_probability(_habits(active_days, [0], horizon.days), weights)
         .join(totals, "user_id")
-        .select("user_id", "past_searches", "returned", model.probability())
+        .select("user_id", "past_searches", "returned", "probability")
     )
 
 

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchtrail.functions.text import is_filled
@@ -11,17 +11,15 @@ from searchtrail.models.clicked import clicked_documents
 from searchtrail.models.terms import with_query
 from searchtrail.operators.joins import lookup
 from searchtrail.operators.ranking import first_per_group
+from searchtrail.operators.retrieval import best_by_sum
 from searchtrail.operators.rows import having, stack
-from searchtrail.operators.sequence import in_sequence, numbered
-from searchtrail.operators.skew import spread
+from searchtrail.operators.sequence import NUMBER, in_sequence
+from searchtrail.parallel import run_together
 from searchtrail.sources.raw import Source, open_raw
 from searchtrail.storage.scratch import materialize
 
-# A document or word is evidence for another document if it led there at least this often.
-_MIN_CONFIDENCE = 0.01
-
-# How many places apart in a user's history two documents may be to count as related.
-_REACH = 8
+# Shrinks the shares within an interest that has few clicks.
+_INTEREST_PRIOR_CLICKS = 20
 
 # One word of a query weighs as much as this many picks of the query itself.
 _WORD_WEIGHT = 4.0
@@ -29,69 +27,78 @@ _WORD_WEIGHT = 4.0
 _WORD_PRIOR_PICKS = 5
 
 
-def _rules(counts: DataFrame, key: str) -> DataFrame:
-    """The association rules from ``key`` to a document: their ``count`` and the key's ``total``."""
-    counts = materialize(counts)
-    totals = counts.groupBy(key).agg(F.sum("count").alias("total"))
-    is_confident = F.col("count") >= _MIN_CONFIDENCE * F.col("total")
-    return materialize(lookup(counts, totals, key, "inner").where(is_confident))
-
-
 def recommend_documents(
-    spark: SparkSession, source: Source, top: int = 10, holdout: timedelta = HOLDOUT
+    spark: SparkSession, source: Source, top: int = 10, holdout: timedelta = HOLDOUT, steps: int = 2
 ) -> DataFrame:
     """For each user, the ``top`` documents they haven't clicked, from clicks before the holdout.
 
-    Each of a user's documents votes for those that other people clicked shortly before or after it.
-    Popularity breaks ties and fills short lists. Users are never scored against all documents, so
-    the work grows in step with the clicks.
+    Documents with the same readers form an interest. A document scores by its share of its
+    interest's clicks, times the number of documents that the user knows there. Popularity fills
+    short lists. Whole histories count, yet documents are never paired and users never scored
+    against all of them, so the work grows in step with the clicks.
     """
     clicks = having(open_raw(spark, source).clicks, "datetime", "document_url").where(
         is_filled("user_id")
     )
-    first_clicks = (
-        clicks.where(F.col("datetime") <= cutoff_time(clicks, holdout))
-        .groupBy("user_id", "document_url")
-        .agg(F.min("datetime").alias("datetime"))
-    )
-    history = materialize(
-        in_sequence(materialize(first_clicks), "user_id", ["datetime", "document_url"]).select(
-            "user_id", "document_url", F.col("sequence_number").alias("turn")
-        )
-    )
+    past = clicks.where(F.col("datetime") <= cutoff_time(clicks, holdout))
+    history = materialize(past.select("user_id", "document_url").distinct())
+    documents = _interests(history, steps)
 
-    seeds = spread(history, growth=50).withColumnRenamed("document_url", "seed")
-    related = _related_documents(seeds, history)
-    votes = lookup(seeds.drop("turn"), related, "seed", "inner").selectExpr(
-        "user_id", "document_url", "count / total AS score"
+    totals = documents.groupBy("interest").agg(F.sum("clicks").alias("total"))
+    shares = lookup(documents, totals, "interest").withColumn(
+        "share", F.col("clicks") / (F.col("total") + _INTEREST_PRIOR_CLICKS)
     )
+    fillers = documents.withColumns({"interest": F.lit(0), "share": 1e-9 * F.log1p("clicks")})
     scores = (
-        stack([votes, _popular_fillers(history, top)])
+        stack(run_together(lambda rows: _offers(history, rows, top), [shares, fillers]))
         .groupBy("user_id", "document_url")
-        .agg(F.round(F.sum("score"), 12).alias("score"))
+        .agg(F.max("score").alias("score"))
         .join(history, ["user_id", "document_url"], "left_anti")
     )
     best = first_per_group(scores, "user_id", [F.desc("score"), "document_url"], top)
     return best.select("user_id", "place", "document_url", "score")
 
 
-def _related_documents(seeds: DataFrame, history: DataFrame) -> DataFrame:
-    later_turns = F.explode(F.sequence(F.col("turn") + 1, F.col("turn") + _REACH))
-    earlier = seeds.withColumn("turn", later_turns)
-    both_ways = "stack(2, seed, document_url, document_url, seed) AS (seed, document_url)"
-    pairs = earlier.join(history, ["user_id", "turn"]).selectExpr(both_ways)
-    return _rules(pairs.groupBy("seed", "document_url").count(), "seed")
+def _interests(history: DataFrame, steps: int) -> DataFrame:
+    """Each document's ``clicks`` and ``interest``, by label propagation on bipartite modularity.
 
+    Users and documents take turns to join the interest that they have most links to, beyond what
+    its size would give by chance. Users start out in the interest of their best-known document.
+    """
+    all_clicks = history.count()
+
+    def follow(leaders: DataFrame, leader: str, follower: str, gain: Column) -> DataFrame:
+        sizes = leaders.groupBy("interest").agg(F.sum("clicks").alias("size"))
+        own = history.groupBy(follower).agg(F.count("*").alias("clicks"))
+        linked = lookup(history, leaders.drop("clicks"), leader)
+        links = materialize(linked.groupBy(follower, "interest").count())
+        return materialize(
+            lookup(lookup(links, sizes, "interest"), own, follower, heavy=links)
+            .groupBy(follower, "clicks")
+            .agg(F.max(F.struct(gain, "interest"))["interest"].alias("interest"))
+        )
 
-def _popular_fillers(history: DataFrame, top: int) -> DataFrame:
-    """Offer each user the ``top`` most popular documents, and one more per document they know."""
-    audiences = materialize(history.groupBy("document_url").count())
-    popularity = numbered(audiences, [F.desc("count"), "document_url"], "rank")
-    last_rank = F.col("turn") + top
-    ranks = F.sequence(F.when(F.col("turn") == 1, 1).otherwise(last_rank), last_rank)
-    offers = history.select("user_id", F.explode(ranks).alias("rank"))
-    return lookup(offers, popularity, "rank", "inner").selectExpr(
-        "user_id", "document_url", "1e-4 / rank AS score"
+    beyond_chance = F.col("count") - F.col("size") / all_clicks * F.col("clicks")
+    documents = materialize(
+        history.groupBy("document_url").agg(
+            F.count("*").alias("clicks"), F.xxhash64("document_url").alias("interest")
+        )
+    )
+    for step in range(steps):
+        gain = beyond_chance if step else F.col("size")
+        users = follow(documents, "document_url", "user_id", gain)
+        documents = follow(users, "user_id", "document_url", beyond_chance)
+    return documents
+
+
+def _offers(history: DataFrame, documents: DataFrame, top: int) -> DataFrame:
+    """The ``top`` documents of each of a user's interests, and one more per document they know."""
+    ranked = materialize(in_sequence(documents, "interest", [F.desc("share"), "document_url"]))
+    known = lookup(history, ranked.select("document_url", "interest"), "document_url")
+    ranks = F.explode(F.sequence(F.lit(1), F.col("count") + top))
+    wanted = materialize(known.groupBy("user_id", "interest").count()).withColumn(NUMBER, ranks)
+    return lookup(wanted, ranked, ["interest", NUMBER], "inner").selectExpr(
+        "user_id", "document_url", "count * share AS score"
     )
 
 
@@ -114,7 +121,10 @@ def rank_documents_for_query(
 
     words = F.explode(F.array_distinct(F.regexp_extract_all("query", F.lit(r"(?U)(\S+)"))))
     by_word = picks.withColumn("word", words).groupBy("word", "document_url")
-    word_model = _rules(by_word.agg(F.sum("count").alias("count")), "word")
+    by_word = materialize(by_word.agg(F.sum("count").alias("count")))
+    totals = by_word.groupBy("word").agg(F.sum("count").alias("total"))
+    word_score = _WORD_WEIGHT * F.col("count") / (F.col("total") + _WORD_PRIOR_PICKS)
+    word_lists = lookup(by_word, totals, "word").select("word", "document_url", word_score)
     favourites = (
         picks.groupBy("document_url")
         .agg(F.sum("count").alias("count"))
@@ -122,17 +132,12 @@ def rank_documents_for_query(
         .limit(top)
         .agg(F.collect_list(F.struct("document_url", (1e-6 * F.log1p("count")).alias("score"))))
     )
-    asked_words = spread(asked, growth=50).select("query_no", words.alias("word"))
-    word_score = _WORD_WEIGHT * F.col("count") / (F.col("total") + _WORD_PRIOR_PICKS)
-    evidence = [
-        lookup(picks, asked, "query", "inner").withColumn("score", F.col("count").cast("double")),
-        lookup(asked_words, word_model, "word", "inner").withColumn("score", word_score),
-        asked.withColumn("fillers", favourites.scalar()).select("query_no", F.inline("fillers")),
-    ]
-    scores = (
-        stack(rows.select("query_no", "document_url", "score") for rows in evidence)
-        .groupBy("query_no", "document_url")
-        .agg(F.round(F.sum("score"), 12).alias("score"))
-    )
-    best = first_per_group(scores, "query_no", [F.desc("score"), "document_url"], top)
+    own_picks = lookup(picks, asked, "query", "inner").select("query_no", "document_url", "count")
+    fillers = asked.withColumn("best", favourites.scalar()).select("query_no", F.inline("best"))
+    best = best_by_sum(
+        asked.select("query_no", words).toDF("query", "key"),
+        word_lists.toDF("key", "item", "score"),
+        own_picks.union(fillers).toDF("query", "item", "score"),
+        top,
+    ).selectExpr("query AS query_no", "place", "item AS document_url")
     return best.join(asked, "query_no").select("query", "place", "document_url")

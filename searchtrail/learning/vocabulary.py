@@ -18,6 +18,9 @@ from searchtrail.storage.scratch import materialize
 # If all words moved at once, two linked words would swap topics forever.
 _MOVING_PERCENT = 70
 
+# Every word is taken to have this many more swaps, with words that were never seen.
+_PRIOR_SWAPS = 3
+
 
 def keyword_topics(
     spark: SparkSession, source: Source, topics: int = 12, min_searches: int = 5, steps: int = 6
@@ -96,8 +99,10 @@ def learn_keyword_synonyms(
 
     ``visits`` counts the visits with such a swap in either direction. ``similarity`` is that count
     over the geometric mean of both words' swaps with any word, so a word that replaces everything
-    resembles nothing. Words one edit apart are typos being corrected, and don't count. A search's
-    other words are compared as one hash and never gathered.
+    resembles nothing, and it is shrunk where it rests on few visits. A swap needs another word to
+    stay, since one lone word after another is just a change of topic. Typos one edit apart don't
+    count, nor do spellings that differ only in accents or Unicode form. A search's other words are
+    compared as one hash and never gathered.
     """
     raw = open_raw(spark, source)
     uses = materialize(search_words(raw.keywords).withColumn("word_hash", F.xxhash64("word")))
@@ -110,7 +115,9 @@ def learn_keyword_synonyms(
     )
     other_words = F.col("all_words").bitwiseXOR(F.col("word_hash"))
     blanks = materialize(
-        lookup(uses, searches, "search_id", "inner").select(
+        lookup(uses, searches, "search_id", "inner")
+        .where(other_words != 0)
+        .select(
             F.struct("earliest.visit_id", other_words.alias("other_words")).alias("blank"),
             "earliest.datetime",
             "word",
@@ -121,6 +128,7 @@ def learn_keyword_synonyms(
         in_sequence(blanks, "blank", ["datetime", "word"], previous=previous)
         .where(F.col("datetime") - F.col("since") <= interval(within))
         .where(F.levenshtein("word", "synonym", threshold=1) == -1)
+        .where("word COLLATE UNICODE_CI_AI <> synonym COLLATE UNICODE_CI_AI")
         .selectExpr("blank.visit_id", "stack(2, word, synonym, synonym, word) AS (word, synonym)")
         .groupBy("word", "synonym")
         .agg(F.count_distinct("visit_id").alias("visits"))
@@ -130,7 +138,8 @@ def learn_keyword_synonyms(
     for side in ("word", "synonym"):
         totals = swaps.groupBy(side).agg(F.sum("visits").cast("double").alias(f"{side}_swaps"))
         pairs = lookup(pairs, totals, side, heavy=swaps)
-    scored = pairs.withColumn("similarity", F.expr("visits / sqrt(word_swaps * synonym_swaps)"))
+    all_swaps = F.sqrt(F.col("word_swaps") * F.col("synonym_swaps")) + _PRIOR_SWAPS
+    scored = pairs.withColumn("similarity", F.col("visits") / all_swaps)
     return first_per_group(scored, "word", [F.desc("similarity"), "synonym"], top).select(
         "word", "place", "synonym", "visits", "similarity"
     )

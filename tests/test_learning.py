@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from searchtrail.definitions import expand, sql_definition
+from searchtrail.learning.classifier import fit_weights, with_probability
 from searchtrail.learning.forecast import forecast_hourly_searches
 from searchtrail.learning.holdout import HOLDOUT, cutoff_time
 from searchtrail.learning.position_bias import click_position_bias
@@ -19,7 +20,7 @@ from searchtrail.learning.segments import segment_users
 from searchtrail.learning.vocabulary import keyword_topics, learn_keyword_synonyms
 from searchtrail.parallel import run_together
 from searchtrail.sources.raw import RawTables, open_raw
-from tests.helpers import at, raw_tables, sql_rows, tuples
+from tests.helpers import at, frame, raw_tables, sql_rows, tuples
 
 MODELS = (
     click_position_bias,
@@ -106,7 +107,9 @@ def test_later_searches_do_not_reach_the_return_model(spark, small_data):
     assert after == pytest.approx(before)
 
 
-@pytest.mark.parametrize(("dataset", "gain"), [("odd_data", 0), ("large_data", 1.6)])
+@pytest.mark.parametrize(
+    ("dataset", "gain"), [("odd_data", 0.9), ("medium_data", 1.1), ("large_data", 1.7)]
+)
 def test_recommendations_are_new_complete_and_beat_popularity(spark, request, dataset, gain):
     dataset = request.getfixturevalue(dataset)
     statement = """
@@ -227,7 +230,8 @@ def test_topics_hold_more_links_than_chance(spark, request, dataset):
 def test_words_swapped_in_the_same_context_are_synonyms(spark):
     visits = [["laptop battery", "Notebook battery"], ["notebook dock", "laptop dock"]]
     visits += [["printer jam", "vpn login"]] * 3 + [["reset password", "reset pin"]]
-    visits += [["prnter jam", "printer jam"]] * 3
+    visits += [["prnter jam", "printer jam"], ["printer", "holiday"]] * 3
+    visits += [["r\u00e9sum\u00e9 form", "re\u0301sume\u0301 form"]] * 3
     searches, keywords = [], []
     for visit, queries in enumerate(visits):
         for minute, query in enumerate(queries):
@@ -235,7 +239,7 @@ def test_words_swapped_in_the_same_context_are_synonyms(spark):
             searches.append({"id": key, "visit_id": str(visit), "datetime": at(minutes=minute)})
             keywords += [{"search_id": key, "keyword": word} for word in query.split() * 2]
     found = learn_keyword_synonyms(spark, raw_tables(spark, searches=searches, keywords=keywords))
-    assert tuples(found) == [("laptop", 1, "notebook", 2, 1.0), ("notebook", 1, "laptop", 2, 1.0)]
+    assert tuples(found) == [("laptop", 1, "notebook", 2, 0.4), ("notebook", 1, "laptop", 2, 0.4)]
 
 
 def test_synonyms_lead_to_the_same_documents_though_clicks_are_never_read(spark, large_data):
@@ -282,3 +286,64 @@ def test_position_bias_recovers_a_known_pull_and_appeal(spark, warehouse):
     assert [pulls[rank] * rank for rank in (1, 2, 3, 4)] == pytest.approx([1] * 4, rel=0.1)
     good, poor = ([found[d] for d in found if appeal[d] == level] for level in (0.8, 0.2))
     assert np.mean(good) / np.mean(poor) == pytest.approx(4, rel=0.25)
+
+
+def test_the_pull_keeps_falling_down_to_rank_30(spark, warehouse):
+    searches = [
+        {"id": str(number), "query_expression": "q", "datetime": at(minutes=number)}
+        for number in range(1800)
+    ]
+    clicks = [
+        {"search_id": str(number), "document_url": f"at-{rank}", "click_rank": rank}
+        for rank in range(1, 31)
+        for number in range(0, 1800, 2 * rank)
+    ]
+    clicks.append({"search_id": "0", "document_url": "stray", "click_rank": 2**63 - 1})
+    raw = raw_tables(spark, searches=searches, clicks=clicks)
+    found = {row[0]: row for row in click_position_bias(spark, raw, warehouse).collect()}
+    pulls = dict(tuples(warehouse.table("learned", "rank_pull").read()))
+    assert [pulls[rank] * rank for rank in (11, 20, 30)] == pytest.approx([1] * 3, rel=0.1)
+    assert found["at-30"].corrected_clicks == pytest.approx(found["at-1"].clicks, rel=0.1)
+
+
+def test_a_word_that_led_to_101_documents_still_ranks_them(spark):
+    picks = [("printer", f"printer-{n}") for n in range(101)]
+    picks += [("vpn", f"vpn-{n}") for n in range(10)] * 3
+    searches = [{"id": url, "query_expression": query, "datetime": at()} for query, url in picks]
+    searches += [{**search, "id": f"again-{search['id']}"} for search in searches[101:]]
+    clicks = [
+        {"search_id": s["id"], "document_url": s["id"].removeprefix("again-"), "datetime": at()}
+        for s in searches
+    ]
+    searches.append({"id": "new", "query_expression": "printer jam", "datetime": at(days=30)})
+    ranked = rank_documents_for_query(spark, raw_tables(spark, searches=searches, clicks=clicks))
+    assert [row.document_url[:7] for row in ranked.collect()] == ["printer"] * 10
+
+
+def test_documents_far_apart_in_histories_are_related(spark):
+    histories = {f"u{n}": ["first", *(f"own-{n}-{i}" for i in range(12)), "last"] for n in range(5)}
+    histories |= {f"other{n}": ["popular"] for n in range(20)} | {"newcomer": ["first"]}
+    clicks = [
+        {"user_id": user, "document_url": url, "datetime": at(minutes=turn)}
+        for user, urls in histories.items()
+        for turn, url in enumerate(urls)
+    ]
+    clicks.append({"user_id": "late", "document_url": "first", "datetime": at(days=30)})
+    best = recommend_documents(spark, raw_tables(spark, clicks=clicks), top=1)
+    assert best.where("user_id = 'newcomer'").first().document_url == "last"
+
+
+def test_history_before_a_long_pause_still_shapes_the_forecast(spark):
+    times = [at(hours=hour) for hour in range(4 * 168)] + [at(weeks=40), at(days=-738_000)]
+    searches = [{"id": f"{n}{copy}", "datetime": t} for n, t in enumerate(times) for copy in "ab"]
+    week = forecast_hourly_searches(spark, raw_tables(spark, searches=searches)).collect()
+    assert [row.forecast for row in week] == pytest.approx([2] * 168, rel=0.01)
+
+
+def test_every_one_of_many_categories_gets_its_weight(spark):
+    rows = [(f"route-{number}", number % 2 == 0) for number in range(300)] * 3
+    examples = frame(spark, rows, "route string, clicked boolean")
+    weights = fit_weights(examples, ["route"], "clicked")
+    scored = with_probability(examples, weights).collect()
+    assert weights.count() == 301
+    assert sum(row.clicked == (row.probability > 0.5) for row in scored) >= 0.98 * len(rows)
