@@ -7,6 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+_OWN_FOLDERS: set[str] = set()
+
 
 @dataclass(frozen=True)
 class StoredFile:
@@ -29,7 +31,7 @@ class Files:
     """The file system that holds ``root``. Methods take paths relative to ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._jvm = spark._jvm
+        self._spark, self._jvm = spark, spark._jvm
         self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._new_path(root).getFileSystem(spark._jsc.hadoopConfiguration())
         self.root = self._fs.makeQualified(self._new_path(root)).toString().rstrip("/")
@@ -64,6 +66,9 @@ class Files:
         """The bytes of a file, or of all files below a folder."""
         return self._fs.getContentSummary(self._path(key)).getLength()
 
+    def make_folder(self, key: str = "") -> None:
+        self._fs.mkdirs(self._path(key))
+
     def read_text(self, key: str) -> str:
         stream = self._fs.open(self._path(key))
         try:
@@ -88,6 +93,29 @@ class Files:
         if self._fs.exists(target) or not self._fs.rename(self._path(key), target):
             raise FileExistsError(f"Cannot create {self.root}/{new_key}")
 
+    def copy_from(self, path: str, key: str) -> None:
+        """Copy a file of any file system to here, also one whose name Spark can't read."""
+        source = Files(self._spark, path)._fs
+        # Checksum files are named after their file, and can't be for a name with a colon.
+        if source.getScheme() == "file":
+            source = source.getRawFileSystem()
+        streams = source.open(self._new_path(path)), self._fs.create(self._path(key), False)
+        self._jvm.org.apache.hadoop.io.IOUtils.copyBytes(*streams, self._fs.getConf(), True)
+
+    def new_folder(self, label: str) -> str:
+        """The key of a uniquely named folder that is yet to be written."""
+        key = f"{label}-{uuid.uuid4().hex[:12]}"
+        _OWN_FOLDERS.add(f"{self.root}/{key}")
+        return key
+
+    def remove_own(self, key: str) -> bool:
+        """Remove a folder if this process got it from ``new_folder``. Any other one stays."""
+        path = f"{self.root}/{key}"
+        if path not in _OWN_FOLDERS:
+            return False
+        _OWN_FOLDERS.remove(path)
+        return self._fs.delete(self._path(key), True)
+
     def temporary_folder(self, label: str, cleanup: ExitStack | None = None) -> str:
         """Make a uniquely named folder, to be removed by ``cleanup`` or with the application."""
         folder = self._path(f"{label}-{uuid.uuid4().hex}")

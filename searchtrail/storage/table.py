@@ -6,8 +6,7 @@ make up the table. A folder that no such file names is never read. One writer at
 """
 
 import json
-import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +15,23 @@ from pyspark.sql.types import StructType
 
 from searchtrail.functions.columns import quoted
 from searchtrail.operators.joins import lookup
-from searchtrail.operators.rows import stack
+from searchtrail.operators.rows import no_rows, stack
 from searchtrail.storage.files import Files, literal_path
 
 # Beyond this many folders the recent ones are merged, which keeps reads cheap.
 MAX_FOLDERS = 16
 
+_PARTITION = "partition_no"
+_DELETED = "_deleted"
+
+Partitions = Collection[int] | None
+"""The partitions to read, or None for all."""
+
+
+def with_deletions(rows: DataFrame, deleted: DataFrame) -> DataFrame:
+    """Changes to upsert, which also remove the keys that only the stored rows ``deleted`` have."""
+    return stack(part.withColumn(_DELETED, F.lit(part is deleted)) for part in (rows, deleted))
+
 
 @dataclass(frozen=True)
 class Version:
@@ -34,6 +44,7 @@ class Version:
     """If not empty, a key's rows in a later folder supersede those in earlier ones."""
     batch: int | None
     """The number of the latest delivery or micro-batch that the table includes."""
+    partition_by: str | None = None
 
 
 class Table:
@@ -41,10 +52,18 @@ class Table:
 
     Writes that carry a ``batch`` number are idempotent: a number that the table already includes
     is ignored, so a delivery or micro-batch can safely be run again after a stop.
+
+    A new table is laid out by ``partition_by``, a SQL expression that gives an integer, and reading
+    some partitions opens no file of the others. For that, an upsert of a key must write to every
+    partition that is read and holds the key. A ``tidy`` table calls ``free_replaced`` before each
+    change, so readers have until then to finish with the version before the current one.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: str | None = None, tidy: bool = False
+    ):
         self.spark = spark
+        self._partition_by, self._tidy = partition_by, tidy
         self._files = Files(spark, path)
         self.path = self._files.root
         self._known: Version | None = None
@@ -72,14 +91,24 @@ class Table:
         """The folders that hold the current rows, oldest first."""
         return [f"{self.path}/{folder}" for folder in self._current().folders]
 
-    def read(self) -> DataFrame:
+    def is_one_plain_folder(self) -> bool:
+        """Whether any Parquet reader sees exactly the current rows at the first location."""
+        version = self._current()
+        is_plain = not version.partition_by and _DELETED not in _schema(version).names
+        return is_plain and len(version.folders) == 1
+
+    def read(self, partitions: Partitions = None) -> DataFrame:
         """The current rows. Later writes don't change the returned DataFrame."""
         version = self._current()
-        return self._merge(version, version.folders)
+        return _visible(self._merge(version, version.folders, partitions))
 
     def sql(self) -> str:
         """A query for the current rows, to define a view with."""
-        writes = [f"parquet.{quoted(literal_path(folder))}" for folder in self.locations()]
+        names = _schema(self._current()).names
+        writes = [
+            f"(SELECT {', '.join(map(quoted, names))} FROM parquet.{quoted(literal_path(folder))})"
+            for folder in self.locations()
+        ]
         key = [quoted(name) for name in self._current().key]
         same_key = " AND ".join(f"newer.{name} <=> older.{name}" for name in key)
         query = f"SELECT * FROM {writes[0]}"
@@ -87,23 +116,25 @@ class Table:
             if key:
                 query = f"SELECT * FROM ({query}) older ANTI JOIN {write} newer ON {same_key}"
             query += f" UNION ALL SELECT * FROM {write}"
+        if _DELETED in names:
+            return f"SELECT * EXCEPT ({_DELETED}) FROM ({query}) WHERE NOT {_DELETED}"
         return query
 
     def last_written(self) -> DataFrame:
         """The rows of the latest write, from which dependent tables learn what changed."""
         version = self._current()
-        return self._scan(version, version.folders[-1:])
+        return _visible(self._scan(version, version.folders[-1:]))
 
-    def written_earlier(self) -> DataFrame:
+    def written_earlier(self, partitions: Partitions = None) -> DataFrame:
         """The rows that the latest append or upsert was added to."""
         version = self._current()
         if len(version.folders) == 1:
             return self.read().limit(0)
-        return self._merge(version, version.folders[:-1])
+        return _visible(self._merge(version, version.folders[:-1], partitions))
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         """Make ``rows`` the table's whole content, schema included."""
-        if not self.includes(batch):
+        if self._begin(batch):
             self._write(rows, [], [], batch)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
@@ -116,7 +147,8 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the current rows into one folder."""
-        self._write(self.read(), [], [], self._current().batch)
+        version = self._current()
+        self._write(self._merge(version, version.folders), [], [], version.batch)
 
     def unused_folders(self) -> list[str]:
         """Superseded and half-written folders, for a retention job to remove later."""
@@ -128,8 +160,27 @@ class Table:
             if name.startswith("data-") and name not in live
         ]
 
+    def free_replaced(self) -> int:
+        """Remove the unused folders that this process wrote, and return their number.
+
+        DataFrames of earlier versions can't be read afterwards. No write may be under way.
+        """
+        names = [path.rpartition("/")[2] for path in self.unused_folders()]
+        return sum(map(self._files.remove_own, names))
+
+    def rows_on_storage(self) -> int:
+        """The rows in all of the table's data files, current or not."""
+        folders = [name for name in self._files.names() if name.startswith("data-")]
+        return self._scan(self._current(), folders).count()
+
+    def _begin(self, batch: int | None) -> bool:
+        """Whether the batch is yet to be written."""
+        if self._tidy:
+            self.free_replaced()
+        return not self.includes(batch)
+
     def _add(self, rows: DataFrame, key: list[str], batch: int | None) -> None:
-        if self.includes(batch):
+        if not self._begin(batch):
             return
         version = self.version()
         if version is None:
@@ -137,7 +188,7 @@ class Table:
             return
         if len(version.folders) > 1 and version.key != key:
             raise ValueError(f"{self.path} is keyed by {version.key}; compact it to use {key}.")
-        expected = StructType.fromJson(version.schema)
+        expected = _schema(version)
         if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in expected}:
             raise ValueError(f"{self.path} holds {expected.simpleString()}, not {rows.dtypes}.")
         if len(version.folders) >= MAX_FOLDERS:
@@ -159,34 +210,61 @@ class Table:
     def _write(self, rows: DataFrame, kept: list[str], key: list[str], batch: int | None) -> None:
         previous = self.version()
         number = previous.number + 1 if previous else 1
-        folder = f"data-{number}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.path}/{folder}")
-        version = Version(number, rows.schema.jsonValue(), [*kept, folder], key, batch)
+        partition_by = previous.partition_by if previous else self._partition_by
+        folder = self._files.new_folder(f"data-{number}")
+        if partition_by:
+            self._write_partitions(rows, folder, partition_by)
+        else:
+            rows.write.parquet(f"{self.path}/{folder}")
+        schema = rows.schema.jsonValue()
+        version = Version(number, schema, [*kept, folder], key, batch, partition_by)
         self._files.create_text(self._version_file(number), json.dumps(asdict(version)))
         self._known = version
 
+    def _write_partitions(self, rows: DataFrame, folder: str, partition_by: str) -> None:
+        placed = rows.withColumn(_PARTITION, F.expr(partition_by))
+        placed.hint("rebalance", _PARTITION).write.parquet(
+            f"{self.path}/{folder}", partitionBy=_PARTITION
+        )
+        if not any(name.startswith(_PARTITION) for name in self._files.names(folder)):
+            # Without rows Spark writes no partition, but SQL readers need a file with the schema.
+            no_rows(self.spark, rows.schema).write.parquet(f"{self.path}/{folder}", "append")
+
     def _current(self) -> Version:
         version = self.version()
         if version is None:
             raise FileNotFoundError(f"No finished table at {self.path}")
         return version
 
-    def _merge(self, version: Version, folders: list[str]) -> DataFrame:
+    def _merge(self, version: Version, folders: list[str], wanted: Partitions = None) -> DataFrame:
         if not version.key or len(folders) == 1:
-            return self._scan(version, folders)
+            return self._scan(version, folders, wanted)
         key = f"struct({', '.join(map(quoted, version.key))}) AS _key"
         writes = [
-            self._scan(version, [folder]).selectExpr("*", key, f"{position} AS _write")
+            self._scan(version, [folder], wanted).selectExpr("*", key, f"{position} AS _write")
             for position, folder in enumerate(folders)
         ]
         latest = stack(writes[1:]).groupBy("_key").agg(F.max("_write").alias("_latest"))
         older = lookup(stack(writes[:-1]), latest, "_key").where("_write >= coalesce(_latest, 0)")
         return writes[-1].unionByName(older.drop("_latest")).drop("_key", "_write")
 
-    def _scan(self, version: Version, folders: list[str]) -> DataFrame:
+    def _scan(self, version: Version, folders: list[str], wanted: Partitions = None) -> DataFrame:
+        if version.partition_by and wanted is not None:
+            inside = (f"{folder}/{_PARTITION}={number}" for folder in folders for number in wanted)
+            folders = list(filter(self._files.exists, inside))
+        if not folders:
+            return no_rows(self.spark, _schema(version))
         paths = [literal_path(f"{self.path}/{folder}") for folder in folders]
-        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
+        return self.spark.read.schema(_schema(version)).parquet(*paths, recursiveFileLookup=True)
 
     @staticmethod
     def _version_file(number: int) -> str:
         return f"_versions/{number:010d}.json"
+
+
+def _schema(version: Version) -> StructType:
+    return StructType.fromJson(version.schema)
+
+
+def _visible(rows: DataFrame) -> DataFrame:
+    return rows.where(f"NOT {_DELETED}").drop(_DELETED) if _DELETED in rows.columns else rows

@@ -24,21 +24,24 @@ class Warehouse:
     """Tables at ``root/<layer>/<name>``, known to the catalog as ``<prefix><layer>.<name>``.
 
     The folder is the source of truth: a new process with an empty catalog finds every table again.
+    With ``tidy``, a long-running job frees the data that it has replaced as it goes.
     """
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
+    def __init__(self, spark: SparkSession, root: str, prefix: str = "", tidy: bool = False):
         self.spark = spark
         self.files = Files(spark, str(root))
         self.root = self.files.root
         self.prefix = prefix
+        self._tidy = tidy
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse that lasts as long as the application, under ``adhoc_<layer>``."""
         return cls(spark, scratch_folder(spark, "warehouse"), prefix="adhoc_")
 
-    def table(self, layer: str, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/{layer}/{_identifier(name)}")
+    def table(self, layer: str, name: str, partition_by: str | None = None) -> Table:
+        path = f"{self.root}/{layer}/{_identifier(name)}"
+        return Table(self.spark, path, partition_by, self._tidy)
 
     def replace(self, layer: str, name: str, rows: DataFrame, description: str = "") -> DataFrame:
         """Replace a table, point the catalog at it and return its stored rows."""
@@ -51,12 +54,12 @@ class Warehouse:
         self, layer: str, name: str, rows: Table | str, schema: StructType, description: str = ""
     ) -> str:
         """Enter a table's current version or a Parquet path into the catalog. Returns its name."""
-        locations = rows.locations() if isinstance(rows, Table) else [rows]
+        location = rows.locations()[0] if isinstance(rows, Table) else rows
         with CATALOG_LOCK:
-            if len(locations) > 1:
+            if isinstance(rows, Table) and not rows.is_one_plain_folder():
                 return self.create_view(layer, name, rows.sql(), description)
             full_name = self._vacant_name(layer, name)
-            self.spark.catalog.createTable(full_name, locations[0], "parquet", schema, description)
+            self.spark.catalog.createTable(full_name, location, "parquet", schema, description)
             return full_name
 
     def tables(self) -> dict[tuple[str, str], Table]:
@@ -65,6 +68,10 @@ class Warehouse:
         places = [(layer, name) for layer in layers for name in self.files.names(layer)]
         return {place: table for place in places if (table := self.table(*place)).exists()}
 
+    def free_replaced(self) -> int:
+        """``Table.free_replaced`` for every table. Returns the number of removed folders."""
+        return sum(table.free_replaced() for table in self.tables().values())
+
     def register_all(self) -> None:
         """Enter the current version of every stored table into the catalog."""
         for (layer, name), table in self.tables().items():

@@ -1,11 +1,14 @@
 """Fixtures for all tests: one local Spark session and the sample datasets."""
 
 import os
+import re
+from collections import defaultdict
 from pathlib import Path
 
 import pytest
 
 from searchtrail.session import build_session
+from searchtrail.storage.table import Table
 from searchtrail.storage.warehouse import Warehouse
 from tests.helpers import AS_IF_HUGE, session_settings, write_dataset
 from tests.odd_data import odd_tables
@@ -31,6 +34,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def datasets() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", 2)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -68,3 +73,17 @@ def empty_data(tmp_path_factory) -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"), prefix="test_")
+
+
+@pytest.fixture
+def partitions_read(monkeypatch) -> dict[str, set[str]]:
+    """By table, the partitions whose files were handed to a scan since this was last cleared."""
+    seen, scan = defaultdict(set), Table._scan
+
+    def watched(table, *arguments):
+        rows = scan(table, *arguments)
+        seen[table.path].update(re.findall(r"partition_no=(-?\d+)", " ".join(rows.inputFiles())))
+        return rows
+
+    monkeypatch.setattr(Table, "_scan", watched)
+    return seen

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from searchtrail.parallel import run_together
 from searchtrail.storage import table as table_module
 from searchtrail.storage.scratch import materialize, scratch_folder, scratch_scope, shared_folder
-from searchtrail.storage.table import Table
+from searchtrail.storage.table import Table, with_deletions
 from searchtrail.storage.warehouse import Warehouse
 from tests.helpers import assert_same_rows, frame, tuples
 
@@ -111,3 +111,24 @@ def test_a_scratch_scope_removes_only_its_own_folders(spark):
         inside = [new_folder("inside"), *run_together(new_folder, ["thread"])]
         assert all(folder.exists() for folder in inside)
     assert earlier.exists() and not any(folder.exists() for folder in inside)
+
+
+def test_partitions_are_read_alone_and_keys_can_be_deleted(spark, tmp_path):
+    table = Table(spark, str(tmp_path), partition_by="value div 10")
+    first = [("a", 1), ("b", 2), ("c", 11)]
+    changes = [([], []), (first, []), ([("a", 21)], [("a", 1), ("c", 11)])]
+    for rows, deleted in changes:
+        table.upsert(with_deletions(*(frame(spark, r, SCHEMA) for r in (rows, deleted))), ["key"])
+    assert tuples(table.read()) == tuples(spark.sql(table.sql())) == [("a", 21), ("b", 2)]
+    assert tuples(table.read([0])) == [("b", 2)] and tuples(table.read([1, 7])) == []
+    assert all("partition_no=0" in file for file in table.read([0]).inputFiles())
+
+
+def test_only_replaced_folders_of_this_process_are_freed(spark, warehouse):
+    table = warehouse.table("raw", "numbers")
+    spark.range(1).write.parquet(f"{table.path}/data-0-foreign")
+    for size in (1, 2, 3):
+        table.replace(spark.range(size))
+    assert (warehouse.free_replaced(), warehouse.free_replaced()) == (2, 0)
+    assert [Path(folder).name for folder in table.unused_folders()] == ["data-0-foreign"]
+    assert table.read().count() == 3
