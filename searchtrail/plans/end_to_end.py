@@ -7,6 +7,7 @@ from searchtrail.plans.refresh import RefreshOptions, RefreshReport, refresh
 from searchtrail.schemas import RAW_SCHEMAS
 from searchtrail.sources.listing import list_csv_files
 from searchtrail.sources.loader import load_folder
+from searchtrail.sources.raw import is_declared_text
 from searchtrail.storage.warehouse import Target, open_warehouse
 
 
@@ -27,7 +28,9 @@ def build_marts_from_files(
     """
     warehouse = open_warehouse(spark, target)
     exports = [f.key for f in list_csv_files(spark, folder, prefix) if f.table_name in RAW_SCHEMAS]
-    results = load_folder(spark, folder, warehouse, prefix, keys=exports)
+    results = load_folder(
+        spark, folder, warehouse, prefix, keys=exports, stays_text=is_declared_text
+    )
     statuses = dict.fromkeys(RAW_SCHEMAS, "absent") | {r.table_name: r.status for r in results}
     unloaded = [f"{table} ({status})" for table, status in statuses.items() if status != "loaded"]
     if unloaded:

@@ -12,7 +12,7 @@ from searchtrail.parallel import run_together
 from searchtrail.schemas import EVENT_IDS, RAW_SCHEMAS
 from searchtrail.sources.datetimes import EXPORT_LAYOUT
 from searchtrail.sources.inference import INTEGER
-from searchtrail.sources.listing import find_csv_file
+from searchtrail.sources.listing import find_csv_file, readable
 from searchtrail.sources.raw import snake_case
 from searchtrail.sources.records import read_records, with_cells
 from searchtrail.storage.scratch import materialize
@@ -92,7 +92,8 @@ def _converted(cell: str, field: StructField) -> str:
 
 def read_export(spark: SparkSession, path: str, table: str, strict_integers: bool) -> JudgedExport:
     """Judge the CSV file at ``path``. An absent or empty file has no records."""
-    return judge_records(read_records(spark, find_csv_file(spark, path)), table, strict_integers)
+    files = [readable(spark, file) for file in find_csv_file(spark, path)]
+    return judge_records(read_records(spark, files), table, strict_integers)
 
 
 def load_export(spark: SparkSession, path: str, table: str, target: Target = None) -> DataFrame:

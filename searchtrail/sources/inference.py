@@ -6,7 +6,7 @@ counts per column, and each column's first value, come back to decide its type.
 
 import logging
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from itertools import accumulate
 
@@ -17,7 +17,7 @@ from searchtrail.functions.columns import is_among, quoted
 from searchtrail.operators.ranking import first_per_group
 from searchtrail.operators.rows import small_table
 from searchtrail.sources.datetimes import DATE_SHAPES, Layout, layout_of, zone_offset
-from searchtrail.sources.listing import CsvFile
+from searchtrail.sources.listing import CsvFile, readable
 from searchtrail.sources.records import MISSING_TOKENS, read_records, with_cells
 from searchtrail.storage.scratch import materialize
 
@@ -32,6 +32,13 @@ _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 # The spellings that make a boolean column; t and f stay text.
 _BOOLEANS = ("True", "TRUE", "true", "False", "FALSE", "false")
 
+TextRule = Callable[[str, str], bool]
+"""Whether a column, given by its table's name and its own, stays text whatever its values."""
+
+
+def no_text_rule(table: str, column: str) -> bool:
+    return False
+
 
 @dataclass
 class ColumnProfile:
@@ -65,9 +72,11 @@ class ColumnProfile:
             return "double"
         return "boolean" if kinds == {"boolean"} and not self.missing else "string"
 
-    def typed(self) -> str:
+    def typed(self, as_text: bool) -> str:
         """SQL for the column's value in a record's ``cells``."""
         cell = f"get(cells, {self.position - 1})"
+        if as_text:
+            return cell
         return self.layout.parse(cell) if self.layout else f"CAST({cell} AS {self.type})"
 
 
@@ -92,14 +101,13 @@ class CsvScan:
         missing_tokens: Sequence[str] = MISSING_TOKENS,
     ):
         self.spark = spark
-        # A file keeps this problem if no header turns up; Spark skips names that start with _ or .
+        # A file keeps this problem if no header turns up.
         self.files = [
             FileProfile(number, file, "failed" if file.size else "empty")
             for number, file in enumerate(files)
         ]
-        numbers = small_table(
-            spark, [(p.file.uri, p.number) for p in self.files], "file string, file_no int"
-        )
+        files = [readable(spark, file) for file in files]
+        numbers = small_table(spark, enumerate(f.uri for f in files), "file_no int, file string")
         records = read_records(spark, files).join(F.broadcast(numbers), "file")
         parsed = with_cells(records, missing_tokens).drop("file", "text")
         self._records = materialize(parsed, "file_no")
@@ -107,12 +115,12 @@ class CsvScan:
         self._detect_datetimes(self._classify_cells())
         self._drop_unusable_layouts()
 
-    def typed_rows(self, profile: FileProfile) -> DataFrame:
-        """One file's rows with its inferred types."""
+    def typed_rows(self, profile: FileProfile, stays_text: TextRule = no_text_rule) -> DataFrame:
+        """One file's rows with its inferred types, except for the columns that stay text."""
         names = _distinct_names([column.name for column in profile.columns])
         rows = self._records.where(f"file_no = {profile.number} AND NOT is_header")
-        named = zip(profile.columns, map(quoted, names), strict=True)
-        return rows.selectExpr(*[f"{column.typed()} AS {name}" for column, name in named])
+        values = [c.typed(stays_text(profile.file.table_name, c.name)) for c in profile.columns]
+        return rows.selectExpr(*map("{} AS {}".format, values, map(quoted, names)))
 
     def datetime_columns(self) -> DataFrame:
         """Per file and column, how many of its first values look like dates, and the verdict."""
@@ -273,23 +281,22 @@ class CsvScan:
             column.layout = layout_of(row.example) if column.is_datetime else None
 
     def _drop_unusable_layouts(self) -> None:
-        """A column stays text if none of its cells parses, or if they differ in zone offset."""
+        """A column stays text if its readable cells differ in zone offset."""
         doubtful = [(p, c) for p, c in self._columns() if c.layout and c.layout.allows_zone]
         if not doubtful:
             return
-        one_offset = (
+        mixed = (
             self._cells_of(doubtful)
             .where(self._parsed_cell().isNotNull())
             .withColumn("zone", zone_offset(F.col("cell")))
             .groupBy("file_no", "position")
-            .agg((F.min("zone") == F.max("zone")).alias("agree"))
-            .where("agree")
+            .agg((F.min("zone") != F.max("zone")).alias("differ"))
+            .where("differ")
         )
-        usable = {(row.file_no, row.position) for row in one_offset.collect()}
-        for profile, column in doubtful:
-            if (profile.number, column.position) not in usable:
-                log.warning("%s: the times in %s stay text", profile.file.key, column.name)
-                column.layout = None
+        for row in mixed.collect():
+            column, key = self._column_at(row), self.files[row.file_no].file.key
+            log.warning("%s: the times in %s stay text", key, column.name)
+            column.layout = None
 
 
 def _sample_end(cells_by_bits: Counter) -> int:

@@ -2,11 +2,12 @@
 
 import re
 from collections import defaultdict
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 
 from searchtrail.storage.files import Files, StoredFile
+from searchtrail.storage.scratch import scratch_folder
 
 # Spark writes a large CSV as a folder ``name.csv`` of part files; this matches the part's ending.
 PART_SUFFIX = r"(?<=\.csv)/part-[^/]*$"
@@ -44,6 +45,19 @@ def list_csv_files(spark: SparkSession, folder: str, prefix: str = "") -> list[C
     return [CsvFile(key, tuple(found)) for key, found in sorted(parts.items())]
 
 
+def readable(spark: SparkSession, file: CsvFile) -> CsvFile:
+    """The file itself or, if Spark can't read it by its name, a copy in scratch space.
+
+    Spark skips names that start with an underscore or a dot, and Hadoop trips over a colon.
+    """
+    if not any(re.search(r"/([_.][^/]*|[^/]*:[^/]*)\Z", part.path) for part in file.parts):
+        return file
+    copies = Files(spark, scratch_folder(spark, "renamed"))
+    for number, part in enumerate(file.parts):
+        copies.copy_from(part.path, f"copy.csv/part-{number:08d}")
+    return replace(file, parts=tuple(copies.walk()))
+
+
 def find_csv_file(spark: SparkSession, path: str) -> list[CsvFile]:
     """The CSV file at ``path``, as a list that is empty if there is none."""
     folder, _, name = str(path).rpartition("/")

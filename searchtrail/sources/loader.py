@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from searchtrail.functions.columns import quoted
 from searchtrail.operators.rows import small_table
 from searchtrail.parallel import run_together
-from searchtrail.sources.inference import CsvScan, FileProfile
+from searchtrail.sources.inference import CsvScan, FileProfile, TextRule, no_text_rule
 from searchtrail.sources.listing import CsvFile, list_csv_files
 from searchtrail.sources.records import MISSING_TOKENS
 from searchtrail.storage.scratch import scratch_scope
@@ -55,13 +55,15 @@ def load_folder(
     *,
     keys: Collection[str] | None = None,
     missing_tokens: Sequence[str] = MISSING_TOKENS,
-    threads: int = 4,
+    stays_text: TextRule = no_text_rule,
+    threads: int = 8,
     on_loaded: Callable[[LoadResult], None] = lambda result: None,
 ) -> list[LoadResult]:
     """Replace one raw table per CSV file below ``folder``, with types inferred from its values.
 
     ``prefix`` and ``keys`` narrow the files down. A file that can't be loaded leaves its table as
     it was and stops no other. Tables are replaced atomically, so a stopped load is just run again.
+    ``stays_text`` spares columns from inference, which would read the id ``007`` as the number 7.
     """
     warehouse = open_warehouse(spark, target)
     files = [f for f in list_csv_files(spark, folder, prefix) if keys is None or f.key in keys]
@@ -70,7 +72,7 @@ def load_folder(
 
     def load(file: CsvFile) -> LoadResult:
         if file in scanned:
-            result = _replace_table(warehouse, *scanned[file])
+            result = _replace_table(warehouse, *scanned[file], stays_text)
         else:
             status = "clash" if claims[file.table_name] > 1 else "failed"
             result = LoadResult(file.key, file.table_name, status)
@@ -100,12 +102,15 @@ def _scans(spark: SparkSession, files: list[CsvFile], tokens: Sequence[str]) ->
     return _scans(spark, files[:half], tokens) + _scans(spark, files[half:], tokens)
 
 
-def _replace_table(warehouse: Warehouse, scan: CsvScan, profile: FileProfile) -> LoadResult:
+def _replace_table(
+    warehouse: Warehouse, scan: CsvScan, profile: FileProfile, stays_text: TextRule
+) -> LoadResult:
     file = profile.file
     if profile.problem:
         return LoadResult(file.key, file.table_name, profile.problem)
     try:
-        stored = warehouse.replace("raw", file.table_name, scan.typed_rows(profile), file.key)
+        typed = scan.typed_rows(profile, stays_text)
+        stored = warehouse.replace("raw", file.table_name, typed, file.key)
     except Exception:
         log.exception("Table %s could not be written", file.table_name)
         return LoadResult(file.key, file.table_name, "failed")

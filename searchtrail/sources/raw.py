@@ -5,7 +5,7 @@ from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from searchtrail.functions.columns import quoted
 from searchtrail.operators.rows import having, no_rows
@@ -23,6 +23,12 @@ def snake_case(name: str) -> str:
     return re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", name).lower()
 
 
+def is_declared_text(table: str, column: str) -> bool:
+    """Whether an export's column is declared as text in its raw table."""
+    schema, name = RAW_SCHEMAS.get(table, StructType()), snake_case(column)
+    return name in schema.names and schema[name].dataType == StringType()
+
+
 def declared_columns(schema: StructType, table: str) -> list[str]:
     """SQL expressions that turn columns of ``schema`` into those declared for a raw table."""
     found = {snake_case(field.name): field for field in schema}

@@ -3,7 +3,7 @@
 With ``multiLine`` Spark's CSV reader gives each file to one task, however large. Here files are
 read as lines, in ordinary splits. Each split works out where its records end for both cases, that
 it begins inside a quoted field and that it doesn't. A pass over one summary row per split then
-settles which case is true, and only the lines of multi-line records are put together.
+settles which case is true, and only the lines of multi-line records are shuffled and put together.
 """
 
 from collections.abc import Sequence
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from searchtrail.functions.columns import sql_text
 from searchtrail.operators.rows import no_rows
 from searchtrail.sources.listing import PART_SUFFIX, CsvFile
+from searchtrail.sources.quotes import trace_quotes
 from searchtrail.storage.files import literal_path
 
 # The fields that stand for a missing value, quoted or not: those that pandas takes by default.
@@ -44,9 +45,9 @@ _QUOTED_TEXT = '[^"]*+(?:""[^"]*+)*+'
 _FIELD = f'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
 _STAYS_CLOSED = rf'[^"]*+(?:(?:(?<=[^,])"|"{_QUOTED_TEXT}")[^"]*+)*+\z'
 
+_SPLIT_COUNT_SETTING = "spark.sql.files.minPartitionNum"
 _SPLIT = ["part", "split_start"]
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_IN_SPLIT = "PARTITION BY part, split_start ORDER BY line_id"
 _IN_FILE = "PARTITION BY file ORDER BY part, split_start"
 _RECORD_SCHEMA = "file string, record_no bigint, is_header boolean, is_closed boolean, text string"
 
@@ -63,6 +64,9 @@ def read_records(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
     paths = [literal_path(part.path) for file in files for part in file.parts if part.size]
     if not paths:
         return no_rows(spark, _RECORD_SCHEMA)
+    # Every pass must meet the same splits, also if executors come or go in between.
+    if spark.conf.get(_SPLIT_COUNT_SETTING, None) is None:
+        spark.conf.set(_SPLIT_COUNT_SETTING, spark.sparkContext.defaultParallelism)
     return assemble_records(located_lines(spark.read.text(paths, lineSep="\n")))
 
 
@@ -76,34 +80,31 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     """
     starting_outside = sql_text(rf"\A{_STAYS_CLOSED}")
     starting_inside = sql_text(rf'\A{_QUOTED_TEXT}"{_STAYS_CLOSED}')
-    marked = lines.selectExpr(
-        "*",
-        "monotonically_increasing_id() AS line_id",
-        f"""contains(text, '"') AND text NOT RLIKE {starting_outside} AS opens""",
-        f"""NOT contains(text, '"') OR text NOT RLIKE {starting_inside} AS stays_open""",
+    trace = trace_quotes(
+        F.xxhash64(*_SPLIT),
+        opens=F.expr(f"""contains(text, '"') AND text NOT RLIKE {starting_outside}"""),
+        stays_open=F.expr(f"""NOT contains(text, '"') OR text NOT RLIKE {starting_inside}"""),
     )
-    by_split = marked.repartition(*_SPLIT).selectExpr("*", r"endswith(text, '\r') AS has_return")
-    traced = _trace_quotes(by_split, _IN_SPLIT)
+    traced = lines.withColumns({"trace": trace, "has_return": F.col("text").endswith("\r")})
 
-    # The merge hint keeps the lines where the window left them.
-    placed = traced.join(_split_entries(traced).hint("merge"), _SPLIT).selectExpr(
+    # One row per split: as many as the scan has tasks and files.
+    placed = traced.join(F.broadcast(_split_entries(traced)), _SPLIT).selectExpr(
         "*",
-        "line_id + line_shift AS line_no",
-        "split_start = 0 AND line_id = first_line AS is_header",
-        f"{_starts_open('entered_record IS NOT NULL')} AS starts_open",
-        f"{_ends_open('entered_record IS NOT NULL')} AS ends_open",
+        "first_line + trace.index AS line_no",
+        "split_start = 0 AND trace.index = 0 AS is_header",
+        "IF(entered_record IS NULL, trace.outside, trace.inside) AS state",
+        "IF(state.record_start < 0, entered_record, first_line + state.record_start) AS record_no",
         "coalesce(line_no < unclosed_from, true) AS is_closed",
-        "is_closed AND (starts_open OR ends_open) AS is_piece",
-        "IF(crlf AND has_return AND NOT ends_open, left(text, length(text) - 1), text) AS line",
+        "is_closed AND (record_no < line_no OR state.ends_open) AS is_piece",
+        "crlf AND has_return AND NOT state.ends_open AS ends_in_return",
+        "IF(ends_in_return, left(text, length(text) - 1), text) AS line",
     )
     whole = placed.where("NOT is_piece AND (is_header OR line <> '')").selectExpr(
         "file", "line_no AS record_no", "is_header", "is_closed", "line AS text"
     )
-    latest_start = f"max(IF(starts_open, NULL, line_no)) OVER ({_IN_SPLIT})"
     in_order = "sort_array(collect_list(struct(line_no, line))).line"
     joined = (
         placed.where("is_piece")
-        .selectExpr("*", f"coalesce({latest_start}, entered_record) AS record_no")
         .groupBy("file", "record_no", "is_closed")
         .agg(
             F.bool_or("is_header").alias("is_header"),
@@ -113,61 +114,40 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     return whole.unionByName(joined)
 
 
-def _trace_quotes(steps: DataFrame, window: str) -> DataFrame:
-    """Sum up the steps before each one, for ``_starts_open``. A step is a line or a whole split.
+def _split_entries(traced: DataFrame) -> DataFrame:
+    """Per split: the line it begins on, and the record it begins in the middle of, if any.
 
-    ``opens`` and ``stays_open`` tell whether a step ends inside quotes if it starts outside or
-    inside them. So it keeps the state, flips it, or forces it regardless of what came before. The
-    state is then the last forced one, or the initial one, flipped as often as it was since.
+    Like a line, a whole split keeps, flips or forces the state of the quotes.
     """
-    earlier = f"OVER ({window} {_EARLIER})"
-    flipped = f"count_if(opens AND NOT stays_open) {earlier} % 2 = 1 AS flipped"
-    forced = f"last(IF(opens = stays_open, opens != flipped, NULL), true) {earlier} AS forced"
-    return steps.selectExpr("*", flipped).selectExpr("*", forced)
-
-
-def _starts_open(initially_open: str) -> str:
-    return f"(coalesce(forced, {initially_open}) != flipped)"
-
-
-def _ends_open(initially_open: str) -> str:
-    return f"IF({_starts_open(initially_open)}, stays_open, opens)"
-
-
-def _split_entries(traced: DataFrame) -> DataFrame:
-    """Per split: the line it begins on, and the record it begins in the middle of, if any."""
     summary = (
-        "min(line_id) AS first_line",
         "count(*) AS lines",
-        "min_by(has_return, line_id) AS has_return",
-        f"max_by({_ends_open('false')}, line_id) AS opens",
+        "min_by(has_return, trace.index) AS has_return",
+        "max_by(trace.outside.ends_open, trace.index) AS opens",
         # A part starts afresh, so a quote left open can't swallow the next one.
-        f"max_by({_ends_open('split_start > 0')}, line_id) AS stays_open",
-        f"max(IF({_starts_open('false')}, NULL, line_id)) AS last_start_if_closed",
-        f"max(IF({_starts_open('true')}, NULL, line_id)) AS last_start_if_open",
+        "max_by(IF(split_start > 0, trace.inside, trace.outside).ends_open, trace.index) AS stays",
+        "max(trace.outside.record_start) AS start_if_outside",
+        "nullif(max(trace.inside.record_start), -1) AS start_if_inside",
     )
-    splits = (
+    earlier, of_part = f"OVER ({_IN_FILE} {_EARLIER})", "OVER (PARTITION BY file, part)"
+    forced = f"coalesce(last(IF(opens = stays, opens != flipped, NULL), true) {earlier}, false)"
+    last_start = "max(first_line + IF(enters_open, start_if_inside, start_if_outside))"
+    part_ends_open = f"max_by(IF(enters_open, stays, opens), split_start) {of_part}"
+    return (
         traced.groupBy(*_SPLIT)
         .agg(*map(F.expr, summary))
         .withColumn("file", F.regexp_replace("part", PART_SUFFIX, ""))
-    )
-    earlier, of_part = f"OVER ({_IN_FILE} {_EARLIER})", "OVER (PARTITION BY file, part)"
-    last_start = "max(IF(enters_open, last_start_if_open, last_start_if_closed) + line_shift)"
-    return (
-        _trace_quotes(splits, _IN_FILE)
+        .selectExpr("*", f"count_if(opens AND NOT stays) {earlier} % 2 = 1 AS flipped")
         .selectExpr(
             "*",
-            f"split_start > 0 AND {_starts_open('false')} AS enters_open",
-            f"max_by({_ends_open('false')}, split_start) {of_part} AS part_ends_open",
-            f"coalesce(sum(lines) {earlier}, 0) + 1 - first_line AS line_shift",
+            f"split_start > 0 AND {forced} != flipped AS enters_open",
+            f"coalesce(sum(lines) {earlier}, 0) + 1 AS first_line",
         )
         .selectExpr(
             *_SPLIT,
             "file",
             "first_line",
-            "line_shift",
             f"IF(enters_open, {last_start} {earlier}, NULL) AS entered_record",
-            f"IF(part_ends_open, {last_start} {of_part}, NULL) AS unclosed_from",
+            f"IF({part_ends_open}, {last_start} {of_part}, NULL) AS unclosed_from",
             f"first(has_return) OVER ({_IN_FILE}) AS crlf",
         )
     )

@@ -75,7 +75,7 @@ def column_times(values: list[str]) -> dict[str, datetime | None]:
     first = read_time(values[0])
     readings = {value: read_time(value, first and first[0][0]) for value in values}
     fitting = {v: r for v, r in readings.items() if r and (not first or r[0] == first[0])}
-    if len({reading[2] for reading in fitting.values()}) != 1:
+    if len({reading[2] for reading in fitting.values()}) > 1:
         return {}
     return {value: fitting[value][1] if value in fitting else None for value in values}
 

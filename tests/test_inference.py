@@ -44,7 +44,7 @@ COLUMNS = {
         "timestamp_ntz",
         [None, FOUR.replace(month=1, day=10), OCTOBER.replace(day=13), OCTOBER],
     ),
-    "none_valid": ([f"{DATE} xx"], "string", [f"{DATE} xx"]),
+    "none_valid": ([f"{DATE} xx", f"{DATE} 09:30"], "timestamp_ntz", [None, None]),
     "one_zone": ([f"{DATE}T04:00:17+02:00", f"{DATE}T04:00:17"], "timestamp_ntz", [FOUR, None]),
     "utc_twice": ([f"{DATE}T04:00:17Z", f"{DATE}T04:00:17+00:00"], "timestamp_ntz", [FOUR, FOUR]),
     "two_zones": ([f"{DATE}T04:00:17Z"] * 399 + [f"{DATE}T04:00:17+02:00"], "string", []),

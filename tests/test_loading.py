@@ -8,7 +8,7 @@ from searchtrail.incremental.upsert import merge_export
 from searchtrail.schemas import CUSTOM_EVENTS, SEARCHES
 from searchtrail.sources.declared import HeaderError, load_export
 from searchtrail.sources.loader import load_folder
-from searchtrail.sources.raw import open_raw
+from searchtrail.sources.raw import is_declared_text, open_raw
 from tests.csv_model import to_csv
 from tests.helpers import assert_same_rows, at, raw_tables, tuples, write_files
 
@@ -135,3 +135,23 @@ def test_merging_keeps_the_last_usable_record_and_can_be_repeated(spark, tmp_pat
     for name in ("s.csv", "empty.csv", "absent.csv"):
         merge_export(spark, f"{folder}/{name}", warehouse)
         assert_same_rows(spark.table("test_raw.searches"), merged.drop("action"))
+
+
+def test_files_with_names_that_spark_would_skip_are_loaded(spark, tmp_path, warehouse):
+    names = ["u/.hidden.csv", "u/_audit.csv", "u/dump 09:30.csv"]
+    folder = write_files(tmp_path / "in", dict.fromkeys(names, "a\n1\n2\n"))
+    results = load_folder(spark, folder, warehouse)
+    assert [(r.object_key, r.status, r.row_count) for r in results] == [
+        (name, "loaded", 2) for name in names
+    ]
+
+
+def test_declared_text_keeps_its_spelling(spark, tmp_path, warehouse):
+    text = "searchId,keyword,datetime\n9007199254740993,TRUE,\n007,false,\n1.50,True,\n"
+    folder = write_files(tmp_path / "in", {"keywords.csv": text})
+    load_folder(spark, folder, warehouse, stays_text=is_declared_text)
+    assert tuples(open_raw(spark, warehouse.root).keywords) == [
+        ("007", "false", None),
+        ("1.50", "True", None),
+        ("9007199254740993", "TRUE", None),
+    ]

@@ -7,7 +7,7 @@ import pytest
 from searchtrail.sources.listing import list_csv_files
 from searchtrail.sources.records import read_records, with_cells
 from tests.csv_model import parse_csv
-from tests.helpers import plan_text, session_settings, write_files
+from tests.helpers import plan_metrics, session_settings, write_files
 
 
 def read_all(spark, folder: str) -> dict[str, list[list[str]]]:
@@ -43,12 +43,12 @@ def test_a_long_field_stays_whole(spark, tmp_path):
     assert read_all(spark, folder) == {"a.csv": [["h", "i"], [long_text, "2"]]}
 
 
-def test_files_are_scanned_and_summed_up_once(spark, tmp_path):
-    files = list_csv_files(spark, write_files(tmp_path, {"a.csv": random_file(1)}))
-    records = read_records(spark, files)
-    assert records.collect()
-    plan = plan_text(records)
-    assert plan.count("FileScan text") == plan.count("partial_min(line_id") == 1
+def test_single_line_records_cross_no_exchange(spark, tmp_path):
+    text = "a,b\n" + '1,"quoted"\n' * 5000 + '2,"two\nlines"\n'
+    records = read_records(spark, list_csv_files(spark, write_files(tmp_path, {"a.csv": text})))
+    assert len(records.collect()) == 5002
+    shuffled = plan_metrics(records, "shuffleRecordsWritten")
+    assert shuffled and max(shuffled) == 1
 
 
 def test_a_quote_that_never_closes_gathers_no_lines(spark, tmp_path):
