@@ -4,13 +4,17 @@ Each function takes one delivery and leaves its mart equal to a full rebuild ove
 far, however late a row comes. It recomputes and writes only what the delivery touches. Deliveries
 must come in rising order of their numbers; one that was already applied, wholly or in part, can be
 applied again.
+
+History is partitioned by week, and a narrow index tells in which weeks an id has rows. A delivery
+reads that index and the weeks that it names, never the rest of the history.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from searchtrail.functions.clock import week_number_sql
 from searchtrail.models.marts import (
     ACTIVITY_COLUMNS,
     ACTIVITY_INPUTS,
@@ -20,7 +24,7 @@ from searchtrail.models.marts import (
 )
 from searchtrail.models.timeline import number_events, visit_events
 from searchtrail.operators.joins import balanced_join
-from searchtrail.operators.rows import having, stack
+from searchtrail.operators.rows import distinct_values, having, stack
 from searchtrail.parallel import run_together
 from searchtrail.schemas import EVENT_IDS
 from searchtrail.sources.raw import RawTables
@@ -30,18 +34,52 @@ from searchtrail.storage.warehouse import Warehouse
 
 LAYER = "incremental"
 
+_WEEK = week_number_sql("datetime")
+
+
+class _WeekIndex:
+    """In which weeks each value of a key has rows. A hash collision merely reads one week more."""
+
+    def __init__(self, warehouse: Warehouse, name: str, key: str):
+        self._table = warehouse.table("history", f"{name}_weeks")
+        self._key = key
+
+    def add(self, rows: DataFrame, number: int) -> None:
+        self._table.append(self._hashed(rows).select("key_hash", "week").distinct(), number)
+
+    def weeks_of(self, keys: DataFrame) -> set[int]:
+        hashes = self._hashed(keys).select("key_hash").distinct()
+        entries = self._table.read().join(hashes, "key_hash", "left_semi")
+        return distinct_values(entries, "week")
+
+    def _hashed(self, rows: DataFrame) -> DataFrame:
+        return having(rows, self._key).withColumn("key_hash", F.xxhash64(self._key))
+
 
-def _remember(
-    warehouse: Warehouse, mart: str, delivered: Mapping[str, DataFrame], number: int
-) -> list[DataFrame]:
-    """Add a delivery to the input history of a mart, and return each input's rows so far."""
+class _History:
+    """The inputs of one mart so far, by table. Their rows have a ``search_id`` and a ``week``."""
 
-    def extend(name: str) -> DataFrame:
-        history = warehouse.table("history", f"{mart}_{name}")
-        history.append(delivered[name], number)
-        return history.read()
+    def __init__(self, warehouse: Warehouse, mart: str, names: Iterable[str]):
+        self.tables = {name: warehouse.table("history", f"{mart}_{name}", "week") for name in names}
+        self.index = _WeekIndex(warehouse, mart, "search_id")
 
-    return run_together(extend, delivered)
+    def add(self, delivered: Mapping[str, DataFrame], number: int) -> None:
+        run_together(lambda name: self.tables[name].append(delivered[name], number), delivered)
+        self.index.add(stack(delivered.values()), number)
+
+    def rows(self) -> list[DataFrame]:
+        return [table.read() for table in self.tables.values()]
+
+    def rows_of(self, searches: DataFrame) -> list[DataFrame]:
+        """Each table's rows that have the ``search_id`` of one of ``searches``."""
+        ids = materialize(searches.select("search_id").distinct())
+        weeks = self.index.weeks_of(ids)
+        in_weeks = (table.read(weeks) for table in self.tables.values())
+        return [balanced_join(rows, ids, "search_id", "left_semi") for rows in in_weeks]
+
+
+def _with_week(delivery: RawTables, table: str, *columns: str) -> DataFrame:
+    return delivery.valid(table).selectExpr(*columns, f"coalesce({_WEEK}, -1) AS week")
 
 
 @scratch_scope()
@@ -53,22 +91,24 @@ def update_daily_traffic(warehouse: Warehouse, delivery: RawTables, number: int)
     mart = warehouse.table(LAYER, "daily_traffic")
     if mart.includes(number):
         return mart
-    dated = delivery.valid("searches").withColumn("date", F.to_date("datetime"))
     new = {
-        "searches": dated.select("id", "datetime", "user_id", "date").sortWithinPartitions("date"),
-        "clicks": delivery.valid("clicks").select("search_id", "click_id", "visitor_id"),
+        "searches": _with_week(delivery, "searches", "id AS search_id", "datetime", "user_id"),
+        "clicks": _with_week(delivery, "clicks", "search_id", "click_id", "visitor_id"),
     }
-    searches, clicks = _remember(warehouse, "daily_traffic", new, number)
+    history = _History(warehouse, "daily_traffic", new)
+    history.add(new, number)
 
     if mart.exists():
-        clicked_ids = new["clicks"].select(F.col("search_id").alias("id"))
-        touched = stack([new["searches"], balanced_join(searches, clicked_ids, "id", "left_semi")])
-        # The calendar bounds this list, and as a literal it lets the scan skip all other dates.
-        dates = [row.date for row in touched.select("date").distinct().collect()]
-        counts = daily_traffic(narrow_activity(searches.where(F.col("date").isin(dates)), clicks))
-        counts = counts.join(mart.read(), counts.columns, "left_anti")
+        touched = stack([new["searches"], history.rows_of(new["clicks"])[0]])
+        days = distinct_values(touched, "struct(week, DATE(datetime) AS date)")
+        searches = history.tables["searches"].read({day.week for day in days})
+        searches = searches.where(F.to_date("datetime").isin([day.date for day in days]))
+        _, clicks = history.rows_of(searches)
     else:
-        counts = daily_traffic(narrow_activity(searches, clicks))
+        searches, clicks = history.rows()
+    counts = daily_traffic(narrow_activity(searches.withColumnRenamed("search_id", "id"), clicks))
+    if mart.exists():
+        counts = counts.join(mart.read(), counts.columns, "left_anti")
     mart.upsert(counts.withColumn("changed_in", F.lit(number).cast("bigint")), ["date"], number)
     return mart
 
@@ -79,12 +119,15 @@ def update_visit_timeline(warehouse: Warehouse, delivery: RawTables, number: int
 
     ``visit_changed_in`` is the last delivery that brought an event of the visit.
     """
-    mart = warehouse.table(LAYER, "visit_timeline")
+    mart = warehouse.table(LAYER, "visit_timeline", _WEEK)
     if mart.includes(number):
         return mart
     events = visit_events(*map(delivery.valid, EVENT_IDS))
+    index = _WeekIndex(warehouse, "visit_timeline", "visit_id")
+    index.add(events.withColumn("week", F.expr(_WEEK)), number)
     if mart.exists():
-        earlier = balanced_join(mart.read().select(events.columns), events, "visit_id", "left_semi")
+        stored = mart.read(index.weeks_of(events)).select(events.columns)
+        earlier = balanced_join(stored, events, "visit_id", "left_semi")
         events = materialize(stack([events, earlier]))
     timeline = number_events(events).withColumn("visit_changed_in", F.lit(number).cast("bigint"))
     mart.upsert(timeline, ["visit_id"], number)
@@ -103,18 +146,23 @@ def update_search_activity(warehouse: Warehouse, delivery: RawTables, number: in
         return mart
     arrivals = {table: f"{table}_delivery" for table in ACTIVITY_INPUTS}
     new = {
-        table: delivery.valid(table).selectExpr(*columns, f"{number}L AS {arrivals[table]}")
+        table: _with_week(delivery, table, *columns, f"{number}L AS {arrivals[table]}")
         for table, columns in ACTIVITY_INPUTS.items()
     }
-    history = _remember(warehouse, "search_activity", new, number)
-    names = _update_user_names(warehouse, delivery.valid("searches"), number)
+    history = _History(warehouse, "search_activity", new)
+    history.add(new, number)
+    users = _with_week(delivery, "searches", "user_id", "username")
+    names = _update_user_names(warehouse, users, number)
+    nameless = _WeekIndex(warehouse, "search_activity_nameless", "user_id")
+    nameless.add(users.where("username IS NULL"), number)
 
     if mart.exists():
-        newly_named = balanced_join(history[0], names.last_written(), "user_id", "left_semi")
-        touched = stack(rows.select("search_id") for rows in (*new.values(), newly_named))
-        touched = materialize(touched.distinct())
-        history = [balanced_join(rows, touched, "search_id", "left_semi") for rows in history]
-    searches, *details = history
+        named = names.last_written()
+        waiting = history.tables["searches"].read(nameless.weeks_of(named))
+        newly_named = balanced_join(waiting, named, "user_id", "left_semi")
+        searches, *details = history.rows_of(stack([*new.values(), newly_named]))
+    else:
+        searches, *details = history.rows()
     activity = join_activity(searches, names.read(), details).select(
         *ACTIVITY_COLUMNS, F.greatest(*arrivals.values()).alias("added_in")
     )

@@ -25,7 +25,7 @@ SESSION_COLUMNS = (
 )
 
 # A user's device. Name and country are grouped by too, since a minimum of text would force a sort.
-DEVICE = ("user_id", "visitor_id", "username", "country")
+_DEVICE = ("user_id", "visitor_id", "username", "country")
 
 
 def search_sessions(searches: DataFrame, keywords: DataFrame, groups: DataFrame) -> DataFrame:
@@ -37,29 +37,15 @@ def search_sessions(searches: DataFrame, keywords: DataFrame, groups: DataFrame)
     )
 
 
-def user_devices(searches: DataFrame) -> DataFrame:
-    """Search totals per ``DEVICE``: the mergeable first half of ``user_profiles``."""
-    return (
-        having(searches, "user_id")
-        .groupBy(*DEVICE)
-        .agg(
-            F.count("*").alias("total_searches"),
-            F.sum("number_of_results").alias("total_results_shown"),
-        )
+def user_profiles(searches: DataFrame) -> DataFrame:
+    """One profile per user. Of several names or countries the least is taken, so reruns agree."""
+    devices = having(searches, "user_id").groupBy(*_DEVICE).agg(
+        F.count("*").alias("searches"), F.sum("number_of_results").alias("results")
     )
-
-
-def merge_devices(devices: DataFrame) -> DataFrame:
-    """One profile per user from the rows of ``user_devices``."""
     return devices.groupBy("user_id").agg(
         F.min("username").alias("username"),
         F.min("country").alias("country"),
         F.count_distinct("visitor_id").alias("unique_visitors"),
-        F.sum("total_searches").alias("total_searches"),
-        F.sum("total_results_shown").alias("total_results_shown"),
+        F.sum("searches").alias("total_searches"),
+        F.sum("results").alias("total_results_shown"),
     )
-
-
-def user_profiles(searches: DataFrame) -> DataFrame:
-    """One profile per user. Of several names or countries the least is taken, so reruns agree."""
-    return merge_devices(user_devices(searches))

@@ -1,21 +1,26 @@
 """Jobs over several event streams: dropping repeats, cutting sessions and matching clicks."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from searchtrail.functions.clock import interval, millis_between, slot_number
+from searchtrail.functions.clock import DAY, interval, millis_between, slot_number, week_number_sql
 from searchtrail.functions.columns import is_among
 from searchtrail.functions.text import is_filled
 from searchtrail.models.events import counts_by_type, valid_events
 from searchtrail.operators.joins import balanced_join
-from searchtrail.operators.rows import having, stack
+from searchtrail.operators.rows import distinct_values, having, stack
 from searchtrail.schemas import EVENT_IDS
 from searchtrail.sources.raw import RawTables
+from searchtrail.storage.scratch import materialize
+from searchtrail.storage.table import with_deletions
 from searchtrail.storage.warehouse import Warehouse
 from searchtrail.streaming.runner import LAYER, STATE_LAYER, LiveTable, for_each_batch, stream_into
 
+_ACROSS_WEEKS = -1
+
 
 def keep_distinct_events(
     streams: RawTables, warehouse: Warehouse, every: str | None = None
@@ -49,10 +54,13 @@ def keep_visitor_sessions(
     """Each visitor's sessions, a new one starting after a gap longer than ``idle``.
 
     A batch is summed per visitor and slot of length ``idle``, inside which no session can end.
-    These spans are merged with the visitor's stored sessions, so a late event can join two into
-    one. Even a monitor has no more spans than the calendar has slots.
+    These spans are merged with the stored sessions that they reach, so a late event can join two
+    into one. Sessions are stored by week, and the few that cross into another week apart from all,
+    so a batch reads only the weeks around its events and rewrites only the sessions that change.
     """
-    sessions = warehouse.table(LAYER, "visitor_sessions")
+    first_week, last_week = week_number_sql("started_at"), week_number_sql("ended_at")
+    place = f"IF({first_week} = {last_week}, {first_week}, {_ACROSS_WEEKS})"
+    sessions = warehouse.table(LAYER, "visitor_sessions", place)
 
     def merge_batch(events: DataFrame, number: int) -> None:
         spans = events.groupBy("visitor_id", slot_number("datetime", idle).alias("slot")).agg(
@@ -60,22 +68,34 @@ def keep_visitor_sessions(
             F.max("datetime").alias("ended_at"),
             *counts_by_type(),
         )
+        spans = materialize(spans.drop("slot").withColumn("is_new", F.lit(True)))
         if sessions.exists():
-            visitors = events.select("visitor_id").distinct()
-            spans = stack([spans, sessions.read().join(visitors, "visitor_id", "left_semi")])
-        sessions.upsert(_merge_spans(spans, idle), ["visitor_id"], number)
+            reach = spans.select(
+                (F.col("started_at") - interval(idle)).alias("started_at"),
+                (F.col("ended_at") + interval(idle)).alias("ended_at"),
+            )
+            weeks = distinct_values(reach, f"explode(sequence({first_week}, {last_week}))")
+            visitors = spans.select("visitor_id").distinct()
+            near = sessions.read({*weeks, _ACROSS_WEEKS}).join(visitors, "visitor_id", "left_semi")
+            spans = stack([spans, near.withColumn("is_new", F.lit(False))])
+        sessions.upsert(_session_changes(spans, idle), ["visitor_id", "started_at"], number)
 
     known = valid_events(streams, "visitor_id").where(is_filled("visitor_id")).drop("event_id")
     return LiveTable(for_each_batch(known, sessions, merge_batch, every), sessions.read)
 
 
-def _merge_spans(spans: DataFrame, idle: timedelta) -> DataFrame:
+def _session_changes(spans: DataFrame, idle: timedelta) -> DataFrame:
+    """The sessions that have a new span, in place of the stored sessions that went into them."""
     in_time = Window.partitionBy("visitor_id").orderBy("started_at")
     active_until = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    return (
+    changed = materialize(
         spans.withColumn("after_pause", F.col("started_at") - active_until > interval(idle))
         .withColumn("session", F.count_if("after_pause").over(in_time))
-        .groupBy("visitor_id", "session")
+        .withColumn("grows", F.max("is_new").over(Window.partitionBy("visitor_id", "session")))
+        .where("grows")
+    )
+    merged = (
+        changed.groupBy("visitor_id", "session")
         .agg(
             F.min("started_at").alias("started_at"),
             F.max("ended_at").alias("ended_at"),
@@ -83,6 +103,7 @@ def _merge_spans(spans: DataFrame, idle: timedelta) -> DataFrame:
         )
         .drop("session")
     )
+    return with_deletions(merged, changed.where("NOT is_new").select(merged.columns))
 
 
 def keep_search_click_matches(
@@ -94,29 +115,30 @@ def keep_search_click_matches(
     """Each search with its clicks that follow ``within`` the given time, whichever arrives first.
 
     Both streams go to a stored log. Each batch is matched against only the time slots of the log
-    that it can reach, which stands in for join state that could never be evicted. A search can get
-    its click at any later time, so the unmatched ones are settled when the result is read.
+    that it can reach, which stands in for join state that could never be evicted. A search stays
+    in the table ``searches_without_click`` until a batch brings its first click.
     """
-    log = warehouse.table(STATE_LAYER, "searches_and_clicks")
+    slot_length = 4 * within
+    slots_per_week = math.ceil(7 * DAY / slot_length)
+    log = warehouse.table(STATE_LAYER, "searches_and_clicks", f"floor(slot / {slots_per_week})")
     matches = warehouse.table(LAYER, "search_click_matches")
     unmatched = warehouse.table(LAYER, "searches_without_click")
-    slot_length = 4 * within
 
     def add_matches(new: DataFrame, number: int) -> None:
-        new_slots = [row.slot for row in new.select("slot").distinct().collect()]
-        near = is_among("slot", {slot + step for slot in new_slots for step in (-1, 0, 1)})
+        slots = distinct_values(new, "explode(array(slot - 1, slot, slot + 1))")
+        weeks, near = {slot // slots_per_week for slot in slots}, is_among("slot", slots)
+        logged = log.read(weeks).where(near)
         found = [
-            _match(new, log.read().where(near), within, slot_length),
-            _match(log.written_earlier().where(near), new, within, slot_length),
+            _match(new, logged, within, slot_length),
+            _match(log.written_earlier(weeks).where(near), new, within, slot_length),
         ]
         matches.append(stack(found), number)
 
-    def with_unmatched() -> DataFrame:
         key = ["search_id", "searched_at"]
-        searches = having(log.read(), "searched_at").select(*key)
-        matched = matches.read()
-        unmatched.replace(balanced_join(searches, matched, key, "left_anti"))
-        return stack([matched, unmatched.read()])
+        matched = matches.last_written().select(*key).distinct()
+        lonely = balanced_join(having(new, "searched_at"), matched, key, "left_anti")
+        with_copies = balanced_join(logged.select(*key), lonely, key, "left_semi")
+        unmatched.upsert(with_deletions(with_copies, matched), key, number)
 
     slot = slot_number("datetime", slot_length).alias("slot")
     time = F.col("datetime")
@@ -130,7 +152,8 @@ def keep_search_click_matches(
             ),
         ]
     )
-    return LiveTable(stream_into(both, log, None, every, add_matches), with_unmatched)
+    query = stream_into(both, log, None, every, add_matches)
+    return LiveTable(query, lambda: stack([matches.read(), unmatched.read()]))
 
 
 def _match(

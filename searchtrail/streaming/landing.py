@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame
 
 from searchtrail.models.staging import Staging, stage_clicks
-from searchtrail.operators.rows import no_rows
 from searchtrail.parallel import run_together
-from searchtrail.schemas import RAW_SCHEMAS
 from searchtrail.sources.declared import judge_records
 from searchtrail.sources.records import assemble_records, located_lines
 from searchtrail.storage.warehouse import Warehouse
@@ -38,7 +36,6 @@ def keep_staged_exports(
         rows = {staged: staging(export.accepted), quarantine: export.rejected}
         run_together(lambda table: table.append(rows[table], number), rows)
 
-    text = folder_reader(warehouse.spark, files_per_batch).text(folder, lineSep="\n")
-    if not staged.exists():
-        staged.replace(staging(no_rows(warehouse.spark, RAW_SCHEMAS[staging.table])))
+    reader = folder_reader(warehouse.spark, folder, files_per_batch)
+    text = reader.load(format="text", lineSep="\n")
     return LiveTable(for_each_batch(located_lines(text), staged, write, every), staged.read)

@@ -11,8 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from searchtrail.operators.rows import no_rows
 from searchtrail.schemas import RAW_SCHEMAS
 from searchtrail.sources.raw import RawTables
+from searchtrail.storage.files import Files
 from searchtrail.storage.scratch import scratch_scope
 from searchtrail.storage.table import Table
 
@@ -21,20 +23,24 @@ STATE_LAYER = "live_state"
 DEFAULT_FILES_PER_BATCH = 1000
 
 
-def folder_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
-    """A reader for the files that land anywhere below a folder."""
-    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+def folder_reader(spark: SparkSession, folder: str, files_per_batch: int) -> DataStreamReader:
+    """A reader for the files that land anywhere below a folder, which is made if need be."""
+    Files(spark, folder).make_folder()
+    return spark.readStream.options(
+        path=folder, maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True
+    )
 
 
 def watch_raw(
     spark: SparkSession, folder: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH
 ) -> RawTables:
     """The raw tables as streams of the Parquet files that land in ``folder/<table>``."""
-    return RawTables(
-        lambda table: folder_reader(spark, files_per_batch)
-        .schema(RAW_SCHEMAS[table])
-        .parquet(f"{folder}/{table}")
-    )
+
+    def watch(table: str) -> DataFrame:
+        reader = folder_reader(spark, f"{folder}/{table}", files_per_batch)
+        return reader.load(format="parquet", schema=RAW_SCHEMAS[table])
+
+    return RawTables(watch)
 
 
 @dataclass(frozen=True)
@@ -56,14 +62,18 @@ def for_each_batch(
     """Start a stream whose checkpoint lies inside ``table``, so their batch numbers stay in step.
 
     With ``every``, such as ``"1 minute"``, it runs until stopped. Without, it works through the
-    files that are there and ends. Either way a restart continues where it left off.
+    files that are there and ends. Either way a restart continues where it left off. A new stream
+    begins with an empty batch, so that its tables exist before any file has landed.
     """
+    write = scratch_scope()(write)
+    if not table.includes(0):
+        write(no_rows(table.spark, rows.schema), -1)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", f"{table.path}/_checkpoint")
         .trigger(**trigger)
-        .foreachBatch(scratch_scope()(write))
+        .foreachBatch(write)
         .start()
     )
 

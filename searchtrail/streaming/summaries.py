@@ -3,25 +3,26 @@
 All aggregate before they shuffle, so a heavy key sends one row per task to its state.
 """
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchtrail.functions.clock import hour_start, slot_number, slot_start
+from searchtrail.functions.clock import DAY, hour_start, slot_number, slot_start
 from searchtrail.functions.columns import is_among
 from searchtrail.functions.text import is_set
 from searchtrail.insights.leaders import ITEM, item_board, item_totals
-from searchtrail.models.intermediate import DEVICE, merge_devices, user_devices
 from searchtrail.models.marts import keywords_summary
 from searchtrail.models.terms import with_word
-from searchtrail.operators.joins import balanced_join
 from searchtrail.operators.ranking import first_per_group
-from searchtrail.operators.rows import having
+from searchtrail.operators.rows import distinct_values, having, single_value, stack
 from searchtrail.sources.raw import RawTables
 from searchtrail.storage.warehouse import Warehouse
 from searchtrail.streaming.runner import LAYER, STATE_LAYER, LiveTable, stream_into
 
+_LANES = 64
+
 
 def keep_hourly_searches(
     streams: RawTables, warehouse: Warehouse, every: str | None = None
@@ -55,28 +56,49 @@ def keep_keywords_summary(
 def keep_user_profiles(
     streams: RawTables, warehouse: Warehouse, every: str | None = None
 ) -> LiveTable:
-    """The user profiles. State is kept per user and device, so the visitor count is exact."""
-    devices = warehouse.table(STATE_LAYER, "user_devices")
-    profiles = warehouse.table(LAYER, "user_profiles")
-
-    def update_profiles(changed: DataFrame, number: int) -> None:
-        of_changed_users = balanced_join(devices.read(), changed, "user_id", "left_semi")
-        profiles.upsert(merge_devices(of_changed_users), ["user_id"], number)
+    """The user profiles, with an exact visitor count. A batch touches only its users' state.
 
-    totals = user_devices(streams.valid("searches"))
-    query = stream_into(totals, devices, DEVICE, every, update_profiles)
-    return LiveTable(query, profiles.read)
+    Beside their searches, a user gets one row for each visitor when that is first seen. Sightings
+    are thinned out in several lanes first, so that a monitor's don't all go to one task.
+    """
+    searches = having(streams.valid("searches"), "user_id")
+    first_sightings = (
+        having(searches, "visitor_id")
+        .withColumn("lane", F.pmod(F.xxhash64("id", "datetime"), F.lit(_LANES)))
+        .select("user_id", "visitor_id", "lane")
+        .dropDuplicates()
+        .dropDuplicates(["user_id", "visitor_id"])
+    )
+    uses = searches.select("user_id", "id", "username", "country", "number_of_results")
+    totals = stack([uses, first_sightings]).groupBy("user_id").agg(
+        F.min("username").alias("username"),
+        F.min("country").alias("country"),
+        F.count("visitor_id").alias("unique_visitors"),
+        F.count("id").alias("total_searches"),
+        F.sum("number_of_results").alias("total_results_shown"),
+    )
+    profiles = warehouse.table(LAYER, "user_profiles")
+    return LiveTable(stream_into(totals, profiles, ["user_id"], every), profiles.read)
 
 
 def keep_top_items(
     streams: RawTables, warehouse: Warehouse, every: str | None = None, ranks: int = 10
 ) -> LiveTable:
-    """The board of most clicked items. All items are counted, so a newcomer has its full count."""
-    totals = warehouse.table(STATE_LAYER, "item_totals")
+    """The board of most clicked items. All items are counted, so a newcomer has its full count.
+
+    Totals are stored by their number of binary digits and only ever move up. The board is drawn
+    from the partitions of its own items and above, and from lower ones only if ties leave it short.
+    """
+    totals = warehouse.table(STATE_LAYER, "item_totals", "length(bin(total_clicks))")
     board = warehouse.table(LAYER, "top_items")
 
     def replace_board(changed: DataFrame, number: int) -> None:
-        board.replace(item_board(totals.read(), ranks), number)
+        least = board.exists() and single_value(board.read(), F.min("total_clicks")) or 1
+        for digits in range(least.bit_length(), 0, -1):
+            leaders = totals.read(range(digits, 64))
+            if digits == 1 or single_value(leaders, F.count_distinct("total_clicks")) >= ranks:
+                break
+        board.replace(item_board(leaders, ranks), number)
 
     query = stream_into(item_totals(streams.clicks), totals, ITEM, every, replace_board)
     return LiveTable(query, board.read)
@@ -97,17 +119,16 @@ def keep_sliding_keywords(
     """
     if window % slide:
         raise ValueError("The window must be a whole number of slides.")
-    span = window // slide
-    counts = warehouse.table(STATE_LAYER, "word_panes")
+    span, panes_per_week = window // slide, math.ceil(7 * DAY / slide)
+    counts = warehouse.table(STATE_LAYER, "word_panes", f"floor(pane / {panes_per_week})")
     lists = warehouse.table(LAYER, "sliding_keywords")
 
     def update_lists(changed: DataFrame, number: int) -> None:
         # The calendar bounds these sets, and as literals they let the scan skip all other panes.
-        changed_panes = [row.pane for row in changed.select("pane").distinct().collect()]
-        windows = {pane - back for pane in changed_panes for back in range(span)}
+        windows = {pane - back for pane in distinct_values(changed, "pane") for back in range(span)}
         panes = {first + ahead for first in windows for ahead in range(span)}
         words = (
-            counts.read()
+            counts.read({pane // panes_per_week for pane in panes})
             .where(is_among("pane", panes))
             .withColumn("first", F.explode(F.sequence(F.col("pane") - (span - 1), F.col("pane"))))
             .where(is_among("first", windows))

@@ -4,8 +4,10 @@ import pytest
 
 from searchtrail.definitions import sql_definition
 from searchtrail.incremental import marts
+from searchtrail.jobs import INCREMENTAL_MARTS
+from searchtrail.parallel import run_together
 from searchtrail.storage.table import Table
-from tests.helpers import assert_matches_sql, at, raw_tables, tuples, write_dataset
+from tests.helpers import assert_matches_sql, at, daily_usage, raw_tables, tuples, write_dataset
 from tests.odd_data import odd_tables
 
 
@@ -78,3 +80,13 @@ def test_a_name_that_arrives_late_reaches_the_earlier_rows(spark, warehouse):
     assert len(mart.read().columns) == 20
     assert tuples(mart.read().select("username", "added_in")) == [("Zoe", n) for n in range(3)]
     assert mart.last_written().count() == 1
+
+
+def test_a_delivery_reads_only_the_weeks_that_it_touches(spark, warehouse, partitions_read):
+    today = daily_usage([100])
+    today["clicks"].append({**today["clicks"][0], "search_id": "s3", "visit_id": "v3"})
+    for number, tables in enumerate([daily_usage(range(100)), today]):
+        partitions_read.clear()
+        delivery = raw_tables(spark, **tables)
+        run_together(lambda update: update(warehouse, delivery, number), INCREMENTAL_MARTS.values())
+    assert max(map(len, partitions_read.values())) == 2

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from searchtrail.definitions import sql_definition
 from searchtrail.jobs import STREAMS
+from searchtrail.parallel import run_together
 from searchtrail.schemas import CLICKS
 from searchtrail.storage.table import Table
 from searchtrail.storage.warehouse import Warehouse
@@ -20,6 +21,7 @@ from tests.helpers import (
     assert_matches_sql,
     assert_same_rows,
     at,
+    daily_usage,
     sql_rows,
     tuples,
     write_files,
@@ -43,14 +45,15 @@ class CrashingTable(Table):
 
 
 class CrashingWarehouse(Warehouse):
-    def table(self, layer, name):
-        return CrashingTable(self.spark, super().table(layer, name).path)
+    def table(self, layer, name, partition_by=None):
+        return CrashingTable(self.spark, super().table(layer, name).path, partition_by)
 
 
-def land(folder: Path, portion: int) -> None:
-    for table, rows in odd_tables().items():
+def land(folder: Path, portion: int, **tables: list[dict]) -> None:
+    tables = tables or {table: rows[portion::3] for table, rows in odd_tables().items()}
+    for table, rows in tables.items():
         (folder / table).mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_rows(table, rows[portion::3]), folder / table / f"{portion}.parquet")
+        pq.write_table(arrow_rows(table, rows), folder / table / f"{portion}.parquet")
 
 
 @pytest.fixture(scope="module")
@@ -105,3 +108,44 @@ def test_a_file_with_another_header_stops_the_stream(tmp_path, warehouse):
     folder = write_files(tmp_path / "in", {"other.csv": "a,b\n1,2\n"})
     with pytest.raises(StreamingQueryException, match="HeaderError"):
         keep_staged_exports(folder, warehouse).finish()
+
+
+def test_a_folder_without_files_gives_empty_tables(spark, tmp_path, warehouse):
+    streams = watch_raw(spark, str(tmp_path / "in"))
+    counts = run_together(lambda job: job(streams, warehouse).finish().count(), STREAMS.values())
+    assert counts == [0] * len(STREAMS)
+
+
+def test_unmatched_searches_are_stored_while_the_stream_runs(spark, tmp_path, warehouse):
+    usage = daily_usage([1, 2])
+    live = STREAMS["search_click_matches"](watch_raw(spark, str(tmp_path)), warehouse, "1 second")
+    unmatched = warehouse.table("live", "searches_without_click")
+    try:
+        land(tmp_path / "next", 0, searches=usage["searches"], clicks=usage["clicks"][:1])
+        for table, waiting in (("searches", ["s1", "s2"]), ("clicks", ["s2"])):
+            (tmp_path / "next" / table).rename(tmp_path / table / "landed")
+            live.query.processAllAvailable()
+            assert sorted(row.search_id for row in unmatched.read().collect()) == waiting
+    finally:
+        live.query.stop()
+
+
+def test_a_batch_reads_only_the_weeks_that_it_touches(spark, tmp_path, warehouse, partitions_read):
+    names = ["visitor_sessions", "search_click_matches", "sliding_keywords"]
+    for portion, days in enumerate([range(100), [100]]):
+        partitions_read.clear()
+        land(tmp_path, portion, **daily_usage(days))
+        streams = watch_raw(spark, str(tmp_path))
+        run_together(lambda name: STREAMS[name](streams, warehouse).query.awaitTermination(), names)
+    assert max(map(len, partitions_read.values())) == 1
+
+
+def test_the_board_looks_lower_only_after_a_tie(spark, tmp_path, warehouse, partitions_read):
+    boards, lowest_read = [], []
+    for portion, urls in enumerate(["a" * 10 + "b" * 8 + "ccd", "b", "b"]):
+        land(tmp_path, portion, clicks=[{"document_url": url, "click_rank": 1} for url in urls])
+        partitions_read.clear()
+        board = STREAMS["top_items"](watch_raw(spark, str(tmp_path)), warehouse, ranks=2).finish()
+        boards.append("".join(sorted(row.document_url for row in board.collect())))
+        lowest_read.append(min(set().union(*partitions_read.values())))
+    assert (boards, lowest_read) == (["ab", "ab", "abc"], ["1", "4", "2"])
