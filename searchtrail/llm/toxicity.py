@@ -7,9 +7,9 @@
    so it can also recognise wording that no voter lists. It gives the scores, from the text alone.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +35,9 @@ MAX_VOTERS = 20
 
 _WORD_BITS = 16
 _VOTING_STRENGTH = 0.4
-_EXAMPLES_PER_TASK = 2_000
+
+# Every task sends a whole gradient in every iteration, so a few large tasks are cheapest.
+_EXAMPLES_PER_TASK = 5_000
 
 
 @dataclass(frozen=True)
@@ -130,7 +132,7 @@ def _fit_classifier(
         return [vectors, label_model.posterior(_votes(bags, hits, voters))]
 
     described = map_texts(
-        examples.select("text").repartition(size // _EXAMPLES_PER_TASK + 1),
+        examples.select("text").repartition(math.ceil(size / _EXAMPLES_PER_TASK)),
         describe,
         StructType().add("features", VectorUDT()).add("posterior", "double"),
     )
