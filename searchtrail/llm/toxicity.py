@@ -34,7 +34,6 @@ MAX_EXAMPLES = 20_000
 MAX_VOTERS = 20
 
 _WORD_BITS = 16
-_VOTING_STRENGTH = 0.4
 
 # Every task sends a whole gradient in every iteration, so a few large tasks are cheapest.
 _EXAMPLES_PER_TASK = 5_000
@@ -56,7 +55,8 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row: ``doc_id`` and a ``score`` from 0 to 1. Equal texts get equal scores.
 
-        An empty text gets the score of a text without any evidence.
+        A null or empty text gets the score of a text without any evidence, and a long one is read
+        whole. Ids may be null or repeated. Other columns are ignored; no rows give no rows.
         """
         return map_texts(id_and_text(docs), self._scores, "score double")
 
@@ -156,11 +156,12 @@ def _sides(voters: Sequence[Voter]) -> np.ndarray:
 
 def _votes(bags: Bags, hits: np.ndarray, voters: Sequence[Voter]) -> np.ndarray:
     nothing_found = _sides(voters)[:-1] @ hits == 0
-    return np.vstack([bags.strength(hits) >= _VOTING_STRENGTH, nothing_found]).T.astype(np.int64)
+    fired = [voter.fires(bags, own) for voter, own in zip(voters, hits, strict=True)]
+    return np.column_stack([*fired, nothing_found]).astype(np.int64)
 
 
 def _features(bags: Bags, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sparse rows: hashed words at unit length, then each voter's strength, alone and if repeated."""
+    """Sparse rows: hashed words at unit length, then each voter's strength, again if repeated."""
     buckets = word_hashes(find_words(bags.vocabulary, ALPHANUMERIC)) >> (64 - _WORD_BITS)
     columns, _, offsets = ragged.tally(buckets.astype(np.int32)[bags.word], bags.offsets)
     lengths = np.diff(offsets)

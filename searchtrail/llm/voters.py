@@ -16,8 +16,13 @@ from searchtrail.llm.words import plain_words, word_strings
 # One hit in a hundred words is evidence of full strength; one in a long text is next to none.
 FULL_DENSITY = 0.01
 
+# Voters fire from this strength on. A lone listed word may be innocent, unless little else is said.
+_VOTING_STRENGTH = 0.4
+_TERSE_WORDS = 15
+
 STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 _STEMS_PER_TEXT = 3
+_NEARLY_AS_TELLING = 0.8
 
 
 class Bags:
@@ -52,6 +57,10 @@ class Lexicon:
         listed = np.asarray(pc.is_in(words, pa.array(self.entries, pa.string())))[bags.word]
         return np.bincount(bags.text[listed], bags.count[listed], len(bags.sizes))
 
+    def fires(self, bags: Bags, hits: np.ndarray) -> np.ndarray:
+        is_meant = (hits > 1) | (bags.sizes <= _TERSE_WORDS)
+        return is_meant & (bags.strength(hits) >= _VOTING_STRENGTH)
+
 
 @dataclass(frozen=True)
 class Pattern:
@@ -64,6 +73,9 @@ class Pattern:
     def hits(self, bags: Bags) -> np.ndarray:
         return pc.count_substring_regex(bags.texts, self.pattern).to_numpy()
 
+    def fires(self, bags: Bags, hits: np.ndarray) -> np.ndarray:
+        return bags.strength(hits) >= _VOTING_STRENGTH
+
 
 Voter = Lexicon | Pattern
 
@@ -85,8 +97,8 @@ def mine_lexicons(examples: DataFrame) -> list[Lexicon]:
     """Lexicons of the word stems that mark toxic texts, in any language, one per stem length.
 
     ``examples`` are stored rows of ``text`` and ``toxic`` (0 or 1). A stem qualifies if most of its
-    evidence comes from toxic texts. Each of those then names its three best stems per length, so
-    a much-copied text can't bring in all its rare words, and the examples bound the result.
+    evidence comes from toxic texts. Each of those then names the few stems that explain it best, so
+    a much-copied text can't bring in its other rare words, and the examples bound the result.
     """
 
     def stems_of(rows: DataFrame) -> DataFrame:
@@ -109,6 +121,8 @@ def mine_lexicons(examples: DataFrame) -> list[Lexicon]:
     named = (
         stems_of(examples.where("toxic = 1"))
         .join(telling, "stem")
+        .withColumn("best", F.max("share").over(Window.partitionBy("example")))
+        .where(F.col("share") >= _NEARLY_AS_TELLING * F.col("best"))
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= _STEMS_PER_TEXT)
     )
@@ -130,5 +144,6 @@ def _stems(texts: pa.Array) -> list[pa.Array]:
     offsets = ragged.offsets_of(fits.sum(axis=1))[ragged.offsets_of(bags.sizes)]
     stems, counts, offsets = ragged.tally(stems_of_word[words][fits], offsets)
     strengths = bags.strength(counts, ragged.owners(offsets)).astype(np.float32)
-    found = pa.StructArray.from_arrays([coded.dictionary.take(stems), strengths], ["stem", "strength"])
+    columns = [coded.dictionary.take(stems), strengths]
+    found = pa.StructArray.from_arrays(columns, ["stem", "strength"])
     return [ragged.as_lists(found, offsets)]
