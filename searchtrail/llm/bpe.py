@@ -44,7 +44,8 @@ def read_ranks(path: str) -> dict[bytes, int]:
 def encode_documents(docs: DataFrame, ranks: Ranks, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """For each row: ``doc_id`` and the ``ids`` of its text, without special tokens.
 
-    An empty text has no ids. Rows with a repeated or null id are encoded like any other.
+    A null or empty text has no ids, and a long one is encoded whole. Rows with a null or repeated
+    id are encoded like any other. Other columns are ignored; no rows give no rows.
     """
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")

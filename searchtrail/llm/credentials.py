@@ -88,7 +88,8 @@ def scan_secrets(
     * ``placeholder``: it is specific to its owner but looks made up.
 
     Null is one owner or repository like any other. Repeated rows add no owner or repository, and
-    each gets its own result. An empty text has no findings.
+    each gets its own result. A null or empty text has no findings, and a long one is scanned whole.
+    Other columns are ignored; no rows give no rows.
     """
     place = [F.col(owner).alias("owner"), F.col(repository).alias("repository")]
     scanned = map_texts(id_and_text(docs, *place), _scan, f"findings array<{_FINDING}>")
@@ -106,7 +107,8 @@ def scan_secrets(
     owners, repositories = F.col("owners"), F.col("repositories")
     copied = (owners >= example_owners) | (owners > 1) & (repositories >= example_repositories)
     verdict = F.when(copied, "example").when(F.col("lively"), "live").otherwise("placeholder")
-    judged = F.struct("start", "rank", "kind", "end", owners, repositories, verdict.alias("verdict"))
+    span = ["start", "rank", "kind", "end"]
+    judged = F.struct(*span, owners, repositories, verdict.alias("verdict"))
     located = attach(findings.drop("owner", "repository"), ownership, "hash")
     return (
         scanned.select("row", "doc_id")

@@ -8,7 +8,7 @@ missing depends on its size, so items are partitioned by size, as in LSH Ensembl
 An item's sketch is its k smallest shingle hashes, with k one more than the shingles that may be
 missing. A document that contains the item must then hold one of them, so the search misses
 nothing. A document probes a partition with its own smallest hashes, those up to the largest in the
-partition's sketches, and every candidate is verified on all shingles.
+partition's sketches, and every candidate is verified on the 64-bit hashes of all its shingles.
 """
 
 import math
@@ -71,8 +71,10 @@ def find_leaks(
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, **search) -> DataFrame:
     """For each row: ``doc_id``, ``contaminated``, its ``item_ids`` and their best ``containment``.
 
-    Clean documents have no items and 0. Every row is judged by its own text, whatever its id. See
-    ``find_leaks`` for the rules and settings of the search.
+    See ``find_leaks`` for the rules and settings of the search. Clean texts, null and empty ones
+    too, have no items and 0. Every row is judged by its own whole text, also if its id is null or
+    repeated. An item without an id contaminates but isn't listed. Other columns are ignored; no
+    rows give no rows, and an empty benchmark leaves all clean.
     """
     leaks = find_leaks(docs, benchmark, **search).groupBy("key")
     found = leaks.agg(

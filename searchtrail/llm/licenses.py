@@ -95,8 +95,11 @@ def scan_licenses(
     A mention is the ``start`` and ``label`` of a phrase. A match is the ``start`` of a block, a
     template's ``label`` and its ``containment`` there, which is ``threshold`` or more. Starts count
     words from 0. Words are separated by ASCII characters other than letters and digits, and the
-    case of A to Z is ignored. An empty text has neither mentions nor matches. Every row gets its
-    own result, whatever its id.
+    case of A to Z is ignored. Templates that tie all match.
+
+    A null or empty text has neither mentions nor matches, and a long one is scanned whole. Every
+    row gets its own result, also if its id is null or repeated. Other columns are ignored; no rows
+    give no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The containment threshold must be above 0 and at most 1.")
@@ -129,7 +132,8 @@ def _containment_join(blocks: DataFrame, reader: "_Reader", threshold: float) ->
 
     entries = [index_entry(*template) for template in reader.templates]
     index = small_table(blocks.sparkSession, entries, "label string, wanted array<int>, needed int")
-    prefixes = index.selectExpr("*", "explode(slice(wanted, 1, size(wanted) - needed + 1)) AS token")
+    prefix = F.slice("wanted", 1, F.size("wanted") - F.col("needed") + 1)
+    prefixes = index.withColumn("token", F.explode(prefix))
 
     def rank(token: Column) -> Column:
         return F.from_json(F.lit(str(ranks)), "array<int>")[token]
@@ -164,7 +168,7 @@ class _Reader:
         worded = [(label, numbered(text)) for label, text in templates]
         lengths = [len(words) for _, words in worded]
         if min(lengths, default=0) < 2 or sum(lengths) > MAX_TEMPLATE_WORDS:
-            raise ValueError(f"Templates need 2 words each and at most {MAX_TEMPLATE_WORDS} in all.")
+            raise ValueError(f"Templates need 2 words each and {MAX_TEMPLATE_WORDS} at most.")
         self._stride = max(lengths)
         self._vocabulary = pa.array(vocabulary, pa.string())
 

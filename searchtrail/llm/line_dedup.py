@@ -53,7 +53,8 @@ def deduplicate_lines(
 
     Smaller ids are earlier and null ids last; a hash of the text orders equal ids. Rows with the
     same id and text are one document and get the same result. Repeats within one document stay,
-    as do null texts.
+    as do null and empty texts; long ones are aligned whole. Other columns are ignored; no rows give
+    no rows.
     """
     return _without_copies(docs, min_words, rare_holders).select(
         F.col("row.doc_id").cast("long").alias("doc_id"),

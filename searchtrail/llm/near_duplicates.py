@@ -73,7 +73,8 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     ``doc_id``, and that document is kept. Case and ASCII punctuation are ignored. A text too short
     for a shingle matches texts with the same words, and one without words only its exact copies.
     Rows with the same id and text are one document. Null ids come last, and a hash of the text
-    breaks ties between equal ids.
+    breaks ties between equal ids. A null text counts as empty, and a long one is compared whole.
+    Other columns are ignored; no rows give no rows.
     """
     members = _class_members(docs, similarity)
     classes = members.groupBy("label").agg(

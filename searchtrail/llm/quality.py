@@ -67,7 +67,10 @@ def judge_quality(
 
     Words are separated by ASCII white space, and only lines with a word count. ``n_dup_lines``
     are equal to an earlier line; ``n_repeat_words`` lie in a three-word window that occurs twice
-    or more. An empty text has zero counts. Every row is judged alone, whatever its id.
+    or more.
+
+    A null or empty text has zero counts, and a long one is counted whole. Every row is judged
+    alone, also if its id is null or repeated. Other columns are ignored; no rows give no rows.
     """
     return _judged(id_and_text(docs), rules, stop_words)
 
@@ -75,7 +78,7 @@ def judge_quality(
 def keep_quality(
     docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Collection[str] = STOP_WORDS
 ) -> DataFrame:
-    """The rows that break no rule, unchanged. Repeated rows stay or go together."""
+    """The rows that ``judge_quality`` keeps, with all their columns. Repeats stay or go alike."""
     judged = _judged(boxed(docs, whole_text().alias("text")), rules, stop_words)
     return judged.where("kept").select("row.*")
 

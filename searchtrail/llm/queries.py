@@ -69,7 +69,8 @@ def encode_with_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> Da
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document contains benchmark items, and which."""
     benchmark = read_dataset(spark, folder, "benchmark")
-    return decontamination.flag_contamination(read_dataset(spark, folder), benchmark)
+    flagged = decontamination.flag_contamination(read_dataset(spark, folder), benchmark)
+    return flagged.withColumn("item_ids", F.concat_ws(",", "item_ids"))
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,7 +101,7 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def license_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's license labels. It scores 1 for a named license, else its best containment."""
+    """Each document's license labels. A named license scores 1, others their containment."""
 
     def listed(labels: Column) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(labels)), ",")

@@ -29,8 +29,11 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     """For each row: ``doc_id`` and ``n_tokens``, the pieces in its text's best segmentation.
 
     The pieces, their scores and the normalization come from a SentencePiece model file, which is
-    read as a unigram model whichever way it was trained. No start or end token is counted, so an
-    empty text has 0. Every row is counted alone, whatever its id.
+    read as a unigram model whichever way it was trained.
+
+    No start or end token is counted, so a null or empty text has 0; a long one is counted whole.
+    Every row is counted alone, also if its id is null or repeated. Other columns are ignored; no
+    rows give no rows.
     """
     task = partial(_count_batches, proto=Path(model_path).read_bytes())
     return map_batches(id_and_text(docs), task, "doc_id long, n_tokens long")

@@ -61,8 +61,11 @@ def write_tokens(
     """Encode every text, append ``end_id`` and write a new token store in ``doc_id`` order.
 
     ``tokenizer_path`` names a JSON file of the tokenizers library. No special tokens are added,
-    and their spellings in a text are ordinary text. An empty text is stored as the end id alone.
-    Every row is stored: null ids come last, and rows with one id follow a hash of their texts.
+    and their spellings in a text are ordinary text.
+
+    A null or empty text is stored as the end id alone, and a long one as one list. Every row is
+    stored: null ids come last, and rows with one id follow a hash of their texts. Other columns are
+    ignored; no rows give an empty store. An existing store is never overwritten.
     """
     spark, options = docs.sparkSession, layout.writer_options()
     definition = Path(tokenizer_path).read_text(encoding="utf-8")

@@ -9,11 +9,8 @@ from searchtrail.llm.queries import secret_findings
 from tests.helpers import assert_same_rows, frame
 from tests.llm.corpus import ODD_ROWS, documents, sample_rows, write_documents
 
-BASE = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6),
-    "access": ("AKIA[A-Z0-9]+", 20),
-    "hex": ("[0-9a-f]+", 24),
-}
+ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
+BASE = {"assign": (ASSIGN, 6), "access": ("AKIA[A-Z0-9]+", 20), "hex": ("[0-9a-f]+", 24)}
 OWNED = "doc_id long, text string, team string, repo string"
 
 
