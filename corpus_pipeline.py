@@ -1,8 +1,11 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate and encode.
 
 ``sf_dir`` is a folder with ``documents.parquet`` and ``benchmark.parquet``. Every stage gets all
-that the stage before it kept, and all but the last return the documents' own columns. Nulls,
-repeated rows and empty tables are handled as each stage's operator describes.
+that the stage before it kept, and all but the last return the documents' own columns.
+
+In every stage texts are read whole, a null text counts as empty, and no rows give no rows. Other
+columns may hold nulls and have any name. Smaller ids win ties, and null ids come last. Repeated
+rows share their fate until near-deduplication keeps one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
