@@ -12,14 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from searchtrail.incremental.upsert import merge_export
 from searchtrail.jobs import INCREMENTAL_MARTS, REPORTS, STREAMS
 from searchtrail.plans.end_to_end import LoadError, build_marts_from_files
+from searchtrail.plans.erasure import erase_dormant_users
 from searchtrail.plans.project import Project
 from searchtrail.plans.refresh import RefreshError, RefreshOptions, RefreshReport, refresh
 from searchtrail.plans.registry import MODELS
+from searchtrail.quality.drift import export_drift
 from searchtrail.schemas import EVENT_IDS, RAW_SCHEMAS
 from searchtrail.session import build_session
 from searchtrail.sources.declared import HeaderError, load_export
 from searchtrail.sources.loader import load_folder, load_report, scan_folder
-from searchtrail.sources.raw import MissingColumnsError, open_raw
+from searchtrail.sources.raw import MissingColumnsError, is_declared_text, open_raw
 from searchtrail.sources.records import MISSING_TOKENS
 from searchtrail.storage.table import Table
 from searchtrail.storage.warehouse import Warehouse
@@ -75,6 +77,7 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     folder_arguments(command("inspect", _inspect, warehouse=None))
+    folder_arguments(command("drift", _drift))
     sub = folder_arguments(command("load", _load))
     sub.add_argument("--missing", nargs="*", default=MISSING_TOKENS, help="fields that mean null")
     _refresh_arguments(folder_arguments(command("build", _build)))
@@ -113,11 +116,16 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("folder", help="CSV files for a stg_ table, else a Parquet folder per table")
     sub.add_argument("--every", help="such as '1 minute'; without it, stop when caught up")
     sub.add_argument("--files-per-batch", type=int, default=DEFAULT_FILES_PER_BATCH)
+    sub.add_argument("--tidy", action="store_true", help="free the data that this run replaces")
 
     sub = command("sql", _sql)
     sub.add_argument("query", help="Spark SQL over tables such as marts.mart_daily_traffic")
     sub.add_argument("--output", help="store the result as a table in this folder")
 
+    sub = command("erase", _erase)
+    sub.add_argument("--days", type=int, required=True, help="how long a user may be inactive")
+    sub.add_argument("--as-of", type=datetime.fromisoformat, help="by default the latest search")
+
     command("unused", _unused)
     return parser
 
@@ -126,10 +134,15 @@ def _refresh_arguments(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
     sub.add_argument("--gated", action="store_true", help="let no data past a failing check")
     sub.add_argument("--store-failures", action="store_true", help="keep the failing rows")
     sub.add_argument("--retries", type=int, default=1)
-    sub.add_argument("--retry-delay", type=float, default=0, metavar="SECONDS")
+    sub.add_argument("--retry-delay", type=float, metavar="SECONDS")
     sub.add_argument("--timeout", type=float, metavar="SECONDS", help="per attempt at a model")
     sub.add_argument("--threads", type=int, default=4, help="models built at once")
-    sub.set_defaults(resume=False, with_parents=False)
+    sub.set_defaults(
+        resume=False,
+        with_parents=False,
+        retry_delay=RefreshOptions.retry_delay_seconds,
+        timeout=RefreshOptions.timeout_seconds,
+    )
     return sub
 
 
@@ -147,7 +160,8 @@ def _refresh_options(options: argparse.Namespace) -> RefreshOptions:
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, options.warehouse, options.catalog_prefix)
+    tidy = getattr(options, "tidy", False)
+    return Warehouse(spark, options.warehouse, options.catalog_prefix, tidy)
 
 
 def _show(rows: DataFrame, options: argparse.Namespace) -> None:
@@ -173,11 +187,21 @@ def _inspect(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(scan.datetime_losses(), options)
 
 
+def _drift(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Compare the exports with the stored raw tables, the most changed columns first."""
+    columns = export_drift(spark, options.warehouse, options.folder, options.prefix)
+    _show(columns.orderBy(columns.change == "same", columns.distance.desc()), options)
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Replace one raw table per CSV file, with inferred types."""
-    warehouse = _warehouse(spark, options)
+    """Replace one raw table per CSV file, with inferred types. Declared text stays text."""
     results = load_folder(
-        spark, options.folder, warehouse, options.prefix, missing_tokens=options.missing
+        spark,
+        options.folder,
+        _warehouse(spark, options),
+        options.prefix,
+        missing_tokens=options.missing,
+        stays_text=is_declared_text,
     )
     _show(load_report(spark, results), options)
     if unloaded := [result.object_key for result in results if result.status != "loaded"]:
@@ -270,6 +294,11 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(spark.sql(options.query), options)
 
 
+def _erase(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Erase dormant users from the raw tables and rebuild all models without them."""
+    erase_dormant_users(_warehouse(spark, options), options.as_of, options.days)
+
+
 def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the superseded and half-written folders of all tables. Nothing is removed."""
     for table in _warehouse(spark, options).tables().values():

@@ -6,6 +6,7 @@ from searchtrail.analytics import (
     documents,
     estimates,
     keywords,
+    profile_history,
     relevance,
     rewrites,
     traffic,
@@ -71,6 +72,7 @@ REPORTS = _by_name(
     audience.group_engagement,
     audience.robot_visitors,
     audience.identity_clusters,
+    profile_history.user_profile_history,
     estimates.approx_daily_traffic,
     estimates.approx_visitor_rollups,
     estimates.approx_response_percentiles,

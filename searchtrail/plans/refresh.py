@@ -2,9 +2,9 @@
 
 import logging
 import time
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,9 +37,11 @@ class RefreshOptions:
     store_failures: bool = False
     """Keep each check's failing rows as a table in the ``audit`` layer."""
     retries: int = 1
-    retry_delay_seconds: float = 0
-    timeout_seconds: float | None = None
-    """How long one attempt at one model may take."""
+    retry_delay_seconds: float = 300
+    timeout_seconds: float | None = 3600
+    """How long one attempt at one model may take, or None for no limit."""
+    own_timeouts: Mapping[tuple[str, int], float] = field(default_factory=dict)
+    """Other limits for single attempts, by the model's name and the attempt's number from 1."""
     threads: int = 4
     """How many independent models are submitted to Spark at once."""
 
@@ -170,17 +172,20 @@ class _Run:
         )
 
     def _build_with_retries(self, model: Model) -> ModelOutcome:
-        attempts = self.options.retries + 1
+        options = self.options
+        attempts, timeouts = options.retries + 1, 0
         for attempt in range(1, attempts + 1):
+            limit = options.own_timeouts.get((model.name, attempt), options.timeout_seconds)
             try:
-                with time_limit(self.project.spark, self.options.timeout_seconds):
-                    return self._build(model, attempt)
+                with time_limit(self.project.spark, limit):
+                    return replace(self._build(model, attempt), timeouts=timeouts)
             except Exception as error:
+                timeouts += isinstance(error, TimeoutError)
                 problem = f"{type(error).__name__}: {error}"
                 log.warning("Attempt %d at %s failed: %s", attempt, model.name, problem)
             if attempt < attempts:
-                time.sleep(self.options.retry_delay_seconds)
-        return ModelOutcome(model.name, "failed", attempts, error=problem)
+                time.sleep(options.retry_delay_seconds)
+        return ModelOutcome(model.name, "failed", attempts, error=problem, timeouts=timeouts)
 
     def _build(self, model: Model, attempt: int) -> ModelOutcome:
         rows = self.project.build(model.name)

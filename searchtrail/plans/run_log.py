@@ -23,6 +23,8 @@ class ModelOutcome:
     checks: list[CheckOutcome] = field(default_factory=list)
     table_version: int | None = None
     error: str | None = None
+    timeouts: int = 0
+    """How many of the attempts were cancelled at their time limit."""
 
     @property
     def is_stored(self) -> bool:

@@ -12,18 +12,19 @@ _CANCEL_EVERY_SECONDS = 0.5
 
 @contextmanager
 def time_limit(spark: SparkSession, seconds: float | None) -> Iterator[None]:
-    """Cancel this thread's Spark jobs once ``seconds`` have passed; None means no limit."""
+    """Cancel this thread's Spark jobs after ``seconds``, with a ``TimeoutError``; None is never."""
     if seconds is None:
         yield
         return
     context = spark.sparkContext
     tag = f"time-limit-{uuid.uuid4().hex}"
-    finished = threading.Event()
+    finished, overdue = threading.Event(), threading.Event()
 
     def cancel_when_due() -> None:
         # The limit may pass between two jobs, so cancelling is repeated until the block ends.
         wait = seconds
         while not finished.wait(wait):
+            overdue.set()
             context.cancelJobsWithTag(tag)
             wait = _CANCEL_EVERY_SECONDS
 
@@ -31,6 +32,10 @@ def time_limit(spark: SparkSession, seconds: float | None) -> Iterator[None]:
     threading.Thread(target=cancel_when_due, daemon=True).start()
     try:
         yield
+    except Exception as error:
+        if overdue.is_set():
+            raise TimeoutError(f"Cancelled after {seconds:g} seconds") from error
+        raise
     finally:
         finished.set()
         context.removeJobTag(tag)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from searchtrail.functions.text import digest
 from searchtrail.operators.rows import having, stack
 from searchtrail.parallel import run_together
-from searchtrail.schemas import DATASET_NAMES, EVENT_IDS
+from searchtrail.schemas import DATASET_NAMES, EVENT_IDS, SEARCH_REFERENCES
 from searchtrail.sources.raw import Source, open_raw
 from searchtrail.storage.warehouse import Target, open_warehouse
 
@@ -17,14 +17,6 @@ KEYS = {
     "groups": ("search_id", "group_name"),
 }
 
-# The column by which each table points to a search.
-SEARCH_POINTERS = {
-    "clicks": "search_id",
-    "keywords": "search_id",
-    "groups": "search_id",
-    "custom_events": "last_search_id",
-}
-
 _CONTEXT_FLAGS = ("is_internal", "anonymous", "mobile")
 FLAGS = {
     "searches": (*_CONTEXT_FLAGS, "search_is_contextual", "with_results", "with_clicks"),
@@ -107,7 +99,7 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     All five tables are counted per search id in one aggregation, which replaces four joins.
     """
     raw = open_raw(spark, source)
-    columns = {"searches": "id", **SEARCH_POINTERS}
+    columns = {"searches": "id", **SEARCH_REFERENCES}
     mentions = stack(
         raw[table].select(F.col(column).alias("search_id"), F.lit(table).alias("found_in"))
         for table, column in columns.items()
@@ -129,6 +121,6 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
             rows_of(table, is_orphan).alias("orphan_rows"),
             F.count_if(is_orphan & (F.col(table) > 0)).alias("orphan_keys"),
         )
-        for table in SEARCH_POINTERS
+        for table in SEARCH_REFERENCES
     ]
     return per_id.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))

@@ -75,3 +75,11 @@ DATASET_NAMES = {
 
 # The column that identifies a row of each event table.
 EVENT_IDS = {"searches": "id", "clicks": "click_id", "custom_events": "custom_event_id"}
+
+# The column by which a row of each other table refers to its search.
+SEARCH_REFERENCES = {
+    "clicks": "search_id",
+    "keywords": "search_id",
+    "groups": "search_id",
+    "custom_events": "last_search_id",
+}

@@ -31,6 +31,7 @@ def trace_quotes(split: Column, opens: Column, stays_open: Column) -> Column:
 
 
 def _trace(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    as_struct = pa.StructArray.from_arrays
     current, lines, states = None, 0, []
     for batch in batches:
         splits, opens, stays_open = map(np.asarray, batch)
@@ -41,8 +42,8 @@ def _trace(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[p
             index = lines + np.arange(len(rows))
             traces = [_follow(index, opens[rows], stays_open[rows], *state) for state in states]
             lines, states = lines + len(rows), [(ends[-1], starts[-1]) for ends, starts in traces]
-            cases = [pa.StructArray.from_arrays(t, ["ends_open", "record_start"]) for t in traces]
-            parts.append(pa.StructArray.from_arrays([index, *cases], ["index", "outside", "inside"]))
+            cases = [as_struct(trace, ["ends_open", "record_start"]) for trace in traces]
+            parts.append(as_struct([index, *cases], ["index", "outside", "inside"]))
         yield pa.concat_arrays(parts)
 
 

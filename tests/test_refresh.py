@@ -9,7 +9,7 @@ from searchtrail.definitions import sql_definition
 from searchtrail.plans.check_report import failing_rows
 from searchtrail.plans.end_to_end import LoadError, build_marts_from_files
 from searchtrail.plans.project import Project
-from searchtrail.plans.refresh import RefreshError, RefreshOptions, refresh
+from searchtrail.plans.refresh import RefreshError, RefreshOptions, refresh, refresh_models_gated
 from searchtrail.plans.registry import MODELS
 from searchtrail.schemas import RAW_SCHEMAS
 from searchtrail.sources.raw import MissingColumnsError, RawTables
@@ -25,6 +25,7 @@ CLEAN = {
     "custom_events": [{"custom_event_id": "e", **CONTEXT}],
 }
 AFTER_PROFILES = {"mart_search_activity", "mart_user_engagement", "mart_daily_traffic"}
+RETRY_AT_ONCE = RefreshOptions(retry_delay_seconds=0)
 
 
 @pytest.fixture(scope="module")
@@ -52,7 +53,7 @@ def test_a_full_refresh_fills_the_catalog_and_runs_all_checks(spark, odd_data, w
 
 def test_a_selection_is_built_from_stored_parents(spark, clean_data, warehouse):
     def run(*selection):
-        return refresh(Project(spark, clean_data, warehouse), selection)
+        return refresh(Project(spark, clean_data, warehouse), selection, RETRY_AT_ONCE)
 
     assert "No finished table" in run("mart_all_events").problems[0]
     assert len(with_status(run("intermediate"), "built")) == 3
@@ -93,7 +94,7 @@ def test_resuming_builds_only_what_is_missing(spark, clean_data, warehouse):
         return searches.selectExpr("string(raise_error('made-up fault')) AS user_id")
 
     faulty = with_build("int_user_profiles", breaks_while_writing)
-    first = refresh(Project(spark, clean_data, warehouse, faulty))
+    first = refresh(Project(spark, clean_data, warehouse, faulty), options=RETRY_AT_ONCE)
     assert with_status(first, "failed") == {"int_user_profiles"}
     assert with_status(first, "skipped") == AFTER_PROFILES
     assert first.outcomes["int_user_profiles"].attempts == 2
@@ -110,7 +111,8 @@ def test_resuming_builds_only_what_is_missing(spark, clean_data, warehouse):
 def test_a_table_from_before_the_broken_run_is_not_taken_for_finished(spark, clean_data, warehouse):
     name = "mart_keywords_summary"
     refresh(Project(spark, clean_data, warehouse), [name])
-    refresh(Project(spark, clean_data, warehouse, with_build(name, lambda rows: 1 / 0)), [name])
+    broken = with_build(name, lambda rows: 1 / 0)
+    refresh(Project(spark, clean_data, warehouse, broken), [name], RETRY_AT_ONCE)
     resumed = refresh(Project(spark, clean_data, warehouse), [name], RefreshOptions(resume=True))
     assert resumed.outcomes[name].status == "built"
 
@@ -121,10 +123,17 @@ def test_an_attempt_that_runs_too_long_is_cancelled_and_retried(spark, clean_dat
     builds = iter([lambda rows: endless, MODELS[name].build])
     models = with_build(name, lambda rows: next(builds)(rows))
     started = time.monotonic()
-    options = RefreshOptions(timeout_seconds=8)
+    options = RefreshOptions(timeout_seconds=8, retry_delay_seconds=1)
     outcome = refresh(Project(spark, clean_data, warehouse, models), [name], options).outcomes[name]
-    assert (outcome.status, outcome.attempts) == ("built", 2)
-    assert time.monotonic() - started < 60
+    assert (outcome.status, outcome.attempts, outcome.timeouts) == ("built", 2, 1)
+    assert 9 < time.monotonic() - started < 60
+
+
+def test_the_gated_job_lists_how_far_each_model_got(spark, tmp_path):
+    anonymous = write_dataset(tmp_path, **CLEAN | {"searches": [{"id": "s", "datetime": at()}]})
+    statuses = {row.model: row.status for row in refresh_models_gated(spark, anonymous).collect()}
+    expected = dict.fromkeys(MODELS, "passed") | dict.fromkeys(AFTER_PROFILES, "skipped")
+    assert statuses == expected | {"mart_search_activity": "failed"}
 
 
 def test_exports_become_marts_only_if_all_five_load(spark, tmp_path, warehouse):
