@@ -5,7 +5,6 @@ The tokenizing operators therefore do their costly work on the distinct words al
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -130,13 +129,6 @@ def each_word(words: pa.Array) -> Iterator[str]:
         yield from words[first : first + _OBJECTS_AT_ONCE].to_numpy(zero_copy_only=False)
 
 
-def pack_ids(lists: Iterable[list[int]]) -> pa.ListArray:
-    """Lists of ids as one Arrow array, without holding them all as Python objects."""
-    kind = pa.list_(pa.int32())
-    parts = [pa.array(some, kind) for some in batched(lists, _OBJECTS_AT_ONCE)]
-    return pa.chunked_array(parts, kind).combine_chunks()
-
-
 def assemble(block: Block) -> pa.RecordBatch:
     """Rows of ``doc_id`` and ``ids``, from a block whose words were replaced by lists of ids."""
     by_position = block.words.take(block.slots)

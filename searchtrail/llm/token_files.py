@@ -7,7 +7,9 @@ shard and is written last, so a store that can be opened is complete.
 """
 
 import json
+from array import array
 from dataclasses import dataclass
+from itertools import count
 from pathlib import Path
 from typing import Literal
 
@@ -16,16 +18,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, normalizers
+from tokenizers import Tokenizer
 
 from searchtrail.llm import ragged
 from searchtrail.llm.documents import Batches, document_key, id_and_text, map_batches, text_slices
-from searchtrail.llm.pretokens import assemble, each_word, pack_ids, split_pretokens, word_blocks
+from searchtrail.llm.pretokens import assemble, each_word, split_pretokens, word_blocks
 from searchtrail.storage.files import literal_path
 
 # About 35 MB in each worker.
 _CACHED_WORDS = 1 << 20
 
+_IDS = pa.list_(pa.int32())
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -47,6 +51,9 @@ class Layout:
             "parquet.writer.version": "v2",
             "parquet.enable.dictionary": False,
             "parquet.enable.dictionary#ids.list.element": self.encoding == "dictionary",
+            # Readers find pages by doc_id; the least and greatest token id would tell them nothing.
+            "parquet.column.statistics.enabled#ids.list.element": False,
+            "parquet.size.statistics.enabled": False,
             "parquet.block.size": self.row_group_bytes,
             "parquet.page.size": self.page_bytes,
             "parquet.page.row.count.limit": self.page_rows,
@@ -134,14 +141,12 @@ def _is_plain_byte_bpe(definition: dict) -> bool:
 
 def _encode_by_word(batches: Batches, tokenizer: Tokenizer, cache: dict[str, pa.Array]) -> Batches:
     """Rows of ``doc_id`` and ``ids``. The tokenizer only sees words that weren't used lately."""
-    in_byte_alphabet, tokenize = normalizers.ByteLevel().normalize_str, tokenizer.model.tokenize
     for block in word_blocks(batches, split_pretokens):
-        known, known_ids = cache.get("words", block.words[:0]), cache.get("ids", pack_ids([]))
+        known, known_ids = cache.get("words", block.words[:0]), cache.get("ids", pa.array([], _IDS))
         slots = pc.index_in(known, block.words)
         reused = slots.drop_null().to_numpy()
         new = np.delete(np.arange(len(block.words)), reused)
-        tokens = map(tokenize, map(in_byte_alphabet, each_word(block.words.take(new))))
-        new_ids = pack_ids([token.id for token in word] for word in tokens)
+        new_ids = _tokenize_words(block.words.take(new), tokenizer)
         ids = pa.concat_arrays([known_ids.filter(slots.is_valid()), new_ids])
         ids = ids.take(np.argsort(np.concatenate([reused, new])))
 
@@ -150,6 +155,23 @@ def _encode_by_word(batches: Batches, tokenizer: Tokenizer, cache: dict[str, pa.
         yield from map(assemble, block._replace(words=ids).parts())
 
 
+def _tokenize_words(words: pa.Array, tokenizer: Tokenizer) -> pa.ListArray:
+    # A byte-level model spells visible bytes as in Latin-1, and the others from U+0100 on.
+    spare = map(chr, count(0x100))
+    latin = map(chr, range(256))
+    alphabet = pa.array([c if c.isprintable() and c != " " else next(spare) for c in latin])
+    data, offsets = ragged.from_binary(words)
+    letters, letter_offsets = ragged.from_binary(alphabet.take(data))
+    spelled = ragged.as_binary(letters, letter_offsets[offsets]).view(pa.string())
+
+    ids, ends = array("i"), array("i", [0])
+    for tokens in map(tokenizer.model.tokenize, each_word(spelled)):
+        for token in tokens:
+            ids.append(token.id)
+        ends.append(len(ids))
+    return ragged.as_lists(np.asarray(ids), np.asarray(ends))
+
+
 def _encode_by_text(batches: Batches, tokenizer: Tokenizer) -> Batches:
     """Rows of ``doc_id`` and ``ids``, for any tokenizer."""
     tokenizer.encode_special_tokens = True
@@ -157,7 +179,7 @@ def _encode_by_text(batches: Batches, tokenizer: Tokenizer) -> Batches:
     tokenizer.no_padding()
     for batch in text_slices(batches):
         encodings = tokenizer.encode_batch_fast(batch["text"].to_pylist(), add_special_tokens=False)
-        ids = pack_ids(encoding.ids for encoding in encodings)
+        ids = pa.array([encoding.ids for encoding in encodings], _IDS)
         yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 
 

@@ -66,6 +66,12 @@ def test_layout_allows_selective_reads(spark, small_data, tmp_path, encoding, on
     assert one.first().ids == [*library_encoder(BYTE_LEVEL)(dict(sample_rows(small_data))[77]), 0]
 
 
+def test_every_byte_is_spelled_as_the_library_does(spark, tmp_path):
+    text = "".join(map(chr, [*range(0x800), *range(0xE000, 0x110000, 0x1000)]))
+    write_tokens(documents(spark, [(1, text)]), vocabulary_file(BYTE_LEVEL), str(tmp_path), 0)
+    assert read_tokens(spark, str(tmp_path)).first().ids == [*library_encoder(BYTE_LEVEL)(text), 0]
+
+
 def test_checksums_come_from_the_files(spark, small_data):
     encode, expected, start = library_encoder(BYTE_LEVEL), [], 0
     for doc_id, text in sorted(sample_rows(small_data)):
