@@ -147,17 +147,7 @@ def _link(stars: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
     first = connected_components(_compare(leads_probe, bags, threshold))
     members = materialize(_relabel(leads_probe.drop("probes"), first))
 
-    unsettled, bags = _unsettled(members, bags, threshold)
-    largest = (
-        unsettled.groupBy("lead", "label")
-        .count()
-        .groupBy("lead")
-        .agg(F.max(F.struct("count", "label"))["label"].alias("largest"))
-    )
-    strays_probe = attach(unsettled, largest, "lead").selectExpr(
-        "lead", "node", "label", "weight", "label <> largest AS probes"
-    )
-    second = connected_components(_compare(materialize(strays_probe), bags, threshold))
+    second = connected_components(_compare(*_unsettled(members, bags, threshold), threshold))
     return _relabel(members.select("node", "label").distinct(), second).select(
         "node", F.col("label").alias("component")
     )
@@ -172,7 +162,8 @@ def _unsettled(members: DataFrame, bags: DataFrame, threshold: float) -> list[Da
     """The members that may yet be similar to another class under the same lead, and their bags.
 
     Two classes can only overlap in contested shingles, those that several classes hold. A text's
-    other shingles are private, and add to the union with any partner.
+    other shingles are private, and add to the union with any partner. All members outside their
+    lead's largest class are strays, and so ``probes``.
     """
     mixed = F.min("label") != F.max("label")
     stars = members.groupBy("lead").agg((mixed & (F.count("*") > 2)).alias("open")).where("open")
@@ -186,10 +177,19 @@ def _unsettled(members: DataFrame, bags: DataFrame, threshold: float) -> list[Da
         .groupBy("node")
         .agg(F.count("*").alias("contested"))
     )
-    members = materialize(members.join(counts, "node"))
-    private = members.groupBy("lead").agg(F.expr("min(weight - contested) AS least_private"))
-    best_case = F.col("contested") / (F.col("weight") + F.col("least_private"))
-    return [attach(members, private, "lead").where(best_case >= threshold), holders]
+    members = materialize(members.join(counts, "node").where(f"contested / weight >= {threshold}D"))
+    summary = (
+        members.groupBy("lead", "label")
+        .agg(F.count("*").alias("size"), F.expr("min(weight - contested) AS private"))
+        .groupBy("lead")
+        .agg(F.max(F.struct("size", "label")).alias("largest"), F.min("private").alias("private"))
+    )
+    strays_probe = (
+        attach(members, summary, "lead")
+        .where(f"contested / (weight + private) >= {threshold}D")
+        .selectExpr("lead", "node", "label", "weight", "label <> largest.label AS probes")
+    )
+    return [materialize(strays_probe), holders]
 
 
 def _compare(members: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
