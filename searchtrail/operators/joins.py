@@ -11,10 +11,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchtrail.operators.rows import having
-from searchtrail.operators.sizes import will_be_broadcast
+from searchtrail.operators.rows import having, stack
+from searchtrail.operators.sizes import is_plain_scan, will_be_broadcast
 from searchtrail.operators.skew import (
     NO_HEAVY_KEYS,
+    NULL_KEY,
     HeavyKeys,
     SkewHint,
     copy_to_slices,
@@ -58,7 +59,13 @@ def balanced_join(
     # A broadcast leaves the left rows where they are, so their keys then don't matter.
     if not right_heavy and (is_small(left) or will_be_broadcast(right)):
         return left.join(right, key, how)
-    return _salted_join(left, right, key, how, heavy_keys(left, *key, hint=left_heavy), right_heavy)
+    left_heavy = heavy_keys(left, *key, hint=left_heavy)
+    if NULL_KEY in left_heavy and how in ("left", "left_anti") and is_plain_scan(left):
+        # Rows without a key match nothing, so they go around the join.
+        keyed = having(left, *key)
+        joined = _salted_join(keyed, right, key, how, left_heavy - {NULL_KEY}, right_heavy)
+        return stack([joined, left.where(" OR ".join(f"{name} IS NULL" for name in key))])
+    return _salted_join(left, right, key, how, left_heavy, right_heavy)
 
 
 def _salted_join(

@@ -13,6 +13,11 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(_estimated_bytes(leaves.apply(index)) for index in range(leaves.size()))
 
 
+def input_count(rows: DataFrame) -> int:
+    """How many scans ``rows`` derive from."""
+    return rows._jdf.queryExecution().analyzed().collectLeaves().size()
+
+
 def scan_tasks(rows: DataFrame) -> int:
     """How many tasks Spark would give to those files, if it had cores to spare."""
     return input_bytes(rows) // rows.sparkSession._jconf.filesOpenCostInBytes() + 1

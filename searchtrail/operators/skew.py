@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchtrail.functions.columns import is_among, quoted
-from searchtrail.operators.sizes import input_bytes, is_plain_scan, scan_tasks
+from searchtrail.operators.sizes import input_bytes, input_count, is_plain_scan, scan_tasks
 
 MIN_ROWS_SETTING = "spark.searchtrail.skew.minKeyRows"
 MIN_BYTES_SETTING = "spark.searchtrail.skew.minInputBytes"
@@ -25,11 +25,16 @@ _EXPECTED_HITS = 200
 # The least amount of Parquet that is worth a task of its own.
 _TASK_BYTES = 2 << 20
 
+_MAX_INPUTS_TO_SPLIT = 3
+
 HeavyKeys = frozenset[int]
 """64-bit hashes of heavy keys. A collision merely spreads a light key as well."""
 
 NO_HEAVY_KEYS: HeavyKeys = frozenset()
 
+# Hashing skips nulls, and so gives a null key the seed of ``xxhash64``.
+NULL_KEY = 42
+
 SkewHint = HeavyKeys | DataFrame | None
 """The heavy keys of some rows, or other rows with the same keys that are cheaper to measure."""
 
@@ -108,16 +113,20 @@ def deal(rows: DataFrame, name: str, chosen: Column) -> DataFrame:
 
     Dealing by position also separates exact copies, which a hash would not. A task that is run
     again after a lost executor must deal the same way. Files are always read in the same order;
-    after a shuffle the chosen rows, and only those, are sorted locally to fix their positions.
+    after a shuffle the chosen rows are split off and sorted locally to fix their positions. Only a
+    chain of joins is sorted whole, since splitting it again and again would double it each time.
     """
-    dealt = f"int(pmod(xxhash64(monotonically_increasing_id()), {slice_count(rows.sparkSession)}))"
+    slices = slice_count(rows.sparkSession)
+    dealt = F.when(chosen, F.expr(f"int(pmod(xxhash64(monotonically_increasing_id()), {slices}))"))
     if is_plain_scan(rows):
-        return rows.withColumn(name, F.when(chosen, F.expr(dealt)).otherwise(0))
+        return rows.withColumn(name, dealt.otherwise(0))
     # Hashing alone skips nulls, so the null flags are needed to tell all rows apart.
     content = ", ".join(f"{column}, isnull({column})" for column in map(quoted, rows.columns))
-    in_fixed_order = rows.where(chosen).sortWithinPartitions(F.expr(f"xxhash64({content})"))
-    others = rows.where(~chosen).withColumn(name, F.lit(0))
-    return in_fixed_order.withColumn(name, F.expr(dealt)).union(others)
+    fixed_order = F.when(chosen, F.expr(f"xxhash64({content})"))
+    if input_count(rows) > _MAX_INPUTS_TO_SPLIT:
+        return rows.sortWithinPartitions(fixed_order).withColumn(name, dealt.otherwise(0))
+    split_off = rows.where(chosen).sortWithinPartitions(fixed_order).withColumn(name, dealt)
+    return split_off.union(rows.where(~chosen).withColumn(name, F.lit(0)))
 
 
 def copy_to_slices(rows: DataFrame, name: str, chosen: Column) -> DataFrame:

@@ -1,10 +1,13 @@
 """The command line, from CSV files to a SQL answer."""
 
-from searchtrail.cli import main
+import re
+
+from searchtrail.cli import _parser, _refresh_options, main
+from searchtrail.plans.erasure import erase_dormant_users
 from searchtrail.schemas import RAW_SCHEMAS
 from searchtrail.storage.table import Table
 from tests.csv_model import to_csv
-from tests.helpers import at, write_dataset, write_files
+from tests.helpers import at, daily_usage, raw_tables, write_dataset, write_files
 
 
 def test_load_refresh_merge_and_query(spark, tmp_path, capsys):
@@ -61,3 +64,31 @@ def test_a_report_takes_parameters_and_can_be_stored(spark, small_data, tmp_path
 def test_an_absent_source_is_reported(spark, tmp_path, caplog):
     assert main(["report", "insight_top_items", str(tmp_path)]) == 1
     assert "holds neither search_clicks.parquet nor raw/clicks" in caplog.text
+
+
+def test_refreshes_have_a_time_limit_and_a_retry_delay_by_default():
+    options = _refresh_options(_parser().parse_args(["refresh", "-w", "anywhere"]))
+    assert (options.timeout_seconds, options.retry_delay_seconds) == (3600, 300)
+
+
+def test_drift_names_added_and_dropped_columns(spark, tmp_path, capsys):
+    stored = write_dataset(tmp_path / "stored", groups=[{"search_id": "s", "group_name": "g"}])
+    folder = write_files(tmp_path / "in", {"groups.csv": "search_id,team\n7,g\n"})
+    assert main(["drift", folder, "-w", stored, "--show", "200"]) == 0
+    changes = re.findall(r"search_groups\| *(\w+)\|.*?\|.*?\| *(\w+)\|", capsys.readouterr().out)
+    dropped = dict.fromkeys(["group_name", "datetime"], "dropped")
+    assert dict(changes) == {"search_id": "retyped", "team": "added", **dropped}
+
+
+def test_erasing_leaves_no_trace_of_dormant_users(spark, warehouse):
+    usage = daily_usage([0, 40])
+    for rows in usage.values():
+        rows[0]["user_id"] = "dormant"
+    usage["clicks"].append({"click_id": "anonymous", "search_id": "s0", "user_id": ""})
+    raw = raw_tables(spark, **usage)
+    for table in RAW_SCHEMAS:
+        warehouse.replace("raw", table, raw[table])
+    assert main(["erase", "-w", warehouse.root, "--catalog-prefix", "test_", "--days", "28"]) == 0
+    left = {name: table.rows_on_storage() for (_, name), table in warehouse.tables().items()}
+    assert [left[name] for name in (*usage, "mart_user_engagement")] == [1, 1, 1, 1]
+    assert not any(erase_dormant_users(warehouse).values())

@@ -22,7 +22,7 @@ from searchtrail.operators.ranking import top_ranks
 from searchtrail.operators.retrieval import best_by_sum
 from searchtrail.operators.sequence import in_sequence, numbered
 from searchtrail.operators.series import fill_gaps
-from searchtrail.operators.similarity import similar_sets
+from searchtrail.operators.similarity import _candidates, similar_sets
 from searchtrail.operators.skew import heavy_keys
 from tests.helpers import assert_same_rows, frame, plan_text, session_settings, tuples
 
@@ -284,3 +284,15 @@ def test_best_sums_equal_those_of_scoring_everything(spark):
     )
     expected = [(query, *best) for query in totals for best in totals[query].most_common(2)]
     assert_same_rows(found.select("query", "item", "score"), expected)
+
+
+def test_the_candidates_of_one_large_bucket_come_once_and_from_all_tasks(spark):
+    sets = spark.range(2000).selectExpr("id AS content", "3 AS size", "array(7L, 8L) AS keys")
+    per_task = dict(tuples(_candidates(sets).groupBy(F.spark_partition_id()).count()))
+    assert sum(per_task.values()) == 2000 * 1999 // 2 and len(per_task) == 8
+
+
+def test_one_huge_basket_is_never_paired(spark):
+    everything = spark.range(300_000).selectExpr("0 AS basket", "id AS item")
+    members = everything.union(frame(spark, [(1, 5), (1, 9)], "basket int, item long"))
+    assert tuples(top_companions(members, 5)) == [(5, 1, 9, 2, 1.0), (9, 1, 5, 2, 1.0)]

@@ -55,9 +55,10 @@ def test_search_sessions_shuffle_each_table_once(spark, small_data):
 
 def test_salting_adds_no_shuffle_of_the_joined_tables(spark, small_data, as_if_huge):
     raw = open_raw(spark, small_data)
-    named = lookup(raw.searches, raw.clicks.select("user_id", "click_id"), "user_id")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        named = lookup(raw.searches, raw.clicks.select("user_id", "click_id"), "user_id")
     plan = plan_text(named)
-    assert "_left_slice" in plan
+    assert "_left_slice" in plan and "Filter isnull(user_id" in plan
     assert (plan.count("Exchange"), plan.count("Sort [")) == (2, 2)
     assert plan_text(search_sessions(raw.searches, raw.keywords, raw.groups)).count("Exchange") == 3
 

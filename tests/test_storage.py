@@ -132,3 +132,10 @@ def test_only_replaced_folders_of_this_process_are_freed(spark, warehouse):
     assert (warehouse.free_replaced(), warehouse.free_replaced()) == (2, 0)
     assert [Path(folder).name for folder in table.unused_folders()] == ["data-0-foreign"]
     assert table.read().count() == 3
+
+
+def test_a_tidy_table_keeps_one_earlier_version(spark, tmp_path):
+    table = Warehouse(spark, str(tmp_path), tidy=True).table("live", "board")
+    for size in range(4):
+        table.replace(spark.range(size))
+    assert (len(table.unused_folders()), table.rows_on_storage()) == (1, 2 + 3)
