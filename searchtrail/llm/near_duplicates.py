@@ -30,6 +30,7 @@ from searchtrail.storage.scratch import materialize
 TILE_SHINGLES = 1 << 19
 TILE_TEXTS = 512
 
+_KEY = ["position", "digest"]
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -80,24 +81,25 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     classes = members.groupBy("label").agg(
         F.min("doc_id").alias("class_id"),
         F.count("*").alias("class_size"),
-        F.min("key").alias("first"),
+        F.min(F.struct(*_KEY)).alias("first"),
     )
     return attach(members, classes, "label").select(
-        "doc_id", "class_id", "class_size", (F.col("key") == F.col("first")).alias("kept")
+        "doc_id", "class_id", "class_size", (F.struct(*_KEY) == F.col("first")).alias("kept")
     )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One unchanged row for each class of ``group_near_duplicates``, even if rows repeat."""
-    keepers = _class_members(docs, similarity).groupBy("label").agg(F.min("key").alias("key"))
-    distinct = boxed(docs, _key().alias("key")).dropDuplicates(["key"])
-    return distinct.join(keepers, "key", "left_semi").select("row.*")
+    classes = _class_members(docs, similarity).groupBy("label")
+    keepers = classes.agg(F.min(F.struct(*_KEY)).alias("first")).select("first.*")
+    distinct = boxed(docs, *_key_columns()).dropDuplicates(_KEY)
+    return distinct.join(keepers, _KEY).select("row.*")
 
 
-def _key() -> Column:
+def _key_columns() -> list[Column]:
     """A document's position, and a digest long enough to stand for its text among all texts."""
     digest = F.unhex(F.substring(F.sha2(whole_text(), 256), 1, 32))
-    return F.struct(position().alias("position"), digest.alias("digest"))
+    return [position().alias("position"), digest.alias("digest")]
 
 
 @contextmanager
@@ -115,21 +117,22 @@ def _early_shuffle_cleanup() -> Iterator[None]:
 @_early_shuffle_cleanup()
 def _class_members(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each document's ``doc_id`` and ``key``, and the ``label`` of its class."""
-    rows = id_and_text(docs, _key().alias("key")).withColumn("digest", F.col("key.digest"))
+    rows = id_and_text(docs, *_key_columns())
     sketches = map_texts(rows, similarity.buckets, "buckets array<long>, weight long")
     sketches = materialize(sketches.withColumn("node", F.monotonically_increasing_id()))
     texts = materialize(sketches.dropDuplicates(["digest"]))
     stars = _stars(texts.select("node", "weight", F.explode("buckets").alias("bucket")))
 
     # Only candidates need their shingles again, and one row of each text is enough.
-    candidates = texts.join(stars, "node", "left_semi").select("key", "node")
-    wanted = rows.select("key", "text").dropDuplicates(["key"]).join(candidates, "key")
-    bags = materialize(map_texts(wanted.drop("key"), similarity.bags, "bag array<long>"))
+    candidates = texts.join(stars, "node", "left_semi").select(*_KEY, "node")
+    wanted = rows.dropDuplicates(_KEY).join(candidates, _KEY).select("node", "text")
+    bags = materialize(map_texts(wanted, similarity.bags, "bag array<long>"))
 
     labels = _link(stars, bags, similarity.threshold)
     labelled = _relabel(texts.select("digest", F.col("node").alias("label")), labels)
-    documents = sketches.select("doc_id", "key", "digest")
-    return materialize(attach(documents, labelled, "digest").distinct())
+    members = attach(sketches.select("doc_id", *_KEY), labelled, "digest")
+    # As one struct the rows are shuffled anew, so the copies of a text needn't meet in one task.
+    return materialize(boxed(members).distinct().select("row.*"))
 
 
 def _stars(entries: DataFrame) -> DataFrame:
