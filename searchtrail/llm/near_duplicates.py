@@ -116,7 +116,7 @@ def _early_shuffle_cleanup() -> Iterator[None]:
 
 @_early_shuffle_cleanup()
 def _class_members(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each document's ``doc_id`` and ``key``, and the ``label`` of its class."""
+    """Each document's ``doc_id`` and key columns, and the ``label`` of its class."""
     rows = id_and_text(docs, *_key_columns())
     sketches = map_texts(rows, similarity.buckets, "buckets array<long>, weight long")
     sketches = materialize(sketches.withColumn("node", F.monotonically_increasing_id()))
