@@ -1,10 +1,11 @@
 """How the operators read documents, tell them apart and hand them to Arrow tasks."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +17,7 @@ from searchtrail.operators.joins import lookup
 SLICE_BYTES = 1 << 19
 
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _LAST_ID = 2**63 - 1
 
@@ -55,6 +57,18 @@ def attach(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
     return lookup(rows, summary.hint("rebalance"), key, "inner")
 
 
+@contextmanager
+def early_shuffle_cleanup() -> Iterator[None]:
+    """Remove a step's shuffle files once it is stored, and not when the driver collects garbage."""
+    settings = SparkSession.active().conf
+    before = settings.get(_CLEANUP_SETTING)
+    settings.set(_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        settings.set(_CLEANUP_SETTING, before)
+
+
 def once(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even if ``body`` uses it inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -10,17 +10,23 @@ expanded into pairs, and still no link within it is lost:
 3. The strays that remain are compared with the rest of their bucket, in tiles of bounded size.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchtrail.llm import bag_minhash, ragged
-from searchtrail.llm.documents import attach, boxed, id_and_text, map_texts, position, whole_text
+from searchtrail.llm.documents import (
+    attach,
+    boxed,
+    early_shuffle_cleanup,
+    id_and_text,
+    map_texts,
+    position,
+    whole_text,
+)
 from searchtrail.llm.words import shingle_hashes
 from searchtrail.operators.graph import connected_components
 from searchtrail.operators.joins import lookup
@@ -31,7 +37,6 @@ TILE_SHINGLES = 1 << 19
 TILE_TEXTS = 512
 
 _KEY = ["position", "digest"]
-_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -102,19 +107,7 @@ def _key_columns() -> list[Column]:
     return [position().alias("position"), digest.alias("digest")]
 
 
-@contextmanager
-def _early_shuffle_cleanup() -> Iterator[None]:
-    """Remove a step's shuffle files once it is stored, and not when the driver collects garbage."""
-    settings = SparkSession.active().conf
-    before = settings.get(_CLEANUP_SETTING)
-    settings.set(_CLEANUP_SETTING, True)
-    try:
-        yield
-    finally:
-        settings.set(_CLEANUP_SETTING, before)
-
-
-@_early_shuffle_cleanup()
+@early_shuffle_cleanup()
 def _class_members(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each document's ``doc_id`` and key columns, and the ``label`` of its class."""
     rows = id_and_text(docs, *_key_columns())

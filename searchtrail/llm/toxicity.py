@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from searchtrail.llm import ragged
-from searchtrail.llm.documents import id_and_text, map_texts
+from searchtrail.llm.documents import early_shuffle_cleanup, id_and_text, map_texts
 from searchtrail.llm.label_model import LabelModel, fit_label_model
 from searchtrail.llm.voters import VOTERS, Bags, Voter, mine_lexicons
 from searchtrail.llm.words import ALPHANUMERIC, find_words, word_hashes
@@ -68,6 +68,7 @@ class ToxicityModel:
         return [np.exp(-np.logaddexp(0, -logits))]
 
 
+@early_shuffle_cleanup()
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame | None = None,
@@ -132,7 +133,7 @@ def _fit_classifier(
         return [vectors, label_model.posterior(_votes(bags, hits, voters))]
 
     described = map_texts(
-        examples.select("text").repartition(math.ceil(size / _EXAMPLES_PER_TASK)),
+        examples.select("text").coalesce(math.ceil(size / _EXAMPLES_PER_TASK)),
         describe,
         StructType().add("features", VectorUDT()).add("posterior", "double"),
     )
