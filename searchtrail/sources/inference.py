@@ -8,14 +8,15 @@ import logging
 from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from itertools import accumulate
+from itertools import accumulate, compress
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from searchtrail.functions.columns import is_among, quoted
 from searchtrail.operators.ranking import first_per_group
 from searchtrail.operators.rows import small_table
+from searchtrail.parallel import run_together
 from searchtrail.sources.datetimes import DATE_SHAPES, Layout, layout_of, zone_offset
 from searchtrail.sources.listing import CsvFile, readable
 from searchtrail.sources.records import MISSING_TOKENS, read_records, with_cells
@@ -72,7 +73,7 @@ class ColumnProfile:
             return "double"
         return "boolean" if kinds == {"boolean"} and not self.missing else "string"
 
-    def typed(self, as_text: bool) -> str:
+    def typed(self, as_text: bool = False) -> str:
         """SQL for the column's value in a record's ``cells``."""
         cell = f"get(cells, {self.position - 1})"
         if as_text:
@@ -111,14 +112,16 @@ class CsvScan:
         records = read_records(spark, files).join(F.broadcast(numbers), "file")
         parsed = with_cells(records, missing_tokens).drop("file", "text")
         self._records = materialize(parsed, "file_no")
-        self._read_headers()
-        self._detect_datetimes(self._classify_cells())
-        self._drop_unusable_layouts()
+        shapes, kinds = run_together(lambda count: count(), [self._shapes, self._kinds])
+        self._read_headers(shapes)
+        self._detect_datetimes(self._classify_cells(kinds))
+        self._zones_checked: set[int] = set()
 
     def typed_rows(self, profile: FileProfile, stays_text: TextRule = no_text_rule) -> DataFrame:
         """One file's rows with its inferred types, except for the columns that stay text."""
+        self._check_zones(profile)
         names = _distinct_names([column.name for column in profile.columns])
-        rows = self._records.where(f"file_no = {profile.number} AND NOT is_header")
+        rows = self._rows_of(profile)
         values = [c.typed(stays_text(profile.file.table_name, c.name)) for c in profile.columns]
         return rows.selectExpr(*map("{} AS {}".format, values, map(quoted, names)))
 
@@ -136,6 +139,7 @@ class CsvScan:
 
     def column_types(self) -> DataFrame:
         """Per file and column, the inferred type and the number of missing cells."""
+        run_together(self._check_zones, self.files)
         return small_table(
             self.spark,
             [(p.file.key, c.position, c.name, c.type, c.missing) for p, c in self._columns()],
@@ -145,6 +149,7 @@ class CsvScan:
 
     def parsed_datetimes(self) -> DataFrame:
         """Each distinct text of each datetime column with its reading, null where it is lost."""
+        run_together(self._check_zones, self.files)
         columns = [(p, c) for p, c in self._columns() if c.layout]
         texts = (
             self._cells_of(columns)
@@ -205,15 +210,18 @@ class CsvScan:
         values = self._values({p.number for p, _ in columns})
         return values.join(F.broadcast(wanted), ["file_no", "position"])
 
-    def _read_headers(self) -> None:
-        """A file is malformed if a record is too wide, a quote stays open or its parts disagree."""
+    def _shapes(self) -> list[Row]:
         shapes = self._records.groupBy("file_no").agg(
             F.collect_set(F.when(F.col("is_header"), F.col("cells"))).alias("headers"),
             F.max(F.size("cells")).alias("width"),
             F.bool_and("is_closed").alias("is_closed"),
             F.count_if(~F.col("is_header")).alias("rows"),
         )
-        for shape in shapes.collect():
+        return shapes.collect()
+
+    def _read_headers(self, shapes: list[Row]) -> None:
+        """A file is malformed if a record is too wide, a quote stays open or its parts disagree."""
+        for shape in shapes:
             profile = self.files[shape.file_no]
             header, *other_headers = shape.headers
             if other_headers or shape.width > len(header) or not shape.is_closed:
@@ -225,11 +233,11 @@ class CsvScan:
                 for position, name in enumerate(header, start=1)
             ]
 
-    def _classify_cells(self) -> dict[tuple[int, int], int]:
-        """Count each column's kinds of value. Returns the record number that ends its sample.
+    def _kinds(self) -> list[Row]:
+        """Count each column's kinds of value.
 
-        Counting per doubling of the record number finds that bound in the same pass, so sampling
-        needn't sort whole files, even for a column whose first value comes late.
+        Counting per doubling of the record number also finds where a column's sample ends, so
+        sampling needn't sort whole files, even for a column whose first value comes late.
         """
         cell = F.col("cell")
         integer = F.when(cell.try_cast("bigint").isNull(), "huge integer").otherwise("integer")
@@ -239,13 +247,19 @@ class CsvScan:
             .otherwise("text")
         )
         counts = (
-            self._values({profile.number for profile in self.files if profile.columns})
+            self._values({profile.number for profile in self.files})
             .withColumns({"kind": kind, "bits": F.length(F.bin("record_no"))})
             .groupBy("file_no", "position", "kind", "bits")
             .agg(F.count("*").alias("cells"))
         )
+        return counts.collect()
+
+    def _classify_cells(self, kinds: list[Row]) -> dict[tuple[int, int], int]:
+        """Enter the counts, and return the record number that ends each column's sample."""
         by_bits = defaultdict(Counter)
-        for row in counts.collect():
+        for row in kinds:
+            if self.files[row.file_no].problem:
+                continue
             column = self._column_at(row)
             column.kinds[row.kind] += row.cells
             column.missing -= row.cells
@@ -280,23 +294,26 @@ class CsvScan:
             column.matched = row.matched
             column.layout = layout_of(row.example) if column.is_datetime else None
 
-    def _drop_unusable_layouts(self) -> None:
-        """A column stays text if its readable cells differ in zone offset."""
-        doubtful = [(p, c) for p, c in self._columns() if c.layout and c.layout.allows_zone]
-        if not doubtful:
+    def _check_zones(self, profile: FileProfile) -> None:
+        """A column stays text if its readable cells differ in zone offset.
+
+        This is asked per file and only when needed, so that it holds up no other file's load.
+        """
+        doubtful = [c for c in profile.columns if c.layout and c.layout.allows_zone]
+        if not doubtful or profile.number in self._zones_checked:
             return
-        mixed = (
-            self._cells_of(doubtful)
-            .where(self._parsed_cell().isNotNull())
-            .withColumn("zone", zone_offset(F.col("cell")))
-            .groupBy("file_no", "position")
-            .agg((F.min("zone") != F.max("zone")).alias("differ"))
-            .where("differ")
-        )
-        for row in mixed.collect():
-            column, key = self._column_at(row), self.files[row.file_no].file.key
-            log.warning("%s: the times in %s stay text", key, column.name)
+        zones = [
+            F.when(F.expr(f"{c.typed()} IS NOT NULL"), zone_offset(F.expr(c.typed(as_text=True))))
+            for c in doubtful
+        ]
+        differ = self._rows_of(profile).select([F.min(zone) != F.max(zone) for zone in zones])
+        for column in compress(doubtful, differ.collect()[0]):
+            log.warning("%s: the times in %s stay text", profile.file.key, column.name)
             column.layout = None
+        self._zones_checked.add(profile.number)
+
+    def _rows_of(self, profile: FileProfile) -> DataFrame:
+        return self._records.where(f"file_no = {profile.number} AND NOT is_header")
 
 
 def _sample_end(cells_by_bits: Counter) -> int:
