@@ -55,4 +55,5 @@ def test_empty_tables(spark, rows, items):
 def test_sample_corpus(spark, medium_data):
     expected = list(compare_all(sample_rows(medium_data), sample_rows(medium_data, "benchmark")))
     assert any(row[1] for row in expected)
-    assert_same_rows(benchmark_contamination(spark, medium_data), expected)
+    listed = [(i, leaks, ",".join(map(str, items)), best) for i, leaks, items, best in expected]
+    assert_same_rows(benchmark_contamination(spark, medium_data), listed)
