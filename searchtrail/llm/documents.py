@@ -59,7 +59,7 @@ def attach(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
 
 @contextmanager
 def early_shuffle_cleanup() -> Iterator[None]:
-    """Remove a step's shuffle files once it is stored, and not when the driver collects garbage."""
+    """Remove a step's shuffle files once it is stored, and not at the next garbage collection."""
     settings = SparkSession.active().conf
     before = settings.get(_CLEANUP_SETTING)
     settings.set(_CLEANUP_SETTING, True)

@@ -30,7 +30,7 @@ from searchtrail.storage.scratch import materialize
 
 MAX_EXAMPLES = 20_000
 
-# The table of vote patterns comes to the driver, and has up to two to this power rows.
+# The table of vote patterns is collected, and has up to two to this power rows.
 MAX_VOTERS = 20
 
 _WORD_BITS = 16
