@@ -29,7 +29,7 @@ _KNOTS = 128
 _PRIOR_SLOPE = -math.log(2) / 2
 _SLOPE_STIFFNESS, _BEND_STIFFNESS = 2.0, 10.0
 
-# The counts come to the driver in this many bins per knot, whatever the number of ranks.
+# The counts are collected in this many bins per knot, whatever the number of ranks.
 _BINS_PER_KNOT = 8
 
 
