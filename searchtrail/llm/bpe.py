@@ -6,6 +6,7 @@
 3. The ids are joined back to their blocks and laid out by position.
 
 The stored blocks are bucketed, so only words and their ids cross the network, never the texts.
+Decoding joins the exploded ids with the table of each token's bytes, and needs no shuffle at all.
 """
 
 import base64
@@ -19,7 +20,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchtrail.llm import ragged
@@ -73,24 +74,29 @@ def encode_documents(docs: DataFrame, ranks: Ranks, block_bytes: int = BLOCK_BYT
     )
 
 
-def decode_ids(ids: Column, ranks: Ranks) -> Column:
-    """The bytes that an array of ids stands for; null if it is null or holds an unknown id.
+def token_table(spark: SparkSession, ranks: Ranks) -> DataFrame:
+    """Every ``id`` of the vocabulary with the bytes of its ``token``."""
+    ids, tokens = pa.array(ranks.values(), pa.int32()), pa.array(ranks.keys(), pa.binary())
+    return spark.createDataFrame(pa.table({"id": ids, "token": tokens}))
 
-    The token-byte table is no larger than the vocabulary, so it goes to the tasks and is joined
-    there, and no token is shuffled. Cut-off ids may give bytes that aren't valid UTF-8.
-    """
-    token_ids, token_bytes = pa.array(ranks.values(), pa.int32()), pa.array(ranks.keys())
 
-    @F.arrow_udf("binary")
-    def decode(lists: pa.Array) -> pa.Array:
-        tokens = token_bytes.take(pc.index_in(lists.flatten(), token_ids))
-        offsets = ragged.offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-        unknown = ragged.sums(np.asarray(tokens.is_null()), offsets) > 0
-        data, token_offsets = ragged.from_binary(tokens.fill_null(b""))
-        texts = ragged.as_binary(data, token_offsets[offsets])
-        return pc.if_else(pc.or_(lists.is_null(), unknown), None, texts)
+def decode_documents(encoded: DataFrame, ranks: Ranks) -> DataFrame:
+    """For each row: ``doc_id``, its ``ids`` and the ``decoded`` bytes that they stand for.
 
-    return decode(ids.cast("array<int>"))
+    No ids give no bytes. The bytes are null if the list is null or holds a null or unknown id, and
+    a cut-off list may give bytes that aren't valid UTF-8. Every row is decoded alone and whole,
+    also if its ``doc_id`` is null or repeated. Other columns are ignored; no rows give no rows.
+    """
+    lists = encoded.selectExpr("bigint(doc_id) AS doc_id", "array_size(ids) AS length", "ids")
+    each_id = F.posexplode_outer(F.col("ids").cast("array<int>")).alias("position", "id")
+    # The vocabulary bounds the table. Broadcasting it leaves a document's ids side by side.
+    tokens = F.broadcast(token_table(encoded.sparkSession, ranks))
+    joined = lists.select("doc_id", "length", each_id).join(tokens, "id", "left")
+    return map_batches(
+        joined,
+        lambda batches: map(_concatenate_tokens, _whole_documents(batches)),
+        "doc_id long, ids array<int>, decoded binary",
+    )
 
 
 def merge_word(word: bytes, ranks: Ranks) -> list[int]:
@@ -197,3 +203,39 @@ def _reassemble(layout: pa.Table, replies: pa.Table, id_type: np.dtype) -> pa.Ta
         return assemble(Block(doc_ids.values, ids, slots, starts))
 
     return pa.Table.from_batches(map(page, layout["doc_ids"], layout["lengths"], layout["slots"]))
+
+
+def _ends_document(tokens: pa.RecordBatch) -> np.ndarray:
+    """A document without ids has a single row, whose position is null."""
+    positions, lengths = tokens["position"].fill_null(-1), tokens["length"].fill_null(0)
+    return positions.to_numpy() + 1 == lengths.to_numpy()
+
+
+def _whole_documents(batches: Batches) -> Batches:
+    """Cut the token rows anew, so that every batch ends with a document."""
+    begun = []
+    for batch in batches:
+        if len(ends := np.flatnonzero(_ends_document(batch))):
+            yield pa.concat_batches([*begun, batch[: ends[-1] + 1]])
+            begun, batch = [], batch[ends[-1] + 1 :]
+        begun.append(batch)
+
+
+def _concatenate_tokens(rows: pa.RecordBatch) -> pa.RecordBatch:
+    documents = rows.filter(_ends_document(rows))
+    tokens = rows.filter(rows["position"].is_valid()) if rows["position"].null_count else rows
+    offsets = ragged.offsets_of(documents["length"].fill_null(0).to_numpy())
+    if not np.array_equal(tokens["position"], ragged.places(offsets)):
+        raise RuntimeError("The join with the token table changed the order of a document's ids.")
+
+    no_list = np.asarray(documents["length"].is_null())
+    unknown = ragged.sums(np.asarray(tokens["token"].is_null()), offsets) > 0
+    data, token_offsets = ragged.from_binary(tokens["token"].fill_null(b""))
+    decoded = ragged.as_binary(data, token_offsets[offsets])
+    return pa.record_batch(
+        {
+            "doc_id": documents["doc_id"],
+            "ids": pc.if_else(no_list, None, ragged.as_lists(tokens["id"], offsets)),
+            "decoded": pc.if_else(no_list | unknown, None, decoded),
+        }
+    )

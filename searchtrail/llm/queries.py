@@ -57,11 +57,11 @@ def encode_with_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> Da
     """Each document's ids in the 50k vocabulary, and digests of them and of their decoded bytes."""
     ranks = bpe.read_ranks(vocabulary_file("byte_bpe_50k.tiktoken", tokenizer_dir))
     ids = F.col("ids")
-    return bpe.encode_documents(docs, ranks).select(
+    return bpe.decode_documents(bpe.encode_documents(docs, ranks), ranks).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
         F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode_ids(ids, ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         ids,
     )
 

@@ -8,12 +8,11 @@ import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
-from searchtrail.llm.bpe import decode_ids, encode_documents, merge_word, read_ranks
+from searchtrail.llm.bpe import decode_documents, encode_documents, merge_word, read_ranks
 from searchtrail.llm.pretokens import SPLIT_PATTERN, split_pretokens
 from searchtrail.llm.queries import bpe_round_trip, vocabulary_file
-from tests.helpers import assert_same_rows, frame, plan_text
+from tests.helpers import assert_same_rows, frame, plan_text, session_settings
 from tests.llm.corpus import ODD_ROWS, documents, sample_rows
 
 
@@ -50,7 +49,7 @@ def test_odd_rows_encode_like_the_library_and_decode_again(spark, name):
     encoded = encode_documents(documents(spark, ODD_ROWS).coalesce(2), ranks, block_bytes=100)
     encode = library(ranks).encode_ordinary
     assert_same_rows(
-        encoded.withColumn("decoded", decode_ids(F.col("ids"), ranks).cast("string")),
+        decode_documents(encoded, ranks).selectExpr("doc_id", "ids", "string(decoded)"),
         [(doc_id, encode(text or ""), text or "") for doc_id, text in ODD_ROWS],
     )
 
@@ -67,9 +66,25 @@ def test_only_words_and_their_ids_are_shuffled(spark, ranks):
 
 def test_unknown_ids_decode_to_null(spark, ranks):
     rows = [(1, None), (2, [64, 99_999]), (3, [64, None]), (4, []), (5, [64, 65])]
-    lists = frame(spark, rows, "n int, ids array<int>").coalesce(1)
-    decoded = lists.select("n", decode_ids(F.col("ids"), ranks).cast("string"))
-    assert_same_rows(decoded, [(1, None), (2, None), (3, None), (4, ""), (5, "ab")])
+    lists = frame(spark, rows, "doc_id int, ids array<int>").coalesce(1)
+    decoded = decode_documents(lists.selectExpr("*", "0 AS id", "0 AS token", "0 AS length"), ranks)
+    assert_same_rows(decoded.drop("decoded"), rows)
+    assert_same_rows(
+        decoded.selectExpr("doc_id", "string(decoded)"),
+        [(1, None), (2, None), (3, None), (4, ""), (5, "ab")],
+    )
+
+
+@pytest.mark.parametrize("batch_rows", [1, 3, 1000])
+def test_decoding_needs_no_shuffle_wherever_batches_end(spark, as_if_huge, ranks, batch_rows):
+    rows = [(7, [64 + at for at in range(size)]) for size in (0, 3, 3, 0, 0, 10, 1, 2, 0)]
+    lists = frame(spark, rows, "doc_id long, ids array<int>").coalesce(1)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        decoded = decode_documents(lists, ranks).selectExpr("doc_id", "ids", "string(decoded)")
+        plan = plan_text(decoded)
+        assert_same_rows(decoded, [(*row, library(ranks).decode(row[1])) for row in rows])
+    assert plan.count("Exchange") == plan.count("BroadcastExchange") == 1
+    assert decode_documents(lists.limit(0), ranks).collect() == []
 
 
 def test_vocabulary_must_cover_all_bytes(spark):
