@@ -4,12 +4,12 @@ Words repeat so often that a block of text has a small fraction as many distinct
 The tokenizing operators therefore do their costly work on the distinct words alone.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import regex
+from tokenizers.pre_tokenizers import ByteLevel
 
 from searchtrail.llm import ragged
 from searchtrail.llm.documents import release_memory, text_slices
@@ -18,9 +18,10 @@ from searchtrail.llm.documents import release_memory, text_slices
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
-_CLASSES = regex.compile(r"(\p{White_Space})|(\p{L})|(\p{N})|(.)")
-_BLANK = 1
-_ASCII_CLASSES = bytes(_CLASSES.match(chr(code)).lastindex for code in range(128)) + bytes(128)
+# One character of each class that the pattern tells apart: letter, number, other and blank.
+_SPECIMENS = "a1!\n"
+_BLANK = _SPECIMENS.index("\n")
+_known_classes: dict[int, int] = {}
 
 # A task holds about four times this much memory for a block.
 BLOCK_BYTES = 32 << 20
@@ -82,16 +83,27 @@ def cut_texts(data: np.ndarray, text_offsets: np.ndarray, starts: np.ndarray) ->
 
 
 def _character_classes(data: np.ndarray) -> np.ndarray:
-    """For each byte, the group of ``_CLASSES`` that matches its character."""
-    classes = np.frombuffer(bytearray(data).translate(_ASCII_CLASSES), np.uint8)
+    """For each byte, the place in ``_SPECIMENS`` of its character's class."""
+    narrow = _classes_of(range(0x80)).tobytes() + bytes(0x80)
+    classes = np.frombuffer(bytearray(data).translate(narrow), np.uint8)
     wide = np.flatnonzero(data >= 0x80)
     codes = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), "<u4")
     distinct, index = np.unique(codes, return_inverse=True)
-    known = np.array([_CLASSES.match(chr(code)).lastindex for code in distinct.tolist()], np.uint8)
-    classes[wide] = known[index][np.cumsum(data[wide] >= 0xC0) - 1]
+    classes[wide] = _classes_of(distinct.tolist())[index][np.cumsum(data[wide] >= 0xC0) - 1]
     return classes
 
 
+def _classes_of(codes: Sequence[int]) -> np.ndarray:
+    """Ask the tokenizers library which specimen each code point forms one word with.
+
+    Other regex engines follow other Unicode versions, and would split recent letters differently.
+    """
+    split = ByteLevel(add_prefix_space=False).pre_tokenize_str
+    for code in set(codes).difference(_known_classes):
+        _known_classes[code] = [len(split(one + chr(code))) for one in _SPECIMENS].index(1)
+    return np.array([_known_classes[code] for code in codes], np.uint8)
+
+
 def word_blocks(
     batches: Iterable[pa.RecordBatch],
     split: Callable[[pa.Array], pa.ListArray],

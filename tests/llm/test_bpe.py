@@ -2,6 +2,7 @@
 
 import hashlib
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import regex
@@ -32,6 +33,16 @@ def test_pretokens_are_the_matches_of_the_pattern(texts):
     assert found == [regex.findall(SPLIT_PATTERN, text) for text in texts]
 
 
+def test_recent_and_unassigned_characters_split_like_the_library(ranks):
+    codes = [*range(0xD800), *range(0xE000, 0x34000)]
+    # The contraction is a token of its own after a letter or number, but not after a symbol.
+    text = "".join(f"{chr(code)}'s" for code in codes)
+    words = split_pretokens(pa.array([text])).values.to_pylist()
+    encode_word = library(ranks, r"[\s\S]+").encode_ordinary
+    ids = [token for word in words for token in encode_word(word)]
+    assert np.array_equal(ids, library(ranks).encode_ordinary(text))
+
+
 def test_merging_breaks_ties_like_the_library(ranks):
     whole = library(ranks, r"[\s\S]+")
 

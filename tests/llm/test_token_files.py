@@ -72,6 +72,12 @@ def test_every_byte_is_spelled_as_the_library_does(spark, tmp_path):
     assert read_tokens(spark, str(tmp_path)).first().ids == [*library_encoder(BYTE_LEVEL)(text), 0]
 
 
+def test_letters_newer_than_the_library_are_split_as_it_does(spark, tmp_path):
+    text = "\u088f's \u0c5c'll \U00011de0't \U000323b0'd"
+    write_tokens(documents(spark, [(1, text)]), vocabulary_file(BYTE_LEVEL), str(tmp_path), 0)
+    assert read_tokens(spark, str(tmp_path)).first().ids == [*library_encoder(BYTE_LEVEL)(text), 0]
+
+
 def test_checksums_come_from_the_files(spark, small_data):
     encode, expected, start = library_encoder(BYTE_LEVEL), [], 0
     for doc_id, text in sorted(sample_rows(small_data)):
