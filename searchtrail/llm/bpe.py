@@ -6,7 +6,8 @@
 3. The ids are joined back to their blocks and laid out by position.
 
 The stored blocks are bucketed, so only words and their ids cross the network, never the texts.
-Decoding joins the exploded ids with the table of each token's bytes, and needs no shuffle at all.
+Decoding mirrors this without a shuffle: the distinct ids of each page of documents are joined with
+the token-byte table, and their bytes are laid out by position.
 """
 
 import base64
@@ -34,6 +35,8 @@ Ranks = Mapping[bytes, int]
 
 _BATCHES_PER_REPLY = 16
 _WORDS_PER_PAGE = 1 << 13
+_IDS_PER_PAGE = 1 << 19
+_ENCODED = pa.schema({"doc_id": pa.int64(), "ids": pa.list_(pa.int32())})
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -87,16 +90,11 @@ def decode_documents(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     a cut-off list may give bytes that aren't valid UTF-8. Every row is decoded alone and whole,
     also if its ``doc_id`` is null or repeated. Other columns are ignored; no rows give no rows.
     """
-    lists = encoded.selectExpr("bigint(doc_id) AS doc_id", "array_size(ids) AS length", "ids")
-    each_id = F.posexplode_outer(F.col("ids").cast("array<int>")).alias("position", "id")
-    # The vocabulary bounds the table. Broadcasting it leaves a document's ids side by side.
-    tokens = F.broadcast(token_table(encoded.sparkSession, ranks))
-    joined = lists.select("doc_id", "length", each_id).join(tokens, "id", "left")
-    return map_batches(
-        joined,
-        lambda batches: map(_concatenate_tokens, _whole_documents(batches)),
-        "doc_id long, ids array<int>, decoded binary",
-    )
+    lists = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
+    wanted = map_batches(lists, _ids_and_pages, "id int, page binary")
+    # The vocabulary bounds the table. Broadcasting it leaves every page right behind its ids.
+    joined = wanted.join(F.broadcast(token_table(encoded.sparkSession, ranks)), "id", "left")
+    return map_batches(joined, _decode_pages, "doc_id long, ids array<int>, decoded binary")
 
 
 def merge_word(word: bytes, ranks: Ranks) -> list[int]:
@@ -205,37 +203,38 @@ def _reassemble(layout: pa.Table, replies: pa.Table, id_type: np.dtype) -> pa.Ta
     return pa.Table.from_batches(map(page, layout["doc_ids"], layout["lengths"], layout["slots"]))
 
 
-def _ends_document(tokens: pa.RecordBatch) -> np.ndarray:
-    """A document without ids has a single row, whose position is null."""
-    positions, lengths = tokens["position"].fill_null(-1), tokens["length"].fill_null(0)
-    return positions.to_numpy() + 1 == lengths.to_numpy()
-
-
-def _whole_documents(batches: Batches) -> Batches:
-    """Cut the token rows anew, so that every batch ends with a document."""
-    begun = []
+def _ids_and_pages(batches: Batches) -> Batches:
+    """For each page of documents: a row for every distinct id, and then the page as one row."""
     for batch in batches:
-        if len(ends := np.flatnonzero(_ends_document(batch))):
-            yield pa.concat_batches([*begun, batch[: ends[-1] + 1]])
-            begun, batch = [], batch[ends[-1] + 1 :]
-        begun.append(batch)
-
-
-def _concatenate_tokens(rows: pa.RecordBatch) -> pa.RecordBatch:
-    documents = rows.filter(_ends_document(rows))
-    tokens = rows.filter(rows["position"].is_valid()) if rows["position"].null_count else rows
-    offsets = ragged.offsets_of(documents["length"].fill_null(0).to_numpy())
-    if not np.array_equal(tokens["position"], ragged.places(offsets)):
-        raise RuntimeError("The join with the token table changed the order of a document's ids.")
-
-    no_list = np.asarray(documents["length"].is_null())
-    unknown = ragged.sums(np.asarray(tokens["token"].is_null()), offsets) > 0
-    data, token_offsets = ragged.from_binary(tokens["token"].fill_null(b""))
-    decoded = ragged.as_binary(data, token_offsets[offsets])
-    return pa.record_batch(
-        {
-            "doc_id": documents["doc_id"],
-            "ids": pc.if_else(no_list, None, ragged.as_lists(tokens["id"], offsets)),
-            "decoded": pc.if_else(no_list | unknown, None, decoded),
-        }
-    )
+        offsets = ragged.offsets_of(batch["ids"].value_lengths().fill_null(0).to_numpy())
+        for first, end in ragged.portions(offsets, _IDS_PER_PAGE):
+            page = batch[first:end].cast(_ENCODED)
+            ids = page["ids"].flatten().unique()
+            yield pa.record_batch({"id": ids, "page": pa.nulls(len(ids), pa.binary())})
+            packed = page.serialize().to_pybytes()
+            yield pa.record_batch({"id": pa.nulls(1, pa.int32()), "page": [packed]})
+
+
+def _decode_pages(batches: Batches) -> Batches:
+    """Decode each page with the tokens that came since the page before it."""
+    tokens = []
+    for batch in batches:
+        first = 0
+        for end in pc.indices_nonzero(batch["page"].is_valid()).to_pylist():
+            page = pa.ipc.read_record_batch(batch["page"][end].as_py(), _ENCODED)
+            yield _decode_page(page, pa.concat_batches([*tokens, batch[first:end]]))
+            tokens, first = [], end + 1
+        tokens.append(batch[first:])
+
+
+def _decode_page(page: pa.RecordBatch, tokens: pa.RecordBatch) -> pa.RecordBatch:
+    lists = page["ids"]
+    slots = pc.index_in(lists.flatten(), tokens["id"])
+    if slots.null_count:
+        raise RuntimeError("The join with the token table parted a page from its ids.")
+    by_position = tokens["token"].take(slots)
+    offsets = ragged.offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+    unknown = ragged.sums(np.asarray(by_position.is_null()), offsets) > 0
+    data, token_offsets = ragged.from_binary(by_position.fill_null(b""))
+    texts = ragged.as_binary(data, token_offsets[offsets])
+    return page.append_column("decoded", pc.if_else(pc.or_(lists.is_null(), unknown), None, texts))
