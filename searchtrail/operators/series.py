@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchtrail.functions.clock import interval
+from searchtrail.operators.skew import shuffle_partitions
 
 _PERIODS_PER_ARRAY = 10_000
 
@@ -14,12 +15,12 @@ def fill_gaps(series: DataFrame, period: str, step: timedelta) -> DataFrame:
     """Add the periods missing between the first and the last, with 0 in every other column.
 
     ``series`` is already aggregated to one row per period, so the calendar bounds its size and
-    ordering it in one task is safe.
+    ordering it in one task is safe. The missing periods are made by all tasks.
     """
     start = F.col(period).cast("timestamp_ntz")
     to_next = F.lead(start).over(Window.orderBy(period)) - start
     missing = F.coalesce(F.call_function("div", to_next, interval(step)) - 1, F.lit(0))
-    # Two levels, so that a stray date centuries away doesn't build one huge array.
+    # Two levels, so that a stray date centuries away burdens no single array or task.
     blocks = F.sequence(F.lit(0), F.col("_missing"), F.lit(_PERIODS_PER_ARRAY))
     block_end = F.least(F.col("_block") + _PERIODS_PER_ARRAY - 1, F.col("_missing"))
     moment = (start + interval(step) * F.col("_steps")).cast(series.schema[period].dataType)
@@ -31,6 +32,7 @@ def fill_gaps(series: DataFrame, period: str, step: timedelta) -> DataFrame:
     return (
         series.withColumn("_missing", missing)
         .withColumn("_block", F.explode(blocks))
+        .repartition(shuffle_partitions(series.sparkSession), period, "_block")
         .withColumn("_steps", F.explode(F.sequence("_block", block_end)))
         .select(moment.alias(period), *counts)
     )

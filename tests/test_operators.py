@@ -205,6 +205,14 @@ def test_gaps_of_decades_are_filled(spark):
     assert tuple(totals) == (days, days, 5)
 
 
+def test_a_gap_of_centuries_is_filled_by_many_tasks(spark):
+    stray = frame(spark, [(date(1, 1, 1), 1), (date(2024, 3, 1), 1)], "day date, n bigint")
+    tasks = fill_gaps(stray, "day", DAY).groupBy(F.spark_partition_id()).count()
+    sizes = [row["count"] for row in tasks.collect()]
+    assert sum(sizes) == date(2024, 3, 1).toordinal()
+    assert max(sizes) < sum(sizes) / 3
+
+
 @pytest.mark.parametrize("large_size", [0, 12, 100])
 def test_companions_do_not_depend_on_which_baskets_count_as_large(spark, large_size):
     chance = random.Random(7)
