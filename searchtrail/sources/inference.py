@@ -5,12 +5,12 @@ counts per column, and each column's first value, come back to decide its type.
 """
 
 import logging
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from itertools import accumulate, compress
+from itertools import compress
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from searchtrail.functions.columns import is_among, quoted
@@ -32,6 +32,7 @@ INTEGER = r"\A[+-]?[0-9]+\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 # The spellings that make a boolean column; t and f stay text.
 _BOOLEANS = ("True", "TRUE", "true", "False", "FALSE", "false")
+_KINDS = ("integer", "huge integer", "decimal", "boolean", "text")
 
 TextRule = Callable[[str, str], bool]
 """Whether a column, given by its table's name and its own, stays text whatever its values."""
@@ -234,7 +235,7 @@ class CsvScan:
             ]
 
     def _kinds(self) -> list[Row]:
-        """Count each column's kinds of value.
+        """Count each column's kinds of value, in one row per column.
 
         Counting per doubling of the record number also finds where a column's sample ends, so
         sampling needn't sort whole files, even for a column whose first value comes late.
@@ -246,26 +247,31 @@ class CsvScan:
             .when(cell.isin(*_BOOLEANS), "boolean")
             .otherwise("text")
         )
+        so_far = F.sum("cells").over(Window.partitionBy("file_no", "position").orderBy("bits"))
+        of_kind = [F.sum(F.when(F.col("kind") == name, F.col("cells"))) for name in _KINDS]
         counts = (
             self._values({profile.number for profile in self.files})
             .withColumns({"kind": kind, "bits": F.length(F.bin("record_no"))})
             .groupBy("file_no", "position", "kind", "bits")
             .agg(F.count("*").alias("cells"))
+            .withColumn("enough_bits", F.when(so_far >= SAMPLE_SIZE, F.col("bits")))
+            .groupBy("file_no", "position")
+            .agg(
+                F.array(*of_kind).alias("cells"),
+                F.coalesce(F.min("enough_bits"), F.max("bits")).alias("sample_bits"),
+            )
         )
         return counts.collect()
 
     def _classify_cells(self, kinds: list[Row]) -> dict[tuple[int, int], int]:
         """Enter the counts, and return the record number that ends each column's sample."""
-        by_bits = defaultdict(Counter)
-        for row in kinds:
-            if self.files[row.file_no].problem:
-                continue
+        sound = [row for row in kinds if not self.files[row.file_no].problem]
+        for row in sound:
             column = self._column_at(row)
-            column.kinds[row.kind] += row.cells
-            column.missing -= row.cells
-            column.sampled = min(SAMPLE_SIZE, column.sampled + row.cells)
-            by_bits[row.file_no, row.position][row.bits] += row.cells
-        return {column: _sample_end(counted) for column, counted in by_bits.items()}
+            column.kinds.update({kind: cells for kind, cells in zip(_KINDS, row.cells) if cells})
+            column.missing -= column.kinds.total()
+            column.sampled = min(SAMPLE_SIZE, column.kinds.total())
+        return {(row.file_no, row.position): 2**row.sample_bits for row in sound}
 
     def _detect_datetimes(self, sample_ends: dict[tuple[int, int], int]) -> None:
         """Match each text column's first values against the date shapes."""
@@ -316,13 +322,6 @@ class CsvScan:
         return self._records.where(f"file_no = {profile.number} AND NOT is_header")
 
 
-def _sample_end(cells_by_bits: Counter) -> int:
-    """The least power of two below which a column has its sample, or else all its values."""
-    bits = sorted(cells_by_bits)
-    totals = accumulate(cells_by_bits[width] for width in bits)
-    return 2 ** next((w for w, total in zip(bits, totals) if total >= SAMPLE_SIZE), bits[-1])
-
-
 def _distinct_names(header: list[str]) -> list[str]:
     """Column names that a table can have: none empty, and no two equal even ignoring case."""
     names, taken = [], set()
