@@ -8,6 +8,9 @@ columns may hold nulls and have any name. Smaller ids win ties, and null ids com
 rows share their fate until near-deduplication keeps one of them.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,9 @@ from searchtrail.llm.line_dedup import strip_copied_lines
 from searchtrail.llm.near_duplicates import drop_near_duplicates
 from searchtrail.llm.quality import keep_quality
 from searchtrail.llm.queries import encode_with_digests, read_dataset
-from searchtrail.storage.scratch import materialize
+from searchtrail.session import build_session
+from searchtrail.storage.scratch import scratch_folder, scratch_scope
+from searchtrail.storage.table import Table
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +61,37 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages, each written as Parquet to the shared folder and read back for the next."""
-    docs = read_dataset(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Apply all stages, each stored as a Parquet table and read back for the next.
+
+    The tables go to the shared scratch folder, or to ``target``. A table is either finished or
+    absent, so a run with the same ``target`` resumes at the first stage that is missing. For that
+    reason a target serves one input only.
+    """
+    target = target or scratch_folder(spark, "pipeline")
+    docs, is_stored = read_dataset(spark, sf_dir), True
+    for name, stage in STAGES:
+        table = Table(spark, f"{target}/{name}")
+        is_stored = is_stored and table.exists()
+        if not is_stored:
+            with scratch_scope():
+                table.replace(stage(spark, docs, sf_dir))
+        docs = table.read()
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print each stage's rows and their folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("source", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("target", help="folder for the stages' tables")
+    arguments = parser.parse_args(argv)
+    spark = build_session("corpus-pipeline")
+    run(spark, arguments.source, arguments.target)
+    for name, _ in STAGES:
+        table = Table(spark, f"{arguments.target}/{name}")
+        print(name, table.read().count(), *table.locations(), sep="\t")
+
+
+if __name__ == "__main__":
+    main()
