@@ -47,5 +47,29 @@ def test_every_stage_takes_effect(spark, folder):
     assert digest == hashlib.sha256(rest.encode()).hexdigest()
 
 
+def test_a_stopped_run_resumes_at_the_unfinished_stage(spark, folder, monkeypatch, capsys):
+    begun = []
+
+    def clean(spark, docs, source):
+        begun.append("clean")
+        return corpus_pipeline.apply_quality_rules(spark, docs, source)
+
+    def encode(spark, docs, source):
+        begun.append("encode")
+        if begun.count("encode") == 1:
+            return docs.where(F.raise_error("stopped").cast("boolean"))
+        return corpus_pipeline.encode(spark, docs, source)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("clean", clean), ("encode", encode)])
+    folders = [write_documents(folder, [*PLANTED, (1, "short")]), str(folder / "stages")]
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, *folders)
+    corpus_pipeline.main(folders)
+    printed = [line.split("\t")[:2] for line in capsys.readouterr().out.splitlines()]
+    assert printed == [["clean", "5"], ["encode", "5"]]
+    assert corpus_pipeline.run(spark, *folders).where("n_tokens > 0").count() == len(PLANTED)
+    assert begun == ["clean", "encode", "encode"]
+
+
 def test_no_documents(spark, folder):
     assert corpus_pipeline.run(spark, write_documents(folder, [])).collect() == []
