@@ -1,12 +1,12 @@
 """Line deduplication by pairwise alignment.
 
-Documents that share a rare line overlap. Each is paired with the earliest holder of that line
-only, so pairs grow with the lines and not with their square. A pair's line hashes are aligned by
+Documents that share a line overlap. Each is paired with the earliest holder of that line only,
+so pairs grow with the lines and not with their square. A pair's line hashes are aligned by
 patience diff, and the common blocks are deleted from the later document.
 
-Lines that very many documents hold say nothing about who copied from whom, and would make one
-document everybody's partner. A passage of such lines is a common block as it stands, and is
-deleted from all its holders but the earliest.
+An alignment keeps the order of lines, and so leaves out the blocks that were moved. Passages are
+therefore deleted from all their holders but the earliest, too. A passage is the shortest run with
+enough words that starts at a line, or that ends at one; together they cover every longer run.
 """
 
 from collections.abc import Iterator
@@ -29,16 +29,14 @@ from searchtrail.llm.documents import (
 )
 from searchtrail.llm.words import VISIBLE, find_words, word_hashes
 from searchtrail.operators.joins import lookup
+from searchtrail.operators.skew import slice_count
 from searchtrail.storage.scratch import materialize
 
 MIN_WORDS = 5
 RARE_HOLDERS = 100
 
-# A line with a word. Its passage is the shortest run of lines from it that has enough words, and
-# ends at the line number ``last``; near the end of a text there is none, and ``last`` is -1.
-_LINE = np.dtype(
-    [("hash", "<i8"), ("number", "<i4"), ("words", "<i4"), ("passage", "<i8"), ("last", "<i4")]
-)
+# A line with a word.
+_LINE = np.dtype([("hash", "<i8"), ("number", "<i4"), ("words", "<i4")])
 
 
 def deduplicate_lines(
@@ -48,8 +46,8 @@ def deduplicate_lines(
 
     Lines end at line feeds, and are equal if their words are. Aligned lines are deleted if they
     add up to ``min_words``, so a stray short line stays. Any run of whole lines with that many
-    words goes if an earlier document holds it, even if it was moved. A line counts as rare up to
-    ``rare_holders`` occurrences.
+    words goes if an earlier document holds it, even if it was moved. The alignments for a line
+    with over ``rare_holders`` occurrences are spread over several tasks, which changes no result.
 
     Smaller ids are earlier and null ids last; a hash of the text orders equal ids. Rows with the
     same id and text are one document and get the same result. Repeats within one document stay,
@@ -101,19 +99,24 @@ def _copied_lines(docs: DataFrame, min_words: int, rare_holders: int) -> DataFra
         .where("holders > 1")
     )
     echoes = materialize(attach(anchors, shared, "hash").where("key <> earlier"))
-    is_rare = F.col("holders") <= rare_holders
 
-    pairs = echoes.where(is_rare).select("key", "earlier")
-    later = pairs.distinct().join(outlines.select("key", "lines"), "key")
+    # The earliest holder of a frequent line is everybody's partner, so its pairs are sliced.
+    slices = F.least(F.ceil(F.max("holders") / rare_holders), F.lit(slice_count(docs.sparkSession)))
+    pairs = materialize(
+        echoes.groupBy("key", "earlier").agg(F.pmod(F.xxhash64("key"), slices).alias("slice"))
+    )
+    place = ["earlier", "slice"]
+    later = pairs.join(outlines.select("key", "lines"), "key")
     earlier = outlines.selectExpr("key AS earlier", "lines AS earlier_lines")
+    earlier = pairs.select(*place).distinct().join(earlier, "earlier")
     aligned = map_batches(
-        lookup(later, earlier, "earlier", "inner", heavy=pairs),
+        lookup(later, earlier, place, "inner", heavy=pairs),
         lambda batches: _align_pairs(batches, min_words),
         f"key {dict(outlines.dtypes)['key']}, numbers array<int>",
     )
-    common = echoes.where(~is_rare & (F.col("last") >= 0))
+    passages = echoes.where(F.col("last") >= 0)
     return (
-        aligned.union(common.select("key", F.sequence("first", "last")))
+        aligned.union(passages.select("key", F.sequence("first", "last")))
         .select("key", F.explode("numbers").alias("number"))
         .groupBy("key")
         .agg(F.sort_array(F.collect_set("number")).alias("removed"))
@@ -121,7 +124,10 @@ def _copied_lines(docs: DataFrame, min_words: int, rare_holders: int) -> DataFra
 
 
 def _outline(texts: pa.Array, min_words: int) -> list[pa.Array]:
-    """Each text's packed lines, and its anchors: all passages, and lines too short to be one."""
+    """Each text's packed lines, and its anchors: all passages, and lines too short to be one.
+
+    An anchor spans the line numbers ``first`` to ``last``; for a short line, ``last`` is -1.
+    """
     words = find_words(texts, VISIBLE)
     feeds = np.flatnonzero(words.data == ord("\n"))
     feeds_before = np.searchsorted(feeds, words.starts)
@@ -136,17 +142,20 @@ def _outline(texts: pa.Array, min_words: int) -> list[pa.Array]:
     lines["number"] = feeds_before[word_offsets[:-1]] - feeds_before_text[text]
 
     ends = np.searchsorted(word_offsets, word_offsets[:-1] + min_words)
-    lengths = np.where(ends <= offsets[text + 1], ends - index, 0)
-    runs = hashes[ragged.ranges(index, lengths)]
-    lines["passage"] = ragged.sequence_hashes(runs, ragged.offsets_of(lengths)).view(np.int64)
-    lines["last"] = np.where(lengths > 0, lines["number"][index + lengths - 1], -1)
-
-    line, alone = np.nonzero(np.column_stack([lengths > 0, lengths != 1]))
+    starts = np.searchsorted(word_offsets, word_offsets[1:] - min_words, "right") - 1
+    opens = ends <= offsets[text + 1]
+    # Most passages that end at a line are also the one that starts at their first line.
+    closes = (starts >= offsets[text]) & (ends[starts] != index + 1)
+    line, kind = np.nonzero(np.column_stack([opens, closes, lines["words"] < min_words]))
+    first = np.choose(kind, [line, starts[line], line])
+    lengths = np.choose(kind, [ends[line], line + 1, line + 1]) - first
+    runs = hashes[ragged.ranges(first, lengths)]
+    last = lines["number"][first + lengths - 1]
     anchors = pa.StructArray.from_arrays(
         [
-            np.where(alone, lines["hash"][line], lines["passage"][line]),
-            lines["number"][line],
-            np.where(alone, -1, lines["last"][line]),
+            ragged.sequence_hashes(runs, ragged.offsets_of(lengths)).view(np.int64),
+            lines["number"][first],
+            np.choose(kind, [last, last, np.int32(-1)]),
         ],
         ["hash", "first", "last"],
     )
@@ -167,17 +176,11 @@ def _align_pairs(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[
 
 def _common_lines(earlier: np.ndarray, later: np.ndarray, min_words: int) -> list[int]:
     """The later text's line numbers in common blocks, with the blank lines inside a block."""
-    hashes, numbers, words, passages, lasts = (later[field].tolist() for field in _LINE.names)
+    hashes, numbers, words = (later[field].tolist() for field in _LINE.names)
     matches = set(patience.align(earlier["hash"].tolist(), hashes))
     common = set()
     if sum(words[line] for _, line in matches) >= min_words:
         for partner, line in matches:
             continues_block = (partner - 1, line - 1) in matches
             common.update(range(numbers[line - continues_block], numbers[line] + 1))
-
-    # An alignment keeps the order of lines, and so leaves out the blocks that were moved.
-    known = set(earlier["passage"].tolist())
-    for number, passage, last in zip(numbers, passages, lasts):
-        if passage in known:
-            common.update(range(number, last + 1))
     return list(common)

@@ -63,6 +63,26 @@ def test_a_passage_in_most_documents_stays_once(spark, as_if_huge, rare_holders)
     assert_same_rows(result.select("doc_id", "text"), expected)
 
 
+@pytest.mark.parametrize("rare_holders", [3, 1000])
+def test_copies_go_whole_however_many_there_are(spark, as_if_huge, rare_holders):
+    rows, expected = [], []
+    for i in range(200):
+        own, other = prose(100 + i, 9), prose(300 + i, 9)
+        copies = [text(A, "", B, "Bye."), text(own, C, "Thanks."), text("x = 1", other, "y = 2")]
+        rows += enumerate(copies, 3 * i)
+        expected += enumerate(["", own, other] if i else copies, 3 * i)
+    result = deduplicate_lines(documents(spark, rows), rare_holders=rare_holders)
+    assert_same_rows(result.select("doc_id", "text"), expected)
+
+
+def test_a_block_loses_its_short_last_line_where_no_alignment_finds_it(spark):
+    first_seen_apart = [A, "Bye.", text(A, "Bye."), text(B, A, "Bye.")]
+    moved = [text(C, "Thanks.", D, "one", E), text(D, "one", E, C, "Thanks.")]
+    result = deduplicate_lines(documents(spark, list(enumerate(first_seen_apart + moved))))
+    expected = [A, "Bye.", "Bye.", B, moved[0], ""]
+    assert_same_rows(result.select("doc_id", "text"), list(enumerate(expected)))
+
+
 def test_odd_rows(spark):
     longest = max((body or "" for _, body in ODD_ROWS), key=len)
     backwards = text(*reversed(longest.split("\n")))
