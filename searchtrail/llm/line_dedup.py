@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchtrail.llm import patience, ragged
+from searchtrail.llm.boilerplate import repeated_boilerplate
 from searchtrail.llm.documents import (
     attach,
     boxed,
@@ -27,7 +28,7 @@ from searchtrail.llm.documents import (
     once,
     whole_text,
 )
-from searchtrail.llm.words import VISIBLE, find_words, word_hashes
+from searchtrail.llm.words import VISIBLE, Words, find_words, plain_words, word_hashes, word_strings
 from searchtrail.operators.joins import lookup
 from searchtrail.operators.skew import slice_count
 from searchtrail.storage.scratch import materialize
@@ -45,9 +46,10 @@ def deduplicate_lines(
     """For each row: ``doc_id``, its ``text`` without copied lines, and ``removed_lines`` (from 0).
 
     Lines end at line feeds, and are equal if their words are. Aligned lines are deleted if they
-    add up to ``min_words``, so a stray short line stays. Any run of whole lines with that many
-    words goes if an earlier document holds it, even if it was moved. The alignments for a line
-    with over ``rare_holders`` occurrences are spread over several tasks, which changes no result.
+    add up to ``min_words``. Any run of whole lines with that many words goes if an earlier document
+    holds it, even if it was moved. A stray short line stays, unless more documents hold it than
+    chance explains (see ``boilerplate``). The alignments for a line with over ``rare_holders``
+    occurrences are spread over several tasks, which changes no result.
 
     Smaller ids are earlier and null ids last; a hash of the text orders equal ids. Rows with the
     same id and text are one document and get the same result. Repeats within one document stay,
@@ -89,7 +91,8 @@ def _copied_lines(docs: DataFrame, min_words: int, rare_holders: int) -> DataFra
     outlines = map_texts(
         docs.select(document_key().alias("key"), whole_text().alias("text")),
         partial(_outline, min_words=min_words),
-        "lines binary, anchors array<struct<hash: long, first: int, last: int>>",
+        "lines binary, anchors array<struct<hash: long, first: int, last: int>>, "
+        "short_lines array<struct<hash: long, number: int, words: array<long>>>",
     )
     outlines = materialize(outlines.dropDuplicates(["key"]))
     anchors = outlines.select("key", F.inline("anchors"))
@@ -115,16 +118,18 @@ def _copied_lines(docs: DataFrame, min_words: int, rare_holders: int) -> DataFra
         f"key {dict(outlines.dtypes)['key']}, numbers array<int>",
     )
     passages = echoes.where(F.col("last") >= 0)
+    boilerplate = repeated_boilerplate(docs, outlines.select("key", F.inline("short_lines")))
     return (
         aligned.union(passages.select("key", F.sequence("first", "last")))
         .select("key", F.explode("numbers").alias("number"))
+        .union(boilerplate.select("key", "number"))
         .groupBy("key")
         .agg(F.sort_array(F.collect_set("number")).alias("removed"))
     )
 
 
 def _outline(texts: pa.Array, min_words: int) -> list[pa.Array]:
-    """Each text's packed lines, and its anchors: all passages, and lines too short to be one.
+    """Each text's packed lines, its anchors (all passages and short lines) and its short lines.
 
     An anchor spans the line numbers ``first`` to ``last``; for a short line, ``last`` is -1.
     """
@@ -146,7 +151,8 @@ def _outline(texts: pa.Array, min_words: int) -> list[pa.Array]:
     opens = ends <= offsets[text + 1]
     # Most passages that end at a line are also the one that starts at their first line.
     closes = (starts >= offsets[text]) & (ends[starts] != index + 1)
-    line, kind = np.nonzero(np.column_stack([opens, closes, lines["words"] < min_words]))
+    is_short = lines["words"] < min_words
+    line, kind = np.nonzero(np.column_stack([opens, closes, is_short]))
     first = np.choose(kind, [line, starts[line], line])
     lengths = np.choose(kind, [ends[line], line + 1, line + 1]) - first
     runs = hashes[ragged.ranges(first, lengths)]
@@ -159,7 +165,24 @@ def _outline(texts: pa.Array, min_words: int) -> list[pa.Array]:
         ],
         ["hash", "first", "last"],
     )
-    return [ragged.as_binary(lines, offsets), ragged.as_lists(anchors, line.searchsorted(offsets))]
+
+    short = np.flatnonzero(is_short)
+    edges = words.starts[word_offsets[short]], words.ends[word_offsets[short + 1] - 1]
+    return [
+        ragged.as_binary(lines, offsets),
+        ragged.as_lists(anchors, line.searchsorted(offsets)),
+        _with_plain_words(lines[short], Words(words.data, *edges, short.searchsorted(offsets))),
+    ]
+
+
+def _with_plain_words(lines: np.ndarray, spans: Words) -> pa.Array:
+    """For each text, its ``lines`` with the hashes of the plain words in their ``spans``."""
+    plain = plain_words(word_strings(spans))
+    words = ragged.as_lists(word_hashes(plain).view(np.int64), plain.offsets)
+    described = pa.StructArray.from_arrays(
+        [lines["hash"], lines["number"], words], ["hash", "number", "words"]
+    )
+    return ragged.as_lists(described, spans.offsets)
 
 
 def _align_pairs(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:

@@ -83,6 +83,17 @@ def test_a_block_loses_its_short_last_line_where_no_alignment_finds_it(spark):
     assert_same_rows(result.select("doc_id", "text"), list(enumerate(expected)))
 
 
+def test_short_boilerplate_stays_once_and_chance_matches_stay(spark, as_if_huge):
+    def body(i):
+        return " and ".join(prose(100 + i, 30).split())
+
+    endings = ["All rights reserved."] * 20 + ["Advertisement"] * 20
+    endings += ["And."] * 25 + ["}"] * 25 + [text(*["Sing along"] * 30), "Sing along"]
+    rows = [(i, text(body(i), ending)) for i, ending in enumerate(endings)]
+    expected = [(i, body(i) if i < 40 and i % 20 else whole) for i, whole in rows]
+    assert_same_rows(deduplicate_lines(documents(spark, rows)).select("doc_id", "text"), expected)
+
+
 def test_odd_rows(spark):
     longest = max((body or "" for _, body in ODD_ROWS), key=len)
     backwards = text(*reversed(longest.split("\n")))
