@@ -9,6 +9,7 @@ rows share their fate until near-deduplication keeps one of them.
 """
 
 import argparse
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,10 @@ from searchtrail.llm.near_duplicates import drop_near_duplicates
 from searchtrail.llm.quality import keep_quality
 from searchtrail.llm.queries import encode_with_digests, read_dataset
 from searchtrail.session import build_session
+from searchtrail.storage.files import Files, literal_path
 from searchtrail.storage.scratch import scratch_folder, scratch_scope
-from searchtrail.storage.table import Table
+
+_MARKER_SETTING = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,24 +65,33 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
-    """Apply all stages, each stored as a Parquet table and read back for the next.
+    """Apply all stages, each stored as a plain Parquet folder and read back for the next.
 
-    The tables go to the shared scratch folder, or to ``target``. A table is either finished or
-    absent, so a run with the same ``target`` resumes at the first stage that is missing. For that
-    reason a target serves one input only.
+    The folders go to the shared scratch folder, or to ``target``. A stage is finished once Spark
+    has marked it with ``_SUCCESS``, so a run with the same ``target`` resumes at the first stage
+    that isn't. For that reason a target serves one input only.
     """
     target = target or scratch_folder(spark, "pipeline")
     docs, is_stored = read_dataset(spark, sf_dir), True
     for name, stage in STAGES:
-        table = Table(spark, f"{target}/{name}")
-        is_stored = is_stored and table.exists()
+        files = Files(spark, f"{target}/{name}")
+        number, attempt = _last_attempt(files)
+        is_stored = is_stored and number > 0 and files.exists(f"{attempt}/_SUCCESS")
         if not is_stored:
+            attempt = f"data-{number + 1}"
             with scratch_scope():
-                table.replace(stage(spark, docs, sf_dir))
-        docs = table.read()
+                rows = stage(spark, docs, sf_dir)
+                rows.write.option(_MARKER_SETTING, True).parquet(f"{files.root}/{attempt}")
+        docs = spark.read.parquet(literal_path(f"{files.root}/{attempt}"))
     return docs
 
 
+def _last_attempt(stage: Files) -> tuple[int, str]:
+    """Its number and folder, or 0. Each attempt has its own folder, so nothing is overwritten."""
+    matches = (re.match(r"data-(\d+)", name) for name in stage.names())
+    return max(((int(match[1]), match.string) for match in matches if match), default=(0, ""))
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run or resume the pipeline, and print each stage's rows and their folder."""
     parser = argparse.ArgumentParser(description=main.__doc__)
@@ -89,8 +101,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session("corpus-pipeline")
     run(spark, arguments.source, arguments.target)
     for name, _ in STAGES:
-        table = Table(spark, f"{arguments.target}/{name}")
-        print(name, table.read().count(), *table.locations(), sep="\t")
+        files = Files(spark, f"{arguments.target}/{name}")
+        folder = f"{files.root}/{_last_attempt(files)[1]}"
+        print(name, spark.read.parquet(literal_path(folder)).count(), folder, sep="\t")
 
 
 if __name__ == "__main__":

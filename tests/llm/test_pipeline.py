@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from searchtrail.storage.scratch import materialize
+from tests.helpers import write_files
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose, write_documents
 
 ITEM, PASSAGE = prose(50, 20), prose(51, 60)
@@ -71,5 +72,23 @@ def test_a_stopped_run_resumes_at_the_unfinished_stage(spark, folder, monkeypatc
     assert begun == ["clean", "encode", "encode"]
 
 
+def test_stages_are_plain_parquet_and_finished_by_their_marker(spark, folder, monkeypatch):
+    stages = [(name, corpus_pipeline.apply_quality_rules) for name in ("first", "second", "third")]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    source, target = write_documents(folder, PLANTED), folder / "stages"
+    stored = documents(spark, PLANTED[:2])
+    for name in ("first", "third"):
+        stored.write.parquet(str(target / name / "data-1"))
+    # A file cut off by a stop, made up for the test.
+    write_files(target, {"second/data-1/part-0.parquet": "PAR1"})
+
+    assert corpus_pipeline.run(spark, source, str(target)).count() == 2
+    assert [sorted(path.name for path in (target / name).iterdir()) for name, _ in stages] == [
+        ["data-1"],
+        ["data-1", "data-2"],
+        ["data-1", "data-2"],
+    ]
+
+
 def test_no_documents(spark, folder):
     assert corpus_pipeline.run(spark, write_documents(folder, [])).collect() == []
