@@ -92,7 +92,7 @@ def _converted(cell: str, field: StructField) -> str:
 
 def read_export(spark: SparkSession, path: str, table: str, strict_integers: bool) -> JudgedExport:
     """Judge the CSV file at ``path``. An absent or empty file has no records."""
-    files = [readable(spark, file) for file in find_csv_file(spark, path)]
+    files = [readable(file) for file in find_csv_file(spark, path)]
     return judge_records(read_records(spark, files), table, strict_integers)
 
 

@@ -108,7 +108,7 @@ class CsvScan:
             FileProfile(number, file, "failed" if file.size else "empty")
             for number, file in enumerate(files)
         ]
-        files = [readable(spark, file) for file in files]
+        files = [readable(file) for file in files]
         numbers = small_table(spark, enumerate(f.uri for f in files), "file_no int, file string")
         records = read_records(spark, files).join(F.broadcast(numbers), "file")
         parsed = with_cells(records, missing_tokens).drop("file", "text")

@@ -1,5 +1,6 @@
 """Finding the CSV files in a folder or bucket."""
 
+import hashlib
 import re
 from collections import defaultdict
 from dataclasses import dataclass, replace
@@ -7,11 +8,17 @@ from dataclasses import dataclass, replace
 from pyspark.sql import SparkSession
 
 from searchtrail.storage.files import Files, StoredFile
-from searchtrail.storage.scratch import scratch_folder
 
 # Spark writes a large CSV as a folder ``name.csv`` of part files; this matches the part's ending.
 PART_SUFFIX = r"(?<=\.csv)/part-[^/]*$"
 
+# Checksum files are named after their file, and can't be for a name with a colon. The file system
+# that does without them is kept out of Hadoop's cache, where other readers would find it.
+_WITHOUT_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 @dataclass(frozen=True)
 class CsvFile:
@@ -19,6 +26,8 @@ class CsvFile:
 
     key: str
     parts: tuple[StoredFile, ...]
+    options: tuple[tuple[str, str], ...] = ()
+    """The reader options without which the parts can't be opened."""
 
     @property
     def uri(self) -> str:
@@ -45,17 +54,22 @@ def list_csv_files(spark: SparkSession, folder: str, prefix: str = "") -> list[C
     return [CsvFile(key, tuple(found)) for key, found in sorted(parts.items())]
 
 
-def readable(spark: SparkSession, file: CsvFile) -> CsvFile:
-    """The file itself or, if Spark can't read it by its name, a copy in scratch space.
+def readable(file: CsvFile) -> CsvFile:
+    """The file itself or, if Spark can't read it by its name, the same bytes under another name.
 
-    Spark skips names that start with an underscore or a dot, and Hadoop trips over a colon.
+    Spark skips names that start with an underscore or a dot, and Hadoop trips over a colon. The
+    other name is a link in a ViewFs mount table, so tasks read the file where it lies.
     """
     if not any(re.search(r"/([_.][^/]*|[^/]*:[^/]*)\Z", part.path) for part in file.parts):
         return file
-    copies = Files(spark, scratch_folder(spark, "renamed"))
+    # Hadoop remembers a mount table by its name, so the name follows from the links.
+    table = "csv-" + hashlib.sha256(" ".join(p.uri for p in file.parts).encode()).hexdigest()[:32]
+    parts, options = [], dict(_WITHOUT_CHECKSUMS)
     for number, part in enumerate(file.parts):
-        copies.copy_from(part.path, f"copy.csv/part-{number:08d}")
-    return replace(file, parts=tuple(copies.walk()))
+        link = f"/linked.csv/part-{number:08d}"
+        options[f"fs.viewfs.mounttable.{table}.link.{link}"] = part.uri
+        parts.append(replace(part, path=f"viewfs://{table}{link}", uri=f"viewfs://{table}{link}"))
+    return replace(file, parts=tuple(parts), options=tuple(options.items()))
 
 
 def find_csv_file(spark: SparkSession, path: str) -> list[CsvFile]:

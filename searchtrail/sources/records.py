@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchtrail.functions.columns import sql_text
-from searchtrail.operators.rows import no_rows
+from searchtrail.operators.rows import no_rows, stack
 from searchtrail.sources.listing import PART_SUFFIX, CsvFile
 from searchtrail.sources.quotes import trace_quotes
 from searchtrail.storage.files import literal_path
@@ -61,13 +61,20 @@ def located_lines(text: DataFrame) -> DataFrame:
 
 def read_records(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
     """The records of ``files``, as ``assemble_records`` describes them."""
-    paths = [literal_path(part.path) for file in files for part in file.parts if part.size]
-    if not paths:
+    plain = [file for file in files if file.size and not file.options]
+    linked = [file for file in files if file.size and file.options]
+    if not plain and not linked:
         return no_rows(spark, _RECORD_SCHEMA)
     # Every pass must meet the same splits, also if executors come or go in between.
     if spark.conf.get(_SPLIT_COUNT_SETTING, None) is None:
         spark.conf.set(_SPLIT_COUNT_SETTING, spark.sparkContext.defaultParallelism)
-    return assemble_records(located_lines(spark.read.text(paths, lineSep="\n")))
+    return assemble_records(stack(_read_lines(spark, group) for group in (plain, linked) if group))
+
+
+def _read_lines(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
+    paths = [literal_path(part.path) for file in files for part in file.parts if part.size]
+    options = dict(option for file in files for option in file.options)
+    return located_lines(spark.read.options(**options).text(paths, lineSep="\n"))
 
 
 def assemble_records(lines: DataFrame) -> DataFrame:

@@ -93,15 +93,6 @@ class Files:
         if self._fs.exists(target) or not self._fs.rename(self._path(key), target):
             raise FileExistsError(f"Cannot create {self.root}/{new_key}")
 
-    def copy_from(self, path: str, key: str) -> None:
-        """Copy a file of any file system to here, also one whose name Spark can't read."""
-        source = Files(self._spark, path)._fs
-        # Checksum files are named after their file, and can't be for a name with a colon.
-        if source.getScheme() == "file":
-            source = source.getRawFileSystem()
-        streams = source.open(self._new_path(path)), self._fs.create(self._path(key), False)
-        self._jvm.org.apache.hadoop.io.IOUtils.copyBytes(*streams, self._fs.getConf(), True)
-
     def new_folder(self, label: str) -> str:
         """The key of a uniquely named folder that is yet to be written."""
         key = f"{label}-{uuid.uuid4().hex[:12]}"

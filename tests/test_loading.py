@@ -7,10 +7,14 @@ import pytest
 from searchtrail.incremental.upsert import merge_export
 from searchtrail.schemas import CUSTOM_EVENTS, SEARCHES
 from searchtrail.sources.declared import HeaderError, load_export
+from searchtrail.sources.listing import list_csv_files, readable
 from searchtrail.sources.loader import load_folder
 from searchtrail.sources.raw import is_declared_text, open_raw
+from searchtrail.sources.records import read_records
+from searchtrail.storage.files import Files
+from searchtrail.storage.scratch import shared_folder
 from tests.csv_model import to_csv
-from tests.helpers import assert_same_rows, at, raw_tables, tuples, write_files
+from tests.helpers import assert_same_rows, at, raw_tables, session_settings, tuples, write_files
 
 
 def test_every_file_gets_a_status_and_only_good_ones_a_table(spark, tmp_path, warehouse):
@@ -146,6 +150,19 @@ def test_files_with_names_that_spark_would_skip_are_loaded(spark, tmp_path, ware
     ]
 
 
+@pytest.mark.parametrize("name", ["_a [1], 5%.csv", ".b.csv", "c 09:30.csv", "d.csv/part-09:30"])
+def test_files_with_such_names_are_read_in_splits_and_not_copied(spark, tmp_path, name):
+    records = ["n,note", *(f'{n},"two\nlines"' for n in range(200))]
+    folder = write_files(tmp_path / "in", dict.fromkeys([name, "plain.csv"], "\n".join(records)))
+    scratch = Files(spark, shared_folder(spark))
+    before = scratch.names()
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        files = [readable(file) for file in list_csv_files(spark, folder)]
+        expected = [(file.uri, record) for file in files for record in records]
+        assert_same_rows(read_records(spark, files).select("file", "text"), expected)
+    assert len(files) == 2 and scratch.names() == before
+
+
 def test_declared_text_keeps_its_spelling(spark, tmp_path, warehouse):
     text = "searchId,keyword,datetime\n9007199254740993,TRUE,\n007,false,\n1.50,True,\n"
     folder = write_files(tmp_path / "in", {"keywords.csv": text})
