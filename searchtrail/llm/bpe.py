@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchtrail.llm import ragged
-from searchtrail.llm.documents import Batches, id_and_text, map_batches, release_memory
+from searchtrail.llm.documents import Batches, id_and_text, map_batches, read_ahead, release_memory
 from searchtrail.llm.pretokens import BLOCK_BYTES, Block, assemble, split_pretokens, word_blocks
 from searchtrail.operators.skew import shuffle_partitions
 from searchtrail.storage.scratch import scratch_folder
@@ -56,7 +56,7 @@ def encode_documents(docs: DataFrame, ranks: Ranks, block_bytes: int = BLOCK_BYT
     id_type = np.min_scalar_type(max(ranks.values()))
     pages = map_batches(
         id_and_text(docs),
-        lambda batches: _pages(word_blocks(batches, split_pretokens, block_bytes)),
+        lambda batches: _pages(word_blocks(read_ahead(batches), split_pretokens, block_bytes)),
         "block long, first_slot int, words array<string>, "
         "doc_ids array<long>, lengths binary, slots binary",
     )
@@ -205,7 +205,7 @@ def _reassemble(layout: pa.Table, replies: pa.Table, id_type: np.dtype) -> pa.Ta
 
 def _ids_and_pages(batches: Batches) -> Batches:
     """For each page of documents: a row for every distinct id, and then the page as one row."""
-    for batch in batches:
+    for batch in read_ahead(batches):
         offsets = ragged.offsets_of(batch["ids"].value_lengths().fill_null(0).to_numpy())
         for first, end in ragged.portions(offsets, _IDS_PER_PAGE):
             page = batch[first:end].cast(_ENCODED)
@@ -218,7 +218,7 @@ def _ids_and_pages(batches: Batches) -> Batches:
 def _decode_pages(batches: Batches) -> Batches:
     """Decode each page with the tokens that came since the page before it."""
     tokens = []
-    for batch in batches:
+    for batch in read_ahead(batches):
         first = 0
         for end in pc.indices_nonzero(batch["page"].is_valid()).to_pylist():
             page = pa.ipc.read_record_batch(batch["page"][end].as_py(), _ENCODED)

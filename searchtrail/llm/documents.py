@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from tempfile import SpooledTemporaryFile
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,6 +20,9 @@ SLICE_BYTES = 1 << 19
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Input that was read ahead moves from memory to the executor's disk beyond this compressed size.
+_SPOOL_BYTES = 64 << 20
+
 _LAST_ID = 2**63 - 1
 
 Batches = Iterator[pa.RecordBatch]
@@ -93,6 +97,24 @@ def map_batches(
     return rows.mapInArrow(frugal_task, schema)
 
 
+def read_ahead(batches: Batches, memory_bytes: int = _SPOOL_BYTES) -> Batches:
+    """The same batches, but none before the last has arrived. For tasks with bulky output.
+
+    Spark sends input for as long as the worker's socket takes any, and a worker can't read while
+    it waits to write. Reading first keeps the socket from jamming in both directions at once.
+    """
+    if (batch := next(batches, None)) is None:
+        return
+    packed = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with SpooledTemporaryFile(memory_bytes) as spool:
+        with pa.ipc.new_stream(spool, batch.schema, options=packed) as writer:
+            writer.write_batch(batch)
+            for batch in batches:
+                writer.write_batch(batch)
+        spool.seek(0)
+        yield from pa.ipc.open_stream(spool, options=pa.ipc.IpcReadOptions(use_threads=False))
+
+
 def release_memory() -> None:
     pa.system_memory_pool().release_unused()
 

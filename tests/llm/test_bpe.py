@@ -10,7 +10,9 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from searchtrail.llm import bpe
 from searchtrail.llm.bpe import decode_documents, encode_documents, merge_word, read_ranks
+from searchtrail.llm.documents import map_batches, read_ahead
 from searchtrail.llm.pretokens import SPLIT_PATTERN, split_pretokens
 from searchtrail.llm.queries import bpe_round_trip, vocabulary_file
 from tests.helpers import assert_same_rows, frame, plan_text, session_settings
@@ -98,6 +100,37 @@ def test_decoding_needs_no_shuffle_wherever_batches_end(spark, as_if_huge, ranks
     assert decode_documents(lists.limit(0), ranks).collect() == []
 
 
+def test_no_worker_writes_while_its_input_is_still_arriving(spark, ranks, monkeypatch):
+    def one_way_at_a_time(rows, task, schema):
+        def watched(batches):
+            ended = []
+
+            def arriving():
+                yield from batches
+                ended.append(True)
+
+            for batch in task(arriving()):
+                if not ended:
+                    raise RuntimeError("Output began before the input had ended.")
+                yield batch
+
+        return map_batches(rows, watched, schema)
+
+    monkeypatch.setattr(bpe, "map_batches", one_way_at_a_time)
+    rows = [(number, f"word {number}") for number in range(6)]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 2}):
+        encoded = encode_documents(documents(spark, rows).coalesce(1), ranks, block_bytes=1)
+        decoded = decode_documents(encoded, ranks)
+        assert_same_rows(decoded.selectExpr("doc_id", "string(decoded)"), rows)
+
+
+@pytest.mark.parametrize("memory_bytes", [1, 1 << 20])
+@pytest.mark.parametrize("count", [0, 1, 3])
+def test_batches_read_ahead_are_unchanged_in_memory_and_on_disk(memory_bytes, count):
+    batches = [pa.record_batch({"ids": [[number, None], None, []]}) for number in range(count)]
+    assert list(read_ahead(iter(batches), memory_bytes)) == batches
+
+
 def test_vocabulary_must_cover_all_bytes(spark):
     with pytest.raises(ValueError, match="256 bytes"):
         encode_documents(documents(spark, []), {b"a": 0})
