@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from searchtrail.operators.joins import lookup, set_join
 from searchtrail.operators.rows import having
-from searchtrail.operators.skew import SkewHint
+from searchtrail.operators.skew import SkewHint, is_small
 
 
 def mark_clicked(rows: DataFrame, clicks: DataFrame, heavy: SkewHint = None) -> DataFrame:
@@ -14,7 +14,8 @@ def mark_clicked(rows: DataFrame, clicks: DataFrame, heavy: SkewHint = None) ->
     The clicks are reduced to one row per search first, so they never multiply ``rows``.
     """
     clicked_ids = clicks.select("search_id").distinct().withColumn("clicked", F.lit(True))
-    marked = lookup(rows, clicked_ids, "search_id", heavy=heavy)
+    # Spark sizes the ids as one of many equal columns, and would broadcast millions of them.
+    marked = lookup(rows, clicked_ids, "search_id", heavy=heavy, may_broadcast=is_small(clicks))
     return marked.withColumn("clicked", F.isnotnull("clicked"))
 
 

@@ -40,11 +40,13 @@ def balanced_join(
     *,
     left_heavy: SkewHint = None,
     right_heavy: SkewHint = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """``left.join(right, on, how)`` with the heavy keys of either side spread over all tasks.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Each side is measured for heavy
-    keys, so give a hint for one that is costly to compute twice.
+    keys, so give a hint for one that is costly to compute twice. Without ``may_broadcast`` the
+    right side is shuffled, however small Spark takes it to be.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"Unsupported join type: {how}")
@@ -56,8 +58,10 @@ def balanced_join(
         right, right_heavy = right.select(*key).distinct(), NO_HEAVY_KEYS
 
     right_heavy = heavy_keys(right, *key, hint=right_heavy)
+    if not right_heavy and not may_broadcast:
+        right = right.hint("merge")
     # A broadcast leaves the left rows where they are, so their keys then don't matter.
-    if not right_heavy and (is_small(left) or will_be_broadcast(right)):
+    if not right_heavy and (is_small(left) or (may_broadcast and will_be_broadcast(right))):
         return left.join(right, key, how)
     left_heavy = heavy_keys(left, *key, hint=left_heavy)
     if NULL_KEY in left_heavy and how in ("left", "left_anti") and is_plain_scan(left):
@@ -171,9 +175,11 @@ def lookup(
     how: str = "left",
     *,
     heavy: SkewHint = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """``balanced_join`` for ``details`` that have only one or a few rows per key."""
-    return balanced_join(rows, details, on, how, left_heavy=heavy, right_heavy=NO_HEAVY_KEYS)
+    hints = {"left_heavy": heavy, "right_heavy": NO_HEAVY_KEYS}
+    return balanced_join(rows, details, on, how, may_broadcast=may_broadcast, **hints)
 
 
 @contextmanager

@@ -4,16 +4,18 @@ import re
 
 from pyspark.sql import functions as F
 
+from searchtrail.analytics.rewrites import query_reformulations
 from searchtrail.insights.click_rates import insight_click_rate_flag
 from searchtrail.insights.leaders import insight_top_confluence_users
 from searchtrail.insights.visits import insight_visit_timeline
 from searchtrail.models.intermediate import search_sessions, user_profiles
 from searchtrail.models.timeline import visit_timeline
 from searchtrail.operators.joins import lookup
-from searchtrail.operators.skew import deal
+from searchtrail.operators.sizes import input_bytes
+from searchtrail.operators.skew import MIN_BYTES_SETTING, deal
 from searchtrail.plans.single_models import stg_clicks, stg_searches
 from searchtrail.sources.raw import open_raw
-from tests.helpers import plan_text, session_settings
+from tests.helpers import assert_same_rows, at, plan_text, session_settings, write_dataset
 
 
 def columns_read(plan: str) -> list[set[str]]:
@@ -75,3 +77,19 @@ def test_an_endless_visit_costs_the_timeline_few_more_shuffles(spark, small_data
     plan = plan_text(visit_timeline(endless, raw.clicks, raw.custom_events))
     # The light visits, the pieces of the heavy one, and two steps on one row per piece.
     assert len(re.findall(r"\bExchange", plan)) == 4
+
+
+def test_the_ids_of_a_large_click_table_are_not_broadcast(spark, tmp_path):
+    searches = [
+        {"id": f"s{n}", "visit_id": "v", "datetime": at(seconds=n), "query_expression": query}
+        for n, query in enumerate("abc")
+    ]
+    clicks = [{"search_id": f"s{n}"} for n in range(2, 500)]
+    data = write_dataset(tmp_path, searches=searches, clicks=clicks)
+    limit = str(input_bytes(open_raw(spark, data).clicks) // 4)
+    limits = {"spark.sql.autoBroadcastJoinThreshold": limit, MIN_BYTES_SETTING: limit}
+    with session_settings(spark, limits):
+        found = query_reformulations(spark, data)
+        assert_same_rows(found, [("a", "b", 1, 1, 0), ("b", "c", 1, 1, 1)])
+    assert "Broadcast" not in plan_text(found)
+    assert "Broadcast" in plan_text(query_reformulations(spark, data))
