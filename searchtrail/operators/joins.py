@@ -31,6 +31,9 @@ from searchtrail.parallel import run_together
 # The rows that each side brings to one tile of ``tiled_join``.
 TILE_SIDE = 256
 
+# The most rows of a broadcast Bloom filter, each of 64 bits. Results never depend on it.
+_FILTER_WORDS = 1 << 19
+
 
 def balanced_join(
     left: DataFrame,
@@ -41,12 +44,14 @@ def balanced_join(
     left_heavy: SkewHint = None,
     right_heavy: SkewHint = None,
     may_broadcast: bool = True,
+    sparse: bool = False,
 ) -> DataFrame:
     """``left.join(right, on, how)`` with the heavy keys of either side spread over all tasks.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Each side is measured for heavy
     keys, so give a hint for one that is costly to compute twice. Without ``may_broadcast`` the
-    right side is shuffled, however small Spark takes it to be.
+    right side is shuffled, however small Spark takes it to be. ``sparse`` says that most left rows
+    have no partner; a left or anti join then reads them twice in place of shuffling them.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"Unsupported join type: {how}")
@@ -64,6 +69,10 @@ def balanced_join(
     if not right_heavy and (is_small(left) or (may_broadcast and will_be_broadcast(right))):
         return left.join(right, key, how)
     left_heavy = heavy_keys(left, *key, hint=left_heavy)
+    if sparse and how in ("left", "left_anti") and left[key].dtypes == right[key].dtypes:
+        candidates, others = _sift(left, right, key)
+        joined = _salted_join(candidates, right, key, how, left_heavy - {NULL_KEY}, right_heavy)
+        return stack([joined, others])
     if NULL_KEY in left_heavy and how in ("left", "left_anti") and is_plain_scan(left):
         # Rows without a key match nothing, so they go around the join.
         keyed = having(left, *key)
@@ -72,6 +81,18 @@ def balanced_join(
     return _salted_join(left, right, key, how, left_heavy, right_heavy)
 
 
+def _sift(left: DataFrame, right: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The left rows that may have a partner, and those that surely have none, by a Bloom filter."""
+    hashed = f"xxhash64({', '.join(key)})"
+    word = F.expr(f"pmod({hashed}, {_FILTER_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(({hashed} >> {at}) & 63))" for at in (32, 40)))
+    words = right.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_keyed = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in key))
+    passes = is_keyed & (F.coalesce("_bits", F.lit(0)).bitwiseAND(bits) == bits)
+    probed = left.withColumn("_word", word).join(F.broadcast(words), "_word", "left")
+    return probed.where(passes).drop("_word", "_bits"), probed.where(~passes).drop("_word", "_bits")
+
+
 def _salted_join(
     left: DataFrame,
     right: DataFrame,

@@ -3,6 +3,7 @@
 import logging
 from datetime import datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchtrail.functions.clock import DAY, interval, wall_clock
@@ -41,18 +42,11 @@ def erase_dormant_users(
         .where("recent = 0")
     )
     their_searches = balanced_join(raw.searches, dormant, "user_id", "left_semi")
-    their_searches = materialize(their_searches.selectExpr("id AS _search"))
+    their_searches = materialize(their_searches.select("id"))
 
     def erase_from(table: str) -> int:
-        rows, has_user = raw[table], F.lit(False)
-        if table in EVENT_IDS:
-            rows = balanced_join(rows, dormant, "user_id", "left_anti")
-            has_user = is_filled("user_id")
-        if table in SEARCH_REFERENCES:
-            search = F.when(has_user, None).otherwise(F.col(SEARCH_REFERENCES[table]))
-            rows, stored = (part.withColumn("_search", search) for part in (rows, raw[table]))
-            rows = balanced_join(rows, their_searches, "_search", "left_anti", left_heavy=stored)
-        erased = raw[table].count() - warehouse.replace("raw", table, rows.drop("_search")).count()
+        rows = _remaining(raw[table], table, dormant, their_searches)
+        erased = raw[table].count() - warehouse.replace("raw", table, rows).count()
         log.info("Erased %d rows from %s", erased, table)
         return erased
 
@@ -64,3 +58,20 @@ def erase_dormant_users(
         for folder in table.unused_folders():
             log.warning("%s may still hold erased rows and should be removed", folder)
     return counts
+
+
+def _remaining(rows: DataFrame, table: str, users: DataFrame, searches: DataFrame) -> DataFrame:
+    """The rows of a raw table that stay. Each is looked up once: by user, or else by search."""
+
+    def without(part: DataFrame, erased: DataFrame, key: str) -> DataFrame:
+        return balanced_join(part, erased, key, "left_anti", sparse=True).select(*rows.columns)
+
+    if table not in SEARCH_REFERENCES:
+        return without(rows, users, "user_id")
+    reference = SEARCH_REFERENCES[table]
+    searches = searches.withColumnRenamed("id", reference)
+    if table not in EVENT_IDS:
+        return without(rows, searches, reference)
+    has_user = F.coalesce(is_filled("user_id"), F.lit(False))
+    named, anonymous = rows.where(has_user), rows.where(~has_user)
+    return stack([without(named, users, "user_id"), without(anonymous, searches, reference)])

@@ -13,9 +13,20 @@ from searchtrail.models.timeline import visit_timeline
 from searchtrail.operators.joins import lookup
 from searchtrail.operators.sizes import input_bytes
 from searchtrail.operators.skew import MIN_BYTES_SETTING, deal
+from searchtrail.plans.erasure import erase_dormant_users
 from searchtrail.plans.single_models import stg_clicks, stg_searches
+from searchtrail.schemas import RAW_SCHEMAS
 from searchtrail.sources.raw import open_raw
-from tests.helpers import assert_same_rows, at, plan_text, session_settings, write_dataset
+from tests.helpers import (
+    assert_same_rows,
+    at,
+    plan_metrics,
+    plan_text,
+    session_settings,
+    write_dataset,
+)
+
+NO_BROADCASTS = {MIN_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def columns_read(plan: str) -> list[set[str]]:
@@ -93,3 +104,30 @@ def test_the_ids_of_a_large_click_table_are_not_broadcast(spark, tmp_path):
         assert_same_rows(found, [("a", "b", 1, 1, 0), ("b", "c", 1, 1, 1)])
     assert "Broadcast" not in plan_text(found)
     assert "Broadcast" in plan_text(query_reformulations(spark, data))
+
+
+def rows_shuffled(rows) -> int:
+    rows.collect()
+    return sum(plan_metrics(rows, "shuffleRecordsWritten"))
+
+
+def test_erasure_does_not_shuffle_the_rows_that_stay(spark, tmp_path, warehouse, monkeypatch):
+    def event(number, user, day):
+        ids = ("id", "search_id", "last_search_id", "click_id", "custom_event_id")
+        return dict.fromkeys(ids, f"e{number}") | {"user_id": user, "datetime": at(days=day)}
+
+    staying = [event(n, [f"u{n}", None, ""][n % 3], 100) for n in range(1, 301)]
+    tables = dict.fromkeys(RAW_SCHEMAS, [event(0, "gone", 0), event(0, None, 0), *staying])
+    raw = open_raw(spark, write_dataset(tmp_path / "raw", **tables))
+    for table in tables:
+        warehouse.replace("raw", table, raw[table])
+    shuffled, replace = {}, warehouse.replace
+
+    def watched(layer, table, rows):
+        shuffled[table] = rows_shuffled(rows)
+        return replace(layer, table, rows)
+
+    monkeypatch.setattr(warehouse, "replace", watched)
+    with session_settings(spark, NO_BROADCASTS):
+        assert erase_dormant_users(warehouse) == dict.fromkeys(tables, 2) | {"searches": 1}
+    assert shuffled.keys() == tables.keys() and max(shuffled.values()) < 20
