@@ -39,10 +39,12 @@ ACTIVITY_COLUMNS = (
 )
 
 
-def join_activity(searches: DataFrame, names: DataFrame, details: Sequence[DataFrame]) -> DataFrame:
+def join_activity(
+    searches: DataFrame, names: DataFrame, details: Sequence[DataFrame], sparse: bool = False
+) -> DataFrame:
     """Give each search its ``username``, then multiply it by its rows in each of ``details``."""
     named = lookup(searches, names.select("user_id", "username"), "user_id")
-    return fan_out(named, details, "search_id", heavy=searches)
+    return fan_out(named, details, "search_id", heavy=searches, sparse=sparse)
 
 
 def search_activity(sessions: DataFrame, clicks: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -51,7 +53,8 @@ def search_activity(sessions: DataFrame, clicks: DataFrame, profiles: DataFrame)
     ``visitor_id`` is the click's, so it is null for a search that got none.
     """
     clicks = clicks.selectExpr(*ACTIVITY_INPUTS["clicks"])
-    return join_activity(sessions.drop("visitor_id"), profiles, [clicks]).select(*ACTIVITY_COLUMNS)
+    activity = join_activity(sessions.drop("visitor_id"), profiles, [clicks], sparse=True)
+    return activity.select(*ACTIVITY_COLUMNS)
 
 
 def activity_from_staging(*staged: DataFrame) -> DataFrame:

@@ -148,17 +148,25 @@ def set_join(left: DataFrame, right: DataFrame, on: str, how: str = "inner") ->
 
 
 def fan_out(
-    rows: DataFrame, details: Sequence[DataFrame], on: str, *, heavy: DataFrame | None = None
+    rows: DataFrame,
+    details: Sequence[DataFrame],
+    on: str,
+    *,
+    heavy: DataFrame | None = None,
+    sparse: bool = False,
 ) -> DataFrame:
     """Left-join several one-to-many tables on one key: a row for every combination of matches.
 
     Only the inputs are measured, never a join; ``heavy`` may stand in for ``rows`` in that.
+    ``sparse`` is as in ``balanced_join``.
     """
     details = [having(table, on) for table in details]
     so_far, *of_details = _heavy_keys_of([rows if heavy is None else heavy, *details], on)
     rows = spread(rows, growth=4)
     for table, own in zip(details, of_details, strict=True):
-        rows = balanced_join(rows, table, on, "left", left_heavy=so_far, right_heavy=own)
+        rows = balanced_join(
+            rows, table, on, "left", left_heavy=so_far, right_heavy=own, sparse=sparse
+        )
         so_far |= own
     return rows
 

@@ -9,7 +9,7 @@ import json
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +23,7 @@ MAX_FOLDERS = 16
 
 _PARTITION = "partition_no"
 _DELETED = "_deleted"
+_CODEC_SETTING = "spark.sql.parquet.compression.codec"
 
 Partitions = Collection[int] | None
 """The partitions to read, or None for all."""
@@ -215,7 +216,7 @@ class Table:
         if partition_by:
             self._write_partitions(rows, folder, partition_by)
         else:
-            rows.write.parquet(f"{self.path}/{folder}")
+            _writer(rows).parquet(f"{self.path}/{folder}")
         schema = rows.schema.jsonValue()
         version = Version(number, schema, [*kept, folder], key, batch, partition_by)
         self._files.create_text(self._version_file(number), json.dumps(asdict(version)))
@@ -223,7 +224,7 @@ class Table:
 
     def _write_partitions(self, rows: DataFrame, folder: str, partition_by: str) -> None:
         placed = rows.withColumn(_PARTITION, F.expr(partition_by))
-        placed.hint("rebalance", _PARTITION).write.parquet(
+        _writer(placed.hint("rebalance", _PARTITION)).parquet(
             f"{self.path}/{folder}", partitionBy=_PARTITION
         )
         if not any(name.startswith(_PARTITION) for name in self._files.names(folder)):
@@ -262,6 +263,12 @@ class Table:
         return f"_versions/{number:010d}.json"
 
 
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    """Zstandard, unless the session names a codec: Snappy hardly shrinks random ids in hex."""
+    codec = rows.sparkSession.conf.get(_CODEC_SETTING, None) or "zstd"
+    return rows.write.option("compression", codec)
+
+
 def _schema(version: Version) -> StructType:
     return StructType.fromJson(version.schema)
 

@@ -2,6 +2,7 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from searchtrail.analytics.rewrites import query_reformulations
@@ -9,6 +10,7 @@ from searchtrail.insights.click_rates import insight_click_rate_flag
 from searchtrail.insights.leaders import insight_top_confluence_users
 from searchtrail.insights.visits import insight_visit_timeline
 from searchtrail.models.intermediate import search_sessions, user_profiles
+from searchtrail.models.marts import search_activity
 from searchtrail.models.timeline import visit_timeline
 from searchtrail.operators.joins import lookup
 from searchtrail.operators.sizes import input_bytes
@@ -17,9 +19,11 @@ from searchtrail.plans.erasure import erase_dormant_users
 from searchtrail.plans.single_models import stg_clicks, stg_searches
 from searchtrail.schemas import RAW_SCHEMAS
 from searchtrail.sources.raw import open_raw
+from searchtrail.storage.scratch import materialize
 from tests.helpers import (
     assert_same_rows,
     at,
+    frame,
     plan_metrics,
     plan_text,
     session_settings,
@@ -131,3 +135,23 @@ def test_erasure_does_not_shuffle_the_rows_that_stay(spark, tmp_path, warehouse,
     with session_settings(spark, NO_BROADCASTS):
         assert erase_dormant_users(warehouse) == dict.fromkeys(tables, 2) | {"searches": 1}
     assert shuffled.keys() == tables.keys() and max(shuffled.values()) < 20
+
+
+def test_sessions_without_a_click_are_not_shuffled_to_meet_the_clicks(spark, tmp_path):
+    searches = [{"id": f"s{n}", "user_id": "u", "username": "Ann"} for n in range(300)]
+    clicks = [{"click_id": "c", "search_id": search} for search in ("s1", "s1", "other", None)]
+    raw = open_raw(spark, write_dataset(tmp_path, searches=[*searches, {}], clicks=clicks))
+    sessions = materialize(search_sessions(raw.searches, raw.keywords, raw.groups))
+    parents = sessions, raw.clicks, F.broadcast(materialize(user_profiles(raw.searches)))
+    with session_settings(spark, NO_BROADCASTS):
+        activity = search_activity(*parents)
+        assert rows_shuffled(activity) < 20
+    assert_same_rows(activity, search_activity(*parents))
+    assert len(activity.collect()) == 302
+
+
+@pytest.mark.parametrize("codec", [None, "snappy"])
+def test_tables_are_stored_compactly_unless_a_codec_is_set(spark, warehouse, codec):
+    with session_settings(spark, {"spark.sql.parquet.compression.codec": codec} if codec else {}):
+        (file,) = warehouse.replace("raw", "ids", spark.range(3, numPartitions=1)).inputFiles()
+    assert file.endswith(f".{codec or 'zstd'}.parquet")
