@@ -82,13 +82,17 @@ def balanced_join(
 
 
 def _sift(left: DataFrame, right: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
-    """The left rows that may have a partner, and those that surely have none, by a Bloom filter."""
+    """The left rows that may have a partner, and those that surely have none, by a Bloom filter.
+
+    A null key gets no word and so finds no bits. A filter on the key would be pushed into the scan
+    of only one part, and the two could then not share the shuffles that ``left`` comes from.
+    """
     hashed = f"xxhash64({', '.join(key)})"
-    word = F.expr(f"pmod({hashed}, {_FILTER_WORDS})")
+    is_keyed = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in key))
+    word = F.when(is_keyed, F.expr(f"pmod({hashed}, {_FILTER_WORDS})"))
     bits = F.expr(" | ".join(f"shiftleft(1L, int(({hashed} >> {at}) & 63))" for at in (32, 40)))
     words = right.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    is_keyed = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in key))
-    passes = is_keyed & (F.coalesce("_bits", F.lit(0)).bitwiseAND(bits) == bits)
+    passes = F.coalesce("_bits", F.lit(0)).bitwiseAND(bits) == bits
     probed = left.withColumn("_word", word).join(F.broadcast(words), "_word", "left")
     return probed.where(passes).drop("_word", "_bits"), probed.where(~passes).drop("_word", "_bits")
 

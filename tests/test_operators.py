@@ -50,6 +50,17 @@ def test_balanced_join_equals_plain_join(spark, as_if_huge, how):
     assert_same_rows(balanced_join(left, right, "key", how), left.join(right, "key", how))
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+@pytest.mark.parametrize("key", [["key"], ["key", "x"]])
+def test_sparse_join_keeps_null_keys_and_repeats(spark, as_if_huge, how, key):
+    left = frame(spark, skewed_rows(1, 40, ["a", "", None]) * 2, "key string, x int")
+    right = frame(spark, skewed_rows(1, 8, ["a", "", None]) * 2, "key string, x int")
+    right = right.select(*key, F.lit(1).alias("y"))
+    for partners in (right, right.limit(0)):
+        joined = balanced_join(left, partners, key, how, sparse=True)
+        assert_same_rows(joined, left.join(partners, key, how))
+
+
 def test_wrongly_named_heavy_keys_do_not_change_a_left_join(spark, as_if_huge):
     left = frame(spark, [("a", 1), ("b", 2), (None, 3)], "key string, x int")
     right = frame(spark, [("a", 4)], "key string, y int")

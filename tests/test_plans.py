@@ -150,6 +150,17 @@ def test_sessions_without_a_click_are_not_shuffled_to_meet_the_clicks(spark, tmp
     assert len(activity.collect()) == 302
 
 
+def test_sessions_are_read_and_shuffled_once_to_get_their_names(spark, tmp_path):
+    searches = [{"id": f"s{n}", "user_id": f"u{n}", "username": "Ann"} for n in range(30)]
+    clicks = [{"click_id": "c", "search_id": "s1"}]
+    raw = open_raw(spark, write_dataset(tmp_path, searches=searches, clicks=clicks))
+    sessions = materialize(search_sessions(raw.searches, raw.keywords, raw.groups))
+    with session_settings(spark, NO_BROADCASTS):
+        activity = search_activity(sessions, raw.clicks, materialize(user_profiles(raw.searches)))
+        assert len(activity.collect()) == 30
+    assert len(re.findall(r"FileScan parquet \[\S*keyword#", plan_text(activity))) == 1
+
+
 @pytest.mark.parametrize("codec", [None, "snappy"])
 def test_tables_are_stored_compactly_unless_a_codec_is_set(spark, warehouse, codec):
     with session_settings(spark, {"spark.sql.parquet.compression.codec": codec} if codec else {}):
