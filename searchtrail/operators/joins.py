@@ -45,6 +45,7 @@ def balanced_join(
     right_heavy: SkewHint = None,
     may_broadcast: bool = True,
     sparse: bool = False,
+    unique: bool = False,
 ) -> DataFrame:
     """``left.join(right, on, how)`` with the heavy keys of either side spread over all tasks.
 
@@ -52,6 +53,7 @@ def balanced_join(
     keys, so give a hint for one that is costly to compute twice. Without ``may_broadcast`` the
     right side is shuffled, however small Spark takes it to be. ``sparse`` says that most left rows
     have no partner; a left or anti join then reads them twice in place of shuffling them.
+    ``unique`` says that no right key repeats, so a semi or anti join needn't drop repeats first.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"Unsupported join type: {how}")
@@ -60,7 +62,8 @@ def balanced_join(
     if how in ("inner", "left_semi"):
         left = having(left, *key)
     if how in ("left_semi", "left_anti"):
-        right, right_heavy = right.select(*key).distinct(), NO_HEAVY_KEYS
+        right, right_heavy = right.select(*key), NO_HEAVY_KEYS
+        right = right if unique else right.distinct()
 
     right_heavy = heavy_keys(right, *key, hint=right_heavy)
     if not right_heavy and not may_broadcast:

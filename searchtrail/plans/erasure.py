@@ -3,7 +3,7 @@
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from searchtrail.functions.clock import DAY, interval, wall_clock
@@ -41,12 +41,14 @@ def erase_dormant_users(
         .agg(F.count_if(F.col("datetime") > cutoff).alias("recent"))
         .where("recent = 0")
     )
-    their_searches = balanced_join(raw.searches, dormant, "user_id", "left_semi")
-    their_searches = materialize(their_searches.select("id"))
+    their_searches = balanced_join(raw.searches, dormant, "user_id", "left_semi", unique=True)
+    their_searches = materialize(their_searches.select("id").distinct())
 
     def erase_from(table: str) -> int:
         rows = _remaining(raw[table], table, dormant, their_searches)
-        erased = raw[table].count() - warehouse.replace("raw", table, rows).count()
+        before, written = raw[table].count(), Observation()
+        warehouse.replace("raw", table, rows.observe(written, F.count("*").alias("rows")))
+        erased = before - written.get["rows"]
         log.info("Erased %d rows from %s", erased, table)
         return erased
 
@@ -64,7 +66,8 @@ def _remaining(rows: DataFrame, table: str, users: DataFrame, searches: DataFram
     """The rows of a raw table that stay. Each is looked up once: by user, or else by search."""
 
     def without(part: DataFrame, erased: DataFrame, key: str) -> DataFrame:
-        return balanced_join(part, erased, key, "left_anti", sparse=True).select(*rows.columns)
+        staying = balanced_join(part, erased, key, "left_anti", sparse=True, unique=True)
+        return staying.select(*rows.columns)
 
     if table not in SEARCH_REFERENCES:
         return without(rows, users, "user_id")
