@@ -10,6 +10,7 @@ from searchtrail.functions.clock import DAY, interval, wall_clock
 from searchtrail.functions.text import is_filled
 from searchtrail.operators.joins import balanced_join
 from searchtrail.operators.rows import latest_time, stack
+from searchtrail.operators.skew import NO_HEAVY_KEYS
 from searchtrail.parallel import run_together
 from searchtrail.plans.project import Project
 from searchtrail.plans.refresh import refresh
@@ -45,10 +46,10 @@ def erase_dormant_users(
     their_searches = materialize(their_searches.select("id").distinct())
 
     def erase_from(table: str) -> int:
-        rows = _remaining(raw[table], table, dormant, their_searches)
-        before, written = raw[table].count(), Observation()
-        warehouse.replace("raw", table, rows.observe(written, F.count("*").alias("rows")))
-        erased = before - written.get["rows"]
+        tally = Observation()
+        rows = _remaining(raw[table], table, dormant, their_searches, tally)
+        warehouse.replace("raw", table, rows)
+        erased = tally.get["erased"]
         log.info("Erased %d rows from %s", erased, table)
         return erased
 
@@ -62,19 +63,31 @@ def erase_dormant_users(
     return counts
 
 
-def _remaining(rows: DataFrame, table: str, users: DataFrame, searches: DataFrame) -> DataFrame:
-    """The rows of a raw table that stay. Each is looked up once: by user, or else by search."""
+def _remaining(
+    rows: DataFrame, table: str, users: DataFrame, searches: DataFrame, tally: Observation
+) -> DataFrame:
+    """The rows of a raw table that stay. ``tally`` counts the others as ``erased``.
 
-    def without(part: DataFrame, erased: DataFrame, key: str) -> DataFrame:
-        staying = balanced_join(part, erased, key, "left_anti", sparse=True, unique=True)
-        return staying.select(*rows.columns)
+    They are counted after the last shuffle, where a task that is run again isn't counted twice.
+    """
+    marked = _marked(rows, table, users, searches)
+    counted = marked.observe(tally, F.count("_erased").alias("erased"))
+    return counted.where("_erased IS NULL").select(*rows.columns)
+
+
+def _marked(rows: DataFrame, table: str, users: DataFrame, searches: DataFrame) -> DataFrame:
+    """Set ``_erased`` in the rows that go. Each is looked up once: by user, or else by search."""
+
+    def mark(part: DataFrame, erased: DataFrame, key: str) -> DataFrame:
+        marks = erased.select(key, F.lit(True).alias("_erased"))
+        return balanced_join(part, marks, key, "left", right_heavy=NO_HEAVY_KEYS, sparse=True)
 
     if table not in SEARCH_REFERENCES:
-        return without(rows, users, "user_id")
+        return mark(rows, users, "user_id")
     reference = SEARCH_REFERENCES[table]
     searches = searches.withColumnRenamed("id", reference)
     if table not in EVENT_IDS:
-        return without(rows, searches, reference)
+        return mark(rows, searches, reference)
     has_user = F.coalesce(is_filled("user_id"), F.lit(False))
     named, anonymous = rows.where(has_user), rows.where(~has_user)
-    return stack([without(named, users, "user_id"), without(anonymous, searches, reference)])
+    return stack([mark(named, users, "user_id"), mark(anonymous, searches, reference)])

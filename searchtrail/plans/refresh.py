@@ -15,7 +15,7 @@ from searchtrail.plans.project import Project
 from searchtrail.plans.registry import Model, select_models, with_ancestors
 from searchtrail.plans.run_log import CheckOutcome, ModelOutcome, RunLog
 from searchtrail.plans.time_limit import time_limit
-from searchtrail.quality.checks import failure_count
+from searchtrail.quality.checks import check_totals
 from searchtrail.sources.raw import Source
 from searchtrail.storage.warehouse import Target
 
@@ -210,8 +210,7 @@ class _Run:
             for check in model.checks:
                 name = f"{model.name}_{check.column}_{check.name}"
                 self.project.warehouse.replace("audit", name, check.failing_rows(rows))
-        counts = [failure_count(rows, check) for check in model.checks]
-        row_count, *failures = rows.agg(F.count("*"), *counts).collect()[0]
+        row_count, *failures = check_totals(rows, model.checks).collect()[0]
         return row_count, [
             CheckOutcome(check.column, check.name, count)
             for check, count in zip(model.checks, failures, strict=True)

@@ -28,8 +28,11 @@ class Unique:
     column: str
     name: ClassVar[str] = "unique"
 
+    def rejects_value(self) -> Column:
+        return F.col("row_count") > 1
+
     def failing_rows(self, rows: DataFrame) -> DataFrame:
-        return _value_counts(rows, self.column).where("row_count > 1")
+        return _value_counts(rows, self.column).where(self.rejects_value())
 
 
 @dataclass(frozen=True)
@@ -40,8 +43,11 @@ class AcceptedValues:
     values: tuple[str, ...]
     name: ClassVar[str] = "accepted_values"
 
+    def rejects_value(self) -> Column:
+        return ~F.col(self.column).isin(*self.values)
+
     def failing_rows(self, rows: DataFrame) -> DataFrame:
-        return _value_counts(rows.where(~F.col(self.column).isin(*self.values)), self.column)
+        return _value_counts(rows.where(self.rejects_value()), self.column)
 
 
 Check = NotNull | Unique | AcceptedValues
@@ -58,6 +64,28 @@ def failure_count(rows: DataFrame, check: Check) -> Column:
     return check.failing_rows(rows).agg(F.count("*")).scalar()
 
 
+def check_totals(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """One row with the number of ``rows``, followed by each check's number of failures.
+
+    Where the checks on values share a column, one scan grouped by it gives all the numbers.
+    """
+    columns = {check.column for check in checks if not isinstance(check, NotNull)}
+    if len(columns) != 1:
+        return rows.agg(F.count("*"), *(failure_count(rows, check) for check in checks))
+    (column,) = columns
+    per_value, totals = [F.count("*").alias("row_count")], [F.sum("row_count")]
+    for number, check in enumerate(checks):
+        if check.column != column:
+            per_value.append(failure_count(rows, check).alias(f"_failures_{number}"))
+            totals.append(F.sum(f"_failures_{number}"))
+        elif isinstance(check, NotNull):
+            totals.append(F.sum(F.when(F.isnull(column), F.col("row_count"))))
+        else:
+            totals.append(F.count_if(F.isnotnull(column) & check.rejects_value()))
+    values = rows.groupBy(column).agg(*per_value)
+    return values.agg(*(F.coalesce(total, F.lit(0)) for total in totals))
+
+
 def check_results(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One row per check with its ``column_name``, ``check_name`` and number of ``failures``."""
     results = [

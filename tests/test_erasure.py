@@ -77,3 +77,17 @@ def test_erased_keys_are_not_deduplicated_for_each_table(spark, tmp_path, wareho
     monkeypatch.setattr(warehouse, "replace", watched)
     erase_dormant_users(warehouse)
     assert len(plans) == 5 and not any("Aggregate" in plan for plan in plans)
+
+
+def test_the_old_tables_are_not_read_to_be_counted(spark, tmp_path, warehouse, monkeypatch):
+    store(spark, warehouse, write_dataset(tmp_path / "raw", searches=SEARCHES, keywords=REFERRING))
+    monkeypatch.setattr(type(spark.range(0)), "count", lambda rows: pytest.fail("A counting scan"))
+    erased = {"searches": 4, "keywords": 8}
+    assert erase_dormant_users(warehouse) == dict.fromkeys(RAW_SCHEMAS, 0) | erased
+
+
+def test_a_table_that_loses_all_its_rows_is_counted(spark, tmp_path, warehouse, as_if_huge):
+    keywords = [{"search_id": "shared"}] * 50
+    store(spark, warehouse, write_dataset(tmp_path / "raw", searches=SEARCHES, keywords=keywords))
+    assert erase_dormant_users(warehouse)["keywords"] == 50
+    assert open_raw(spark, warehouse.root).keywords.isEmpty()
