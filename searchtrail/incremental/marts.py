incremental_search_activity: don't fail on a heavy search

Symptom: A delivery failed once one search id held enough rows to be salted.
Evidence: Every history table brought its own week column into the joins. Salting refers to all columns by name, and the repeated name raised an AnalysisException.
Fix: Keywords, groups and clicks drop their week before they are joined to the searches.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1369 -> 968 s, shuffle 5.89 -> 5.30 GB, spill 0.00 -> 0.00 GB, read 7.55 -> 4.92 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 630 -> 458 MB; at 6 GB of input CPU 5320 -> 5140 s, shuffle 46.72 -> 43.22 GB, spill 0.00 -> 0.00 GB, read 49.71 -> 33.98 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 554 -> 470 MB.

@@ -163,6 +163,8 @@ def update_search_activity(warehouse: Warehouse, delivery: RawTables, number: in
         searches, *details = history.rows_of(stack([*new.values(), newly_named]))
     else:
         searches, *details = history.rows()
+    # Salting a heavy search refers to all joined columns by name, so no name may repeat.
+    details = [rows.drop("week") for rows in details]
     activity = join_activity(searches, names.read(), details).select(
         *ACTIVITY_COLUMNS, F.greatest(*arrivals.values()).alias("added_in")
     )

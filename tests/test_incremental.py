@@ -7,7 +7,17 @@ from searchtrail.incremental import marts
 from searchtrail.jobs import INCREMENTAL_MARTS
 from searchtrail.parallel import run_together
 from searchtrail.storage.table import Table
-from tests.helpers import assert_matches_sql, at, daily_usage, raw_tables, tuples, write_dataset
+from tests.helpers import (
+    AS_IF_HUGE,
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    daily_usage,
+    raw_tables,
+    session_settings,
+    tuples,
+    write_dataset,
+)
 from tests.odd_data import odd_tables
 
 
@@ -90,3 +100,37 @@ def test_a_delivery_reads_only_the_weeks_that_it_touches(spark, warehouse, parti
         delivery = raw_tables(spark, **tables)
         run_together(lambda update: update(warehouse, delivery, number), INCREMENTAL_MARTS.values())
     assert max(map(len, partitions_read.values())) == 2
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_HUGE], ids=["small", "huge"])
+def test_nulls_repeats_and_late_names_survive_a_stop(spark, warehouse, monkeypatch, settings):
+    def search(search_id: str | None, user: str | None, name: str | None = None, day: int = 0):
+        return {"id": search_id, "user_id": user, "username": name, "datetime": at(days=day)}
+
+    first = raw_tables(
+        spark,
+        searches=[search("a", "u"), search("b", None), search("idle", ""), search(None, "u", "X")],
+        keywords=[{"search_id": search_id, "keyword": "k"} for search_id in ("idle", None)] * 5,
+        clicks=[{"search_id": "c", "click_id": "early", "datetime": at()}] * 3,
+    )
+    second = raw_tables(
+        spark,
+        searches=[search("c", "u", "Zoe", 30), search("c", "u", None, 40)],
+        keywords=[{"search_id": search_id, "keyword": "late"} for search_id in ("b", "b", None)],
+    )
+    with session_settings(spark, settings):
+        marts.update_search_activity(warehouse, first, 1)
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(Table, "upsert", stop)
+            marts.update_search_activity(warehouse, second, 2)
+        mart = marts.update_search_activity(warehouse, second, 2)
+        assert {row.search_id for row in mart.last_written().collect()} == {"a", "b", "c"}
+        mart = marts.update_search_activity(warehouse, raw_tables(spark, searches=[]), 3)
+    assert mart.last_written().isEmpty()
+    assert_same_rows(
+        mart.read().select("search_id", "username", "keyword", "click_id", "added_in"),
+        [("a", "Zoe", None, None, 1)]
+        + [("b", None, "late", None, 2)] * 2
+        + [("c", "Zoe", None, "early", 2)] * 6
+        + [("idle", None, "k", None, 1)] * 5,
+    )
