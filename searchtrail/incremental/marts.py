incremental_search_activity: stop rereading each delivery

Symptom: A delivery's searches were scanned up to five times, and its other tables up to three times.
Evidence: The week index, the list of affected searches, the user names and the index of nameless users each went back to the delivered tables. These steps read 16.8 of 35.4 million rows.
Fix: One pass over the ids just stored serves both the week index and the affected searches. One pass over the searches' users serves both the names and the nameless index. The daily traffic mart also builds its index from the stored ids.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1369 -> 968 s, shuffle 5.89 -> 5.30 GB, spill 0.00 -> 0.00 GB, read 7.55 -> 4.92 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 630 -> 458 MB; at 6 GB of input CPU 5320 -> 5140 s, shuffle 46.72 -> 43.22 GB, spill 0.00 -> 0.00 GB, read 49.71 -> 33.98 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 554 -> 470 MB.

@@ -44,8 +44,10 @@ class _WeekIndex:
         self._table = warehouse.table("history", f"{name}_weeks")
         self._key = key
 
-    def add(self, rows: DataFrame, number: int) -> None:
-        self._table.append(self._hashed(rows).select("key_hash", "week").distinct(), number)
+    def add(self, rows: DataFrame, number: int, unique: bool = False) -> None:
+        """``unique`` says that ``rows`` hold each key only once per week."""
+        entries = self._hashed(rows).select("key_hash", "week")
+        self._table.append(entries if unique else entries.distinct(), number)
 
     def weeks_of(self, keys: DataFrame) -> set[int]:
         hashes = self._hashed(keys).select("key_hash").distinct()
@@ -63,21 +65,26 @@ class _History:
         self.tables = {name: warehouse.table("history", f"{mart}_{name}", "week") for name in names}
         self.index = _WeekIndex(warehouse, mart, "search_id")
 
-    def add(self, delivered: Mapping[str, DataFrame], number: int) -> None:
+    def add(self, delivered: Mapping[str, DataFrame], number: int) -> DataFrame:
+        """Store a delivery. Returns its stored ids and weeks, which are yet to be indexed."""
         run_together(lambda name: self.tables[name].append(delivered[name], number), delivered)
-        self.index.add(stack(delivered.values()), number)
+        stored = (self.tables[name].last_written() for name in delivered)
+        return stack(rows.select("search_id", "week") for rows in stored)
 
     def rows(self) -> list[DataFrame]:
         return [table.read() for table in self.tables.values()]
 
-    def rows_of(self, searches: DataFrame) -> list[DataFrame]:
-        """Each table's rows that have the ``search_id`` of one of ``searches``."""
-        ids = materialize(searches.select("search_id").distinct())
+    def rows_of(self, ids: DataFrame) -> list[DataFrame]:
+        """Each table's rows that have the ``search_id`` of one of the stored rows ``ids``."""
         weeks = self.index.weeks_of(ids)
         in_weeks = (table.read(weeks) for table in self.tables.values())
         return [balanced_join(rows, ids, "search_id", "left_semi") for rows in in_weeks]
 
 
+def _stored_ids(rows: DataFrame) -> DataFrame:
+    return materialize(rows.select("search_id").distinct())
+
+
 def _with_week(delivery: RawTables, table: str, *columns: str) -> DataFrame:
     return delivery.valid(table).selectExpr(*columns, f"coalesce({_WEEK}, -1) AS week")
 
@@ -96,14 +103,15 @@ def update_daily_traffic(warehouse: Warehouse, delivery: RawTables, number: int)
         "clicks": _with_week(delivery, "clicks", "search_id", "click_id", "visitor_id"),
     }
     history = _History(warehouse, "daily_traffic", new)
-    history.add(new, number)
+    arrived = history.add(new, number)
+    history.index.add(arrived, number)
 
     if mart.exists():
-        touched = stack([new["searches"], history.rows_of(new["clicks"])[0]])
+        touched = stack([new["searches"], history.rows_of(_stored_ids(new["clicks"]))[0]])
         days = distinct_values(touched, "struct(week, DATE(datetime) AS date)")
         searches = history.tables["searches"].read({day.week for day in days})
         searches = searches.where(F.to_date("datetime").isin([day.date for day in days]))
-        _, clicks = history.rows_of(searches)
+        _, clicks = history.rows_of(_stored_ids(searches))
     else:
         searches, clicks = history.rows()
     counts = daily_traffic(narrow_activity(searches.withColumnRenamed("search_id", "id"), clicks))
@@ -150,19 +158,25 @@ def update_search_activity(warehouse: Warehouse, delivery: RawTables, number: in
         for table, columns in ACTIVITY_INPUTS.items()
     }
     history = _History(warehouse, "search_activity", new)
-    history.add(new, number)
+    arrived = history.add(new, number)
     users = _with_week(delivery, "searches", "user_id", "username")
+    users = materialize(having(users, "user_id").distinct())
     names = _update_user_names(warehouse, users, number)
     nameless = _WeekIndex(warehouse, "search_activity_nameless", "user_id")
-    nameless.add(users.where("username IS NULL"), number)
 
     if mart.exists():
         named = names.last_written()
         waiting = history.tables["searches"].read(nameless.weeks_of(named))
         newly_named = balanced_join(waiting, named, "user_id", "left_semi")
-        searches, *details = history.rows_of(stack([*new.values(), newly_named]))
+        # Newly named searches are indexed already, so they go without their week.
+        touched = materialize(stack([arrived, newly_named.select("search_id")]).distinct())
+        history.index.add(having(touched, "week"), number, unique=True)
+        ids = touched.select("search_id")
+        searches, *details = history.rows_of(ids)
     else:
+        history.index.add(arrived, number)
         searches, *details = history.rows()
+    nameless.add(users.where("username IS NULL"), number, unique=True)
     # Salting a heavy search refers to all joined columns by name, so no name may repeat.
     details = [rows.drop("week") for rows in details]
     activity = join_activity(searches, names.read(), details).select(

@@ -1,11 +1,16 @@
 """After every delivery, each incremental mart equals a full rebuild over the rows so far."""
 
+from collections import Counter
+from pathlib import Path
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from searchtrail.definitions import sql_definition
 from searchtrail.incremental import marts
 from searchtrail.jobs import INCREMENTAL_MARTS
 from searchtrail.parallel import run_together
+from searchtrail.sources.raw import open_raw
 from searchtrail.storage.table import Table
 from tests.helpers import (
     AS_IF_HUGE,
@@ -102,6 +107,21 @@ def test_a_delivery_reads_only_the_weeks_that_it_touches(spark, warehouse, parti
     assert max(map(len, partitions_read.values())) == 2
 
 
+def test_a_delivery_is_not_read_again_for_each_step(spark, tmp_path, warehouse, monkeypatch):
+    marts.update_search_activity(warehouse, raw_tables(spark, **daily_usage([0])), 1)
+    delivery = open_raw(spark, write_dataset(tmp_path / "delivery", **daily_usage([1])))
+    written, write = [], DataFrameWriter.parquet
+
+    def watched(writer, *arguments, **options):
+        written.extend(writer._df.inputFiles())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    marts.update_search_activity(warehouse, delivery, 2)
+    scans = Counter(file.stem for file in map(Path, written) if file.parent.name == "delivery")
+    assert scans == {"searches": 2, "search_keywords": 1, "search_groups": 1, "search_clicks": 1}
+
+
 @pytest.mark.parametrize("settings", [{}, AS_IF_HUGE], ids=["small", "huge"])
 def test_nulls_repeats_and_late_names_survive_a_stop(spark, warehouse, monkeypatch, settings):
     def search(search_id: str | None, user: str | None, name: str | None = None, day: int = 0):
