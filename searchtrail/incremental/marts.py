incremental_search_activity: join details only once

Symptom: Merging a delivery joined keywords, groups and clicks by search id twice.
Evidence: Each was first semi-joined to the affected ids, then left-joined to the searches of those same ids. With too many ids to broadcast, that saved no shuffle, but deduplicated and sorted the ids three more times in the task with the highest memory.
Fix: These tables are filtered beforehand only when the ids can be broadcast. Otherwise the left join alone drops their other rows.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1369 -> 968 s, shuffle 5.89 -> 5.30 GB, spill 0.00 -> 0.00 GB, read 7.55 -> 4.92 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 630 -> 458 MB; at 6 GB of input CPU 5320 -> 5140 s, shuffle 46.72 -> 43.22 GB, spill 0.00 -> 0.00 GB, read 49.71 -> 33.98 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 554 -> 470 MB.

@@ -9,7 +9,7 @@ History is partitioned by week, and a narrow index tells in which weeks an id ha
 reads that index and the weeks that it names, never the rest of the history.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,7 @@ from searchtrail.models.marts import (
 from searchtrail.models.timeline import number_events, visit_events
 from searchtrail.operators.joins import balanced_join
 from searchtrail.operators.rows import distinct_values, having, stack
+from searchtrail.operators.sizes import will_be_broadcast
 from searchtrail.parallel import run_together
 from searchtrail.schemas import EVENT_IDS
 from searchtrail.sources.raw import RawTables
@@ -74,11 +75,19 @@ class _History:
     def rows(self) -> list[DataFrame]:
         return [table.read() for table in self.tables.values()]
 
-    def rows_of(self, ids: DataFrame) -> list[DataFrame]:
-        """Each table's rows that have the ``search_id`` of one of the stored rows ``ids``."""
+    def rows_of(self, ids: DataFrame, joined_later: Collection[str] = ()) -> list[DataFrame]:
+        """Each table's rows that have the ``search_id`` of one of the stored rows ``ids``.
+
+        The tables in ``joined_later`` lose their other rows in the caller's own join. They are
+        filtered here only if a broadcast can do it, which spares those rows the shuffle.
+        """
         weeks = self.index.weeks_of(ids)
-        in_weeks = (table.read(weeks) for table in self.tables.values())
-        return [balanced_join(rows, ids, "search_id", "left_semi") for rows in in_weeks]
+        in_weeks = {name: table.read(weeks) for name, table in self.tables.items()}
+        unfiltered = () if will_be_broadcast(ids) else joined_later
+        return [
+            rows if name in unfiltered else balanced_join(rows, ids, "search_id", "left_semi")
+            for name, rows in in_weeks.items()
+        ]
 
 
 def _stored_ids(rows: DataFrame) -> DataFrame:
@@ -172,7 +181,7 @@ def update_search_activity(warehouse: Warehouse, delivery: RawTables, number: in
         touched = materialize(stack([arrived, newly_named.select("search_id")]).distinct())
         history.index.add(having(touched, "week"), number, unique=True)
         ids = touched.select("search_id")
-        searches, *details = history.rows_of(ids)
+        searches, *details = history.rows_of(ids, joined_later=new.keys() - {"searches"})
     else:
         history.index.add(arrived, number)
         searches, *details = history.rows()

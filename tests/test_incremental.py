@@ -18,6 +18,7 @@ from tests.helpers import (
     assert_same_rows,
     at,
     daily_usage,
+    plan_text,
     raw_tables,
     session_settings,
     tuples,
@@ -122,6 +123,19 @@ def test_a_delivery_is_not_read_again_for_each_step(spark, tmp_path, warehouse,
     assert scans == {"searches": 2, "search_keywords": 1, "search_groups": 1, "search_clicks": 1}
 
 
+@pytest.mark.parametrize(("broadcast_limit", "filters"), [("10m", 4), ("-1", 1)])
+def test_only_a_broadcast_filters_the_details_before_their_join(
+    spark, warehouse, monkeypatch, broadcast_limit, filters
+):
+    usage = daily_usage([0]) | {"groups": [{"search_id": "s0", "datetime": at()}]}
+    marts.update_search_activity(warehouse, raw_tables(spark, **usage), 1)
+    plans = []
+    monkeypatch.setattr(Table, "upsert", lambda table, rows, *_: plans.append(plan_text(rows)))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        marts.update_search_activity(warehouse, raw_tables(spark, **daily_usage([1])), 2)
+    assert [plan.count("LeftSemi") for plan in plans] == [filters]
+
+
 @pytest.mark.parametrize("settings", [{}, AS_IF_HUGE], ids=["small", "huge"])
 def test_nulls_repeats_and_late_names_survive_a_stop(spark, warehouse, monkeypatch, settings):
     def search(search_id: str | None, user: str | None, name: str | None = None, day: int = 0):
